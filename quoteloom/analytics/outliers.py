@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.functions.columns import with_columns_once
 from quoteloom.functions.ticks import valid_ticks
 from quoteloom.functions.times import HOUR, MINUTE, period_start, slot_of
 from quoteloom.operators.groups import GROUP_LIMIT, large_groups
@@ -75,17 +76,12 @@ def _lower_median(values: Column) -> Column:
 
 
 def _medians_in_arrays(ticks: DataFrame) -> DataFrame:
+    minutes = ticks.groupBy(SYMBOL_MINUTE).agg(F.collect_set(F.struct("seq", "ingest_time", "price")).alias("ticks"))
     prices = F.col("ticks.price")
+    minutes = with_columns_once(minutes.withColumn("tick_count", F.size("ticks")), median_price=_lower_median(prices))
     deviations = F.transform(prices, lambda price: F.abs(price - F.col("median_price")))
-    return (
-        ticks.groupBy(SYMBOL_MINUTE)
-        .agg(F.collect_set(F.struct("seq", "ingest_time", "price")).alias("ticks"))
-        .withColumn("tick_count", F.size("ticks"))
-        .withColumn("median_price", _lower_median(prices))
-        .withColumn("median_deviation", _lower_median(deviations))
-        .select("*", F.inline("ticks"))
-        .drop("ticks")
-    )
+    minutes = with_columns_once(minutes, median_deviation=_lower_median(deviations))
+    return minutes.select("*", F.inline("ticks")).drop("ticks")
 
 
 def _medians_across_tasks(ticks: DataFrame) -> DataFrame:

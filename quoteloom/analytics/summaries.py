@@ -131,6 +131,22 @@ def repeated_poll_bias(ticks: DataFrame) -> DataFrame:
     )
 
 
+def mixed_window_bias(ticks: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Per window, the average over all symbols beside that of the symbol it would be labelled with.
+
+    A summary across symbols takes its label from the window's first tick in the log, so it is only
+    right while a topic carries a single symbol.
+    """
+    symbols = window_totals(ticks, seconds, F.min("seq").alias("first_seq"))
+    windows = symbols.groupBy(slot_end("slot", seconds).alias("window_end")).agg(
+        F.count("*").alias("symbol_count"),
+        F.min(F.struct("first_seq", "symbol", average())).alias("label"),
+        *merged_totals(),
+    )
+    own_average = F.col("label.average").alias("own_average")
+    return windows.select("window_end", "symbol_count", "label.symbol", own_average, average().alias("mixed_average"))
+
+
 def summarize_batch(ticks: DataFrame) -> DataFrame:
     """One row for all valid ticks, across symbols and labelled by the first in the log; none if empty."""
     summary = valid_ticks(ticks).agg(

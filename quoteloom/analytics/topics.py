@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.columns import floor_div
-from quoteloom.functions.quotes import REJECT_REASONS, decode_quotes, utf8_text
+from quoteloom.functions.quotes import REJECT_REASONS, accepted, decode_quotes, utf8_text
 from quoteloom.functions.times import HOUR, MICROS_PER_SECOND, micros_between, period_start, utc_date
 from quoteloom.operators.joins import lookup
 from quoteloom.operators.scan import Running, max_before, position, scan
@@ -125,6 +125,28 @@ def feed_quality_report(messages: DataFrame) -> DataFrame:
     )
 
 
+def first_quotes(messages: DataFrame) -> DataFrame:
+    """The oldest good quote that each partition still holds, which is where a new consumer begins."""
+    first = F.min(F.struct("msg_offset", "ingest_time", "symbol", "price", "trade_time")).alias("first")
+    return accepted(decode_quotes(messages)).groupBy(*PARTITION).agg(first).select(*PARTITION, "first.*")
+
+
+def relay_coverage(messages: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per summary topic, the messages that reach no channel because no relay was listening yet.
+
+    ``repeated_routes`` counts the relays that feed a channel which another relay of the topic feeds too.
+    """
+    relays = routes.groupBy("topic").agg(
+        F.count("*").alias("relay_count"),
+        (F.count("*") - F.count_distinct("channel")).alias("repeated_routes"),
+        F.min("started_at").alias("relayed_since"),
+    )
+    is_missed = F.coalesce(F.col("ingest_time") < F.col("relayed_since"), F.lit(True))
+    topics = lookup(messages, relays, ["topic"], "left").groupBy(*relays.columns)
+    counts = topics.agg(F.count("*").alias("message_count"), F.count_if(is_missed).alias("missed_count"))
+    return counts.fillna({"relay_count": 0, "repeated_routes": 0})
+
+
 def _in_log_order(messages: DataFrame, **columns: Running) -> DataFrame:
     return scan(messages, PARTITION, ["msg_offset"], floor_div("msg_offset", BLOCK_OFFSETS), **columns)
 

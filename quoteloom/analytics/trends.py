@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quoteloom.analytics.bars import minute_closes
 from quoteloom.analytics.summaries import window_averages
 from quoteloom.functions.times import DAY, slot_of
-from quoteloom.operators.frames import exponential_averages, trailing_frames
+from quoteloom.operators.frames import exponential_averages, moving_moments
 from quoteloom.operators.scan import position, previous, scan
 from quoteloom.sources.scratch import materialize
 
@@ -16,22 +16,16 @@ UNDECIDED = 1e-9
 
 def moving_average_bands(ticks: DataFrame, length: int = 100, deviations: float = 2.0) -> DataFrame:
     """Window averages with their moving average over ``length`` points and bands around it."""
-    framed = trailing_frames(
-        _numbered(window_averages(ticks), "symbol", "window_end"),
-        ["symbol"],
-        "number",
-        moving_average=(F.avg("average"), length),
-        deviation=(F.stddev_pop("average"), length),
-    )
-    width = deviations * F.col("deviation")
-    return framed.select(
+    numbered = _numbered(window_averages(ticks), "symbol", "window_end")
+    mean, width = F.col("frame.mean"), deviations * F.sqrt("frame.variance")
+    return moving_moments(numbered, ["symbol"], "number", "average", frame=length).select(
         "symbol",
         "window_end",
         "average",
-        F.least("number", F.lit(length)).cast("int").alias("frame_size"),
-        "moving_average",
-        (F.col("moving_average") + width).alias("upper_band"),
-        (F.col("moving_average") - width).alias("lower_band"),
+        F.col("frame.count").cast("int").alias("frame_size"),
+        mean.alias("moving_average"),
+        (mean + width).alias("upper_band"),
+        (mean - width).alias("lower_band"),
     )
 
 
@@ -50,12 +44,9 @@ def exponential_average(ticks: DataFrame, fast_span: int = 12, slow_span: int =
 
 def moving_average_crossovers(stored_prices: DataFrame, fast: int = 5, slow: int = 20) -> DataFrame:
     """The minutes at which the mean of the last ``fast`` closes crosses that of the last ``slow``."""
-    framed = trailing_frames(
-        _numbered(minute_closes(stored_prices), "stock_symbol", "minute_start"),
-        ["stock_symbol"],
-        "number",
-        fast_average=(F.avg("price"), fast),
-        slow_average=(F.avg("price"), slow),
+    numbered = _numbered(minute_closes(stored_prices), "stock_symbol", "minute_start")
+    framed = moving_moments(numbered, ["stock_symbol"], "number", "price", fast=fast, slow=slow).withColumns(
+        {"fast_average": F.col("fast.mean"), "slow_average": F.col("slow.mean")}
     )
     lead, margin = F.col("fast_average") - F.col("slow_average"), UNDECIDED * F.col("slow_average")
     direction = F.when(lead > margin, "up").when(-lead > margin, "down")

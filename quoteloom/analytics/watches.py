@@ -1,12 +1,12 @@
 """Who watched which symbol and when, and what that says about demand."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.columns import floor_div
 from quoteloom.functions.ticks import positive_ticks
 from quoteloom.functions.times import END_OF_TIME, MICROS_PER_SECOND, MINUTE, slot_of
-from quoteloom.operators.joins import asof_join
+from quoteloom.operators.joins import asof_join, lookup
 from quoteloom.operators.scan import backwards, last_known, running_sum, scan
 from quoteloom.sources.scratch import materialize
 
@@ -35,17 +35,27 @@ def watch_intervals(watch_events: DataFrame) -> DataFrame:
         closing=last_known(F.when(~is_add, event)),
     )
     watches = matched.where(is_add).groupBy(*WATCH, "closing").agg(F.min(event).alias("opening"))
-    return watches.select(
-        F.col("opening.seq").alias("add_seq"),
-        *WATCH,
-        F.col("opening.event_time").alias("watched_since"),
-        F.col("closing.event_time").alias("watched_until"),
-    )
+    return _watch_columns(watches, until=F.col("closing.event_time"))
+
+
+def decisive_events(watch_events: DataFrame) -> DataFrame:
+    """The events that decide the current watchlists: per page and symbol, the last remove and all after it."""
+    events, order = usable_events(watch_events), F.struct(*EVENT_ORDER)
+    removes = events.where(F.col("watch_action") == "remove").groupBy(*WATCH).agg(F.max(order).alias("last_remove"))
+    is_decisive = F.col("last_remove").isNull() | (order >= F.col("last_remove"))
+    return lookup(events, removes, WATCH, "left").where(is_decisive).drop("last_remove")
+
+
+def watches_opened_by(decisive: DataFrame) -> DataFrame:
+    """From :func:`decisive_events`, the rows of :func:`watch_intervals` that are open."""
+    adds = decisive.where(F.col("watch_action") == "add")
+    watches = adds.groupBy(*WATCH).agg(F.min(F.struct(*EVENT_ORDER)).alias("opening"))
+    return _watch_columns(watches, until=F.lit(None).cast("timestamp"))
 
 
 def open_watches(watch_events: DataFrame) -> DataFrame:
     """The watches that no remove has ended: every page's current watchlist."""
-    return watch_intervals(watch_events).where(F.col("watched_until").isNull())
+    return watches_opened_by(decisive_events(watch_events))
 
 
 def on_pages(watches: DataFrame, subscribers: DataFrame) -> DataFrame:
@@ -109,3 +119,12 @@ def watch_performance(watch_events: DataFrame, ticks: DataFrame) -> DataFrame:
         F.min_by("price", "is_end").alias("start_price"), F.max_by("price", "is_end").alias("end_price")
     )
     return watches.withColumn("price_ratio", F.col("end_price") / F.col("start_price"))
+
+
+def _watch_columns(watches: DataFrame, until: Column) -> DataFrame:
+    return watches.select(
+        F.col("opening.seq").alias("add_seq"),
+        *WATCH,
+        F.col("opening.event_time").alias("watched_since"),
+        until.alias("watched_until"),
+    )

@@ -29,8 +29,8 @@ def last_items(array: Column, count: int) -> Column:
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are computed once per row.
 
-    Catalyst copies a projected expression into every filter that it pushes below the projection.
-    It does not do so with the output of a generator.
+    Catalyst copies a projected expression into every filter that it pushes below the projection,
+    even into the body of a lambda. It does not do so with the output of a generator.
     """
     fields = [column.alias(name) for name, column in columns.items()]
     kept = [name for name in rows.columns if name not in columns]

@@ -45,17 +45,19 @@ def decode_quotes(messages: DataFrame, payload: str = "payload") -> DataFrame:
     parsed = (
         messages.withColumn("_text", utf8_text(payload))
         .withColumn("_document", F.try_parse_json(text))
-        .withColumns(
-            {name: F.try_variant_get(document, f"$[0].{field}", "string") for name, field in fields.items()}
-        )
+        .withColumns({name: F.try_variant_get(document, f"$[0].{field}", "string") for name, field in fields.items()})
         .withColumns({"_price": parse_decimal("_price"), "_time": parse_wire_time("_time")})
     )
     symbol, price, time = map(F.col, fields)
-    reason = (
+    # A message that has a symbol has passed the earlier checks, which are the costly ones.
+    why_no_symbol = (
         F.when(text.isNull() & F.col(payload).isNotNull(), "bad_encoding")
-        .when(document.isNull() | ~F.ltrim(text, F.lit(" \t\r\n")).startswith("["), "bad_json")
+        .when(document.isNull() | ~text.rlike(r"\A\s*\["), "bad_json")
         .when(F.try_variant_get(document, "$[0]", "variant").isNull(), "no_quote")
-        .when(symbol.isNull() | (symbol == ""), "bad_symbol")
+        .otherwise("bad_symbol")
+    )
+    reason = (
+        F.when(symbol.isNull() | (symbol == ""), why_no_symbol)
         .when(price.isNull() | ~is_finite(price), "bad_price")
         .when(time.isNull(), "bad_time")
     )

@@ -9,6 +9,10 @@ from quoteloom.functions.times import format_wire_time, parse_wire_time
 # The fields of a summary message, in the order in which they are written.
 SUMMARY_FIELDS = "symbol STRING, last_trade_time STRING, last_sample_time STRING, average DOUBLE"
 
+# The fields that a chart reads. The parser fills the last one if it could make out only part of a message.
+POINT_FIELDS = "symbol STRING, last_sample_time STRING, average DOUBLE, _fault STRING"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_fault"}
+
 
 def encode_summary(
     symbol: ColumnOrName, trade_time: ColumnOrName, sample_time: ColumnOrName, average: ColumnOrName
@@ -35,21 +39,12 @@ def decode_points(messages: DataFrame) -> DataFrame:
     A message is readable if it is a strict JSON object with a symbol, a real sample time and an
     average that is a finite JSON number. Works on tables and on streams.
     """
-    document = F.col("_document")
-    fields = {
-        "_symbol": F.try_variant_get(document, "$.symbol", "string"),
-        "_x": F.try_variant_get(document, "$.last_sample_time", "string"),
-        # Written back as JSON, a quoted number keeps its quotes and so fails the cast.
-        "_y": F.to_json(F.try_variant_get(document, "$.average", "variant")).try_cast("double"),
-    }
-    parsed = (
-        messages.withColumn("_document", F.try_parse_json("message"))
-        .withColumns(fields)
-        .withColumn("_x", parse_wire_time("_x"))
-    )
-    symbol, x, y = map(F.col, fields)
-    readable = F.coalesce((symbol != "") & x.isNotNull() & is_finite(y), F.lit(False))
-    return with_columns_once(parsed, symbol=symbol, x=x, y=y, readable=readable).drop("_document", *fields)
+    summary = F.col("_summary")
+    parsed = messages.withColumn("_summary", F.from_json("message", POINT_FIELDS, STRICT_JSON))
+    parsed = parsed.withColumn("_x", parse_wire_time(summary["last_sample_time"]))
+    symbol, x, y = summary["symbol"], F.col("_x"), summary["average"]
+    readable = F.coalesce(summary["_fault"].isNull() & (symbol != "") & x.isNotNull() & is_finite(y), F.lit(False))
+    return with_columns_once(parsed, symbol=symbol, x=x, y=y, readable=readable).drop("_summary", "_x")
 
 
 def readable_points(decoded: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteloom.functions.columns import floor_div
@@ -15,24 +15,36 @@ _LOG_SMALL_WEIGHT = -200
 _LOG_ZERO_WEIGHT = -746
 
 
-def trailing_frames(
-    rows: DataFrame, keys: Sequence[str], number: str, chunk_rows: int = CHUNK_ROWS, **columns: tuple[Column, int]
+def moving_moments(
+    rows: DataFrame, keys: Sequence[str], number: str, value: str, chunk_rows: int = CHUNK_ROWS, **lengths: int
 ) -> DataFrame:
-    """Add ``columns``, each an aggregate and the length of the frame of rows that ends at the row.
+    """Add, for each length, the ``count``, ``mean`` and population ``variance`` of that many rows up to the row.
 
     ``number`` counts each key's rows from 1. Every chunk also gets the last rows of the chunk
-    before it, so that its first frames are whole.
+    before it, so that its first frames are whole. A sliding window would go over a whole frame for
+    each row. Here rows are cut into stretches of one frame's length, so a frame is the end of one
+    stretch and the start of the next, and both are running aggregates.
     """
-    reach = max(length for _, length in columns.values()) - 1
+    reach = max(lengths.values())
     chunk_rows = max(chunk_rows, reach)
     own_chunk = floor_div(number, chunk_rows)
     chunks = F.sequence(own_chunk, floor_div(F.col(number) + reach, chunk_rows))
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(number)
-    results = {
-        name: aggregate.over(in_chunk.rowsBetween(1 - length, 0)) for name, (aggregate, length) in columns.items()
-    }
-    framed = rows.withColumn("_chunk", F.explode(chunks)).withColumns(results)
-    return framed.where(F.col("_chunk") == own_chunk).drop("_chunk")
+    rows = rows.withColumn("_chunk", F.explode(chunks)).repartition(*keys, "_chunk")
+
+    def moments(frame: WindowSpec) -> Column:
+        folds = {"count": F.count, "mean": F.avg, "variance": F.var_pop}
+        return F.struct(*[fold(value).over(frame).alias(name) for name, fold in folds.items()])
+
+    for name, length in lengths.items():
+        stretch = Window.partitionBy(*keys, "_chunk", "_stretch")
+        rows = (
+            rows.withColumn("_stretch", floor_div(F.col(number) - 1, length))
+            .withColumn("_rest", moments(stretch.orderBy(F.desc(number)).rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("_head", moments(stretch.orderBy(number).rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_tail", F.lag("_rest", length).over(Window.partitionBy(*keys, "_chunk").orderBy(number)))
+            .withColumn(name, _pooled(F.col("_head"), F.col("_tail")))
+        )
+    return rows.where(F.col("_chunk") == own_chunk).drop("_chunk", "_stretch", "_rest", "_head", "_tail")
 
 
 def exponential_averages(
@@ -76,3 +88,12 @@ def exponential_averages(
         for name in weights
     }
     return chunked.join(seeds, [*keys, "_chunk"]).withColumns(averages).drop("_chunk", "_seed")
+
+
+def _pooled(head: Column, tail: Column) -> Column:
+    """The moments of two sets of values taken together, of which the second may be empty."""
+    count = head["count"] + tail["count"]
+    share, gap = tail["count"] / count, tail["mean"] - head["mean"]
+    variance = (1 - share) * (head["variance"] + share * gap * gap) + share * tail["variance"]
+    both = F.struct(count.alias("count"), (head["mean"] + share * gap).alias("mean"), variance.alias("variance"))
+    return F.when(tail["count"] > 0, both).otherwise(head)

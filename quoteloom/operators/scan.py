@@ -8,6 +8,8 @@ what a window over the whole key would.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,6 +80,7 @@ def scan(
     )
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     seeds = totals.withColumns({name: running.fold(name).over(earlier_blocks) for name, running in columns.items()})
+    seeds = seeds.where(reduce(or_, [F.col(name).isNotNull() for name in columns]))
 
     seeded = blocked.withColumn("_is_row", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
     in_block = Window.partitionBy("_block", *keys).orderBy(F.asc_nulls_first("_is_row"), *sort_columns)

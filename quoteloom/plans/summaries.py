@@ -70,6 +70,22 @@ REPEATED_POLL_BIAS_SQL = f"""
 """
 
 
+def mixed_window_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far one average over all symbols is from that of the symbol it is labelled with."""
+    return summaries.mixed_window_bias(read_table(spark, data_dir, "ticks"))
+
+
+MIXED_WINDOW_BIAS_SQL = f"""
+    WITH labelled AS (
+        SELECT *, {sql.WINDOW_END} AS window_end, arg_min(symbol, seq) OVER (PARTITION BY window_end) AS first_symbol
+        FROM {sql.VALID_TICKS}
+    )
+    SELECT window_end, count(DISTINCT symbol) AS symbol_count, first_symbol AS symbol,
+        avg(price) FILTER (symbol = first_symbol) AS own_average, avg(price) AS mixed_average
+    FROM labelled GROUP BY window_end, first_symbol
+"""
+
+
 def moving_average_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlay each symbol's averages with a moving average and volatility bands over 100 points."""
     return trends.moving_average_bands(read_table(spark, data_dir, "ticks"))

@@ -176,5 +176,34 @@ FEED_QUALITY_REPORT_SQL = f"""
 """
 
 
+def first_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the oldest good quote of every raw partition, to tell how far back a replay can reach."""
+    return topics.first_quotes(read_table(spark, data_dir, "quote_topic"))
+
+
+FIRST_QUOTES_SQL = f"""
+    {QUOTE_PARSE_SQL} QUALIFY row_number() OVER (PARTITION BY topic, partition_id ORDER BY msg_offset) = 1
+"""
+
+
+def relay_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the summary topics whose messages reach no channel, or reach one twice."""
+    messages, routes = read_table(spark, data_dir, "summary_topic"), read_table(spark, data_dir, "relay_routes")
+    return topics.relay_coverage(messages, routes)
+
+
+RELAY_COVERAGE_SQL = """
+    WITH counts AS (
+        SELECT topic, count(*) AS message_count, count(*) FILTER (
+            NOT EXISTS (SELECT * FROM relay_routes r WHERE r.topic = m.topic AND r.started_at <= m.ingest_time)
+        ) AS missed_count
+        FROM summary_topic m GROUP BY topic
+    )
+    SELECT topic, count(relay_id) AS relay_count, count(relay_id) - count(DISTINCT channel) AS repeated_routes,
+        min(started_at) AS relayed_since, message_count, missed_count
+    FROM counts LEFT JOIN relay_routes USING (topic) GROUP BY ALL
+"""
+
+
 def _quote_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quote_topic").where(F.col("topic") == QUOTE_TOPIC)

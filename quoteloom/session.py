@@ -9,19 +9,22 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Quote messages compress more than tenfold, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # A JSON field that is given twice keeps its last value instead of spoiling the message.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's settings to a session that was created elsewhere."""
+    """Apply the library's settings to a session, except those that its owner has chosen."""
     for name, value in SQL_SETTINGS.items():
-        spark.conf.set(name, value)
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
 def get_session(app_name: str = "quoteloom") -> SparkSession:
-    """A configured session that shows times in UTC. Master and sizing come from spark-submit."""
+    """The active session, or a new one that shows times in UTC. Master and sizing come from spark-submit."""
     builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return configure(builder.getOrCreate())
+    return configure(SparkSession.getActiveSession() or builder.getOrCreate())

@@ -1,5 +1,6 @@
 """Channels: the publish-subscribe feeds from which web servers take summaries."""
 
+import importlib
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 from typing import Protocol
@@ -19,6 +20,8 @@ RELAYED = (
 CHANNEL_BUCKETS = 16
 OFFSET_BITS = 48
 
+REDIS_SCHEME = "redis://"
+
 
 class ChannelLog:
     """Everything that relays have published, laid out to be read by channel."""
@@ -38,18 +41,18 @@ class ChannelLog:
         return rows.select(*self.log.columns)
 
     def subscribe(self, channel: str | None = None) -> DataFrame:
-        """A stream of one channel, or of all, with the columns of ``schemas.CHANNEL_MESSAGES``."""
-        rows = self.log.stream()
-        if channel is not None:
-            rows = rows.where(F.col("channel") == channel)
+        """A stream of one channel, or of all, as ``schemas.CHANNEL_MESSAGES``.
+
+        ``seq`` packs a message's partition and offset, so it keeps the order of the relayed topic.
+        """
         seq = F.shiftleft(F.col("partition_id").cast("bigint"), OFFSET_BITS) + F.col("msg_offset")
-        message = F.col("payload").cast("string")
-        return rows.select(seq.alias("seq"), "channel", message.alias("message"), "ingest_time")
+        message = F.col("payload").cast("string").alias("message")
+        return _on_channel(self.log.stream(), channel).select(seq.alias("seq"), "channel", message, "ingest_time")
 
 
-def stream_channel_messages(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the channel messages that web servers have logged under ``path``."""
-    return stream_parquet(spark, path, schemas.CHANNEL_MESSAGES, files_per_batch)
+def stream_channel_messages(spark: SparkSession, path: str, channel: str | None = None) -> DataFrame:
+    """A stream of the messages of one channel, or of all, that web servers have logged under ``path``."""
+    return _on_channel(stream_parquet(spark, path, schemas.CHANNEL_MESSAGES), channel)
 
 
 class Publisher(Protocol):
@@ -79,5 +82,16 @@ class ExternalChannels:
         ordered.select("channel", "payload").foreachPartition(send)
 
 
+def open_channels(spark: SparkSession, address: str) -> ChannelLog | ExternalChannels:
+    """The channels in a folder, or at ``redis://host:port`` if the executors have the ``redis`` package."""
+    if address.startswith(REDIS_SCHEME):
+        return ExternalChannels(lambda: importlib.import_module("redis").from_url(address))
+    return ChannelLog(spark, address)
+
+
+def _on_channel(messages: DataFrame, channel: str | None) -> DataFrame:
+    return messages if channel is None else messages.where(F.col("channel") == channel)
+
+
 def _bucket(channel: Column) -> Column:
     return F.pmod(F.hash(channel), F.lit(CHANNEL_BUCKETS))

@@ -1,17 +1,29 @@
 """From summary topics to channels, and from channels to the pages that listen."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.ticks import ARRIVAL
+from quoteloom.functions.times import END_OF_TIME
 from quoteloom.operators.intervals import interval_join
+from quoteloom.operators.joins import lookup
 from quoteloom.sources.channels import ChannelLog, ExternalChannels
 from quoteloom.sources.log import CommitLog
-from quoteloom.sources.scratch import cached
 from quoteloom.sources.topics import Topics
 from quoteloom.streaming.job import SideTable, StreamJob, snapshot
 
-DELIVERIES = "subscriber_id BIGINT, channel STRING, seq BIGINT, ingest_time TIMESTAMP, message_bytes INT"
+MESSAGES = "channel STRING, seq BIGINT, ingest_time TIMESTAMP, message_bytes INT"
+DELIVERIES = "subscriber_id BIGINT, seq BIGINT, ingest_time TIMESTAMP, message_bytes INT"
+
+
+def single_route(spark: SparkSession, topic: str, channel: str) -> DataFrame:
+    """A table of routes with one relay that forwards all of a topic."""
+    return spark.range(1, numPartitions=1).select(
+        F.col("id").alias("relay_id"),
+        F.lit(topic).alias("topic"),
+        F.lit(channel).alias("channel"),
+        F.timestamp_micros(F.lit(-END_OF_TIME)).alias("started_at"),
+    )
 
 
 class RelayJob(StreamJob):
@@ -41,19 +53,21 @@ class RelayJob(StreamJob):
 class FanoutJob(StreamJob):
     """Writes a record to ``deliveries`` for each message and each page connected to its channel.
 
-    A record names its message by ``seq`` instead of copying the text.
+    A record names its message by ``seq`` instead of copying the text. The table ``messages``
+    lists each message once, delivered or not.
     """
 
     def __init__(self, messages: DataFrame, subscribers: SideTable, folder: str):
         size = F.coalesce(F.octet_length("message"), F.lit(0)).alias("message_bytes")
         super().__init__(messages.select("channel", *ARRIVAL, size), folder)
         self.subscribers = subscribers
+        self.messages = CommitLog(self.spark, f"{folder}/messages", MESSAGES)
         self.deliveries = CommitLog(self.spark, f"{folder}/deliveries", DELIVERIES)
 
     def process(self, batch: DataFrame, label: str) -> None:
         connections = snapshot(self.subscribers).withColumnsRenamed({"connected_at": "start", "disconnected_at": "end"})
-        with cached(batch):
-            self.deliveries.append(interval_join(batch, connections, ["channel"]), label)
+        self.messages.append(batch, label)
+        self.deliveries.append(interval_join(self.messages.read(label), connections, ["channel"]), label)
 
     def accounts(self) -> DataFrame:
         """For every page, how much was delivered to it, and its first and last message."""
@@ -61,8 +75,14 @@ class FanoutJob(StreamJob):
         received = pages.agg(
             F.count("*").alias("delivered_count"),
             F.sum("message_bytes").alias("delivered_bytes"),
-            F.min(F.struct(*ARRIVAL))["seq"].alias("first_seq"),
-            F.max(F.struct(*ARRIVAL))["seq"].alias("last_seq"),
+            F.min("ingest_time").alias("first_time"),
+            F.max("ingest_time").alias("last_time"),
         )
-        accounts = snapshot(self.subscribers).select("subscriber_id", "channel").join(received, "subscriber_id", "left")
-        return accounts.fillna({"delivered_count": 0, "delivered_bytes": 0})
+        accounts = snapshot(self.subscribers).join(received, "subscriber_id", "left")
+        # A page gets all messages of an instant or none, so ties are settled among the far fewer messages.
+        for end, pick in (("first", F.min), ("last", F.max)):
+            instant = ["channel", f"{end}_time"]
+            messages = self.messages.read().withColumnRenamed("ingest_time", f"{end}_time")
+            accounts = lookup(accounts, messages.groupBy(instant).agg(pick("seq").alias(f"{end}_seq")), instant, "left")
+        amounts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("delivered_count", "delivered_bytes")]
+        return accounts.select("subscriber_id", "channel", *amounts, "first_seq", "last_seq")

@@ -44,9 +44,13 @@ class StreamJob(ABC):
         writer = self.stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(**trigger).foreachBatch(self._on_batch).start()
 
+    def run(self, every: str | None = None) -> None:
+        """Start the job and wait until it ends."""
+        self.start(every).awaitTermination()
+
     def catch_up(self) -> Self:
         """Process all input that has arrived since the last run, and stop."""
-        self.start().awaitTermination()
+        self.run()
         return self
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

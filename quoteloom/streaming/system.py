@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.analytics.charts import SERIES_LENGTH
 from quoteloom.analytics.watches import open_watches
-from quoteloom.functions.times import END_OF_TIME, WINDOW_SECONDS
+from quoteloom.functions.times import WINDOW_SECONDS
 from quoteloom.sources.channels import ChannelLog
 from quoteloom.sources.topics import SUMMARY_TOPIC, TopicFolder, Topics
-from quoteloom.streaming.delivery import RelayJob
+from quoteloom.streaming.delivery import RelayJob, single_route
 from quoteloom.streaming.job import StreamJob
 from quoteloom.streaming.series import SeriesJob
 from quoteloom.streaming.storage import StorageJob
@@ -44,12 +44,7 @@ class QuoteSystem:
     ):
         summaries = TopicFolder(spark, f"{folder}/summary_topic")
         channels = ChannelLog(spark, f"{folder}/channels")
-        route = spark.range(1).select(
-            F.col("id").alias("relay_id"),
-            F.lit(SUMMARY_TOPIC).alias("topic"),
-            F.lit(CHANNEL).alias("channel"),
-            F.timestamp_micros(F.lit(-END_OF_TIME)).alias("started_at"),
-        )
+        route = single_route(spark, SUMMARY_TOPIC, CHANNEL)
         self.storage = StorageJob(source, topic, namespace, table, f"{folder}/storage")
         self.summary = SummaryJob(source, topic, summaries, SUMMARY_TOPIC, f"{folder}/summary", window_seconds)
         self.relay = RelayJob(summaries, route, channels, f"{folder}/relay")
@@ -59,8 +54,11 @@ class QuoteSystem:
         """Run all jobs at the given interval for the length of a ``with`` block."""
         return _started([self.storage, self.summary, self.relay, self.charting], every)
 
-    def run(self, every: str) -> None:
-        """Run until one job stops or fails, then stop the others."""
+    def run(self, every: str | None = None) -> None:
+        """Run until one job stops or fails, then stop the others. Without an interval, only catch up."""
+        if every is None:
+            self.catch_up()
+            return
         with self.running(every) as queries:
             while not any(query.awaitTermination(1) for query in queries):
                 pass

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom import schemas
-from quoteloom.analytics.watches import EVENT_ORDER, WATCH, usable_events
+from quoteloom.analytics.watches import WATCH, decisive_events, usable_events, watches_opened_by
 from quoteloom.functions.times import MINUTE, slot_of
-from quoteloom.operators.joins import lookup
 from quoteloom.operators.scan import position, scan
 from quoteloom.sources.keyed import KeyedTable
 from quoteloom.streaming.job import StreamJob
@@ -27,16 +26,9 @@ class WatchlistJob(StreamJob):
         self.watchlists = KeyedTable(self.spark, f"{folder}/watchlists", WATCHLISTS, WATCH)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        order, is_add = F.struct(*EVENT_ORDER), F.col("watch_action") == "add"
         known = self.events.matching(batch, on=WATCH)
-        events = batch.unionByName(known).distinct()
-        removes = events.where(~is_add).groupBy(*WATCH).agg(F.max(order).alias("last_remove"))
-        is_decisive = F.col("last_remove").isNull() | (order >= F.col("last_remove"))
-        self.events.replace(known, lookup(events, removes, WATCH, "left").where(is_decisive), label)
-
-        opened = self.events.written(label).where(is_add).groupBy(*WATCH).agg(F.min(order).alias("first"))
-        watches = opened.select(*WATCH, "first.*").toDF(*self.watchlists.columns)
-        self.watchlists.replace(self.watchlists.matching(batch), watches, label)
+        self.events.replace(known, decisive_events(batch.unionByName(known)).distinct(), label)
+        self.watchlists.replace(self.watchlists.matching(batch), watches_opened_by(self.events.written(label)), label)
 
     def numbered(self) -> DataFrame:
         """The watchlists with each symbol's ``list_no``, its place in the order of adding."""
