@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quoteloom.session import configure
+from tests.odd_data import write_odd_data
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +43,14 @@ def medium_data(data_root) -> str:
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory) -> str:
+    return write_odd_data(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["small_data", "odd_data"])
+def data_dir(request) -> str:
+    """In turn, the smallest given data set and the odd one that the tests build."""
+    return request.getfixturevalue(request.param)

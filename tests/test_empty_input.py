@@ -1,0 +1,14 @@
+import pytest
+
+from quoteloom.plans.catalog import named_queries
+from tests.odd_data import write_data
+
+
+@pytest.fixture(scope="module")
+def empty_data(spark, tmp_path_factory):
+    return write_data(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", named_queries())
+def test_empty_tables_give_an_empty_result(spark, empty_data, name):
+    assert named_queries()[name](spark, empty_data).collect() == []
