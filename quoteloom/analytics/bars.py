@@ -11,7 +11,7 @@ from quoteloom.operators.scan import max_before, scan
 
 def trades_of(ticks: DataFrame) -> DataFrame:
     """One row per symbol and trade time, with the ``price`` of the last valid tick that quoted it."""
-    return valid_ticks(ticks).groupBy("symbol", "trade_time").agg(last_arrived("price").alias("price"))
+    return valid_ticks(ticks).groupBy("trade_time", "symbol").agg(last_arrived("price").alias("price"))
 
 
 def ohlc_bars(ticks: DataFrame, seconds: int = MINUTE) -> DataFrame:

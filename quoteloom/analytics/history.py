@@ -48,7 +48,7 @@ def reconcile_prices(ticks: DataFrame, stored_prices: DataFrame) -> DataFrame:
     )
     keys = (
         logged.unionByName(stored, allowMissingColumns=True)
-        .groupBy("symbol", "trade_time")
+        .groupBy("trade_time", "symbol")
         .agg(F.max("logged").alias("logged"), F.max("stored").alias("stored"))
     )
     in_log, in_store = F.col("logged").isNotNull(), F.col("stored").isNotNull()
@@ -76,7 +76,7 @@ def pooled_history(ticks: DataFrame, messages: DataFrame, responses: DataFrame)
     trades = (
         archive.union(topic)
         .union(landing)
-        .groupBy("symbol", "trade_time")
+        .groupBy("trade_time", "symbol")
         .agg(
             F.max(F.struct("ingest_time", "source", "price")).alias("last"),
             F.count("*").alias("quote_count"),

@@ -119,7 +119,7 @@ def repeated_poll_bias(ticks: DataFrame) -> DataFrame:
     hour = period_start("ingest_time", HOUR).alias("hour_start")
     trades = (
         valid_ticks(ticks)
-        .groupBy("symbol", hour, "trade_time")
+        .groupBy("trade_time", "symbol", hour)
         .agg(F.count("*").alias("polls"), F.sum("price").alias("price_sum"), last_arrived("price").alias("price"))
     )
     return trades.groupBy("symbol", "hour_start").agg(

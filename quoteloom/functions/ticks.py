@@ -9,7 +9,11 @@ ARRIVAL = ("ingest_time", "seq")
 
 
 def last_arrived(value: ColumnOrName) -> Column:
-    """Aggregate: ``value`` of the row that arrived last."""
+    """Aggregate: ``value`` of the row that arrived last.
+
+    Spark sorts by the grouping columns to compute it. Put the time among them first, as logs are
+    nearly in that order already.
+    """
     return F.max_by(value, F.struct(*ARRIVAL))
 
 

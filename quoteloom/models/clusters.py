@@ -1,13 +1,12 @@
 """K-means clusters of symbols by how much and how often their price moves."""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.market import LEAST_RETURNS, window_returns
 from quoteloom.sources.scratch import materialize
-from quoteloom.sources.tables import save_table
+from quoteloom.sources.tables import literal_table, save_table
 
 FEATURES = ("mean_move", "flat_share")
 SCALING = {"mean": F.avg, "deviation": F.stddev_pop, "min": F.min, "max": F.max}
@@ -54,9 +53,9 @@ def cluster(behaviour: DataFrame, folder: str, k: int = 4, seed: int = 0) -> Dat
 
     grid = behaviour.groupBy(cells).agg(F.array(*map(F.avg, axes)).alias("point"), F.count("*").alias("weight"))
     centres = _refine(behaviour, axes, _best_start(sorted(grid.select("point", "weight").collect()), k, seed), k)
-    table = pd.DataFrame(centres, columns=FEATURES).reset_index()
+    rows = [(number, *centre) for number, centre in enumerate(centres)]
     schema = ", ".join(["cluster_no INT", *(f"{name} DOUBLE" for name in FEATURES)])
-    behaviour.sparkSession.createDataFrame(table, schema).repartition(1).write.parquet(f"{folder}/centres")
+    literal_table(behaviour.sparkSession, rows, schema).write.parquet(f"{folder}/centres")
     return behaviour.withColumn("cluster_no", _nearest(axes, centres)["cluster_no"])
 
 

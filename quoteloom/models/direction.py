@@ -8,6 +8,7 @@ from quoteloom.analytics.market import window_returns
 from quoteloom.functions.times import slot_end
 from quoteloom.models.holdout import split_off_last_day
 from quoteloom.sources.scratch import materialize
+from quoteloom.sources.tables import literal_table
 
 FEATURES = ("intercept", "own_sign1", "own_sign2", "market_sign")
 
@@ -61,8 +62,8 @@ def fit(examples: DataFrame, penalty: float = 1.0) -> np.ndarray:
 
 def save(spark: SparkSession, weights: np.ndarray, path: str) -> None:
     """Write the model as a table of one row, with a column for each feature."""
-    columns = [F.lit(float(weight)).alias(name) for name, weight in zip(FEATURES, weights, strict=True)]
-    spark.range(1, numPartitions=1).select(columns).write.parquet(path)
+    schema = ", ".join(f"{name} DOUBLE" for name in FEATURES)
+    literal_table(spark, [tuple(weights)], schema).write.parquet(path)
 
 
 def load(spark: SparkSession, path: str) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quoteloom.analytics.bars import daily_bars
 from quoteloom.analytics.market import plausible_return
 from quoteloom.sources.scratch import materialize
-from quoteloom.sources.tables import save_table
+from quoteloom.sources.tables import literal_table, save_table
 
 # A singular value that is not above this share of the first is noise.
 NEGLIGIBLE = 1e-6
@@ -31,7 +31,7 @@ def market_factors(stored_prices: DataFrame, folder: str, count: int = 3) -> Dat
     log_return = plausible_return(close, F.lag(close).over(history)).alias("log_return")
     returns = materialize(daily_bars(stored_prices).select("stock_symbol", "trade_date", log_return).dropna())
 
-    factors = returns.sparkSession.createDataFrame(_leading_factors(returns, count), FACTORS)
+    factors = literal_table(returns.sparkSession, _leading_factors(returns, count), FACTORS)
     exposures = materialize(
         returns.join(factors, "trade_date")
         .groupBy("stock_symbol", "factor_no", "explained_share")

@@ -15,9 +15,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Spark broadcasts the table if it measures below the broadcast threshold, and otherwise splits
     the oversized partitions of ``rows``. It can only split them if both sides come straight from
-    a shuffle, so the table must not keep the partitioning of its aggregation.
+    a shuffle, so the table is first moved off the partitioning of its aggregation.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    return rows.join(table.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
 def asof_join(

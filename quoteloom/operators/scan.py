@@ -75,7 +75,7 @@ def scan(
     values = {name: running.value for name, running in columns.items()}
     blocked = rows.withColumns({"_block": block, **sort_columns, **values})
 
-    totals = blocked.groupBy(*keys, "_block").agg(
+    totals = blocked.groupBy("_block", *keys).agg(
         *[running.of_block(name, F.struct(*sort_columns)).alias(name) for name, running in columns.items()]
     )
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

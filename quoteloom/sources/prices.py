@@ -49,7 +49,7 @@ class PriceTable(KeyedTable):
 
     def _upsert_last(self, writes: DataFrame, label: str) -> None:
         last = F.max(F.struct(*WRITE_ORDER, F.col("price").cast("float").alias("trade_price")))
-        winners = writes.groupBy(F.col("symbol").alias("stock_symbol"), "trade_time").agg(last.alias("last"))
+        winners = writes.groupBy("trade_time", F.col("symbol").alias("stock_symbol")).agg(last.alias("last"))
         self.upsert(winners.select(*PRICE_KEY, "last.*"), label)
 
 

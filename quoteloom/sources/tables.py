@@ -1,7 +1,12 @@
 """Parquet tables, read whole or as streams with their declared schemas."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quoteloom import schemas
 from quoteloom.session import configure
@@ -48,3 +53,10 @@ def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.range(0).select(F.inline(F.lit(None).cast(f"ARRAY<STRUCT<{schema}>>"))).limit(0)
+
+
+def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows, such as a model's parameters, as a table whose size the planner knows."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
