@@ -7,9 +7,9 @@ from quoteloom.functions.columns import floor_div
 from quoteloom.functions.quotes import poll_failed
 from quoteloom.functions.summaries import decode_points
 from quoteloom.functions.ticks import ARRIVAL, valid_ticks
-from quoteloom.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, seconds_between, slot_of, utc_date
+from quoteloom.functions.times import MICROS_PER_SECOND, micros_between, seconds_between, utc_date
 from quoteloom.operators.quantiles import exact_percentiles
-from quoteloom.operators.scan import max_before, previous, scan
+from quoteloom.operators.scan import max_before, previous, scan_in_time
 from quoteloom.sources.scratch import materialize
 
 
@@ -24,7 +24,7 @@ def poll_health(responses: DataFrame, interval_seconds: int = 1) -> DataFrame:
         micros_between("polled_at", "finished_at").alias("duration"),
         poll_failed().alias("failed"),
     ).distinct()
-    ordered = scan(polls, poller, ["polled_at"], slot_of("polled_at", MINUTE), before=max_before("polled_at"))
+    ordered = scan_in_time(polls, poller, ["polled_at", "poll_id"], before=max_before("polled_at"))
     intervals_passed = floor_div(micros_between("before", "polled_at") + interval // 2, interval)
     return ordered.groupBy(poller).agg(
         F.count("*").alias("poll_count"),
@@ -45,7 +45,7 @@ def quote_staleness(ticks: DataFrame, stale_seconds: float = 60.0) -> DataFrame:
         .distinct()
         .withColumns({"ingest_date": utc_date("ingest_time"), "age": seconds_between("trade_time", "ingest_time")})
     )
-    ordered = scan(aged, day, ARRIVAL, slot_of("ingest_time", MINUTE), newest=max_before("trade_time"))
+    ordered = scan_in_time(aged, day, ARRIVAL, newest=max_before("trade_time"))
     counts = ordered.groupBy(day).agg(
         F.count("*").alias("tick_count"),
         F.max(age).alias("max_age"),
@@ -70,7 +70,7 @@ def channel_delivery_audit(messages: DataFrame, allowed_delay_seconds: float = 5
         F.count_if(delay > allowed_delay_seconds).alias("delayed_count"),
         F.max(delay).alias("max_delay_seconds"),
     )
-    points = scan(decoded.where(readable), series, ARRIVAL, slot_of("ingest_time", MINUTE), before=previous("x"))
+    points = scan_in_time(decoded.where(readable), series, ARRIVAL, before=previous("x"))
     disorder = points.groupBy("channel").agg(
         (F.count("*") - F.count_distinct("symbol", "x")).alias("duplicate_count"),
         F.count_if(F.col("x") < F.col("before")).alias("backward_count"),

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.quotes import accepted, decode_quotes
 from quoteloom.functions.ticks import ARRIVAL, valid_ticks
-from quoteloom.functions.times import DAY, MINUTE, slot_of, utc_date
-from quoteloom.operators.scan import position, previous, scan
+from quoteloom.functions.times import DAY, slot_of, utc_date
+from quoteloom.operators.scan import position, previous, scan, scan_in_time
 from quoteloom.sources.scratch import materialize
 
 # Where a quote can be found. Of two that were seen at the same time, the later source wins.
@@ -22,15 +22,15 @@ def price_history(prices: DataFrame, symbol: str) -> DataFrame:
 
 def price_revisions(ticks: DataFrame) -> DataFrame:
     """Every tick that changed the price of a trade that had been quoted before."""
-    trade, minute = ["symbol", "trade_time"], slot_of("ingest_time", MINUTE)
+    trade = ["symbol", "trade_time"]
     ticks = valid_ticks(ticks)
     # Few trades are ever revised, and only their ticks are put in order.
     spread = ticks.groupBy(trade).agg((F.min("price") < F.max("price")).alias("is_revised"))
     revised = materialize(spread.where("is_revised").select(trade))
     suspects = ticks.join(revised, trade, "left_semi").distinct()
-    compared = scan(suspects, trade, ARRIVAL, minute, old_price=previous("price"))
+    compared = scan_in_time(suspects, trade, ARRIVAL, old_price=previous("price"))
     revisions = materialize(compared.where(F.col("price") != F.col("old_price")))
-    return scan(revisions, trade, ARRIVAL, minute, revision_no=position()).select(
+    return scan_in_time(revisions, trade, ARRIVAL, revision_no=position()).select(
         "seq", *trade, F.col("revision_no").cast("int"), "ingest_time", "old_price", F.col("price").alias("new_price")
     )
 

@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.columns import floor_div
 from quoteloom.functions.ticks import positive_ticks
-from quoteloom.functions.times import END_OF_TIME, MICROS_PER_SECOND, MINUTE, slot_of
+from quoteloom.functions.times import END_OF_TIME
 from quoteloom.operators.joins import asof_join, lookup
-from quoteloom.operators.scan import backwards, last_known, running_sum, scan
+from quoteloom.operators.scan import last_known, running_sum, scan_in_time
 from quoteloom.sources.scratch import materialize
 
 WATCH = ("subscriber_id", "symbol")
@@ -26,14 +25,8 @@ def watch_intervals(watch_events: DataFrame) -> DataFrame:
     first of them opened.
     """
     event, is_add = F.struct(*EVENT_ORDER), F.col("watch_action") == "add"
-    time, seq = backwards(F.unix_micros("event_time"), "seq")
-    matched = scan(
-        usable_events(watch_events).distinct(),
-        WATCH,
-        order=[time, seq],
-        block=floor_div(time, MINUTE * MICROS_PER_SECOND),
-        closing=last_known(F.when(~is_add, event)),
-    )
+    closing = last_known(F.when(~is_add, event))
+    matched = scan_in_time(usable_events(watch_events).distinct(), WATCH, EVENT_ORDER, backwards=True, closing=closing)
     watches = matched.where(is_add).groupBy(*WATCH, "closing").agg(F.min(event).alias("opening"))
     return _watch_columns(watches, until=F.col("closing.event_time"))
 
@@ -100,7 +93,7 @@ def symbol_audience(watch_events: DataFrame, subscribers: DataFrame) -> DataFram
         .groupBy("symbol", "time")
         .agg(F.sum("change").alias("change"))
     )
-    levels = scan(changes, ["symbol"], ["time"], slot_of("time", MINUTE), watchers=running_sum("change"))
+    levels = scan_in_time(changes, ["symbol"], ["time"], watchers=running_sum("change"))
     peaks = levels.groupBy("symbol").agg(
         F.max("watchers").alias("peak_watchers"),
         F.min_by("time", F.struct(-F.col("watchers"), "time")).alias("peak_time"),

@@ -9,7 +9,7 @@ from quoteloom.functions.quotes import accepted, decode_quotes
 from quoteloom.functions.times import WINDOW_SECONDS, window_end
 from quoteloom.sources.keyed import KeyedTable
 from quoteloom.sources.log import CommitLog, Partitioning, label_of
-from quoteloom.sources.topics import MESSAGE_ID
+from quoteloom.sources.scratch import cached
 
 WINDOW = ("symbol", "window_end")
 TOTALS = ("on_time_count", "on_time_sum", "late_count", "late_sum")
@@ -29,14 +29,16 @@ class BackfilledSummaries:
 
     def load(self, messages: DataFrame, label: str, allowed_seconds: int = 10) -> None:
         """Summarize the messages that a watermark would let in, and set the others aside."""
-        self.late_messages.append(with_lateness(messages).where(later_than(allowed_seconds)), label)
-        on_time = messages.join(self.late_messages.read(label), list(MESSAGE_ID), "left_anti")
-        self._add(on_time, "on_time", label)
+        is_late = later_than(allowed_seconds)
+        decoded = decode_quotes(with_lateness(messages))
+        with cached(decoded.withColumn("payload", F.when(is_late, F.col("payload")))) as marked:
+            self.late_messages.append(marked.where(is_late), label)
+            self._add(marked.where(~is_late), "on_time", label)
 
     def backfill(self) -> None:
         """Merge in the late messages of each load, unless that was done before."""
         for label in map(label_of, self.late_messages.commits()):
-            self._add(self.late_messages.read(label), "late", label)
+            self._add(decode_quotes(self.late_messages.read(label)), "late", label)
 
     def corrections(self) -> DataFrame:
         """The windows that late quotes have changed, before and after."""
@@ -50,10 +52,10 @@ class BackfilledSummaries:
             ((old_sum + late_sum) / (old_count + late_count)).alias("new_average"),
         )
 
-    def _add(self, messages: DataFrame, kind: str, label: str) -> None:
+    def _add(self, decoded: DataFrame, kind: str, label: str) -> None:
         totals = dict.fromkeys(TOTALS, F.lit(0)) | {f"{kind}_count": F.count("*"), f"{kind}_sum": F.sum("price")}
         window = window_end("ingest_time", self.seconds).alias("window_end")
-        quotes = accepted(decode_quotes(messages)).groupBy("symbol", window)
+        quotes = accepted(decoded).groupBy("symbol", window)
         windows = quotes.agg(*[total.alias(name) for name, total in totals.items()])
         self.summaries.fold(windows, _add_up, f"{label}.{kind}")
 

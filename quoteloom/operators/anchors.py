@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.columns import floor_div
 from quoteloom.functions.ticks import ARRIVAL
-from quoteloom.functions.times import MINUTE, slot_of
-from quoteloom.operators.scan import position, scan
+from quoteloom.operators.scan import position, scan_in_time
 from quoteloom.sources.scratch import materialize
 
 BLOCK_ROWS = 50_000
@@ -39,7 +38,7 @@ def anchored_moves(ticks: DataFrame, up: float, down: float, block_rows: int = B
     def moves(blocks: pd.Series, anchors: pd.Series) -> pd.Series:
         return pd.Series([walk(block.tolist(), first, up, down) for block, first in zip(blocks, anchors, strict=True)])
 
-    numbered = scan(ticks, ["symbol"], ARRIVAL, slot_of("ingest_time", MINUTE), number=position())
+    numbered = scan_in_time(ticks, ["symbol"], ARRIVAL, number=position())
     blocks = materialize(
         numbered.groupBy("symbol", floor_div(F.col("number") - 1, block_rows).alias("block")).agg(
             F.sort_array(F.collect_list(F.struct(*ARRIVAL, "price"))).alias("ticks"), F.max("anchor").alias("anchor")

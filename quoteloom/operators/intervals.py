@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.columns import floor_div
 from quoteloom.functions.ticks import ARRIVAL
-from quoteloom.functions.times import DAY, END_OF_TIME, MICROS_PER_SECOND, MINUTE, slot_of
+from quoteloom.functions.times import DAY, END_OF_TIME, MINUTE, slot_of
 from quoteloom.operators.joins import lookup
-from quoteloom.operators.scan import running_sum, scan
+from quoteloom.operators.scan import running_sum, scan_in_time
 from quoteloom.sources.scratch import materialize
 
 CELL_SECONDS = 5 * MINUTE
@@ -39,8 +39,7 @@ def interval_join(events: DataFrame, intervals: DataFrame, keys: Sequence[str])
     lane = [*keys, "_cell", "_lane"]
     tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left, right = (side.drop("_lanes").repartition(tasks, *lane) for side in (laned_intervals, laned_events))
-    time = F.unix_micros("ingest_time")
-    contained = (time >= _start()) & (time < _end())
+    contained = (F.col("ingest_time") >= F.col("start")) & (F.col("ingest_time") < _end())
     return left.join(right.hint("merge"), lane).where(contained).drop("_cell", "_lane")
 
 
@@ -66,9 +65,7 @@ def interval_tails(events: DataFrame, intervals: DataFrame, keys: Sequence[str],
     return tails.select(*intervals.columns, F.coalesce(tail, F.array()).alias(name))
 
 
-def interval_statistics(
-    events: DataFrame, intervals: DataFrame, keys: Sequence[str], value: str
-) -> DataFrame:
+def interval_statistics(events: DataFrame, intervals: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add the ``count`` of each interval's events and their ``first``, ``last``, ``min`` and ``max`` value.
 
     The intervals' ends cut a key's time into segments. Events are aggregated by segment, segments
@@ -109,13 +106,9 @@ def interval_statistics(
     )
 
 
-def _start() -> Column:
-    return F.unix_micros("start")
-
-
 def _end() -> Column:
-    """The end in microseconds. An interval that ends before it starts is empty."""
-    return F.greatest(_start(), F.coalesce(F.unix_micros("end"), F.lit(END_OF_TIME)))
+    """An end that is never null. An interval that ends before it starts is empty."""
+    return F.greatest("start", F.coalesce("end", F.timestamp_micros(F.lit(END_OF_TIME))))
 
 
 def _in_cells(intervals: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -140,17 +133,17 @@ def _in_cells(intervals: DataFrame, cells: DataFrame, keys: Sequence[str]) -> Da
 
 def _count_along(events: DataFrame, intervals: DataFrame, keys: Sequence[str], counted: Column) -> DataFrame:
     """Events and distinct interval ends in one time order, with a running ``_count`` of the ``counted``."""
-    ends = intervals.select(*keys, F.explode(F.array(_start(), _end())).alias("_time")).distinct()
-    marks = events.withColumns({"_time": F.unix_micros("ingest_time"), "_is_event": F.lit(True)}).unionByName(
+    ends = intervals.select(*keys, F.explode(F.array("start", _end())).alias("_time")).distinct()
+    marks = events.withColumns({"_time": F.col("ingest_time"), "_is_event": F.lit(True)}).unionByName(
         ends.withColumn("_is_event", F.lit(False)), allowMissingColumns=True
     )
-    block = floor_div("_time", MINUTE * MICROS_PER_SECOND)
-    return scan(marks, keys, ["_time", "_is_event", "seq"], block, _count=running_sum(counted.cast("int")))
+    order = ["_time", F.col("_is_event").cast("int"), "seq"]
+    return scan_in_time(marks, keys, order, _count=running_sum(counted.cast("int")))
 
 
 def _locate(intervals: DataFrame, ends: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``_low`` and ``_high``, the running counts at each interval's start and end."""
-    for name, time in (("_low", _start()), ("_high", _end())):
+    for name, time in (("_low", F.col("start")), ("_high", _end())):
         counts = ends.select(*keys, "_time", F.col("_count").alias(name))
         intervals = intervals.withColumn("_time", time).join(counts, [*keys, "_time"], "left")
     return intervals.drop("_time")

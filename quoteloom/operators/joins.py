@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.columns import ColumnOrName, as_column, floor_div
-from quoteloom.functions.times import MICROS_PER_SECOND, MINUTE
-from quoteloom.operators.scan import backwards, last_known, scan
+from quoteloom.functions.columns import ColumnOrName, as_column
+from quoteloom.functions.ticks import ARRIVAL
+from quoteloom.operators.scan import last_known, scan_in_time
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,20 +34,17 @@ def asof_join(
     ``(ingest_time, seq)``. A probe without such an event gets nulls. Both sides are merged into
     one ordered scan, so the work is their sum and never their product.
     """
-    event_rows = events.select(
-        *keys,
-        F.unix_micros("ingest_time").alias("_time"),
-        F.col("seq").alias("_seq"),
-        F.struct(*[as_column(value).alias(name) for name, value in values.items()]).alias("_event"),
-    )
-    probe_rows = probes.select(*keys, F.unix_micros(at).alias("_time"), F.struct("*").alias("_probe"))
-    time, seq = backwards("_time", "_seq") if forward else ("_time", "_seq")
+    event = F.struct(*[as_column(value).alias(name) for name, value in values.items()]).alias("_event")
+    event_rows = events.select(*keys, *ARRIVAL, event)
+    probe_rows = probes.select(*keys, F.col(at).alias("ingest_time"), F.struct("*").alias("_probe"))
     is_probe = F.col("_probe").isNotNull()
-    matched = scan(
+    # In either direction, a probe is met after the events of its own instant.
+    side = F.when(is_probe, -1 if forward else 1).otherwise(0)
+    matched = scan_in_time(
         event_rows.unionByName(probe_rows, allowMissingColumns=True),
         keys,
-        order=[time, is_probe, seq],
-        block=floor_div(time, MINUTE * MICROS_PER_SECOND),
+        order=["ingest_time", side, "seq"],
+        backwards=forward,
         _event=last_known("_event"),
     )
     return matched.where(is_probe).select("_probe.*", "_event.*")

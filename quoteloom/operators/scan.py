@@ -14,7 +14,16 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.functions.columns import ColumnOrName, as_column
+from quoteloom.functions.columns import ColumnOrName, as_column, floor_div
+from quoteloom.functions.times import MICROS_PER_SECOND, MINUTE
+from quoteloom.operators.groups import estimated_bytes, large_groups
+from quoteloom.sources.scratch import materialize
+
+# A minute of one key with more rows than this is cut further.
+CROWDED_ROWS = 4_000_000
+
+# An input below this size is not searched for such minutes, as one task could sort all of it.
+SMALL_INPUT_BYTES = 2**30
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,19 +66,14 @@ def last_known(value: ColumnOrName) -> Running:
     return Running(as_column(value), _last_present, inclusive=True)
 
 
-def backwards(*numbers: ColumnOrName) -> list[Column]:
-    """Integer columns that ascend where the given ones descend."""
-    return [F.bitwise_not(number) for number in numbers]
-
-
 def scan(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], block: Column, **columns: Running
 ) -> DataFrame:
     """Add running ``columns`` over the rows of each key in ascending ``order``.
 
-    ``block`` must never fall as ``order`` rises, like the minute of a time. No task holds more of a
-    key than the rows of some blocks, or one row for each block. ``rows`` is read twice and shuffled
-    once, so materialize it first if it is costly to compute.
+    ``block`` must never fall as ``order`` rises, and must bound a key's rows, like the day of
+    a five-second window. ``rows`` is read twice and shuffled once, so materialize it first if it is
+    costly to compute.
     """
     sort_columns = {f"_order{index}": as_column(column) for index, column in enumerate(order)}
     values = {name: running.value for name, running in columns.items()}
@@ -91,5 +95,31 @@ def scan(
     return seeded.withColumns(results).where("_is_row").drop("_block", "_is_row", *sort_columns)
 
 
+def scan_in_time(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], backwards: bool = False, **columns: Running
+) -> DataFrame:
+    """Like :func:`scan`, for rows that can be any number to the instant.
+
+    ``order`` is a timestamp and then integers that break its ties. The blocks are minutes, and in a
+    large input each crowded minute is cut into ranges of about equal size.
+    """
+    order = [F.unix_micros(order[0]), *map(as_column, order[1:])]
+    if backwards:
+        order = [F.bitwise_not(number) for number in order]
+    rows = rows.withColumns({"_minute": floor_div(order[0], MINUTE * MICROS_PER_SECOND), "_range": F.lit(0)})
+
+    minute = [*keys, "_minute"]
+    crowded = large_groups(rows, minute, CROWDED_ROWS) if estimated_bytes(rows) > SMALL_INPUT_BYTES else None
+    if crowded is None:
+        block = F.col("_minute")
+    else:
+        # The bounds of the ranges are sampled, so the cut is written down for both reads to share.
+        ranges = rows.join(crowded, minute, "left_semi").repartitionByRange(*keys, *order)
+        cut = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+        rows = rows.join(crowded, minute, "left_anti").unionByName(cut).select(rows.columns)
+        block = F.struct("_minute", "_range")
+    return scan(rows, keys, order, block, **columns).drop("_minute", "_range")
+
+
 def _last_present(name: str) -> Column:
     return F.last(name, ignorenulls=True)

@@ -96,7 +96,8 @@ CHANNEL_RELAY_JOB_SQL = """
 
 def channel_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every channel message to the connected pages and account for what each page received."""
-    messages, subscribers = stream_table(spark, data_dir, "channel_messages"), read_table(spark, data_dir, "subscribers")
+    messages = stream_table(spark, data_dir, "channel_messages")
+    subscribers = read_table(spark, data_dir, "subscribers")
     return FanoutJob(messages, subscribers, new_folder(spark, "fanout")).catch_up().accounts()
 
 

@@ -64,17 +64,25 @@ class KeyedTable:
     def around(self, label: str) -> DataFrame:
         """Each key's row ``before`` and ``after`` the write with this label, and whether it ``is_written``.
 
-        This reads the history up to that write, so it needs the superseded folders as well.
+        Partitions that the write did not touch are read without comparing versions.
         """
         if (commit := self.log.find(label)) is None:
             raise KeyError(f"no write is labelled {label!r}")
-        history = self.log.scan(self.log.folder(earlier) for earlier in self.log.commits() if earlier <= commit)
-        keys = history.groupBy(self.keys).agg(
-            self._newest(F.col(COMMIT) < commit).alias("before"),
-            self._newest(F.lit(True)).alias("after"),
+        touched = self.live_folders(self.log.partitions(commit), until=commit)
+        untouched = [folders for folders in self.live_folders(until=commit) if folders not in touched]
+
+        def row(among: Column) -> Column:
+            newest = self._newest(among)
+            return F.when(~newest[DELETED], newest)
+
+        versions = self.log.scan(chain.from_iterable(touched)).groupBy(self.keys)
+        compared = versions.agg(
+            row(F.col(COMMIT) < commit).alias("before"),
+            row(F.lit(True)).alias("after"),
             F.bool_or(F.col(COMMIT) == commit).alias("is_written"),
         )
-        return keys.withColumns({side: F.when(~F.col(side)[DELETED], F.col(side)) for side in ("before", "after")})
+        same = self._current(untouched).withColumn(DELETED, F.lit(False))
+        return compared.union(same.select(*self.keys, self._values(), self._values(), F.lit(False)))
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
@@ -115,14 +123,16 @@ class KeyedTable:
             rows = self._current(spread).withColumn(DELETED, F.lit(False))
             self.log.append(rows, _COMPACTION + uuid.uuid4().hex)
 
-    def live_folders(self, partitions: Iterable[object] | None = None) -> list[list[str]]:
-        """For each partition, its folders from its last compaction on."""
+    def live_folders(self, partitions: Iterable[object] | None = None, until: str | None = None) -> list[list[str]]:
+        """For each partition, its folders from its last compaction on, now or as of the commit ``until``."""
         live: dict[str, list[str]] = {}
         for commit in self.log.commits():
             for value, folder in self.log.partitions(commit).items():
                 if label_of(commit).startswith(_COMPACTION):
                     live[value] = []
                 live.setdefault(value, []).append(folder)
+            if commit == until:
+                break
         wanted = live.keys() if partitions is None else set(map(str, partitions))
         return [folders for value, folders in live.items() if value in wanted]
 
@@ -150,6 +160,8 @@ class KeyedTable:
             rows = rows.unionByName(newest.select(*self.keys, "newest.*"))
         return rows.where(~F.col(DELETED)).drop(DELETED)
 
+    def _values(self) -> Column:
+        return F.struct(*[name for name in self.log.columns if name not in self.keys])
+
     def _newest(self, among: Column) -> Column:
-        values = [name for name in self.log.columns if name not in self.keys]
-        return F.max_by(F.struct(*values), F.when(among, F.struct(*self.version, COMMIT)))
+        return F.max_by(self._values(), F.when(among, F.struct(*self.version, COMMIT)))

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import schemas
-from quoteloom.functions.times import MINUTE, slot_of
-from quoteloom.operators.scan import position, scan
+from quoteloom.operators.scan import position, scan_in_time
 from quoteloom.session import configure
 from quoteloom.sources import files
 from quoteloom.sources.log import CommitLog, label_of
@@ -80,11 +79,10 @@ class TopicFolder:
         messages = _with_optional_columns(messages)
         spread = F.xxhash64("ingest_time", "source_id")
         route = F.when(F.col("msg_key").isNull(), spread).otherwise(F.xxhash64("msg_key"))
-        numbered = scan(
+        numbered = scan_in_time(
             messages.withColumn("partition_id", F.pmod(route, F.lit(self.partitions)).cast("int")),
             keys=PARTITION,
-            order=["ingest_time", "source_id", "msg_key"],
-            block=slot_of("ingest_time", MINUTE),
+            order=["ingest_time", "source_id", route],
             message_no=position(),
         )
         offset = F.coalesce("msg_offset", F.lit(-1)) + F.col("message_no")

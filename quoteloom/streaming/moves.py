@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.ticks import ARRIVAL, positive_ticks, valid_ticks
-from quoteloom.functions.times import MINUTE, slot_of
 from quoteloom.operators.anchors import anchored_moves
 from quoteloom.operators.joins import lookup
-from quoteloom.operators.scan import previous, scan
+from quoteloom.operators.scan import previous, scan_in_time
 from quoteloom.sources.keyed import KeyedTable
 from quoteloom.sources.log import CommitLog
 from quoteloom.streaming.job import StreamJob
@@ -56,7 +55,7 @@ class PriceChangeJob(MoveJob):
         super().__init__(valid_ticks(ticks), folder, f"{TICK}, price DOUBLE, previous_price DOUBLE")
 
     def find_moves(self, ticks: DataFrame) -> DataFrame:
-        ordered = scan(ticks, ["symbol"], ARRIVAL, slot_of("ingest_time", MINUTE), before=previous("price"))
+        ordered = scan_in_time(ticks, ["symbol"], ARRIVAL, before=previous("price"))
         compared = ordered.withColumn("previous_price", F.coalesce("before", "anchor"))
         return compared.where(~F.col("price").eqNullSafe(F.col("previous_price")))
 

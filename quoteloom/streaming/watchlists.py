@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from quoteloom import schemas
 from quoteloom.analytics.watches import WATCH, decisive_events, usable_events, watches_opened_by
-from quoteloom.functions.times import MINUTE, slot_of
-from quoteloom.operators.scan import position, scan
+from quoteloom.operators.scan import position, scan_in_time
 from quoteloom.sources.keyed import KeyedTable
 from quoteloom.streaming.job import StreamJob
 
@@ -33,5 +32,5 @@ class WatchlistJob(StreamJob):
     def numbered(self) -> DataFrame:
         """The watchlists with each symbol's ``list_no``, its place in the order of adding."""
         order = ["watched_since", "add_seq"]
-        rows = scan(self.watchlists.read(), ["subscriber_id"], order, slot_of(order[0], MINUTE), list_no=position())
+        rows = scan_in_time(self.watchlists.read(), ["subscriber_id"], order, list_no=position())
         return rows.select(*WATCH, F.col("list_no").cast("int"), *order)

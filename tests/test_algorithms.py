@@ -11,6 +11,7 @@ from quoteloom.maintenance.backfill import BackfilledSummaries
 from quoteloom.maintenance.prices import merge_outcomes, merge_quotes
 from quoteloom.maintenance.series import delete_unwatched
 from quoteloom.plans import estimates, jobs, market, prices, quality, sql, streams, summaries, topics, trades
+from quoteloom.plans.catalog import sql_of
 from quoteloom.sources.prices import PriceTable
 from quoteloom.sources.tables import read_table
 from quoteloom.sources.topics import quarantine_log
@@ -46,6 +47,12 @@ class TestGroupsTooLargeForOneTask:
         clipped = outliers.clipped_average(read_table(spark, odd_data, "ticks"), group_limit=7)
         assert_same(clipped, brute_force.clipped_averages(odd_data))
 
+    @pytest.mark.parametrize("query", [streams.stream_first_point_wait, streams.stream_price_changes])
+    def test_crowded_minutes(self, spark, odd_data, monkeypatch, query):
+        monkeypatch.setattr("quoteloom.operators.scan.SMALL_INPUT_BYTES", 0)
+        monkeypatch.setattr("quoteloom.operators.scan.CROWDED_ROWS", 12)
+        assert_same(query(spark, odd_data), run_sql(sql_of(query), odd_data))
+
     def test_level_shifts(self, spark, odd_data):
         periods = levels.price_level_shifts(read_table(spark, odd_data, "stored_prices"), group_limit=150)
         assert_same(periods, brute_force.price_levels(odd_data))
@@ -53,11 +60,12 @@ class TestGroupsTooLargeForOneTask:
 
 def test_republished_ticks_read_back_unchanged(spark, data_dir):
     messages = rows_of(topics.tick_republish(spark, data_dir))
-    statement = f"SELECT seq, ingest_time, symbol, price, strftime(trade_time, {sql.WIRE_TIME}) FROM {sql.DISTINCT_TICKS}"
+    statement = f"""SELECT seq, ingest_time, symbol, price, strftime(trade_time, {sql.WIRE_TIME})
+                    FROM {sql.DISTINCT_TICKS}"""
     assert_same([row[:2] + row[3:] for row in messages], run_sql(statement, data_dir), tolerance=0)
     for _, _, payload, symbol, price, time in messages:
         [fields] = json.loads(payload)
-        assert float(fields.pop("LastTradePrice").strip()) == price
+        assert float(fields.pop("LastTradePrice")) == price
         assert fields == {"StockSymbol": symbol, "LastTradeDateTime": time}
 
 
@@ -98,7 +106,8 @@ class TestRepeatedMaintenance:
         assert_same(merge_outcomes(table, "again").select("outcome").distinct(), [("kept",), ("unchanged",)])
 
     def test_unwatching_leaves_watched_series_intact(self, spark, small_data, folder):
-        messages, *watching = (read_table(spark, small_data, n) for n in ("channel_messages", "subscribers", "watch_events"))
+        names = ("channel_messages", "subscribers", "watch_events")
+        messages, *watching = (read_table(spark, small_data, name) for name in names)
         table = SeriesTable(spark, folder)
         table.add_points(points_of(messages), "points")
         before = table.read()

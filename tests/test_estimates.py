@@ -115,7 +115,8 @@ class TestClusters:
 @pytest.mark.parametrize("data", ["medium_data", "odd_data"])
 def test_suggestions_are_new_to_the_page_and_beat_popularity(spark, request, folder, data):
     data_dir = request.getfixturevalue(data)
-    statement = "SELECT subscriber_id, event_time, seq, symbol FROM watch_events WHERE watch_action = 'add' AND symbol > ''"
+    statement = """SELECT subscriber_id, event_time, seq, symbol
+                   FROM watch_events WHERE watch_action = 'add' AND symbol <> ''"""
     events = brute_force.grouped(statement, data_dir)
     train = {page: list(dict.fromkeys(row[2] for row in rows)) for (page,), rows in events.items()}
     held_out = {page: symbols.pop() for page, symbols in train.items() if len(symbols) >= 3}

@@ -22,7 +22,7 @@ from quoteloom.operators.intervals import interval_join, interval_statistics, in
 from quoteloom.operators.joins import asof_join, lookup
 from quoteloom.operators.moments import pair_moments
 from quoteloom.operators.quantiles import exact_percentiles
-from quoteloom.operators.scan import last_known, max_before, position, previous, running_sum, scan
+from quoteloom.operators.scan import last_known, max_before, position, previous, running_sum, scan, scan_in_time
 from tests.support import assert_same, at, settings_of, table
 
 KEYS = ["hot", "hot", "hot", "a", "b"]
@@ -46,10 +46,27 @@ def test_scan_equals_a_window_over_the_whole_key(spark, chance, block_size):
         "previous": (previous("value"), F.last("value", True).over(before)),
         "known": (last_known("value"), F.last("value", True).over(so_far)),
     }
-    scanned = scan(rows, ["key"], ["n"], floor_div("n", block_size), **{name: pair[0] for name, pair in columns.items()})
+    running = {name: pair[0] for name, pair in columns.items()}
+    scanned = scan(rows, ["key"], ["n"], floor_div("n", block_size), **running)
     assert_same(scanned, rows.withColumns({name: pair[1] for name, pair in columns.items()}))
 
 
+@pytest.mark.parametrize("backwards", [False, True])
+def test_a_crowded_instant_is_cut_into_ranges(spark, monkeypatch, backwards):
+    monkeypatch.setattr("quoteloom.operators.scan.SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr("quoteloom.operators.scan.CROWDED_ROWS", 500)
+    rows = spark.range(12_000).selectExpr(
+        "timestamp_seconds(if(id % 4 = 0, id, 6000)) AS time", "xxhash64(id) AS seq", "nullif(id % 7 = 0, true) AS key"
+    )
+    order = [F.desc(name) if backwards else F.asc(name) for name in ("time", "seq")]
+    whole = Window.partitionBy("key").orderBy(order)
+    with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scanned = scan_in_time(rows, ["key"], ["time", "seq"], backwards, n=position(), before=previous("seq"))
+        assert_same(scanned, rows.select("*", F.row_number().over(whole), F.lag("seq").over(whole)))
+        tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count("n").alias("rows")).collect()
+    assert max(task.rows for task in tasks) < 12_000 / 2
+
+
 def test_scan_spreads_one_key_over_all_tasks(spark):
     rows = spark.range(20_000).withColumn("key", F.lit("hot"))
     with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -91,7 +108,8 @@ class TestTimeMatching:
         seqs = chance.sample(range(-5_000, 5_000), 2_000)
         self.events = sorted((time(), seq, chance.choice(KEYS), chance.random()) for seq in seqs)
         self.intervals = [
-            (n, chance.choice([*KEYS, "silent", None]), time(), chance.choice([None, time(), time()])) for n in range(90)
+            (n, chance.choice([*KEYS, "silent", None]), time(), chance.choice([None, time(), time()]))
+            for n in range(90)
         ]
         self.event_table = table(spark, self.events, "ingest_time TIMESTAMP, seq BIGINT, key STRING, y DOUBLE")
         self.interval_table = table(spark, self.intervals, "n INT, key STRING, start TIMESTAMP, end TIMESTAMP")
@@ -107,7 +125,8 @@ class TestTimeMatching:
     @pytest.mark.parametrize("length", [1, 30])
     def test_interval_tails(self, length):
         tails = interval_tails(self.event_table, self.interval_table, ["key"], length, "tail")
-        assert_same(tails.select("n", "tail.seq"), [(n, [e[1] for e in found[-length:]]) for n, found in self.contents()])
+        expected = [(n, [event[1] for event in events[-length:]]) for n, events in self.contents()]
+        assert_same(tails.select("n", "tail.seq"), expected)
 
     def test_interval_statistics(self):
         expected = []
@@ -133,7 +152,7 @@ class TestFrames:
     @pytest.fixture(autouse=True)
     def inputs(self, spark, chance):
         noisy = [100 + chance.random() for _ in range(400)]
-        self.series = {"noisy": noisy, "short": [3.0], "spiked": [1e9, *[0.1] * 60], "negative": [-v for v in noisy[:9]]}
+        self.series = {"noisy": noisy, "short": [3.0], "spiked": [1e9, *[0.1] * 60], "below": [-v for v in noisy[:9]]}
         rows = [(key, n, value) for key, values in self.series.items() for n, value in enumerate(values, 1)]
         self.table = table(spark, rows, "key STRING, n BIGINT, value DOUBLE")
 

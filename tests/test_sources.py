@@ -36,7 +36,7 @@ class TestCommitLog:
 
     def test_a_failed_write_leaves_nothing_to_read(self, spark, folder):
         log = CommitLog(spark, folder, "id BIGINT")
-        failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("no")).alias("id"))
+        failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('made up for the test')) AS id")
         with pytest.raises(PySparkException):
             log.append(failing, "load")
         assert_same(log.read(), [])

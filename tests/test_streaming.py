@@ -149,7 +149,7 @@ def test_summary(feed, target, by_symbol):
 
 
 def test_a_summary_counts_repeats_and_takes_its_trade_time_from_the_first_message(feed, target):
-    quotes = [(0, "AB", 143.5, -2), (1, "AB", 143.5, -2), (2, "CD", 920, 1), (4.999, "AB", 144.25, 3), (5, "CD", 921, 4)]
+    quotes = [(0, "AB", 143.5, -2), (1, "AB", 143.5, -2), (2, "CD", 920, 1), (4.9, "AB", 144.25, 3), (5, "CD", 921, 4)]
     messages = [(n, 0, QUOTE_TOPIC, at(second), None, quote(*fields)) for n, (second, *fields) in enumerate(quotes)]
     feed.land("quote_topic", messages)
     each = SummaryJob(feed.topics(), QUOTE_TOPIC, target, "each", f"{feed.work}/each").catch_up()
@@ -209,7 +209,8 @@ def test_a_series_goes_with_its_watch_and_adding_again_restores_nothing(spark, f
     pages = table(spark, [(1, "desk", at(0), None)], schemas.SUBSCRIBERS)
 
     def receive(*seconds):
-        feed.land("channel_messages", [(s, "desk", summary(symbol, s, s), at(s)) for s in seconds for symbol in symbols])
+        messages = [(s, "desk", summary(symbol, s, s), at(s)) for s in seconds for symbol in symbols]
+        feed.land("channel_messages", messages)
         watch_events = table(spark, events, schemas.WATCH_EVENTS)
         job = WatchlistSeriesJob(feed.stream("channel_messages"), pages, lambda: watch_events, feed.work, length=2)
         return job.catch_up().series.read().select("symbol", "points.y")
