@@ -14,7 +14,9 @@ from quoteloom.operators.intervals import interval_statistics
 from quoteloom.operators.joins import lookup
 from quoteloom.sources.scratch import materialize
 
+# How many points a chart keeps of each symbol by default.
 SERIES_LENGTH = 100
+
 SERIES = ("channel", "symbol")
 
 # A stored series. Points keep their arrival, so that a late one can take its place among them.

@@ -15,17 +15,33 @@ from quoteloom.functions.times import WINDOW_SECONDS
 from quoteloom.plans.catalog import named_queries
 from quoteloom.session import get_session
 from quoteloom.sources.channels import ChannelLog, open_channels, stream_channel_messages
-from quoteloom.sources.topics import DEFAULT_TOPIC, QUOTE_TOPIC, SUMMARY_TOPIC, open_topics
+from quoteloom.sources.tables import stream_parquet
+from quoteloom.sources.topics import DEFAULT_TOPIC, QUOTE_TOPIC, SUMMARY_TOPIC, Topics, open_topics
+from quoteloom.streaming.board import TickerBoardJob
 from quoteloom.streaming.delivery import FanoutJob, RelayJob, single_route
 from quoteloom.streaming.ingest import IngestJob
 from quoteloom.streaming.job import SideTable
+from quoteloom.streaming.moves import PriceAlertJob, PriceChangeJob
 from quoteloom.streaming.series import SeriesJob, WatchlistSeriesJob
+from quoteloom.streaming.sessions import FeedSessionJob
 from quoteloom.streaming.storage import StorageJob
 from quoteloom.streaming.summary import LiveSummaryJob, SummaryJob
 from quoteloom.streaming.system import QuoteSystem
+from quoteloom.streaming.waits import FirstPointJob
+from quoteloom.streaming.watchlists import WatchlistJob
+from quoteloom.streaming.windows import ClosedWindowJob, SlidingAverageJob
 
 TOPICS_HELP = "a folder of topics, or kafka://host:port"
 
+MONITORS = {
+    "closed-windows": ClosedWindowJob,
+    "sliding-average": SlidingAverageJob,
+    "board": TickerBoardJob,
+    "changes": PriceChangeJob,
+    "alerts": PriceAlertJob,
+    "sessions": FeedSessionJob,
+}
+
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Publish landed responses of the quote service to the raw topics."""
@@ -34,7 +50,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def summarize(spark: SparkSession, args: Namespace) -> None:
     """Publish the average prices of a raw topic."""
-    source, target = open_topics(spark, args.source, args.since), open_topics(spark, args.target)
+    source, target = _source(spark, args), open_topics(spark, args.target)
     wiring = (source, args.topic, target, args.target_topic, args.folder)
     if args.wall_clock:
         LiveSummaryJob(*wiring, by_symbol=not args.across_symbols).run(args.every)
@@ -44,13 +60,12 @@ def summarize(spark: SparkSession, args: Namespace) -> None:
 
 def store(spark: SparkSession, args: Namespace) -> None:
     """Upsert the quotes of a raw topic into a price table."""
-    source = open_topics(spark, args.source, args.since)
-    StorageJob(source, args.topic, args.namespace, args.table, args.folder).run(args.every)
+    StorageJob(_source(spark, args), args.topic, args.namespace, args.table, args.folder).run(args.every)
 
 
 def relay(spark: SparkSession, args: Namespace) -> None:
     """Forward summary topics to channels."""
-    source, target = open_topics(spark, args.source, args.since), open_channels(spark, args.target)
+    source, target = _source(spark, args), open_channels(spark, args.target)
     if args.routes:
         job = RelayJob(source, _side_table(spark, args.routes, schemas.RELAY_ROUTES), target, args.folder)
     else:
@@ -78,13 +93,29 @@ def charts(spark: SparkSession, args: Namespace) -> None:
 
 def system(spark: SparkSession, args: Namespace) -> None:
     """Run store, summarize, relay and series together."""
-    source = open_topics(spark, args.source, args.since)
-    QuoteSystem(spark, source, args.topic, args.namespace, args.table, args.folder).run(args.every)
+    QuoteSystem(spark, _source(spark, args), args.topic, args.namespace, args.table, args.folder).run(args.every)
+
+
+def monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live table or feed of a tick log."""
+    MONITORS[args.name](stream_parquet(spark, args.ticks, schemas.TICKS), args.folder).run(args.every)
+
+
+def watchlists(spark: SparkSession, args: Namespace) -> None:
+    """Keep every page's current watchlist."""
+    WatchlistJob(stream_parquet(spark, args.watch_events, schemas.WATCH_EVENTS), args.folder).run(args.every)
+
+
+def waits(spark: SparkSession, args: Namespace) -> None:
+    """Keep track of how long each added symbol waited for its first point."""
+    events = stream_parquet(spark, args.watch_events, schemas.WATCH_EVENTS)
+    subscribers = _side_table(spark, args.subscribers, schemas.SUBSCRIBERS)
+    FirstPointJob(events, _channel_messages(spark, args), subscribers, args.folder).run(args.every)
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Read a topic as text."""
-    _deliver(topics.replay(open_topics(spark, args.source, args.since).read(args.topic)), args.output)
+    _deliver(topics.replay(_source(spark, args).read(args.topic)), args.output)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -131,12 +162,17 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--length", type=int, default=SERIES_LENGTH)
     options.add_argument("--corrections", action="store_true", help="a point replaces one with the same timestamp")
 
-    options = command(charts, _channel_options, _job_options)
-    options.add_argument("subscribers")
-    options.add_argument("watch_events")
+    options = command(charts, _channel_options, _page_options, _job_options)
     options.add_argument("--length", type=int, default=SERIES_LENGTH)
 
     command(system, _topic_options, _table_options, _job_options)
+
+    options = command(monitor, _job_options)
+    options.add_argument("name", choices=MONITORS)
+    options.add_argument("ticks", help="the folder in which ticks land")
+
+    command(watchlists, _job_options).add_argument("watch_events")
+    command(waits, _channel_options, _page_options, _job_options)
     command(replay, _topic_options, _output_options)
 
     options = command(query, _output_options)
@@ -161,6 +197,7 @@ def _topic_options(parser: ArgumentParser) -> None:
     parser.add_argument("source", help=TOPICS_HELP)
     parser.add_argument("--topic", default=QUOTE_TOPIC, help="the topic to read (default: %(default)s)")
     parser.add_argument("--since", type=_instant, help="skip messages stamped before this ISO time")
+    parser.add_argument("--batch-size", type=int, help="files, or Kafka messages, per micro-batch")
 
 
 def _table_options(parser: ArgumentParser) -> None:
@@ -174,6 +211,11 @@ def _channel_options(parser: ArgumentParser) -> None:
     parser.add_argument("--channel", help="listen to this channel only")
 
 
+def _page_options(parser: ArgumentParser) -> None:
+    parser.add_argument("subscribers", help="the table of pages")
+    parser.add_argument("watch_events", help="the table of their adds and removes")
+
+
 def _output_options(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
 
@@ -183,6 +225,10 @@ def _instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def _source(spark: SparkSession, args: Namespace) -> Topics:
+    return open_topics(spark, args.source, args.since, args.batch_size)
+
+
 def _side_table(spark: SparkSession, path: str, schema: str) -> SideTable:
     return lambda: spark.read.schema(schema).parquet(path)
 

@@ -10,6 +10,7 @@ MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 
+# How many seconds of quotes one summary covers by default.
 WINDOW_SECONDS = 5
 
 # Epoch microseconds beyond any real time, with room left for arithmetic.

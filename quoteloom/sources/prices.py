@@ -1,5 +1,6 @@
 """The price table: one 32-bit price per symbol and trade time, where the last write wins."""
 
+import json
 import re
 from itertools import chain
 
@@ -71,8 +72,11 @@ class PriceCatalog:
         self.writes = f"`{namespace}`.`{table}_writes`"
 
     def create(self, namespace_folder: str) -> None:
-        """Create the namespace and the table where they are absent."""
+        """Create the namespace and the table where they are absent. A name that is taken is refused."""
         log = self.prices.log
+        location = files.qualified(self.spark, log.path)
+        if self._is_taken(location):
+            raise ValueError(f"{self.view} exists and is not the price table at {location}")
         order = f"struct({', '.join(WRITE_ORDER)}, {COMMIT})"
         files.make_folder(self.spark, log.path)
         self.spark.sql(
@@ -82,7 +86,7 @@ class PriceCatalog:
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.writes} ({log.schema}) USING parquet
                 PARTITIONED BY ({log.folder_schema}) LOCATION :folder""",
-            {"folder": files.qualified(self.spark, log.path)},
+            {"folder": location},
         )
         self.spark.sql(
             f"""CREATE VIEW IF NOT EXISTS {self.view} AS
@@ -106,6 +110,12 @@ class PriceCatalog:
     def read(self) -> DataFrame:
         return self.spark.table(self.view).select(*PRICE_KEY, "trade_price")
 
+    def _is_taken(self, location: str) -> bool:
+        if not self.spark.catalog.tableExists(self.writes):
+            return self.spark.catalog.tableExists(self.view)
+        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.writes} AS JSON").first()[0])
+        return details["type"] != "EXTERNAL" or files.qualified(self.spark, details["location"]) != location
+
 
 def _partition_clause(folder: str) -> str:
     assignments = (part.split("=") for part in folder.split("/"))

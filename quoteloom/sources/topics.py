@@ -170,11 +170,17 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topics(spark: SparkSession, address: str, since: datetime | None = None) -> Topics:
-    """The topics at ``kafka://host:port[,host:port]``, or in the folder that ``address`` names."""
+def open_topics(
+    spark: SparkSession, address: str, since: datetime | None = None, batch_size: int | None = None
+) -> Topics:
+    """The topics at ``kafka://host:port[,host:port]``, or in the folder that ``address`` names.
+
+    With ``batch_size``, a stream works off a backlog in batches of that many Kafka messages, or files.
+    """
     if address.startswith(KAFKA_SCHEME):
-        return KafkaTopics(spark, address.removeprefix(KAFKA_SCHEME), since)
-    return TopicFolder(spark, address, since=since)
+        options = {"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}
+        return KafkaTopics(spark, address.removeprefix(KAFKA_SCHEME), since, **options)
+    return TopicFolder(spark, address, files_per_batch=batch_size, since=since)
 
 
 def latest_per_key(messages: DataFrame) -> DataFrame:

@@ -46,7 +46,11 @@ class StreamJob(ABC):
 
     def run(self, every: str | None = None) -> None:
         """Start the job and wait until it ends."""
-        self.start(every).awaitTermination()
+        query = self.start(every)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def catch_up(self) -> Self:
         """Process all input that has arrived since the last run, and stop."""

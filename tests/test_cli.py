@@ -7,7 +7,7 @@ from quoteloom.cli import main
 from quoteloom.plans.catalog import named_queries
 from quoteloom.sources.tables import table_path
 from tests.odd_data import write_data
-from tests.support import assert_same, at, quote
+from tests.support import assert_same, at, quote, summary
 
 
 @pytest.fixture
@@ -16,6 +16,8 @@ def inputs(spark, tmp_path):
     data_dir = write_data(
         tmp_path,
         quote_responses=[(n, 1, "AB", "stock-price", at(n), at(n), text) for n, text in enumerate(responses)],
+        ticks=[(0, "AB", 10.0, at(0), at(0)), (1, "AB", 20.0, at(1), at(1))],
+        channel_messages=[(3, "desk", summary("AB", 15, 5), at(5)), (4, "floor", summary("CD", 1, 5), at(5))],
         subscribers=[(7, "desk", at(0), None), (8, "floor", at(0), None)],
         watch_events=[(1, 7, "AB", "add", at(0))],
     )
@@ -46,6 +48,20 @@ def test_a_quote_travels_from_its_landing_to_a_chart(spark, inputs, folder, caps
     assert "<html>" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "column", "value"),
+    [
+        (["monitor", "board", "ticks"], "board", "day_high", 20.0),
+        (["watchlists", "watch_events"], "watchlists", "symbol", "AB"),
+        (["waits", "channel_messages", "subscribers", "watch_events"], "waits", "wait_seconds", 5.0),
+        (["series", "channel_messages", "--channel", "floor"], "series", "symbol", "CD"),
+    ],
+)
+def test_a_job_keeps_its_table_in_its_folder(spark, inputs, folder, command, table, column, value):
+    main([*(inputs.get(word, word) for word in command), "--folder", f"{folder}/job"])
+    assert_same(spark.read.parquet(f"{folder}/job/{table}").select(column), [(value,)])
+
+
 def test_a_named_query_is_written_where_asked(spark, inputs, folder):
     main(["query", "poll_health", folder, "--output", f"{folder}/report"])
     assert_same(spark.read.parquet(f"{folder}/report").select("poll_count", "failed_count"), [(4, 1)])

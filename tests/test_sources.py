@@ -115,6 +115,13 @@ class TestPriceTable:
         assert spark.table("catalog_test.stock_writes").count() == 3
         assert all(Path(path).is_dir() for path in prices.superseded_folders())
 
+    def test_a_name_that_belongs_to_another_table_is_refused(self, spark, folder):
+        for _ in range(2):
+            PriceCatalog(PriceTable(spark, f"{folder}/first one"), "taken_test", "stock").create(folder)
+        for name in ("stock", "stock_writes"):
+            with pytest.raises(ValueError, match="exists"):
+                PriceCatalog(PriceTable(spark, f"{folder}/second"), "taken_test", name).create(folder)
+
 
 class TestTopics:
     def test_offsets_continue_without_holes_and_follow_time(self, spark, folder):
