@@ -12,6 +12,8 @@ def delete_unwatched(table: SeriesTable, subscribers: DataFrame, watch_events: D
     """Delete the series that no open page of their channel watches, and describe what was deleted."""
     watched = channel_demand(watch_events, connected(subscribers))
     table.delete(table.read().join(watched, list(SERIES), "left_anti"), label)
+    # Compacting takes the deleted points out of the table's live folders.
+    table.compact()
     newest = F.element_at("points", -1)
     return table.deleted(label).select(
         *SERIES,

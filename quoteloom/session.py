@@ -26,5 +26,10 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def get_session(app_name: str = "quoteloom") -> SparkSession:
     """The active session, or a new one that shows times in UTC. Master and sizing come from spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.session.timeZone", "UTC")
+        # Recording the call site of every column expression is a large part of a small micro-batch.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
     return configure(SparkSession.getActiveSession() or builder.getOrCreate())

@@ -1,46 +1,52 @@
 """Folder operations on whichever file system Spark resolves a path to."""
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that takes it."""
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.isFile(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         file_system.mkdirs(location)
 
 
 def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with ``prefix``; none if the folder is absent."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     # Joining the paths in the JVM takes one gateway call however long the listing is.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
     names = (path.rpartition("/")[2] for path in listing.splitlines())
     return sorted(name for name in names if name.startswith(prefix))
 
 
 def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
     """Give a finished folder its final name in one step. An existing target is never replaced."""
-    file_system, destination = _resolve(spark, target)
+    file_system, destination = resolve(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(target)
-    if not file_system.rename(_resolve(spark, staged)[1], destination):
+    if not file_system.rename(resolve(spark, staged)[1], destination):
         raise OSError(f"could not rename {staged} to {target}")
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

@@ -48,14 +48,13 @@ class KeyedTable:
 
         When the whole key is given, only the partitions that the probes fall in are read.
         """
-        partitions = None
-        if on is None and self.log.partitioning and self.log.commits():
-            partitions = [value for (value,) in probes.select(self.log.partitioning.value).distinct().collect()]
-        return self._current(self.live_folders(partitions), probes.select(*(on or self.keys)).distinct())
+        touched = self._folders_of(probes) if on is None else self.live_folders()
+        keys = list(on or self.keys)
+        return self._resolve(lookup(self._versions(touched), probes.select(keys).distinct(), keys, "left_semi"))
 
     def written(self, label: str) -> DataFrame:
         """The rows that the write with this label upserted."""
-        return self.log.read(label).where(~F.col(DELETED)).drop(DELETED)
+        return self._present(self.log.read(label))
 
     def deleted(self, label: str) -> DataFrame:
         """The rows that the write with this label deleted."""
@@ -75,7 +74,7 @@ class KeyedTable:
             newest = self._newest(among)
             return F.when(~newest[DELETED], newest)
 
-        versions = self.log.scan(chain.from_iterable(touched)).groupBy(self.keys)
+        versions = self._versions(touched).groupBy(self.keys)
         compared = versions.agg(
             row(F.col(COMMIT) < commit).alias("before"),
             row(F.lit(True)).alias("after"),
@@ -114,7 +113,8 @@ class KeyedTable:
             self.upsert(rows, label)
         elif not self.log.find(label):
             with cached(rows.select(*self.columns)) as changes:
-                self.upsert(combine(changes.unionByName(self.matching(changes))), label)
+                stored = self._versions(self._folders_of(changes)).join(changes, self.keys, "left_semi")
+                self.upsert(combine(changes.union(self._resolve(stored))), label)
 
     def compact(self, least_commits: int = 2) -> None:
         """Rewrite, with one row per key, each partition that is spread over that many commits."""
@@ -147,18 +147,26 @@ class KeyedTable:
             self.compact(self.compact_after)
             self.log.append(changes, label)
 
-    def _current(self, partitions: list[list[str]], wanted: DataFrame | None = None) -> DataFrame:
-        def scan(folders: list[str]) -> DataFrame:
-            rows = self.log.scan(folders)
-            return rows if wanted is None else lookup(rows, wanted, wanted.columns, "left_semi")
-
-        settled = [folders[0] for folders in partitions if len(folders) == 1]
-        changed = list(chain.from_iterable(folders for folders in partitions if len(folders) > 1))
-        rows = scan(settled).select(*self.log.columns)
-        if changed:
-            newest = scan(changed).groupBy(self.keys).agg(self._newest(F.lit(True)).alias("newest"))
-            rows = rows.unionByName(newest.select(*self.keys, "newest.*"))
-        return rows.where(~F.col(DELETED)).drop(DELETED)
+    def _folders_of(self, rows: DataFrame) -> list[list[str]]:
+        """The live folders of the partitions that the rows fall in."""
+        if not self.log.partitioning or not self.log.commits():
+            return self.live_folders()
+        return self.live_folders(value for (value,) in rows.select(self.log.partitioning.value).distinct().collect())
+
+    def _versions(self, partitions: Iterable[list[str]]) -> DataFrame:
+        return self.log.scan(chain.from_iterable(partitions))
+
+    def _current(self, partitions: list[list[str]]) -> DataFrame:
+        settled = self._present(self._versions(folders for folders in partitions if len(folders) == 1))
+        changed = [folders for folders in partitions if len(folders) > 1]
+        return settled.union(self._resolve(self._versions(changed))) if changed else settled
+
+    def _resolve(self, versions: DataFrame) -> DataFrame:
+        newest = versions.groupBy(self.keys).agg(self._newest(F.lit(True)).alias("newest"))
+        return self._present(newest.select(*self.keys, "newest.*"))
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(DELETED)).select(*self.columns)
 
     def _values(self) -> Column:
         return F.struct(*[name for name in self.log.columns if name not in self.keys])

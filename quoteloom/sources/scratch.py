@@ -11,6 +11,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quoteloom.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session gets a default."""
@@ -34,8 +36,7 @@ class _TemporaryFolder:
 
     def __init__(self, spark: SparkSession):
         self.path = new_folder(spark, "intermediate")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._file_system, self._location = files.resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 

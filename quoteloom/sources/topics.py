@@ -3,11 +3,11 @@
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import schemas
-from quoteloom.operators.scan import position, scan_in_time
+from quoteloom.operators.scan import running_sum, scan_in_time
 from quoteloom.session import configure
 from quoteloom.sources import files
 from quoteloom.sources.log import CommitLog, label_of
@@ -20,6 +20,9 @@ SUMMARY_TOPIC = "average-stock-price"
 PARTITION = ("topic", "partition_id")
 MESSAGE_ID = (*PARTITION, "msg_offset")
 
+# A folder notes its last offsets after this many commits, so that publishing need not read older ones.
+NOTE_OFFSETS_AFTER = 8
+
 KAFKA_SCHEME = "kafka://"
 
 
@@ -76,29 +79,29 @@ class TopicFolder:
         """
         if self.log.find(label):
             return
-        messages = _with_optional_columns(messages)
         spread = F.xxhash64("ingest_time", "source_id")
         route = F.when(F.col("msg_key").isNull(), spread).otherwise(F.xxhash64("msg_key"))
-        numbered = scan_in_time(
-            messages.withColumn("partition_id", F.pmod(route, F.lit(self.partitions)).cast("int")),
-            keys=PARTITION,
-            order=["ingest_time", "source_id", route],
-            message_no=position(),
+        routed = _with_optional_columns(messages).withColumns(
+            {"partition_id": F.pmod(route, F.lit(self.partitions)).cast("int"), "is_new": F.lit(True)}
         )
-        offset = F.coalesce("msg_offset", F.lit(-1)) + F.col("message_no")
-        continued = numbered.join(self._last_offsets(), list(PARTITION), "left")
-        self.log.append(continued.withColumn("msg_offset", offset), label)
+        # A partition's last offset has no time, so it comes first and stands for all offsets in use.
+        rows = routed.unionByName(self._last_offsets(), allowMissingColumns=True)
+        in_use = running_sum(F.when(F.col("is_new"), 1).otherwise(F.col("msg_offset") + 1))
+        numbered = scan_in_time(rows, PARTITION, ["ingest_time", "source_id", route], in_use=in_use)
+        self.log.append(numbered.where("is_new").withColumn("msg_offset", F.col("in_use") - 1), label)
 
     def _last_offsets(self) -> DataFrame:
-        """Each partition's last offset, from the previous answer and the commits made since."""
-        commits = self.log.commits()
-        if not commits:
-            return self._offsets.read()
-        known = max(map(label_of, self._offsets.commits()), default="")
-        newer = self.log.scan(self.log.folder(commit) for commit in commits if commit > known)
-        offsets = self._offsets.read(known).unionByName(newer.select(*MESSAGE_ID))
-        self._offsets.append(offsets.groupBy(*PARTITION).agg(F.max("msg_offset").alias("msg_offset")), commits[-1])
-        return self._offsets.read(commits[-1])
+        """Each partition's last offset, from the last time they were noted and the commits since."""
+        noted = max(map(label_of, self._offsets.commits()), default="")
+        newer = [commit for commit in self.log.commits() if commit > noted]
+        offsets = self.log.scan(map(self.log.folder, newer)).select(*MESSAGE_ID)
+        if noted:
+            offsets = offsets.union(self._offsets.read(noted))
+        last = offsets.groupBy(*PARTITION).agg(F.max("msg_offset").alias("msg_offset"))
+        if len(newer) < NOTE_OFFSETS_AFTER:
+            return last
+        self._offsets.append(last, newer[-1])
+        return self._offsets.read(newer[-1])
 
     def _select(self, messages: DataFrame, topic: str | None) -> DataFrame:
         if self.since is not None:
@@ -155,7 +158,7 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of the Kafka source as messages. Records of other producers keep their record time."""
 
-    def header(name: str):
+    def header(name: str) -> Column:
         entry = F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)
         return entry["value"].cast("string").try_cast("bigint")
 

@@ -79,8 +79,8 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
 
 def assert_same(actual, expected, tolerance: float = 1e-9) -> None:
     """The same rows in any order, with floating-point values equal up to a relative tolerance."""
-    if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
+    if isinstance(actual, DataFrame | pa.Table) and isinstance(expected, pa.Table):
+        assert actual.schema.names == expected.schema.names
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected, strict=False):
         assert _close(got, wanted, tolerance), f"got {got}, expected {wanted}"

@@ -1,18 +1,44 @@
-"""Each named query against the SQL statement of its result."""
+"""Each named query against the SQL statement of its result, and on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from quoteloom.plans.catalog import named_queries, sql_of
+from tests.odd_data import write_data
 from tests.support import assert_same, run_sql
 
-STATED = {name: query for name, query in named_queries().items() if sql_of(query)}
+QUERIES = named_queries()
+STATEMENTS = {name: sql_of(query) for name, query in QUERIES.items() if sql_of(query)}
+
+
+@pytest.fixture(scope="module")
+def folders(small_data, odd_data, tmp_path_factory):
+    return {"small": small_data, "odd": odd_data, "empty": write_data(tmp_path_factory.mktemp("empty"))}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The future result of every selected case. Several run at once, as one leaves most cores idle."""
+
+    def run(name, data):
+        return QUERIES[name](spark, folders[data]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    assert_same(STATED[name](spark, data_dir), run_sql(sql_of(STATED[name]), data_dir))
+@pytest.mark.parametrize("data", ["small", "odd"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_agrees_with_its_sql(results, folders, name, data):
+    expected = run_sql(STATEMENTS[name], folders[data])
+    assert data != "odd" or expected.num_rows > 0, "the odd rows give the query nothing to find"
+    assert_same(results[name, data].result(), expected)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_the_odd_data_gives_the_query_something_to_find(odd_data, name):
-    assert run_sql(sql_of(STATED[name]), odd_data).num_rows > 0
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_an_empty_result(results, name, data):
+    assert results[name, data].result().num_rows == 0

@@ -124,8 +124,9 @@ class TestPriceTable:
 
 
 class TestTopics:
-    def test_offsets_continue_without_holes_and_follow_time(self, spark, folder):
-        for batch, names in enumerate(["ab", "a", "", "ab"]):
+    def test_offsets_continue_without_holes_and_follow_time(self, spark, folder, monkeypatch):
+        monkeypatch.setattr("quoteloom.sources.topics.NOTE_OFFSETS_AFTER", 2)
+        for batch, names in enumerate(["ab", "", "", "a", "ab"]):
             rows = [(name, at(batch * 1_000 + 7 * n), b"x", None, n) for name in names for n in range(40)]
             for _ in range(2):
                 TopicFolder(spark, folder, partitions=3).publish(table(spark, rows, UNSENT), f"batch{batch}")
