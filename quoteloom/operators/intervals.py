@@ -37,7 +37,8 @@ def interval_join(events: DataFrame, intervals: DataFrame, keys: Sequence[str])
 
     # The inputs are far smaller than the output, so their size must not decide the number of tasks.
     lane = [*keys, "_cell", "_lane"]
-    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (lane_count,) = cells.agg(F.sum("_lanes")).first()
+    tasks = min(lane_count or 1, int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     left, right = (side.drop("_lanes").repartition(tasks, *lane) for side in (laned_intervals, laned_events))
     contained = (F.col("ingest_time") >= F.col("start")) & (F.col("ingest_time") < _end())
     return left.join(right.hint("merge"), lane).where(contained).drop("_cell", "_lane")

@@ -29,7 +29,7 @@ class ClosedWindowJob(StreamJob):
             .agg(F.count("*").alias("tick_count"), F.avg("price").alias("average"))
         )
         super().__init__(windows.withColumn("window_end", F.col("window.end")).drop("window"), folder)
-        self.windows = CommitLog(self.spark, f"{folder}/windows", CLOSED)
+        self.windows = CommitLog(self.spark, f"{folder}/windows", CLOSED, _by_date())
 
     def process(self, batch: DataFrame, label: str) -> None:
         if self.windows.find(label):
@@ -46,8 +46,7 @@ class SlidingAverageJob(StreamJob):
         super().__init__(ticks.drop("seq"), folder)
         self.length_seconds = length_seconds
         self.step_seconds = step_seconds
-        by_date = Partitioning.by_date("window_date", "window_end")
-        self.windows = KeyedTable(self.spark, f"{folder}/windows", SLIDING, WINDOW, by_date)
+        self.windows = KeyedTable(self.spark, f"{folder}/windows", SLIDING, WINDOW, _by_date())
 
     def process(self, batch: DataFrame, label: str) -> None:
         totals = sliding_totals(batch, self.length_seconds, self.step_seconds)
@@ -55,3 +54,7 @@ class SlidingAverageJob(StreamJob):
 
     def averages(self) -> DataFrame:
         return self.windows.read().select(*WINDOW, "tick_count", average(), "min_price", "max_price")
+
+
+def _by_date() -> Partitioning:
+    return Partitioning.by_date("window_date", "window_end")
