@@ -45,32 +45,34 @@ class _TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
-_scope: ContextVar[list[_TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+# The folders of each open scope, innermost first.
+_scopes: ContextVar[tuple[list[_TemporaryFolder], ...]] = ContextVar("scratch_scopes", default=())
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Release the tables that :func:`materialize` writes inside the block when the block ends."""
     folders: list[_TemporaryFolder] = []
-    token = _scope.set(folders)
+    token = _scopes.set((folders, *_scopes.get()))
     try:
         yield
     finally:
-        _scope.reset(token)
+        _scopes.reset(token)
         for folder in folders:
             folder.release()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, outlive_scope: bool = False) -> DataFrame:
     """Compute ``rows`` now and continue from a written table.
 
     This cuts the lineage of a loop, keeps a costly step from running once per consumer, and tells
-    the planner the true size of a join side.
+    the planner the true size of a join side. With ``outlive_scope`` the table is the result of the
+    innermost :func:`scratch_scope` and passes to the one around it.
     """
     spark = rows.sparkSession
     folder = _TemporaryFolder(spark)
-    if (folders := _scope.get()) is not None:
-        folders.append(folder)
+    if scopes := _scopes.get()[1 if outlive_scope else 0 :]:
+        scopes[0].append(folder)
     table = f"{folder.path}/rows"
     rows.write.parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
