@@ -52,6 +52,8 @@ class BatchTokenizer:
         is_cut = np.zeros(len(flat.data) + 1, bool)
         if self._by_pieces:
             is_cut[1:-2] = self._safe_cuts(flat)
+            # What follows a text's last byte belongs to the next text and says nothing about it.
+            is_cut[flat.offsets - 1] = False
             # A cut could fall inside an added token, so a text that holds one is encoded whole.
             for token in self._added:
                 for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
