@@ -14,15 +14,10 @@ GROUP_LIMIT = 250_000
 SALTS = 64
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of a table's size. Where it knows nothing, it assumes a huge one."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys that have more than ``limit`` rows, or None if there are none."""
-    large = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
-    return None if large.isEmpty() else materialize(large)
+    large = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
+    return None if large.isEmpty() else large
 
 
 def top_n(

@@ -16,15 +16,11 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.columns import ColumnOrName, as_column, floor_div
 from quoteloom.functions.times import MICROS_PER_SECOND, MINUTE
-from quoteloom.operators.groups import estimated_bytes, large_groups
 from quoteloom.sources.scratch import materialize
 
 # A minute of one key with more rows than this is cut further.
 CROWDED_ROWS = 4_000_000
 
-# An input below this size is not searched for such minutes, as one task could sort all of it.
-SMALL_INPUT_BYTES = 2**30
-
 
 @dataclass(frozen=True, eq=False)
 class Running:
@@ -75,24 +71,8 @@ def scan(
     a five-second window. ``rows`` is read twice and shuffled once, so materialize it first if it is
     costly to compute.
     """
-    sort_columns = {f"_order{index}": as_column(column) for index, column in enumerate(order)}
-    values = {name: running.value for name, running in columns.items()}
-    blocked = rows.withColumns({"_block": block, **sort_columns, **values})
-
-    totals = blocked.groupBy("_block", *keys).agg(
-        *[running.of_block(name, F.struct(*sort_columns)).alias(name) for name, running in columns.items()]
-    )
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = totals.withColumns({name: running.fold(name).over(earlier_blocks) for name, running in columns.items()})
-    seeds = seeds.where(reduce(or_, [F.col(name).isNotNull() for name in columns]))
-
-    seeded = blocked.withColumn("_is_row", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
-    in_block = Window.partitionBy("_block", *keys).orderBy(F.asc_nulls_first("_is_row"), *sort_columns)
-    results = {
-        name: running.fold(name).over(in_block.rowsBetween(Window.unboundedPreceding, 0 if running.inclusive else -1))
-        for name, running in columns.items()
-    }
-    return seeded.withColumns(results).where("_is_row").drop("_block", "_is_row", *sort_columns)
+    blocked = _blocked(rows, order, block, columns)
+    return _seeded_scan(blocked, _block_totals(blocked, keys, len(order), columns), keys, len(order), columns)
 
 
 def scan_in_time(
@@ -100,25 +80,69 @@ def scan_in_time(
 ) -> DataFrame:
     """Like :func:`scan`, for rows that can be any number to the instant.
 
-    ``order`` is a timestamp and then integers that break its ties. The blocks are minutes, and in a
-    large input each crowded minute is cut into ranges of about equal size.
+    ``order`` is a timestamp and then integers that break its ties. The blocks are minutes. Their
+    totals tell which are crowded, and those are cut into ranges of about equal size, at the price
+    of a third reading of ``rows``.
     """
     order = [F.unix_micros(order[0]), *map(as_column, order[1:])]
     if backwards:
         order = [F.bitwise_not(number) for number in order]
-    rows = rows.withColumns({"_minute": floor_div(order[0], MINUTE * MICROS_PER_SECOND), "_range": F.lit(0)})
-
-    minute = [*keys, "_minute"]
-    crowded = large_groups(rows, minute, CROWDED_ROWS) if estimated_bytes(rows) > SMALL_INPUT_BYTES else None
-    if crowded is None:
-        block = F.col("_minute")
-    else:
+    blocked = _blocked(rows, order, floor_div(order[0], MINUTE * MICROS_PER_SECOND), columns)
+    totals = materialize(_block_totals(blocked, keys, len(order), columns))
+    is_crowded = F.col("_rows") > CROWDED_ROWS
+    if not totals.where(is_crowded).isEmpty():
+        # As one struct, a minute also matches where a key is null.
+        minute = F.struct("_block", *keys)
+        crowded, same = totals.where(is_crowded).select(minute.alias("_crowded")), minute == F.col("_crowded")
+        in_crowds = materialize(blocked.join(crowded, same, "left_semi"))
         # The bounds of the ranges are sampled, so the cut is written down for both reads to share.
-        ranges = rows.join(crowded, minute, "left_semi").repartitionByRange(*keys, *order)
-        cut = materialize(ranges.withColumn("_range", F.spark_partition_id()))
-        rows = rows.join(crowded, minute, "left_anti").unionByName(cut).select(rows.columns)
-        block = F.struct("_minute", "_range")
-    return scan(rows, keys, order, block, **columns).drop("_minute", "_range")
+        ranges = in_crowds.repartitionByRange(*keys, *_sort_names(len(order)))
+        cut = materialize(_in_range(ranges, F.spark_partition_id()))
+        blocked = _in_range(blocked.join(crowded, same, "left_anti"), F.lit(0)).union(cut)
+        totals = _in_range(totals.where(~is_crowded), F.lit(0)).union(_block_totals(cut, keys, len(order), columns))
+    return _seeded_scan(blocked, totals, keys, len(order), columns)
+
+
+def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Add the column ``name`` with each row's place, from 1, in the ascending ``order`` of the whole table."""
+    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    return scan(ranges, [], order, F.col("_range"), **{name: position()}).drop("_range")
+
+
+def _sort_names(count: int) -> list[str]:
+    return [f"_order{index}" for index in range(count)]
+
+
+def _blocked(rows: DataFrame, order: Sequence[ColumnOrName], block: Column, columns: dict[str, Running]) -> DataFrame:
+    sort_columns = dict(zip(_sort_names(len(order)), map(as_column, order), strict=True))
+    values = {name: running.value for name, running in columns.items()}
+    return rows.withColumns({"_block": block, **sort_columns, **values})
+
+
+def _in_range(rows: DataFrame, number: Column) -> DataFrame:
+    return rows.withColumn("_block", F.struct(F.col("_block").alias("minute"), number.alias("range")))
+
+
+def _block_totals(blocked: DataFrame, keys: Sequence[str], sort_count: int, columns: dict[str, Running]) -> DataFrame:
+    order = F.struct(*_sort_names(sort_count))
+    folds = [running.of_block(name, order).alias(name) for name, running in columns.items()]
+    return blocked.groupBy("_block", *keys).agg(*folds, F.count("*").alias("_rows"))
+
+
+def _seeded_scan(
+    blocked: DataFrame, totals: DataFrame, keys: Sequence[str], sort_count: int, columns: dict[str, Running]
+) -> DataFrame:
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    seeds = totals.withColumns({name: running.fold(name).over(earlier_blocks) for name, running in columns.items()})
+    seeds = seeds.where(reduce(or_, [F.col(name).isNotNull() for name in columns])).drop("_rows")
+
+    seeded = blocked.withColumn("_is_row", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
+    in_block = Window.partitionBy("_block", *keys).orderBy(F.asc_nulls_first("_is_row"), *_sort_names(sort_count))
+    results = {
+        name: running.fold(name).over(in_block.rowsBetween(Window.unboundedPreceding, 0 if running.inclusive else -1))
+        for name, running in columns.items()
+    }
+    return seeded.withColumns(results).where("_is_row").drop("_block", "_is_row", *_sort_names(sort_count))
 
 
 def _last_present(name: str) -> Column:
