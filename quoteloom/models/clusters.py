@@ -14,7 +14,6 @@ SCALING = {"mean": F.avg, "deviation": F.stddev_pop, "min": F.min, "max": F.max}
 # Starting centres are tried on a grid that has at most this many steps along each feature.
 GRID_STEPS = 128
 STARTS = 32
-MAX_STEPS = 300
 
 # A feature whose deviation is this small a share of its mean is constant.
 CONSTANT = 1e-12
@@ -72,27 +71,32 @@ def _nearest(axes: list[Column], centres: list[list[float]]) -> Column:
 
 
 def _refine(behaviour: DataFrame, axes: list[Column], centres: list[list[float]], k: int) -> list[list[float]]:
-    """Lloyd's steps over all symbols. A missing or emptied centre restarts at the farthest symbol."""
-    for _ in range(MAX_STEPS):
+    """Lloyd's steps over all symbols, until an assignment of symbols to clusters comes again.
+
+    Every other step lowers the cost, so that must happen. A missing or emptied centre restarts at
+    the farthest symbol.
+    """
+    assignments = set()
+    while True:
         clusters = sorted(
             behaviour.withColumn("nearest", _nearest(axes, centres))
             .groupBy("nearest.cluster_no")
             .agg(
                 F.array(*map(F.avg, axes)).alias("mean"),
                 F.max(F.struct("nearest.distance", F.array(*axes).alias("point"))).alias("farthest"),
+                F.bit_xor(F.xxhash64("symbol")).alias("members"),
             )
             .collect()
         )
-        if not clusters:
-            break
+        assignment = tuple((row.cluster_no, row.members) for row in clusters)
+        if not clusters or assignment in assignments:
+            return centres
+        assignments.add(assignment)
         moved = [row.mean for row in clusters]
         farthest = max(row.farthest for row in clusters)
         if len(moved) < k and farthest.distance > CONSTANT**2:
             moved.append(farthest.point)
-        if len(moved) == len(centres) and np.allclose(moved, centres, rtol=0, atol=CONSTANT):
-            break
         centres = moved
-    return centres
 
 
 def _best_start(grid: list[Row], k: int, seed: int) -> list[list[float]]:
@@ -110,11 +114,9 @@ def _best_start(grid: list[Row], k: int, seed: int) -> list[list[float]]:
         while len(centres) < k and chances.sum() > 0:
             centres.append(random.choice(points, p=chances / chances.sum()))
             chances = weights * distances(centres).min(axis=1)
-        labels = None
-        for _ in range(MAX_STEPS):
-            before, labels = labels, distances(centres).argmin(axis=1)
-            if np.array_equal(before, labels):
-                break
+        assignments = set()
+        while (labels := distances(centres).argmin(axis=1)).tobytes() not in assignments:
+            assignments.add(labels.tobytes())
             centres = [np.average(points, axis=0, weights=weights * (labels == label)) for label in np.unique(labels)]
         return centres
 

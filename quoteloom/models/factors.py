@@ -15,8 +15,12 @@ from quoteloom.sources.tables import literal_table, save_table
 # A singular value that is not above this share of the first is noise.
 NEGLIGIBLE = 1e-6
 
-# The date-by-date matrix is decomposed in memory. This many dates, some 40 years, take 800 MB.
-MAX_DATES = 10_000
+# The iteration carries this many vectors besides those wanted, which speeds it up where singular values lie close.
+SPARE_VECTORS = 9
+
+# A factor has converged when its residual is this small beside its own squared singular value, or lost in rounding.
+TOLERANCE = 1e-11
+ROUNDING = 1e-13
 
 FACTORS = "trade_date DATE, factor_no INT, factor_value DOUBLE, explained_share DOUBLE"
 
@@ -24,8 +28,8 @@ FACTORS = "trade_date DATE, factor_no INT, factor_value DOUBLE, explained_share
 def market_factors(stored_prices: DataFrame, folder: str, count: int = 3) -> DataFrame:
     """Each symbol's exposure to the ``count`` leading factors, whose values are saved as ``factors``.
 
-    Symbols are many and dates are bounded by the calendar, so tasks sum the date-by-date Gram
-    matrix over their symbols and only that matrix is decomposed.
+    The factors come from a block power iteration. The returns stay on the executors, and only a few
+    vectors over the dates pass between them.
     """
     close, history = F.col("close_price"), Window.partitionBy("stock_symbol").orderBy("trade_date")
     log_return = plausible_return(close, F.lag(close).over(history)).alias("log_return")
@@ -49,36 +53,58 @@ def market_factors(stored_prices: DataFrame, folder: str, count: int = 3) -> Dat
 
 
 def _leading_factors(returns: DataFrame, count: int) -> list[tuple]:
-    dates = sorted(date for (date,) in returns.select("trade_date").distinct().take(MAX_DATES + 1))
-    if len(dates) > MAX_DATES:
-        raise ValueError(f"the prices span more than {MAX_DATES} dates")
-    gram = _gram_matrix(returns, np.array(dates, dtype="datetime64[D]").astype(int))
-    squares, vectors = np.linalg.eigh(gram)
+    by_date = sorted(returns.groupBy("trade_date").agg(F.sum(F.col("log_return") ** 2)).collect())
+    dates, total = [date for date, _ in by_date], sum(squares for _, squares in by_date)
+    if not total:
+        return []
+    entry = F.struct(F.unix_date("trade_date").alias("day"), "log_return")
+    symbols = returns.groupBy("stock_symbol").agg(F.collect_list(entry).alias("row"))
+    matrix = materialize(symbols.select("row.day", "row.log_return"))
+    squares, vectors = _leading_vectors(matrix, np.array(dates, dtype="datetime64[D]").astype(int), count)
     return [
-        (date, number, float(value), float(square / gram.trace()))
-        for number, (square, vector) in enumerate(zip(squares[::-1][:count], vectors.T[::-1], strict=False), 1)
-        if square > NEGLIGIBLE**2 * squares[-1]
+        (date, number, float(value), float(square / total))
+        for number, (square, vector) in enumerate(zip(squares, vectors.T, strict=True), 1)
+        if square > NEGLIGIBLE**2 * squares[0]
         for date, value in zip(dates, vector, strict=True)
     ]
 
 
-def _gram_matrix(returns: DataFrame, days: np.ndarray) -> np.ndarray:
-    size = len(days)
+def _leading_vectors(matrix: DataFrame, days: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest squared singular values with their right vectors, iterated until they have converged.
 
-    def partial_gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gram = np.zeros((size, size))
+    Each step takes the best vectors within the span of the current ones, their residuals and those of
+    the step before. See Knyazev, "Toward the Optimal Preconditioned Eigensolver" (2001).
+    """
+    width = count + SPARE_VECTORS
+    span = np.random.default_rng(0).standard_normal((len(days), 3 * width))
+    earlier = span[:, :width]
+    while True:
+        basis, _ = np.linalg.qr(span)
+        image = _gram_product(matrix, days, basis)
+        squares, rotation = np.linalg.eigh(basis.T @ image)
+        squares, rotation = squares[::-1][:width], rotation[:, ::-1][:, :width]
+        vectors = basis @ rotation
+        residuals = image @ rotation - vectors * squares
+        if (np.linalg.norm(residuals, axis=0) <= TOLERANCE * squares + ROUNDING * squares[0])[:count].all():
+            return squares[:count], vectors[:, :count]
+        span, earlier = np.hstack([vectors, residuals, earlier]), vectors
+
+
+def _gram_product(matrix: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """``A.T @ A @ basis``, where each row of ``matrix`` lists the entries of one row of ``A``."""
+
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        product = np.zeros_like(basis)
         for batch in batches:
-            matrix = np.zeros((len(batch), size))
             rows = np.repeat(np.arange(len(batch)), batch["day"].map(len))
-            matrix[rows, days.searchsorted(np.concatenate(batch["day"]))] = np.concatenate(batch["log_return"])
-            gram += matrix.T @ matrix
-        cells = np.flatnonzero(np.tril(gram))
-        yield pd.DataFrame({"cell": cells, "value": gram.flat[cells]})
+            columns, values = days.searchsorted(np.concatenate(batch["day"])), np.concatenate(batch["log_return"])
+            for vector, result in zip(basis.T, product.T, strict=True):
+                result += np.bincount(columns, values * np.bincount(rows, values * vector[columns])[rows], len(days))
+        cells = np.flatnonzero(product)
+        yield pd.DataFrame({"cell": cells, "value": product.flat[cells]})
 
-    entry = F.struct(F.unix_date("trade_date").alias("day"), "log_return")
-    symbols = returns.groupBy("stock_symbol").agg(F.collect_list(entry).alias("row"))
-    partial = symbols.select("row.day", "row.log_return").mapInPandas(partial_gram, "cell BIGINT, value DOUBLE")
+    partial = matrix.mapInPandas(multiply, "cell BIGINT, value DOUBLE")
     cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    lower = np.zeros((size, size))
-    lower.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return lower + np.tril(lower, -1).T
+    product = np.zeros_like(basis)
+    product.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
+    return product
