@@ -1,17 +1,19 @@
 """A GARCH(1, 1) model per symbol of how the volatility of minute returns clusters.
 
 The variance of the next return is ``(1 - alpha - beta) * long_run + alpha * return ** 2 + beta * variance``,
-where ``long_run`` is the symbol's mean squared return. For fitting, each date starts afresh at the
-long-run variance. The likelihood is then a sum over dates of at most 1,440 returns, so a symbol's
-history is spread over tasks however long it is.
+where ``long_run`` is the symbol's mean squared return. Overnight the model remembers one day: a date
+opens at the variance that the returns of the date before lead to from the long-run level. Fit and
+forecast share that rule. The likelihood is then a sum over pairs of dates, so a symbol's history is
+spread over tasks however long it is.
 """
 
 import math
+from itertools import product
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.bars import minute_returns
@@ -20,78 +22,70 @@ from quoteloom.sources.tables import save_table
 
 LEAST_RETURNS = 30
 
-# The (alpha, beta) pairs that are tried: constant variance, then reactions by total persistence.
-REACTIONS = (0.02, 0.05, 0.08, 0.12, 0.16, 0.2, 0.3, 0.4)
-PERSISTENCES = (0.4, 0.6, 0.75, 0.85, 0.9, 0.94, 0.97, 0.99)
-GRID = [(0.0, 0.0), *((alpha, total - alpha) for total in PERSISTENCES for alpha in REACTIONS)]
+# The search runs over the log-odds of the persistence, alpha + beta, and of alpha's share in it. It
+# tries a grid around the best point so far, with each of these spacings in turn.
+START = (2.0, -2.0)
+SPACINGS = (1.2, 0.4, 0.13, 0.04)
+GRID = list(product(range(-3, 4), repeat=2))
 
 
-def daily_likelihoods(days: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """By day and ``GRID`` entry, the Gaussian log likelihood and the variance after the last return.
+def run_days(
+    days: list[np.ndarray], alpha: np.ndarray, beta: np.ndarray, opening: np.ndarray | float
+) -> tuple[np.ndarray, np.ndarray]:
+    """By day (rows) and candidate (columns), the Gaussian log likelihood and the variance after the last return.
 
-    A day is given as its squared returns in units of the long-run variance. All days and entries
-    advance together, one minute at a time.
+    A day is given as its squared returns in units of the long-run variance. All days and candidates
+    advance together, one minute at a time, from the ``opening`` variance.
     """
-    alpha, beta = np.array(GRID).T
     lengths = np.array([len(day) for day in days])
     squares, starts = np.concatenate(days), np.cumsum(lengths) - lengths
-    likelihood, variance = np.zeros((len(days), len(GRID))), np.ones((len(days), len(GRID)))
+    likelihood, variance = np.zeros_like(alpha), opening * np.ones_like(alpha)
     for minute in range(lengths.max()):
         running = np.flatnonzero(lengths > minute)
         square, expected = squares[starts[running] + minute, None], variance[running]
         likelihood[running] -= (np.log(expected) + square / expected) / 2
-        variance[running] = 1 - alpha - beta + alpha * square + beta * expected
+        variance[running] = 1 + alpha[running] * (square - 1) + beta[running] * (expected - 1)
     return likelihood, variance
 
 
 def fit(stored_prices: DataFrame) -> DataFrame:
-    """The most likely model of each symbol that has enough returns and ever moves.
+    """The most likely model of each symbol with a usable price; nulls where it has too few returns.
 
     A return that more than doubles or halves the price is taken for a bad print and left out.
     """
-
-    @F.pandas_udf("likelihood ARRAY<DOUBLE>, variance ARRAY<DOUBLE>")
-    def likelihoods(squares: pd.Series) -> pd.DataFrame:
-        likelihood, variance = daily_likelihoods(list(squares))
-        return pd.DataFrame({"likelihood": list(likelihood), "variance": list(variance)})
-
-    square = F.col("log_return") ** 2
+    square = F.when(F.abs("log_return") <= math.log(2), F.col("log_return") ** 2).alias("square")
+    in_order = F.array_compact(F.sort_array(F.collect_list(F.struct("minute_start", square)))["square"])
+    yesterday = F.lag("squares").over(Window.partitionBy("stock_symbol").orderBy("trade_date"))
     days = materialize(
         minute_returns(stored_prices)
-        .where(F.abs("log_return") <= math.log(2))
         .groupBy("stock_symbol", "trade_date")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("minute_start", square.alias("square"))))["square"].alias("squares"),
-            F.sum(square).alias("total"),
-        )
+        .agg(in_order.alias("squares"), F.sum(square).alias("total"))
+        .withColumn("squares_before", F.coalesce(yesterday, F.array()))
     )
     return_count = F.sum(F.size("squares"))
     symbols = materialize(
-        days.groupBy("stock_symbol")
-        .agg(
+        days.groupBy("stock_symbol").agg(
             F.max("trade_date").alias("last_date"),
             return_count.alias("return_count"),
             F.ceil(return_count / F.count("*")).alias("returns_per_day"),
-            (F.sum("total") / return_count).alias("long_run_variance"),
+            F.try_divide(F.sum("total"), return_count).alias("long_run_variance"),
         )
-        .where((F.col("return_count") >= LEAST_RETURNS) & (F.col("long_run_variance") > 0))
-    )
-    scaled = F.transform("squares", lambda value: value / F.col("long_run_variance"))
-    trials = (
-        days.join(symbols, "stock_symbol")
-        .select("stock_symbol", "trade_date", likelihoods(scaled).alias("day"))
-        .select("*", F.posexplode(F.arrays_zip("day.likelihood", "day.variance")).alias("entry", "trial"))
-        .groupBy("stock_symbol", "entry")
-        .agg(F.sum("trial.likelihood").alias("likelihood"), F.max_by("trial.variance", "trade_date").alias("variance"))
-    )
-    best = trials.groupBy("stock_symbol").agg(F.min(F.struct(-F.col("likelihood"), "entry", "variance")).alias("best"))
-    alpha, beta = (F.get(F.lit(list(values)), "best.entry") for values in zip(*GRID, strict=True))
-    return symbols.join(best, "stock_symbol").select(
-        *symbols.columns,
-        alpha.alias("alpha"),
-        beta.alias("beta"),
-        (F.col("best.variance") * F.col("long_run_variance")).alias("next_variance"),
     )
+    has_enough, long_run = F.col("return_count") >= LEAST_RETURNS, F.col("long_run_variance")
+    best = symbols.where(has_enough & (long_run > 0)).select("stock_symbol", long_run, F.lit(list(START)).alias("point"))
+    for spacing in SPACINGS:
+        best = materialize(_best_nearby(days, best.select("stock_symbol", long_run, "point"), spacing))
+
+    # Under a constant variance the squares average 1, so its log likelihood is minus half their number.
+    is_clustered = F.coalesce(F.col("likelihood") > -F.col("return_count") / 2, F.lit(False))
+    persistence, share = (1 / (1 + F.exp(-F.col("point")[axis])) for axis in (0, 1))
+    models = {
+        "alpha": (persistence * share, 0.0),
+        "beta": (persistence * (1 - share), 0.0),
+        "next_variance": (F.col("variance") * long_run, long_run),
+    }
+    chosen = [F.when(is_clustered, own).when(has_enough, constant).alias(name) for name, (own, constant) in models.items()]
+    return symbols.join(best.drop("long_run_variance"), "stock_symbol", "left").select(*symbols.columns, *chosen)
 
 
 def forecast(models: DataFrame, confidence: float = 0.99) -> DataFrame:
@@ -119,3 +113,29 @@ def forecast(models: DataFrame, confidence: float = 0.99) -> DataFrame:
 def fit_and_forecast(stored_prices: DataFrame, folder: str) -> DataFrame:
     """Save the fitted ``models`` and forecast with them."""
     return forecast(save_table(fit(stored_prices), f"{folder}/models"))
+
+
+def _best_nearby(days: DataFrame, centres: DataFrame, spacing: float) -> DataFrame:
+    """Each symbol's likeliest ``point`` on a grid around its own, with its ``likelihood`` and next ``variance``."""
+    steps = spacing * np.array(GRID)
+
+    @F.pandas_udf("likelihood ARRAY<DOUBLE>, variance ARRAY<DOUBLE>")
+    def try_grid(before: pd.Series, squares: pd.Series, long_run: pd.Series, point: pd.Series) -> pd.DataFrame:
+        persistence, share = np.moveaxis(1 / (1 + np.exp(-(np.stack(point)[:, None] + steps))), 2, 0)
+        weights, today = (persistence * share, persistence * (1 - share)), list(map(np.divide, squares, long_run))
+        _, opening = run_days(list(map(np.divide, before, long_run)), *weights, 1.0)
+        likelihood, _ = run_days(today, *weights, opening)
+        _, next_opening = run_days(today, *weights, 1.0)
+        return pd.DataFrame({"likelihood": list(likelihood), "variance": list(next_opening)})
+
+    day = try_grid("squares_before", "squares", "long_run_variance", "point").alias("day")
+    trials = (
+        days.join(centres, "stock_symbol")
+        .select(*centres.columns, "trade_date", day)
+        .select("*", F.posexplode(F.arrays_zip("day.likelihood", "day.variance")).alias("entry", "trial"))
+        .groupBy(*centres.columns, "entry")
+        .agg(F.sum("trial.likelihood").alias("likelihood"), F.max_by("trial.variance", "trade_date").alias("variance"))
+    )
+    best = trials.groupBy(*centres.columns).agg(F.max(F.struct("likelihood", "entry", "variance")).alias("best"))
+    moved = [F.col("point")[axis] + F.get(F.lit(steps[:, axis].tolist()), "best.entry") for axis in (0, 1)]
+    return best.select("stock_symbol", "long_run_variance", F.array(*moved).alias("point"), "best.*")
