@@ -1,16 +1,17 @@
 """Finding the symbols that move alike without comparing every symbol with every other.
 
-Each symbol's returns are folded into a short count sketch that keeps cosines. Random hyperplanes
-hash the sketches into buckets, sketches are compared within their buckets, and the pairs that may
-belong to the answer get their true cosine from the full returns.
+Each symbol's returns are folded into a short count sketch that keeps cosines. The sketches are
+clustered into cells, and each is compared with those of the few cells nearest to it. The pairs that
+may belong to the answer then get their true cosine from the full returns.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.market import LEAST_RETURNS, window_returns
@@ -25,25 +26,33 @@ SKETCH_CELLS = 2_048
 # Four standard errors of a sketched cosine on Fisher's scale, where the error is the same for all cosines.
 SKETCH_MARGIN = 4 / math.sqrt(SKETCH_CELLS)
 
+CLUSTERING_STEPS = 3
+
+# This many symbols are searched for exhaustively, to measure how many cells the others must probe.
+TRIAL_SYMBOLS = 256
+
 
 @dataclass(frozen=True)
 class NeighbourSearch:
     """A search for each symbol's ``count`` nearest neighbours with a cosine of ``least_similarity``.
 
-    A pair right at that cosine shares a bucket with probability ``recall``, and closer pairs more
-    often. Buckets hold about ``bucket_size`` symbols; a fuller one is split over several tasks.
+    Each symbol probes as many cells as it takes to find the share ``recall`` of the neighbours of a
+    sample. Cells hold ``cell_size`` symbols on average, or the square root of their number if that is
+    more, which bounds the centres that every task gets. A task compares at most about ``tile_size``
+    symbols with as many others.
     """
 
     count: int = 5
     least_similarity: float = 0.3
-    recall: float = 0.99
-    bucket_size: int = 1_024
+    recall: float = 0.95
+    cell_size: int = 32
+    tile_size: int = 1_024
     seed: int = 0
 
     def run(self, series: DataFrame, value: str) -> DataFrame:
         """Search among ``(symbol, slot, value)`` series, in which an absent slot counts as zero."""
-        sketches = materialize(self._sketches(series, value))
-        candidates = materialize(self._shortlist(materialize(self._compare_in_buckets(sketches))))
+        sketches = materialize(self.sketches(series, value))
+        candidates = materialize(self._shortlist(materialize(self._compare_in_cells(self.visits(sketches), sketches))))
         lengths = sketches.select("symbol", "length")
         measured = (
             pair_moments(candidates, series, value)
@@ -59,7 +68,7 @@ class NeighbourSearch:
         ranked = top_n(measured, ["symbol"], nearest_first, self.count, "neighbour_rank", salt="neighbour")
         return ranked.select("symbol", "neighbour", "neighbour_rank", "similarity")
 
-    def _sketches(self, series: DataFrame, value: str) -> DataFrame:
+    def sketches(self, series: DataFrame, value: str) -> DataFrame:
         """Per symbol, the ``length`` of its vector and its ``sketch``, scaled to length one."""
 
         @F.pandas_udf("ARRAY<FLOAT>")
@@ -79,44 +88,67 @@ class NeighbourSearch:
         )
         return symbols.select("symbol", "length", unit_vector("cells.cell", "cells.sum").alias("sketch"))
 
-    def _compare_in_buckets(self, sketches: DataFrame) -> DataFrame:
-        """The pairs that look close enough in some bucket, with their sketched ``closeness``."""
+    def visits(self, sketches: DataFrame) -> DataFrame:
+        """Each ``cell`` that a ``symbol`` probes, and whether the symbol ``is_resident`` there for others to find."""
         # Ties go to the first names, so of symbols with one sketch only the first few can be neighbours.
         copies = sketches.select("symbol", F.xxhash64("sketch").alias("shape"))
-        eligible = top_n(copies, ["shape"], [F.asc("symbol")], self.count + 1, "copy_no", salt="symbol")
-        members = materialize(self._buckets(sketches).join(eligible.drop("shape"), "symbol", "left"))
-
-        bucket = ["table", "bucket"]
-        sizes = members.groupBy(bucket).agg(F.ceil(F.count("*") / self.bucket_size).alias("parts"))
-        tiled = (
-            lookup(members, sizes, bucket)
-            .join(sketches.select("symbol", "sketch"), "symbol")
-            .withColumn("part", F.pmod(F.xxhash64("symbol"), "parts"))
-            .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .withColumns({"low": F.least("part", "other_part"), "high": F.greatest("part", "other_part")})
-        )
+        eligible = materialize(top_n(copies, ["shape"], [F.asc("symbol")], self.count + 1, "copy_no", salt="symbol"))
+        residents = sketches.join(eligible, "symbol", "left_semi")
+        size = eligible.count()
+        centres = self._sample(residents, math.ceil(size / max(self.cell_size, math.sqrt(size))))
+        for _ in range(CLUSTERING_STEPS if len(centres) > 1 else 0):
+            centres = _recentre(residents, centres)
+        probes = self._probes_needed(residents, centres) if len(centres) > 1 else 1
+        visits = sketches.select("symbol", F.posexplode(_nearest_cells(centres, probes)).alias("turn", "cell"))
+        is_resident = (F.col("turn") == 0) & F.col("copy_no").isNotNull()
+        marked = visits.join(eligible, "symbol", "left")
+        return materialize(marked.select("symbol", "cell", is_resident.alias("is_resident")))
+
+    def _sample(self, sketches: DataFrame, size: int, draw: int = 0) -> np.ndarray:
+        chosen = sketches.orderBy(F.xxhash64("symbol", F.lit(self.seed), F.lit(draw))).limit(size).toArrow()
+        return chosen["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_CELLS)
+
+    def _probes_needed(self, residents: DataFrame, centres: np.ndarray) -> int:
+        """Search for a sample of symbols among all, and see how far down their cells the neighbours lie."""
+        trials, count, least = self._sample(residents, TRIAL_SYMBOLS, draw=1), self.count, self.least_similarity
+        turns = np.argsort(np.argsort(-trials @ centres.T, kind="stable"))
+
+        def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                others = np.stack(batch["sketch"])
+                cosines, homes = trials @ others.T, (others @ centres.T).argmax(axis=1)
+                trial, other = np.nonzero(cosines >= np.maximum(np.sort(cosines)[:, -count - 1 :][:, :1], least))
+                yield pd.DataFrame({"trial": trial, "cosine": cosines[trial, other], "turn": turns[trial, homes[other]]})
+
+        found = residents.mapInPandas(nearest, "trial INT, cosine FLOAT, turn INT")
+        # The first place is the symbol itself.
+        neighbours = top_n(found, ["trial"], [F.desc("cosine")], count + 1, "place", salt="cosine").where("place > 1")
+        return 1 + math.ceil(neighbours.agg(F.percentile("turn", self.recall)).first()[0] or 0)
+
+    def _compare_in_cells(self, visits: DataFrame, sketches: DataFrame) -> DataFrame:
+        """The pairs that look close enough in some cell, with their sketched ``closeness``."""
+        sides = {"visitor": F.lit(True), "resident": F.col("is_resident")}
+        parts = [F.ceil(F.count_if(among) / self.tile_size).alias(f"{side}_parts") for side, among in sides.items()]
+        sized = lookup(visits, visits.groupBy("cell").agg(*parts), ["cell"]).where("resident_parts > 0")
+
+        def tiled(side: str, other: str) -> DataFrame:
+            """One side of each cell cut into parts, each of which meets every part of the other side."""
+            return sized.where(sides[side]).select(
+                "symbol",
+                "cell",
+                F.lit(side).alias("side"),
+                F.pmod(F.xxhash64("symbol"), f"{side}_parts").alias(f"{side}_part"),
+                F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
+            )
+
+        tiles = tiled("visitor", "resident").unionByName(tiled("resident", "visitor")).join(sketches, "symbol")
         count, least = self.count, self.least_similarity
-        pairs = tiled.groupBy(*bucket, "low", "high").applyInPandas(
+        return tiles.groupBy("cell", "visitor_part", "resident_part").applyInPandas(
             lambda tile: _close_pairs(tile, count, least), "symbol_a STRING, symbol_b STRING, closeness DOUBLE"
         )
-        return pairs.groupBy(*PAIR).agg(F.max("closeness").alias("closeness"))
-
-    def _buckets(self, sketches: DataFrame) -> DataFrame:
-        """Each symbol's ``bucket`` in each hash ``table``: the sides of the table's hyperplanes it lies on."""
-        bits = max(2, math.ceil(math.log2(max(sketches.count(), 1) / self.bucket_size)))
-        collision = (1 - math.acos(self.least_similarity) / math.pi) ** bits
-        tables = math.ceil(math.log1p(-self.recall) / math.log1p(-collision))
-        planes = np.random.default_rng(self.seed).standard_normal((SKETCH_CELLS, tables * bits), np.float32)
-
-        @F.pandas_udf("ARRAY<BIGINT>")
-        def buckets(sketch: pd.Series) -> pd.Series:
-            sides = (np.stack(sketch) @ planes > 0).reshape(len(sketch), tables, bits)
-            return pd.Series(list(sides @ 2 ** np.arange(bits)))
-
-        return sketches.select("symbol", F.posexplode(buckets("sketch")).alias("table", "bucket"))
 
     def _shortlist(self, pairs: DataFrame) -> DataFrame:
-        """Over all buckets, the pairs that lie within the sketch's error of a symbol's last place."""
+        """Over all cells, the pairs that lie within the sketch's error of a symbol's last place."""
         best = top_n(pairs, ["symbol_a"], [F.desc("closeness")], self.count, "place", salt="symbol_b")
         bars = best.groupBy("symbol_a").agg((F.min("closeness") - SKETCH_MARGIN).alias("bar"))
         return lookup(pairs, bars, ["symbol_a"]).where(F.col("closeness") >= F.col("bar")).select(*PAIR)
@@ -129,12 +161,42 @@ def similar_symbols(ticks: DataFrame, search: NeighbourSearch | None = None) ->
     return (search or NeighbourSearch()).run(moves.join(materialize(lively), "symbol", "left_semi"), "log_return")
 
 
+def _nearest_cells(centres: np.ndarray, count: int) -> Column:
+    """The ``count`` cells whose centres are nearest to the column ``sketch``, nearest first."""
+
+    @F.pandas_udf("ARRAY<BIGINT>")
+    def nearest(sketch: pd.Series) -> pd.Series:
+        return pd.Series(list(np.argsort(-np.stack(sketch) @ centres.T, kind="stable")[:, :count]))
+
+    return nearest("sketch")
+
+
+def _recentre(sketches: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """One step of spherical k-means. Tasks add up their own sketches first, and a cell left empty goes."""
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        sums = [(cell, np.stack(own).sum(axis=0)) for cell, own in rows.groupby("cell")["sketch"]]
+        return pd.DataFrame(sums, columns=["cell", "sketch"])
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield add_up(batch.assign(cell=(np.stack(batch["sketch"]) @ centres.T).argmax(axis=1)))
+
+    schema = "cell BIGINT, sketch ARRAY<FLOAT>"
+    cells = sketches.mapInPandas(assign, schema).groupBy("cell").applyInPandas(add_up, schema).toArrow().sort_by("cell")
+    sums = cells["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_CELLS)
+    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
+
+
 def _close_pairs(tile: pd.DataFrame, count: int, least_similarity: float) -> pd.DataFrame:
-    """The pairs of a tile that, given the sketch's error, could be among a symbol's ``count`` nearest."""
-    symbols, sketches = tile["symbol"].to_numpy(), np.stack(tile["sketch"]).astype(float)
-    closeness = np.arctanh(np.clip(sketches @ sketches.T, -1 + 1e-6, 1 - 1e-6))
-    np.fill_diagonal(closeness, -np.inf)
-    closeness[:, tile["copy_no"].isna()] = -np.inf
-    last_place = np.sort(closeness, axis=1)[:, -min(count, len(tile)), None]
+    """The pairs of a tile that, given the sketch's error, could be among a visitor's ``count`` nearest."""
+    visitors, residents = (tile[tile["side"] == side] for side in ("visitor", "resident"))
+    if visitors.empty or residents.empty:
+        return pd.DataFrame()
+    cosines = np.stack(visitors["sketch"]).astype(float) @ np.stack(residents["sketch"]).T
+    closeness = np.arctanh(np.clip(cosines, -1 + 1e-6, 1 - 1e-6))
+    names_a, names_b = visitors["symbol"].to_numpy(), residents["symbol"].to_numpy()
+    closeness[names_a[:, None] == names_b] = -np.inf
+    last_place = np.sort(closeness)[:, -count:][:, :1]
     a, b = np.nonzero(closeness >= np.maximum(math.atanh(least_similarity), last_place) - SKETCH_MARGIN)
-    return pd.DataFrame({"symbol_a": symbols[a], "symbol_b": symbols[b], "closeness": closeness[a, b]})
+    return pd.DataFrame({"symbol_a": names_a[a], "symbol_b": names_b[b], "closeness": closeness[a, b]})
