@@ -1,15 +1,16 @@
 """Suggesting symbols to a page from what other pages watch together."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.analytics.cowatch import adds_of, cowatched_pairs
+from quoteloom.analytics.cowatch import adds_of
 from quoteloom.analytics.watches import EVENT_ORDER, WATCH
 from quoteloom.operators.groups import top_n
 from quoteloom.operators.joins import lookup
-from quoteloom.operators.scan import position, scan
+from quoteloom.operators.scan import numbered, position, scan_in_time
 from quoteloom.sources.scratch import materialize
 from quoteloom.sources.tables import save_table
 
@@ -23,12 +24,19 @@ LEAST_AUDIENCE = 2
 SHRINKAGE = 2
 LEAST_CONFIDENCE = 0.01
 
+# Two symbols of a page go together if they were added at most this many adds apart. Every add of
+# every watchlist takes part, and the work is linear in them.
+CONTEXT = 16
+
+# The rules are used only if they beat popularity in validation by this many standard deviations.
+CLEAR_LEAD = 3
+
 
 @dataclass(frozen=True)
 class Recommender:
     """Association rules between symbols, with popularity to break ties and fill the list.
 
-    ``rules`` holds the ``confidence`` that a page with the symbol ``given`` also has ``symbol``.
+    ``rules`` holds the ``confidence`` that a page adds ``symbol`` around the symbol ``given``.
     ``candidates`` holds each suggestible symbol's ``audience`` and ``popularity_rank``.
     """
 
@@ -37,19 +45,38 @@ class Recommender:
 
     @classmethod
     def fit(cls, added: DataFrame) -> "Recommender":
-        """Learn from distinct rows of ``subscriber_id`` and ``symbol``."""
+        """Learn from distinct rows of ``subscriber_id`` and ``symbol``, with the time and ``seq`` of the add."""
         audience = F.col("audience")
         audiences = added.groupBy("symbol").agg(F.count("*").alias("audience")).where(audience >= LEAST_AUDIENCE)
-        block = F.struct(-audience, F.substring("symbol", 1, 1))
-        candidates = scan(audiences, [], [-audience, "symbol"], block, popularity_rank=position())
-
-        both_ways = F.stack(F.lit(2), "symbol_a", "symbol_b", "symbol_b", "symbol_a").alias("given", "symbol")
-        pairs = cowatched_pairs(added).select(both_ways, "subscriber_count")
-        rules = lookup(pairs, audiences.withColumnRenamed("symbol", "given"), ["given"]).select(
+        candidates = numbered(audiences, [-audience, "symbol"], "popularity_rank")
+
+        in_order = scan_in_time(added, ["subscriber_id"], EVENT_ORDER, place=position())
+        placed = materialize(in_order.select(*WATCH, "place"))
+        following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + CONTEXT)).alias("place")
+        earlier = placed.select("subscriber_id", following, F.col("symbol").alias("earlier"))
+        both_ways = F.stack(F.lit(2), "earlier", "symbol", "symbol", "earlier").alias("given", "symbol")
+        together = earlier.join(placed, ["subscriber_id", "place"]).select(both_ways)
+        pairs = together.groupBy("given", "symbol").agg(F.count("*").alias("subscriber_count"))
+        repeated = pairs.where(F.col("subscriber_count") >= LEAST_AUDIENCE)
+        rules = lookup(repeated, audiences.withColumnRenamed("symbol", "given"), ["given"]).select(
             "given", "symbol", (F.col("subscriber_count") / (audience + SHRINKAGE)).alias("confidence")
         )
         return cls(rules.where(F.col("confidence") >= LEAST_CONFIDENCE), candidates)
 
+    @classmethod
+    def fit_validated(cls, added: DataFrame) -> "Recommender":
+        """Like :meth:`fit`, but without rules unless they clearly predict the pages' latest adds better."""
+        train, held_out = hold_out_latest(added)
+        trial = cls.fit(train)
+        hits = [
+            recommender.suggest(train).join(held_out, list(WATCH)).select("subscriber_id", F.lit(sign).alias("lead"))
+            for recommender, sign in ((trial, 1), (trial.popularity_only(), -1))
+        ]
+        pages = hits[0].union(hits[1]).groupBy("subscriber_id").agg(F.sum("lead").alias("lead"))
+        wins, losses = pages.agg(F.count_if(F.col("lead") > 0), F.count_if(F.col("lead") < 0)).first()
+        model = cls.fit(added)
+        return model if wins - losses > CLEAR_LEAD * math.sqrt(wins + losses) else model.popularity_only()
+
     def save(self, folder: str) -> "Recommender":
         """Write the model and return the copy that reads from the written tables."""
         rules = save_table(self.rules, f"{folder}/rules")
@@ -84,19 +111,25 @@ class Recommender:
         return ranked.select("subscriber_id", "suggestion_rank", "symbol", "score")
 
 
-def hold_out_latest(watch_events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The symbols that pages added, as training rows and the held-out latest addition of each page."""
-    added = adds_of(watch_events).groupBy(*WATCH).agg(F.min(F.struct(*EVENT_ORDER)).alias("added"))
-    latest = added.groupBy("subscriber_id").agg(F.when(F.count("*") >= LEAST_SYMBOLS, F.max("added")).alias("latest"))
-    is_held = F.col("added").eqNullSafe(F.col("latest")).alias("is_held")
-    marked = materialize(lookup(added, latest, ["subscriber_id"]).select(*WATCH, is_held))
-    return marked.where(~F.col("is_held")).select(*WATCH), marked.where("is_held").select(*WATCH)
+def first_adds(watch_events: DataFrame) -> DataFrame:
+    """Each page's distinct symbols, with the time and ``seq`` of their first add."""
+    firsts = adds_of(watch_events).groupBy(*WATCH).agg(F.min(F.struct(*EVENT_ORDER)).alias("first"))
+    return firsts.select(*WATCH, "first.*")
+
+
+def hold_out_latest(added: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of :func:`first_adds`, divided into training rows and the held-out latest addition of each page."""
+    order = F.struct(*EVENT_ORDER)
+    latest = added.groupBy("subscriber_id").agg(F.when(F.count("*") >= LEAST_SYMBOLS, F.max(order)).alias("latest"))
+    is_held = order.eqNullSafe(F.col("latest")).alias("is_held")
+    marked = materialize(lookup(added, latest, ["subscriber_id"]).select(*added.columns, is_held))
+    return marked.where(~F.col("is_held")).drop("is_held"), marked.where("is_held").select(*WATCH)
 
 
 def train_and_test(watch_events: DataFrame, folder: str) -> DataFrame:
     """Suggest symbols with a saved ``model``, and save its ``hit_rates`` beside those of popularity."""
-    train, held_out = hold_out_latest(watch_events)
-    model = Recommender.fit(train).save(f"{folder}/model")
+    train, held_out = hold_out_latest(first_adds(watch_events))
+    model = Recommender.fit_validated(train).save(f"{folder}/model")
 
     def tested(recommender: Recommender) -> DataFrame:
         hits = held_out.withColumn("is_hit", F.lit(True))

@@ -6,13 +6,16 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quoteloom import schemas
 from quoteloom.analytics import sketches
 from quoteloom.analytics.similarity import NeighbourSearch
-from quoteloom.models import clusters, recommendations, volatility
+from quoteloom.models import clusters, factors, recommendations, volatility
 from quoteloom.plans import estimates, market, sql
+from quoteloom.sources.scratch import materialize
 from quoteloom.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same, at, rows_of, run_sql, table
@@ -68,16 +71,44 @@ def test_similar_symbols_are_those_of_an_exhaustive_search(spark, medium_data):
     assert_good_neighbours(rows_of(market.similar_symbols(spark, medium_data)), lively)
 
 
-def test_neighbours_are_found_when_buckets_are_split_and_a_third_are_copies(spark):
+def test_neighbours_are_found_when_cells_are_split_and_a_third_are_copies(spark):
     random = np.random.default_rng(5)
     slots, sectors = random.choice(10**6, 300, replace=False).tolist(), random.normal(size=(10, 300))
     vectors = [sectors[n % 10] + 1.2 * random.normal(size=300) for n in range(100)]
     series = {f"S{n:03}": dict(zip(slots, v, strict=True)) for n, v in enumerate(vectors + vectors[:1] * 50)}
     rows = [(symbol, slot, value) for symbol, values in series.items() for slot, value in values.items()]
-    found = NeighbourSearch(bucket_size=24).run(table(spark, rows, "symbol STRING, slot BIGINT, r DOUBLE"), "r")
+    found = NeighbourSearch(tile_size=16).run(table(spark, rows, "symbol STRING, slot BIGINT, r DOUBLE"), "r")
     assert_good_neighbours(rows_of(found), series)
 
 
+def test_compared_pairs_grow_about_linearly(spark):
+    def compared_pairs(symbols):
+        returns = spark.range(symbols * 200).selectExpr(
+            "string(id DIV 200) AS symbol", "id % 200 AS slot", "(hash(id DIV 2000, id % 200) + 0.7 * hash(id)) / 1e9 AS r"
+        )
+        search = NeighbourSearch()
+        cells = search.visits(materialize(search.sketches(returns, "r"))).groupBy("cell")
+        return sum(pairs for _, pairs in cells.agg(F.count("*") * F.count_if("is_resident")).collect())
+
+    few, many = compared_pairs(500), compared_pairs(2_000)
+    assert many < 0.1 * 2_000**2 and many < 4**1.5 * few
+
+
+def test_factors_over_more_dates_than_a_matrix_of_them_could_hold(spark, folder):
+    random, symbols, dates = np.random.default_rng(1), 45, 12_000
+    moves = random.normal(size=(symbols, 3)) * [3, 2, 1] @ random.normal(size=(3, dates))
+    moves += random.normal(size=(symbols, dates))
+    closes = np.exp(np.cumsum(moves, axis=1) / 1_000).astype(np.float32)
+    names, days = np.indices(closes.shape).reshape(2, -1)
+    times = pa.array(days * 86_400 * 10**6, pa.timestamp("us", "UTC"))
+    prices = spark.createDataFrame(pa.table({"stock_symbol": names, "trade_time": times, "trade_price": closes.ravel()}))
+
+    left, values, _ = np.linalg.svd(np.diff(np.log(closes.astype(float))), full_matrices=False)
+    exposures = left * values * np.sign(left[abs(left).argmax(axis=0), range(symbols)])
+    expected = [(n, k + 1, exposures[n, k], values[k] ** 2 / sum(values**2)) for n in range(symbols) for k in range(3)]
+    assert_same(factors.market_factors(prices, folder), expected, tolerance=1e-7)
+
+
 class TestClusters:
     BEHAVIOUR = "symbol INT, mean_move DOUBLE, flat_share DOUBLE"
 
@@ -140,6 +171,15 @@ def test_suggestions_are_new_to_the_page_and_beat_popularity(spark, request, fol
     assert recommendations.Recommender.load(spark, f"{folder}/model").candidates.count() == len(candidates)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_rules_that_learn_nothing_give_way_to_popularity(spark, seed):
+    random, chances = np.random.default_rng(seed), 1 / np.arange(1, 201)
+    picks = [random.choice(200, 5, replace=False, p=chances / chances.sum()) for _ in range(1_000)]
+    events = [(5 * page + n, page, f"S{pick}", "add", at(n)) for page, own in enumerate(picks) for n, pick in enumerate(own)]
+    train, _ = recommendations.hold_out_latest(recommendations.first_adds(table(spark, events, schemas.WATCH_EVENTS)))
+    assert recommendations.Recommender.fit_validated(train).rules.isEmpty()
+
+
 class TestVolatility:
     @staticmethod
     def simulate(symbol, alpha, beta, last_return=0.0):
@@ -154,14 +194,18 @@ class TestVolatility:
     def test_the_model_that_made_the_prices_is_recovered(self, spark, folder):
         rows = [
             *self.simulate("calm", 0.12, 0.82),
+            *self.simulate("jumpy", 0.25, 0.42),
             *self.simulate("shaken", 0.12, 0.82, last_return=0.01),
             *self.simulate("steady", 0, 0),
             *(("flat", at(60 * n), 5.0) for n in range(99)),
+            ("thin", at(0), 5.0),
             *(("steady", at(-60 * n), price) for n, price in enumerate([None, math.nan, -1.0, 1e4], 1)),
         ]
         forecasts = volatility.fit_and_forecast(table(spark, rows, schemas.STORED_PRICES), folder)
-        calm, shaken, steady = forecasts.orderBy("stock_symbol").collect()
+        calm, flat, jumpy, shaken, steady, thin = forecasts.orderBy("stock_symbol").collect()
         assert (calm.alpha, calm.beta) == pytest.approx((0.12, 0.82), abs=0.05)
+        assert (jumpy.alpha, jumpy.beta) == pytest.approx((0.25, 0.42), abs=0.04)
+        assert (flat.value_at_risk, thin.return_count, thin.alpha, thin.value_at_risk) == (0, 0, None, None)
         assert steady.alpha <= 0.02
         assert steady.forecast_volatility == pytest.approx(math.sqrt(300) / 1_000, rel=0.05)
         assert shaken.forecast_volatility > shaken.usual_volatility
@@ -169,14 +213,20 @@ class TestVolatility:
 
     def test_likelihoods_follow_the_recurrence(self):
         days = [np.array([0.5, 3.0, 0.0]), np.array([2.0])]
-        likelihoods, variances = volatility.daily_likelihoods(days)
-        for (day, squares), (entry, (alpha, beta)) in product(enumerate(days), enumerate(volatility.GRID)):
-            likelihood, variance = 0.0, 1.0
+        candidates = [(0.0, 0.0), (0.1, 0.8), (0.4, 0.59)]
+        alphas, betas = np.array([candidates] * len(days)).transpose(2, 0, 1)
+        likelihoods, variances = volatility.run_days(days, alphas, betas, 1.5)
+        for (day, squares), (entry, (alpha, beta)) in product(enumerate(days), enumerate(candidates)):
+            likelihood, variance = 0.0, 1.5
             for square in squares:
                 likelihood -= (math.log(variance) + square / variance) / 2
                 variance = 1 - alpha - beta + alpha * square + beta * variance
             assert (likelihoods[day, entry], variances[day, entry]) == pytest.approx((likelihood, variance))
 
     def test_forecasts_are_finite_on_dirty_prices(self, spark, data_dir):
-        risks = [row[-1] for row in rows_of(estimates.volatility_forecast(spark, data_dir))]
+        forecasts = rows_of(estimates.volatility_forecast(spark, data_dir))
+        priced = "SELECT DISTINCT stock_symbol FROM stored_prices WHERE isfinite(trade_price) AND trade_price > 0"
+        assert_same([row[:1] for row in forecasts], run_sql(priced, data_dir))
+        risks = [risk for *_, usual, _, risk in forecasts if usual and risk is not None]
         assert risks and all(0 < risk < 1 for risk in risks)
+        assert all((row[-1] is None) == (row[2] < volatility.LEAST_RETURNS) for row in forecasts)

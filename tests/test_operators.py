@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.columns import floor_div
 from quoteloom.operators.anchors import anchored_moves, block_outcomes, walk
-from quoteloom.operators.baskets import repeated_pairs
+from quoteloom.operators.baskets import overlapping_pairs, repeated_pairs
 from quoteloom.operators.components import connected_components
 from quoteloom.operators.frames import exponential_averages, moving_moments
 from quoteloom.operators.groups import large_groups, top_n
@@ -53,7 +53,6 @@ def test_scan_equals_a_window_over_the_whole_key(spark, chance, block_size):
 
 @pytest.mark.parametrize("backwards", [False, True])
 def test_a_crowded_instant_is_cut_into_ranges(spark, monkeypatch, backwards):
-    monkeypatch.setattr("quoteloom.operators.scan.SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr("quoteloom.operators.scan.CROWDED_ROWS", 500)
     rows = spark.range(12_000).selectExpr(
         "timestamp_seconds(if(id % 4 = 0, id, 6000)) AS time", "xxhash64(id) AS seq", "nullif(id % 7 = 0, true) AS key"
@@ -193,6 +192,16 @@ def test_repeated_pairs(spark, chance, short_basket):
     assert_same(repeated_pairs(members, short_basket), [(*pair, n) for pair, n in counts.items() if n >= 2])
 
 
+@pytest.mark.parametrize("least_overlap", [0.2, 0.4])
+def test_pruning_long_baskets_loses_no_overlapping_pair(spark, chance, least_overlap):
+    baskets = [set(chance.choices(range(50), range(50, 0, -1), k=size)) for size in [2, 3] * 15 + [*range(8, 50, 2)]]
+    members = table(spark, [(n, item) for n, items in enumerate(baskets) for item in items], "basket INT, item INT")
+    holders = [{n for n, items in enumerate(baskets) if item in items} for item in range(50)]
+    overlaps = {(a, b): (len(holders[a] & holders[b]), len(holders[a] | holders[b])) for a, b in combinations(range(50), 2)}
+    expected = [pair for pair, (shared, total) in overlaps.items() if shared >= 2 and shared / total >= least_overlap]
+    assert_same(overlapping_pairs(members, least_overlap, short_basket=4), expected)
+
+
 def test_one_huge_basket_is_not_expanded(spark):
     huge = spark.range(300_000).select(F.lit(0).alias("basket"), F.col("id").alias("item"))
     members = huge.union(table(spark, [(1, 5), (1, 9), (1, -1)], "basket INT, item BIGINT"))
