@@ -8,7 +8,7 @@ from quoteloom.analytics.topics import later_than, with_lateness
 from quoteloom.functions.quotes import accepted, decode_quotes
 from quoteloom.functions.times import WINDOW_SECONDS, window_end
 from quoteloom.sources.keyed import KeyedTable
-from quoteloom.sources.log import CommitLog, Partitioning, label_of
+from quoteloom.sources.log import CommitLog, label_of
 from quoteloom.sources.scratch import cached
 
 WINDOW = ("symbol", "window_end")
@@ -24,8 +24,7 @@ class BackfilledSummaries:
     def __init__(self, spark: SparkSession, folder: str, seconds: int = WINDOW_SECONDS):
         self.seconds = seconds
         self.late_messages = CommitLog(spark, f"{folder}/late_messages", schemas.TOPIC_MESSAGES)
-        by_date = Partitioning.by_date("window_date", "window_end")
-        self.summaries = KeyedTable(spark, f"{folder}/summaries", SUMMARIES, WINDOW, by_date)
+        self.summaries = KeyedTable.in_time(spark, f"{folder}/summaries", SUMMARIES, WINDOW, "window_end")
 
     def load(self, messages: DataFrame, label: str, allowed_seconds: int = 10) -> None:
         """Summarize the messages that a watermark would let in, and set the others aside."""

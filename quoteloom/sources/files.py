@@ -1,5 +1,7 @@
 """Folder operations on whichever file system Spark resolves a path to."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
@@ -39,13 +41,38 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
-    """Give a finished folder its final name in one step. An existing target is never replaced."""
-    file_system, destination = resolve(spark, target)
-    if file_system.exists(destination):
-        raise FileExistsError(target)
-    if not file_system.rename(resolve(spark, staged)[1], destination):
-        raise OSError(f"could not rename {staged} to {target}")
+    """Give a finished folder its final name, or complete such a move that was cut short. No file is replaced."""
+    file_system, source = resolve(spark, staged)
+    if file_system.exists(source):
+        _move(file_system, source, resolve(spark, target)[1])
+
+
+def _move(file_system: JavaObject, source: JavaObject, destination: JavaObject) -> None:
+    if not file_system.exists(destination):
+        if not file_system.rename(source, destination):
+            raise OSError(f"could not rename {source.toString()} to {destination.toString()}")
+    elif file_system.isDirectory(source):
+        for entry in file_system.listStatus(source):
+            _move(file_system, entry.getPath(), destination.suffix(f"/{entry.getPath().getName()}"))
 
 
 def _java_class(spark: SparkSession, name: str) -> JavaClass:

@@ -1,26 +1,54 @@
 """Upserts and deletes on plain Parquet: writes append changes and reads keep each key's newest row."""
 
+import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.functions.ranges import covering_ranges, in_any
+from quoteloom.functions.times import MINUTE
 from quoteloom.operators.joins import lookup
+from quoteloom.sources import files
 from quoteloom.sources.log import COMMIT, CommitLog, Partitioning, label_of
 from quoteloom.sources.scratch import cached
 
 DELETED = "is_deleted"
+PLACE = "key_place"
+
 _COMPACTION = "compaction."
+_LIVE_FOLDERS = "_live_folders.json"
+
+
+@dataclass(frozen=True, eq=False)
+class KeyOrder:
+    """Gives each key a ``place`` by which files are sorted. Places within ``grain`` are looked up as one range."""
+
+    place: Column
+    grain: int
+
+    @classmethod
+    def by_time(cls, time: str) -> "KeyOrder":
+        return cls(F.unix_seconds(time), MINUTE)
+
+    @classmethod
+    def by_hash(cls, *columns: str) -> "KeyOrder":
+        return cls(F.hash(*columns).cast("bigint"), 2**20)
 
 
 class KeyedTable:
     """One row per key, kept as a :class:`CommitLog` of changes.
 
     A key's row is the one with the greatest ``version`` columns and, among those, the latest
-    commit. The partition of a row must follow from its key. A write costs what it changes, and a
-    partition is compacted once ``compact_after`` commits have touched it.
+    commit. The partition of a row and its place in the ``order`` must be the same for all its versions.
+
+    A lookup reads only the partitions of its keys and, given an ``order``, only the pages around
+    them. Once a partition has ``compact_after`` recent commits of like size, they are merged with
+    each other, and the much larger ones before them are left alone. A row is thus rewritten a
+    logarithmic number of times.
     """
 
     def __init__(
@@ -31,26 +59,43 @@ class KeyedTable:
         keys: Sequence[str],
         partitioning: Partitioning | None = None,
         version: Sequence[str] = (),
-        compact_after: int = 32,
+        compact_after: int = 16,
+        order: KeyOrder | None = None,
     ):
-        self.log = CommitLog(spark, path, f"{schema}, {DELETED} BOOLEAN", partitioning)
-        self.columns = self.log.columns[:-1]
+        self.log = CommitLog(spark, path, f"{schema}, {DELETED} BOOLEAN, {PLACE} BIGINT", partitioning)
+        self.columns = self.log.columns[:-2]
         self.keys = list(keys)
         self.version = list(version)
         self.compact_after = compact_after
+        self.order = order
+        self._live: dict[str, list[str]] = {}
+        self._commits_seen = 0
+        self._sizes: dict[str, int] = {}
+
+    @classmethod
+    def in_time(
+        cls, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time: str, version: Sequence[str] = ()
+    ) -> "KeyedTable":
+        """A table that is divided into hours and sorted by its key column ``time``."""
+        return cls(spark, path, schema, keys, Partitioning.by_hour(time), version, order=KeyOrder.by_time(time))
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The current rows, or those with the given partition values. Compacted ones need no shuffle."""
+        """The current rows, or those with the given partition values.
+
+        Compacted ones need no shuffle, and a filter on key columns reaches the files.
+        """
         return self._current(self.live_folders(partitions))
 
+    def partition_values(self) -> list[str]:
+        return list(self._live_by_partition())
+
     def matching(self, probes: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The current rows that equal a probe in the key columns ``on``, by default in all of them.
+        """The current rows that equal a probe in the columns ``on``, by default the key.
 
-        When the whole key is given, only the partitions that the probes fall in are read.
+        The probes must have the columns from which partition and place are derived.
         """
-        touched = self._folders_of(probes) if on is None else self.live_folders()
         keys = list(on or self.keys)
-        return self._resolve(lookup(self._versions(touched), probes.select(keys).distinct(), keys, "left_semi"))
+        return self._resolve(lookup(self._versions_near(probes), probes.select(keys).distinct(), keys, "left_semi"))
 
     def written(self, label: str) -> DataFrame:
         """The rows that the write with this label upserted."""
@@ -58,7 +103,7 @@ class KeyedTable:
 
     def deleted(self, label: str) -> DataFrame:
         """The rows that the write with this label deleted."""
-        return self.log.read(label).where(DELETED).drop(DELETED)
+        return self.log.read(label).where(DELETED).select(*self.columns)
 
     def around(self, label: str) -> DataFrame:
         """Each key's row ``before`` and ``after`` the write with this label, and whether it ``is_written``.
@@ -67,8 +112,8 @@ class KeyedTable:
         """
         if (commit := self.log.find(label)) is None:
             raise KeyError(f"no write is labelled {label!r}")
-        touched = self.live_folders(self.log.partitions(commit), until=commit)
-        untouched = [folders for folders in self.live_folders(until=commit) if folders not in touched]
+        live = self._replay({}, [earlier for earlier in self.log.commits() if earlier <= commit])
+        touched = [live.pop(value) for value in self.log.partitions(commit)]
 
         def row(among: Column) -> Column:
             newest = self._newest(among)
@@ -80,7 +125,7 @@ class KeyedTable:
             row(F.lit(True)).alias("after"),
             F.bool_or(F.col(COMMIT) == commit).alias("is_written"),
         )
-        same = self._current(untouched).withColumn(DELETED, F.lit(False))
+        same = self._current(list(live.values())).withColumn(DELETED, F.lit(False))
         return compared.union(same.select(*self.keys, self._values(), self._values(), F.lit(False)))
 
     def upsert(self, rows: DataFrame, label: str) -> None:
@@ -98,7 +143,7 @@ class KeyedTable:
 
     def replace(self, old_rows: DataFrame, new_rows: DataFrame, label: str) -> None:
         """Upsert ``new_rows`` and delete the ``old_rows`` of the table whose key they lack."""
-        if not self.log.commits():
+        if self.log.is_empty():
             self.upsert(new_rows, label)
         else:
             with cached(new_rows):
@@ -109,32 +154,30 @@ class KeyedTable:
 
         ``combine`` gets them together with the stored rows of the same keys and leaves one per key.
         """
-        if not self.log.commits():
+        if self.log.is_empty():
             self.upsert(rows, label)
         elif not self.log.find(label):
             with cached(rows.select(*self.columns)) as changes:
-                stored = self._versions(self._folders_of(changes)).join(changes, self.keys, "left_semi")
+                stored = self._versions_near(changes).join(changes, self.keys, "left_semi")
                 self.upsert(combine(changes.union(self._resolve(stored))), label)
 
-    def compact(self, least_commits: int = 2) -> None:
-        """Rewrite, with one row per key, each partition that is spread over that many commits."""
-        spread = [folders for folders in self.live_folders() if len(folders) >= least_commits]
-        if spread:
-            rows = self._current(spread).withColumn(DELETED, F.lit(False))
-            self.log.append(rows, _COMPACTION + uuid.uuid4().hex)
-
-    def live_folders(self, partitions: Iterable[object] | None = None, until: str | None = None) -> list[list[str]]:
-        """For each partition, its folders from its last compaction on, now or as of the commit ``until``."""
-        live: dict[str, list[str]] = {}
-        for commit in self.log.commits():
-            for value, folder in self.log.partitions(commit).items():
-                if label_of(commit).startswith(_COMPACTION):
-                    live[value] = []
-                live.setdefault(value, []).append(folder)
-            if commit == until:
-                break
-        wanted = live.keys() if partitions is None else set(map(str, partitions))
-        return [folders for value, folders in live.items() if value in wanted]
+    def compact(self) -> None:
+        """Rewrite, with one row per key, each partition that is spread over several commits."""
+        self.log.recover()
+        self._merge({value: 0 for value, folders in self._live_by_partition().items() if len(folders) > 1})
+
+    def drop_partitions(self, values: Iterable[str], label: str) -> None:
+        """Delete whole partitions without reading them. Their folders become superseded."""
+        self.log.recover()
+        dropped = set(values)
+        kept = {value: folders for value, folders in self._live_by_partition().items() if value not in dropped}
+        self.log.commit(_COMPACTION + label, lambda folder: self._write_snapshot(kept, folder))
+
+    def live_folders(self, partitions: Iterable[object] | None = None) -> list[list[str]]:
+        """For each partition, or each given one, the folders that make it up, oldest first."""
+        live = self._live_by_partition()
+        wanted = live if partitions is None else set(map(str, partitions)) & live.keys()
+        return [list(live[value]) for value in wanted]
 
     def superseded_folders(self) -> list[str]:
         """The folders that compaction has replaced, for a retention policy to expire."""
@@ -142,16 +185,88 @@ class KeyedTable:
         return sorted(written.difference(*self.live_folders()))
 
     def _commit(self, changes: DataFrame, label: str) -> None:
+        self.log.recover()
         if not self.log.find(label):
-            # Compacting first leaves the newest write, the one a retry looks for, among the live folders.
-            self.compact(self.compact_after)
-            self.log.append(changes, label)
-
-    def _folders_of(self, rows: DataFrame) -> list[list[str]]:
-        """The live folders of the partitions that the rows fall in."""
-        if not self.log.partitioning or not self.log.commits():
-            return self.live_folders()
-        return self.live_folders(value for (value,) in rows.select(self.log.partitioning.value).distinct().collect())
+            # Merging first leaves the newest write, the one a retry looks for, among the live folders.
+            self._merge(self._due_merges())
+            self.log.commit(label, lambda folder: self.log.write(self._arrange(changes), folder))
+
+    def _arrange(self, changes: DataFrame) -> DataFrame:
+        arranged = self.log.arrange(changes.withColumn(PLACE, self.order.place if self.order else F.lit(None)))
+        return arranged.sortWithinPartitions(*self._file_order()) if self.order else arranged
+
+    def _file_order(self) -> list[str]:
+        return [self.log.partitioning.name, PLACE] if self.log.partitioning else [PLACE]
+
+    def _due_merges(self) -> dict[str, int]:
+        """For each partition with enough recent folders of like size, the place of the first of them."""
+        due = {}
+        for value, folders in self._live_by_partition().items():
+            if len(folders) >= self.compact_after:
+                sizes = [self._size_of(folder) for folder in folders]
+                firsts = range(len(folders) - self.compact_after + 1)
+                if small := [first for first in firsts if sizes[first] <= sum(sizes[first + 1 :])]:
+                    due[value] = small[0]
+        return due
+
+    def _size_of(self, folder: str) -> int:
+        if folder not in self._sizes:
+            self._sizes[folder] = files.folder_bytes(self.log.spark, folder)
+        return self._sizes[folder]
+
+    def _merge(self, firsts: dict[str, int]) -> None:
+        """Replace the folders of some partitions, from the given place on, by one. Note what else is live."""
+        if not firsts:
+            return
+        live = self._live_by_partition()
+        whole = self._newest_rows(self._versions(live[value] for value, first in firsts.items() if first == 0))
+        # Deletions must stay on record as long as an older folder may hold their keys.
+        recent = self._newest_rows(self._versions(live[value][first:] for value, first in firsts.items() if first > 0))
+        merged = self._arrange(whole.where(~F.col(DELETED)).union(recent))
+        if self.order:
+            merged = merged.repartitionByRange(*self._file_order()).sortWithinPartitions(*self._file_order())
+        others = {value: folders[: firsts.get(value)] for value, folders in live.items()}
+
+        def fill(folder: str) -> None:
+            self.log.write(merged, folder)
+            self._write_snapshot(others, folder)
+
+        self.log.commit(_COMPACTION + uuid.uuid4().hex, fill)
+
+    def _write_snapshot(self, live: dict[str, list[str]], folder: str) -> None:
+        relative = {value: [path.removeprefix(self.log.path) for path in paths] for value, paths in live.items() if paths}
+        files.write_text(self.log.spark, f"{folder}/{_LIVE_FOLDERS}", json.dumps(relative))
+
+    def _live_by_partition(self) -> dict[str, list[str]]:
+        unseen = self.log.commits(self._commits_seen)
+        self._live = self._replay(self._live, unseen)
+        self._commits_seen += len(unseen)
+        return self._live
+
+    def _replay(self, live: dict[str, list[str]], commits: list[str]) -> dict[str, list[str]]:
+        """The live folders after some more commits. Those before the last compaction are not even listed."""
+        if compactions := [commit for commit in commits if label_of(commit).startswith(_COMPACTION)]:
+            commits = commits[commits.index(compactions[-1]) :]
+            noted = json.loads(files.read_text(self.log.spark, f"{self.log.folder(commits[0])}/{_LIVE_FOLDERS}"))
+            live = {value: [self.log.path + path for path in paths] for value, paths in noted.items()}
+        for commit in commits:
+            for value, folder in self.log.partitions(commit).items():
+                live.setdefault(value, []).append(folder)
+        return live
+
+    def _versions_near(self, probes: DataFrame) -> DataFrame:
+        """The stored rows in the partitions and the ranges of places that the probes fall in."""
+        partitioning, order = self.log.partitioning, self.order
+        if self.log.is_empty() or not (partitioning or order):
+            return self._versions(self.live_folders())
+        place, grain = (order.place, order.grain) if order else (F.lit(0), 1)
+        cells = probes.groupBy(partitioning.value if partitioning else F.lit(""), F.floor(place / grain))
+        found = cells.agg(F.min(place), F.max(place)).collect()
+        versions = self._versions(self.live_folders(value for value, *_ in found))
+        if not order:
+            return versions
+        ranges = covering_ranges([(low, high) for *_, low, high in found if low is not None], grain)
+        return versions.where(in_any(ranges, F.col(PLACE).between))
 
     def _versions(self, partitions: Iterable[list[str]]) -> DataFrame:
         return self.log.scan(chain.from_iterable(partitions))
@@ -162,14 +277,16 @@ class KeyedTable:
         return settled.union(self._resolve(self._versions(changed))) if changed else settled
 
     def _resolve(self, versions: DataFrame) -> DataFrame:
-        newest = versions.groupBy(self.keys).agg(self._newest(F.lit(True)).alias("newest"))
-        return self._present(newest.select(*self.keys, "newest.*"))
+        return self._present(self._newest_rows(versions))
+
+    def _newest_rows(self, versions: DataFrame) -> DataFrame:
+        return versions.groupBy(self.keys).agg(self._newest(F.lit(True)).alias("newest")).select(*self.keys, "newest.*")
 
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(DELETED)).select(*self.columns)
 
     def _values(self) -> Column:
-        return F.struct(*[name for name in self.log.columns if name not in self.keys])
+        return F.struct(*[name for name in self.columns if name not in self.keys], DELETED)
 
     def _newest(self, among: Column) -> Column:
         return F.max_by(self._values(), F.when(among, F.struct(*self.version, COMMIT)))

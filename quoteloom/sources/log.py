@@ -1,21 +1,25 @@
 """An append-only Parquet table to which each labelled write is applied exactly once."""
 
 import re
+import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quoteloom.functions.times import utc_date
+from quoteloom.functions.times import HOUR, slot_of, utc_date
 from quoteloom.session import configure
 from quoteloom.sources import files
 from quoteloom.sources.tables import empty_table, stream_parquet
 
 COMMIT = "commit_id"
 
+# Parquet can skip single pages by their statistics, so this is the least that a lookup reads of a sorted file.
+PAGE_ROWS = 2_000
+
 
 @dataclass(frozen=True, eq=False)
 class Partitioning:
@@ -34,6 +38,10 @@ class Partitioning:
     def by_date(cls, name: str, time: str, cluster_by: Sequence[str] = ()) -> "Partitioning":
         return cls(name, "DATE", utc_date(time), cluster_by)
 
+    @classmethod
+    def by_hour(cls, time: str) -> "Partitioning":
+        return cls("epoch_hour", "BIGINT", slot_of(time, HOUR))
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows into few, evenly sized files; a large folder is written by many tasks."""
         rows = rows.withColumn(self.name, self.value)
@@ -50,9 +58,12 @@ def label_of(commit: str) -> str:
 class CommitLog:
     """Rows in folders named ``commit_id=<number>_<label>``, which any Parquet reader can read.
 
-    A write is staged under a hidden name and then renamed, so readers see all of it or nothing,
-    and a retry that finds its label does nothing. Like a streaming checkpoint, this needs one
-    writer at a time and a file system that renames atomically. Nothing is overwritten or removed.
+    A write is staged under a hidden name, moved into place, and counts once a marker says that the
+    move is done. A retry that finds its label does nothing. Where moving is not atomic, as on an
+    object store, the next write first completes a move that was cut short. There must be one writer
+    at a time. Nothing is overwritten or removed.
+
+    The log is listed once. After that, only the marker of the next number is looked for.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning | None = None):
@@ -61,7 +72,10 @@ class CommitLog:
         self.schema = schema
         self.partitioning = partitioning
         self._fields = StructType.fromDDL(schema)
-        self._listed: dict[str, dict[str, str]] = {}
+        self._next_number = 0
+        self._commits: list[str] = []
+        self._by_label: dict[str, str] = {}
+        self._refreshing = threading.Lock()
 
     @property
     def columns(self) -> list[str]:
@@ -73,51 +87,69 @@ class CommitLog:
         inner = f", {self.partitioning.name} {self.partitioning.data_type}" if self.partitioning else ""
         return f"{COMMIT} STRING{inner}"
 
-    def commits(self) -> list[str]:
-        """The ids of all commits, oldest first."""
-        return [name.partition("=")[2] for name in files.list_names(self.spark, self.path, f"{COMMIT}=")]
+    def commits(self, start: int = 0) -> list[str]:
+        """The ids of the commits, oldest first, from place ``start`` on. A negative one counts from the end."""
+        self._refresh()
+        return self._commits[start:]
+
+    def is_empty(self) -> bool:
+        return not self.commits(-1)
 
     def find(self, label: str) -> str | None:
         """The id of the commit with this label, if it was made."""
-        return next((commit for commit in reversed(self.commits()) if label_of(commit) == label), None)
+        self._refresh()
+        return self._by_label.get(label)
 
     def folder(self, commit: str) -> str:
         return f"{self.path}/{COMMIT}={commit}"
 
     def partitions(self, commit: str) -> dict[str, str]:
-        """The folder of each partition value in a commit. Commits never change, so each is listed once."""
+        """The folder of each partition value in a commit."""
         folder = self.folder(commit)
         if not self.partitioning:
             return {"": folder}
-        if commit not in self._listed:
-            names = files.list_names(self.spark, folder, f"{self.partitioning.name}=")
-            self._listed[commit] = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
-        return self._listed[commit]
+        names = files.list_names(self.spark, folder, f"{self.partitioning.name}=")
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows`` as one commit, unless a commit with this label exists."""
+        self.commit(label, lambda folder: self.write(self.arrange(rows), folder))
+
+    def mark(self, label: str) -> None:
+        """Make a commit without rows, to note that a step was reached."""
+        self.commit(label, lambda folder: files.write_text(self.spark, f"{folder}/_SUCCESS", ""))
+
+    def commit(self, label: str, fill: Callable[[str], None]) -> None:
+        """Commit what ``fill`` writes into a new folder, unless a commit with this label exists."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        commits = self.commits()
-        if label in map(label_of, commits):
+        self.recover()
+        if self.find(label):
             return
+        attempt = f"{uuid.uuid4().hex}_{label}"
+        fill(f"{self.path}/_staging/{attempt}")
+        files.make_folder(self.spark, f"{self._markers()}/ready={attempt}")
+        self._publish(attempt)
+
+    def recover(self) -> None:
+        """Complete the commit that a writer had fully staged when it failed, if there is one."""
+        self._refresh()
+        for marker in files.list_names(self.spark, self._markers(), "ready="):
+            self._publish(marker.partition("=")[2])
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Rows with the table's columns and types, dealt into the files of its partitioning."""
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._fields])
-        staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        if self.partitioning:
-            self.partitioning.arrange(rows).write.partitionBy(self.partitioning.name).parquet(staged)
-        else:
-            rows.write.parquet(staged)
-        number = int(commits[-1].partition("_")[0]) + 1 if commits else 0
-        files.publish_folder(self.spark, staged, self.folder(f"{number:010d}_{label}"))
-
-    def read(self, label: str | None = None, partitions: Iterable[object] | None = None) -> DataFrame:
-        """All rows, or only those of the commit with ``label``, or those with the given partition values."""
-        commits = [commit for commit in self.commits() if label in (None, label_of(commit))]
-        if partitions is None:
-            return self.scan(map(self.folder, commits)).select(*self.columns)
-        wanted = set(map(str, partitions))
-        folders = [path for commit in commits for value, path in self.partitions(commit).items() if value in wanted]
-        return self.scan(folders).select(*self.columns)
+        return self.partitioning.arrange(rows) if self.partitioning else rows
+
+    def write(self, arranged: DataFrame, folder: str) -> None:
+        writer = arranged.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        (writer.partitionBy(self.partitioning.name) if self.partitioning else writer).parquet(folder)
+
+    def read(self, label: str | None = None) -> DataFrame:
+        """All rows, or only those of the commit with ``label``."""
+        commits = self.commits() if label is None else filter(None, [self.find(label)])
+        return self.scan(map(self.folder, commits)).select(*self.columns)
 
     def scan(self, folders: Iterable[str]) -> DataFrame:
         """The rows in some of the log's folders, with the columns of :attr:`folder_schema` added."""
@@ -130,3 +162,31 @@ class CommitLog:
         """Follow the log from its first commit on."""
         files.make_folder(self.spark, self.path)
         return stream_parquet(self.spark, self.path, self.schema, files_per_batch)
+
+    def _markers(self) -> str:
+        """The folder that tells how far the next commit has come."""
+        return f"{self.path}/_commits/{self._next_number:010d}"
+
+    def _next_commit(self, label: str) -> str:
+        return f"{self._next_number:010d}_{label}"
+
+    def _publish(self, attempt: str) -> None:
+        label = label_of(attempt)
+        files.publish_folder(self.spark, f"{self.path}/_staging/{attempt}", self.folder(self._next_commit(label)))
+        files.make_folder(self.spark, f"{self._markers()}/done={label}")
+
+    def _refresh(self) -> None:
+        with self._refreshing:
+            if not self._commits:
+                listed = [name.partition("=")[2] for name in files.list_names(self.spark, self.path, f"{COMMIT}=")]
+                self._next_number = int(listed[-1].partition("_")[0]) if listed else 0
+                # Every commit but the last is known to be done, because another follows it.
+                for commit in listed[:-1]:
+                    self._note(commit)
+            while done := files.list_names(self.spark, self._markers(), "done="):
+                self._note(self._next_commit(done[0].partition("=")[2]))
+                self._next_number += 1
+
+    def _note(self, commit: str) -> None:
+        self._commits.append(commit)
+        self._by_label[label_of(commit)] = commit

@@ -22,7 +22,7 @@ WRITE_ORDER = ("ingest_time", "partition_id", "seq")
 class PriceTable(KeyedTable):
     """Prices divided by trade date, with each symbol's rows together and in trade-time order."""
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = 32):
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 16):
         super().__init__(
             spark,
             path,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.ticks import ARRIVAL, valid_ticks
 from quoteloom.functions.times import utc_date
-from quoteloom.sources.keyed import KeyedTable
+from quoteloom.sources.keyed import KeyedTable, KeyOrder
 from quoteloom.streaming.job import StreamJob
 
 BOARD = (
@@ -29,7 +29,7 @@ class TickerBoardJob(StreamJob):
             F.lit(1).alias("day_tick_count"),
         )
         super().__init__(entries, folder)
-        self.board = KeyedTable(self.spark, f"{folder}/board", BOARD, ["symbol"])
+        self.board = KeyedTable(self.spark, f"{folder}/board", BOARD, ["symbol"], order=KeyOrder.by_hash("symbol"))
 
     def process(self, batch: DataFrame, label: str) -> None:
         self.board.fold(_latest_day(batch), _latest_day, label)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quoteloom import schemas
 from quoteloom.functions.quotes import poll_failed
 from quoteloom.sources.keyed import KeyedTable
-from quoteloom.sources.log import CommitLog, Partitioning
+from quoteloom.sources.log import CommitLog
 from quoteloom.sources.scratch import cached
 from quoteloom.sources.tables import stream_parquet
 from quoteloom.sources.topics import DEFAULT_TOPIC, Topics
@@ -20,7 +20,7 @@ class IngestJob(StreamJob):
     """Publishes each poll's response once, unchanged and without a key, stamped with its finish time.
 
     Polls without a response go to ``failed_polls``. A poll may land again at any later time; it is
-    recognized in ``seen_polls``, of which a batch reads only the dates that it touches.
+    recognized in ``seen_polls``, of which a batch reads only the times that it touches.
     """
 
     def __init__(
@@ -36,8 +36,7 @@ class IngestJob(StreamJob):
         self.target = target
         self.default_topic = default_topic
         self.failed_polls = CommitLog(spark, f"{folder}/failed_polls", schemas.QUOTE_RESPONSES)
-        by_date = Partitioning.by_date("poll_date", "finished_at")
-        self.seen_polls = KeyedTable(spark, f"{folder}/seen_polls", SEEN_POLLS, POLL, by_date)
+        self.seen_polls = KeyedTable.in_time(spark, f"{folder}/seen_polls", SEEN_POLLS, POLL, "finished_at")
 
     def process(self, batch: DataFrame, label: str) -> None:
         with cached(batch.distinct().join(self.seen_polls.matching(batch), POLL, "left_anti")) as polls:

@@ -9,7 +9,7 @@ from quoteloom.functions.ticks import ARRIVAL, positive_ticks, valid_ticks
 from quoteloom.operators.anchors import anchored_moves
 from quoteloom.operators.joins import lookup
 from quoteloom.operators.scan import previous, scan_in_time
-from quoteloom.sources.keyed import KeyedTable
+from quoteloom.sources.keyed import KeyedTable, KeyOrder
 from quoteloom.sources.log import CommitLog
 from quoteloom.streaming.job import StreamJob
 
@@ -22,13 +22,15 @@ class MoveJob(StreamJob):
 
     Moves are appended to the table ``moves``. The table ``anchors`` keeps that price and the last
     tick that was read. A tick that does not come after that one is a redelivery, or too late to be
-    put in order, and is skipped.
+    put in order, and goes to the table ``skipped``.
     """
 
     def __init__(self, ticks: DataFrame, folder: str, schema: str):
         super().__init__(ticks.select("symbol", *ARRIVAL, "price"), folder)
         self.moves = CommitLog(self.spark, f"{folder}/moves", schema)
-        self.anchors = KeyedTable(self.spark, f"{folder}/anchors", ANCHORS, ["symbol"])
+        self.skipped = CommitLog(self.spark, f"{folder}/skipped", f"{TICK}, price DOUBLE")
+        by_symbol = KeyOrder.by_hash("symbol")
+        self.anchors = KeyedTable(self.spark, f"{folder}/anchors", ANCHORS, ["symbol"], order=by_symbol)
 
     @abstractmethod
     def find_moves(self, ticks: DataFrame) -> DataFrame:
@@ -36,8 +38,9 @@ class MoveJob(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         arrival = F.struct(*ARRIVAL)
-        compared = lookup(batch, self.anchors.read(), ["symbol"], "left")
+        compared = lookup(batch, self.anchors.matching(batch), ["symbol"], "left")
         fresh = compared.where(F.col("reached").isNull() | (arrival > F.col("reached"))).drop("reached")
+        self.skipped.append(compared.where(arrival <= F.col("reached")), label)
         self.moves.append(self.find_moves(fresh.distinct()), label)
 
         symbols = fresh.groupBy("symbol").agg(

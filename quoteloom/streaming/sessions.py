@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.functions.ranges import covering_ranges, in_any
 from quoteloom.functions.ticks import valid_ticks
-from quoteloom.functions.times import DAY, seconds_between, slot_of
+from quoteloom.functions.times import DAY, HOUR, seconds_between, slot_of
 from quoteloom.operators.joins import lookup
 from quoteloom.operators.scan import last_known, max_before, scan
-from quoteloom.sources.keyed import KeyedTable
+from quoteloom.sources.keyed import KeyedTable, KeyOrder
 from quoteloom.sources.scratch import materialize
 from quoteloom.streaming.job import StreamJob
 
@@ -21,22 +22,22 @@ class FeedSessionJob(StreamJob):
     """Maintains ``sessions``, cutting a symbol's ticks wherever more than ``gap_seconds`` pass.
 
     Unlike with a watermarked session window, a tick counts however late it comes, and may join two
-    stored sessions into one.
+    stored sessions into one. Sessions are stored by their end, so a batch skips those long closed.
     """
 
     def __init__(self, ticks: DataFrame, folder: str, gap_seconds: int = 30):
         super().__init__(valid_ticks(ticks).select("symbol", "ingest_time", "trade_time"), folder)
         self.gap_seconds = gap_seconds
-        self.sessions = KeyedTable(self.spark, f"{folder}/sessions", SESSIONS, ["symbol", "session_start"])
+        keys = ["symbol", "session_start", "session_end"]
+        by_end = KeyOrder.by_time("session_end")
+        self.sessions = KeyedTable(self.spark, f"{folder}/sessions", SESSIONS, keys, order=by_end)
 
     def process(self, batch: DataFrame, label: str) -> None:
         singles = batch.select("symbol", "ingest_time", "ingest_time", F.lit(1), "trade_time", "trade_time")
         # Ticks in one period as long as the gap are surely in one session.
         pieces = materialize(_merge(singles.toDF(*self.sessions.columns), slot_of("session_start", self.gap_seconds)))
 
-        earliest = pieces.groupBy("symbol").agg(F.min("session_start").alias("earliest"))
-        stored = lookup(self.sessions.read(), earliest, ["symbol"])
-        reachable = stored.where(seconds_between("session_end", "earliest") <= self.gap_seconds).drop("earliest")
+        reachable = lookup(self._stored_near(pieces), pieces.select("symbol").distinct(), ["symbol"], "left_semi")
         self.sessions.replace(reachable, self._join_up(pieces.unionByName(reachable)), label)
 
     def report(self) -> DataFrame:
@@ -44,6 +45,19 @@ class FeedSessionJob(StreamJob):
         frozen = (F.col("tick_count") > 1) & (F.col("min_trade") == F.col("max_trade"))
         return self.sessions.read().withColumn("frozen", frozen).drop("min_trade", "max_trade")
 
+    def _stored_near(self, pieces: DataFrame) -> DataFrame:
+        """The sessions that come within the gap of the times that the pieces cover."""
+        if self.sessions.log.is_empty():
+            return self.sessions.read()
+        start, end, reach = F.col("session_start"), F.col("session_end"), self.gap_seconds + 1
+        hours = pieces.groupBy(slot_of(start, HOUR)).agg(F.unix_seconds(F.min(start)), F.unix_seconds(F.max(end)))
+        ranges = covering_ranges((first - reach, last + reach) for _, first, last in hours.collect())
+
+        def overlaps(first: int, last: int) -> Column:
+            return (end >= F.timestamp_seconds(F.lit(first))) & (start <= F.timestamp_seconds(F.lit(last)))
+
+        return self.sessions.read().where(in_any(ranges, overlaps))
+
     def _join_up(self, pieces: DataFrame) -> DataFrame:
         """Merge the pieces of a symbol that overlap or lie no more than the gap apart."""
         start = F.col("session_start")

@@ -1,7 +1,6 @@
 """How long a page waits for the first point after it adds a symbol."""
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +8,12 @@ from pyspark.sql import functions as F
 from quoteloom.analytics.charts import SERIES
 from quoteloom.analytics.watches import WATCH, usable_events
 from quoteloom.functions.columns import floor_div
+from quoteloom.functions.ranges import Range, covering_ranges, in_any
 from quoteloom.functions.summaries import points_of
-from quoteloom.functions.times import DAY, MICROS_PER_SECOND, MINUTE, seconds_between
+from quoteloom.functions.ticks import ARRIVAL
+from quoteloom.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, seconds_between
 from quoteloom.operators.joins import asof_join, lookup
 from quoteloom.sources.keyed import KeyedTable
-from quoteloom.sources.log import CommitLog, Partitioning
 from quoteloom.sources.scratch import cached, materialize
 from quoteloom.streaming.job import SideTable, StreamJob, snapshot
 
@@ -44,19 +44,17 @@ class FirstPointJob(StreamJob):
         super().__init__(adds.unionByName(points_of(messages).drop("x", "y"), allowMissingColumns=True), folder)
         self.subscribers = subscribers
         self.patience_seconds = patience_seconds
-        by_ingest_date = Partitioning.by_date("ingest_date", "ingest_time")
-        self.points = CommitLog(self.spark, f"{folder}/points", POINTS, by_ingest_date)
-        by_event_date = Partitioning.by_date("event_date", "event_time")
-        self.waits = KeyedTable(self.spark, f"{folder}/waits", WAITS, ["add_seq", "event_time"], by_event_date)
+        self.points = KeyedTable.in_time(self.spark, f"{folder}/points", POINTS, ARRIVAL, "ingest_time")
+        self.waits = KeyedTable.in_time(self.spark, f"{folder}/waits", WAITS, ["add_seq", "event_time"], "event_time")
 
     def process(self, batch: DataFrame, label: str) -> None:
         is_add = F.col("add_seq").isNotNull()
         with cached(batch):
             new_points = batch.where(~is_add)
-            self.points.append(new_points, label)
+            self.points.upsert(new_points, label)
             pages = snapshot(self.subscribers).select("subscriber_id", "channel")
             adds = batch.where(is_add).select("add_seq", "event_time", *WATCH).join(pages, "subscriber_id")
-            if self.waits.log.commits():
+            if not self.waits.log.is_empty():
                 adds = adds.unionByName(self._adds_answered_by(new_points).select(adds.columns))
             adds = materialize(adds.distinct())
         self.waits.upsert(self._match(adds), label)
@@ -64,12 +62,12 @@ class FirstPointJob(StreamJob):
     def _adds_answered_by(self, points: DataFrame) -> DataFrame:
         """The stored adds for which one of these points could be the first."""
         span = TimeSpan.of(points, "ingest_time", before=self.patience_seconds)
-        adds = self.waits.read(span.dates).where(span.holds("event_time"))
+        adds = self.waits.read(span.hours).where(span.holds("event_time"))
         return lookup(adds, points.select(*SERIES).distinct(), SERIES, "left_semi")
 
     def _match(self, adds: DataFrame) -> DataFrame:
         span = TimeSpan.of(adds, "event_time", after=self.patience_seconds)
-        points = self.points.read(partitions=span.dates).where(span.holds("ingest_time"))
+        points = self.points.read(span.hours).where(span.holds("ingest_time"))
         matched = asof_join(adds, points, SERIES, "event_time", forward=True, point_seq="seq", point_time="ingest_time")
         wait = seconds_between("event_time", "point_time")
         in_time = wait <= self.patience_seconds
@@ -80,24 +78,20 @@ class FirstPointJob(StreamJob):
 
 @dataclass(frozen=True)
 class TimeSpan:
-    """The time that some rows cover, as epoch microseconds and as dates, to prune what is read for them."""
+    """The times that some rows cover, as epoch hours and as ranges of microseconds, to prune what is read for them."""
 
-    first: int
-    last: int
-    dates: list[date]
+    hours: list[int]
+    ranges: list[Range]
 
     @classmethod
     def of(cls, rows: DataFrame, time: str, before: int = 0, after: int = 0) -> "TimeSpan":
         """The span of the column ``time``, with each row's widened by the given seconds."""
         first = F.unix_micros(time) - before * MICROS_PER_SECOND
         last = F.unix_micros(time) + after * MICROS_PER_SECOND
-        days = F.sequence(*(floor_div(end, DAY * MICROS_PER_SECOND).cast("int") for end in (first, last)))
-        by_date = rows.select(time, F.explode(days).alias("day")).groupBy(F.date_from_unix_date("day"))
-        found = by_date.agg(F.min(first), F.max(last)).collect()
-        if not found:
-            return cls(0, 0, [])
-        dates, firsts, lasts = zip(*found, strict=True)
-        return cls(min(firsts), max(lasts), list(dates))
+        hours = F.sequence(*(floor_div(end, HOUR * MICROS_PER_SECOND) for end in (first, last)))
+        found = rows.select(time, F.explode(hours).alias("hour")).groupBy("hour").agg(F.min(first), F.max(last)).collect()
+        ranges = covering_ranges([(low, high) for _, low, high in found], MINUTE * MICROS_PER_SECOND)
+        return cls([row.hour for row in found], ranges)
 
     def holds(self, time: str) -> Column:
-        return F.col(time).between(F.timestamp_micros(F.lit(self.first)), F.timestamp_micros(F.lit(self.last)))
+        return in_any(self.ranges, lambda *ends: F.col(time).between(*[F.timestamp_micros(F.lit(end)) for end in ends]))

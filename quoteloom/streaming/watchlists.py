@@ -1,33 +1,43 @@
 """Every page's current watchlist, kept up from its stream of add and remove events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import schemas
 from quoteloom.analytics.watches import WATCH, decisive_events, usable_events, watches_opened_by
 from quoteloom.operators.scan import position, scan_in_time
-from quoteloom.sources.keyed import KeyedTable
+from quoteloom.sources.keyed import KeyedTable, KeyOrder
 from quoteloom.streaming.job import StreamJob
 
 WATCHLISTS = "subscriber_id BIGINT, symbol STRING, watched_since TIMESTAMP, add_seq BIGINT"
 
 
-class WatchlistJob(StreamJob):
-    """Maintains the table ``watchlists`` from events that may be delivered in any order.
+class DecisiveEvents(KeyedTable):
+    """For each page and symbol, the last remove and the adds after it.
 
-    The table ``decisive_events`` keeps, for each page and symbol, the last remove and the adds
-    after it. Any of those adds can become the first one when a remove is delivered late.
+    Any of those adds can become the first one when a remove is delivered late.
     """
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, schemas.WATCH_EVENTS, [*WATCH, "seq"], order=KeyOrder.by_hash("subscriber_id"))
+
+    def record(self, events: DataFrame, label: str) -> DataFrame:
+        """Take in events of any age. Returns the watches that are now open on the pages and symbols they name."""
+        known = self.matching(events, on=WATCH)
+        self.replace(known, decisive_events(events.unionByName(known)).distinct(), label)
+        return watches_opened_by(self.written(label))
+
+
+class WatchlistJob(StreamJob):
+    """Maintains the table ``watchlists`` from events that may be delivered in any order."""
+
     def __init__(self, watch_events: DataFrame, folder: str):
         super().__init__(usable_events(watch_events), folder)
-        self.events = KeyedTable(self.spark, f"{folder}/decisive_events", schemas.WATCH_EVENTS, [*WATCH, "seq"])
-        self.watchlists = KeyedTable(self.spark, f"{folder}/watchlists", WATCHLISTS, WATCH)
+        self.events = DecisiveEvents(self.spark, f"{folder}/decisive_events")
+        self.watchlists = KeyedTable(self.spark, f"{folder}/watchlists", WATCHLISTS, WATCH, order=self.events.order)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        known = self.events.matching(batch, on=WATCH)
-        self.events.replace(known, decisive_events(batch.unionByName(known)).distinct(), label)
-        self.watchlists.replace(self.watchlists.matching(batch), watches_opened_by(self.events.written(label)), label)
+        self.watchlists.replace(self.watchlists.matching(batch), self.events.record(batch, label), label)
 
     def numbered(self) -> DataFrame:
         """The watchlists with each symbol's ``list_no``, its place in the order of adding."""

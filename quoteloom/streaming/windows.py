@@ -29,9 +29,11 @@ class ClosedWindowJob(StreamJob):
             .agg(F.count("*").alias("tick_count"), F.avg("price").alias("average"))
         )
         super().__init__(windows.withColumn("window_end", F.col("window.end")).drop("window"), folder)
-        self.windows = CommitLog(self.spark, f"{folder}/windows", CLOSED, _by_date())
+        by_date = Partitioning.by_date("window_date", "window_end")
+        self.windows = CommitLog(self.spark, f"{folder}/windows", CLOSED, by_date)
 
     def process(self, batch: DataFrame, label: str) -> None:
+        self.windows.recover()
         if self.windows.find(label):
             # The aggregation commits its state only when its output is read, in a replay as well.
             batch.count()
@@ -46,7 +48,7 @@ class SlidingAverageJob(StreamJob):
         super().__init__(ticks.drop("seq"), folder)
         self.length_seconds = length_seconds
         self.step_seconds = step_seconds
-        self.windows = KeyedTable(self.spark, f"{folder}/windows", SLIDING, WINDOW, _by_date())
+        self.windows = KeyedTable.in_time(self.spark, f"{folder}/windows", SLIDING, WINDOW, "window_end")
 
     def process(self, batch: DataFrame, label: str) -> None:
         totals = sliding_totals(batch, self.length_seconds, self.step_seconds)
@@ -54,7 +56,3 @@ class SlidingAverageJob(StreamJob):
 
     def averages(self) -> DataFrame:
         return self.windows.read().select(*WINDOW, "tick_count", average(), "min_price", "max_price")
-
-
-def _by_date() -> Partitioning:
-    return Partitioning.by_date("window_date", "window_end")
