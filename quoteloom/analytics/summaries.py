@@ -135,7 +135,7 @@ def mixed_window_bias(ticks: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFr
     """Per window, the average over all symbols beside that of the symbol it would be labelled with.
 
     A summary across symbols takes its label from the window's first tick in the log, so it is only
-    right while a topic carries a single symbol.
+    right while a topic carries a single symbol. ``bias`` is the mixed average minus the symbol's own.
     """
     symbols = window_totals(ticks, seconds, F.min("seq").alias("first_seq"))
     windows = symbols.groupBy(slot_end("slot", seconds).alias("window_end")).agg(
@@ -143,8 +143,9 @@ def mixed_window_bias(ticks: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFr
         F.min(F.struct("first_seq", "symbol", average())).alias("label"),
         *merged_totals(),
     )
-    own_average = F.col("label.average").alias("own_average")
-    return windows.select("window_end", "symbol_count", "label.symbol", own_average, average().alias("mixed_average"))
+    own, mixed = F.col("label.average"), average()
+    averages = [own.alias("own_average"), mixed.alias("mixed_average"), (mixed - own).alias("bias")]
+    return windows.select("window_end", "symbol_count", "label.symbol", *averages)
 
 
 def summarize_batch(ticks: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.columns import floor_div
 from quoteloom.functions.quotes import REJECT_REASONS, accepted, decode_quotes, utf8_text
+from quoteloom.functions.ranges import covering_ranges, in_any
 from quoteloom.functions.times import HOUR, MICROS_PER_SECOND, micros_between, period_start, utc_date
 from quoteloom.operators.joins import lookup
 from quoteloom.operators.scan import Running, max_before, position, scan
@@ -17,6 +18,9 @@ from quoteloom.sources.topics import PARTITION
 # Offsets are unique within a partition, so a block of them has at most this many messages.
 BLOCK_OFFSETS = 16_384
 
+# The search for a first good quote decodes this many offsets, and this many times more at each further step.
+FIRST_OFFSETS = 32
+
 ALLOWED_SECONDS = (0, 1, 5, 10, 60, 600)
 
 # How Spark's description of a variant begins for each JSON type. All others are numbers.
@@ -126,9 +130,22 @@ def feed_quality_report(messages: DataFrame) -> DataFrame:
 
 
 def first_quotes(messages: DataFrame) -> DataFrame:
-    """The oldest good quote that each partition still holds, which is where a new consumer begins."""
-    first = F.min(F.struct("msg_offset", "ingest_time", "symbol", "price", "trade_time")).alias("first")
-    return accepted(decode_quotes(messages)).groupBy(*PARTITION).agg(first).select(*PARTITION, "first.*")
+    """The oldest good quote that each partition still holds, which is where a new consumer begins.
+
+    Only the messages at the start of each partition are decoded, as far as it takes to find one.
+    """
+    offset, low, high = F.col("msg_offset"), F.col("low"), F.col("high")
+    first = F.min(F.struct(offset, "ingest_time", "symbol", "price", "trade_time")).alias("first")
+    searching = materialize(messages.groupBy(*PARTITION).agg(F.min(offset).alias("low"), F.max(offset).alias("high")))
+    found, width = [], FIRST_OFFSETS
+    while (starts := searching.select(low).distinct().collect()) or not found:
+        ranges = covering_ranges((start, start + width - 1) for (start,) in starts)
+        nearby = messages.where(in_any(ranges, offset.between))
+        stretch = nearby.join(searching, list(PARTITION)).where(offset.between(low, low + width - 1))
+        found.append(materialize(accepted(decode_quotes(stretch)).groupBy(*PARTITION).agg(first)))
+        unanswered = searching.join(found[-1], list(PARTITION), "left_anti")
+        searching, width = unanswered.withColumn("low", low + width).where(low <= high), width * FIRST_OFFSETS
+    return reduce(DataFrame.union, found).select(*PARTITION, "first.*")
 
 
 def relay_coverage(messages: DataFrame, routes: DataFrame) -> DataFrame:

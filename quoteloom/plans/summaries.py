@@ -81,7 +81,8 @@ MIXED_WINDOW_BIAS_SQL = f"""
         FROM {sql.VALID_TICKS}
     )
     SELECT window_end, count(DISTINCT symbol) AS symbol_count, first_symbol AS symbol,
-        avg(price) FILTER (symbol = first_symbol) AS own_average, avg(price) AS mixed_average
+        avg(price) FILTER (symbol = first_symbol) AS own_average, avg(price) AS mixed_average,
+        mixed_average - own_average AS bias
     FROM labelled GROUP BY window_end, first_symbol
 """
 
