@@ -19,16 +19,20 @@ def usable_events(watch_events: DataFrame) -> DataFrame:
 
 
 def watch_intervals(watch_events: DataFrame) -> DataFrame:
-    """One row per watch, from an add to the next remove; ``watched_until`` is null while it is open.
+    """One row per watch, from an add to the next remove; ``watched_until`` is null while it is open."""
+    return _watch_columns(paired_events(watch_events), until=F.col("closing.event_time"))
+
+
+def paired_events(watch_events: DataFrame) -> DataFrame:
+    """Per watch, the time and ``seq`` of its ``opening`` add and of its ``closing`` remove, if any.
 
     Each add is matched with the next remove. Adds that share one are a single watch, which the
     first of them opened.
     """
     event, is_add = F.struct(*EVENT_ORDER), F.col("watch_action") == "add"
     closing = last_known(F.when(~is_add, event))
-    matched = scan_in_time(usable_events(watch_events).distinct(), WATCH, EVENT_ORDER, backwards=True, closing=closing)
-    watches = matched.where(is_add).groupBy(*WATCH, "closing").agg(F.min(event).alias("opening"))
-    return _watch_columns(watches, until=F.col("closing.event_time"))
+    matched = scan_in_time(usable_events(watch_events), WATCH, EVENT_ORDER, backwards=True, closing=closing)
+    return matched.where(is_add).groupBy(*WATCH, "closing").agg(F.min(event).alias("opening"))
 
 
 def decisive_events(watch_events: DataFrame) -> DataFrame:

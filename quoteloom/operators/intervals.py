@@ -19,6 +19,7 @@ from quoteloom.sources.scratch import materialize
 
 CELL_SECONDS = 5 * MINUTE
 EVENTS_PER_LANE = 256
+LANES_PER_TASK = 4_096
 
 
 def interval_join(events: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,17 +39,27 @@ def interval_join(events: DataFrame, intervals: DataFrame, keys: Sequence[str])
     # The inputs are far smaller than the output, so their size must not decide the number of tasks.
     lane = [*keys, "_cell", "_lane"]
     (lane_count,) = cells.agg(F.sum("_lanes")).first()
-    tasks = min(lane_count or 1, int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    usual = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(lane_count or 1, usual), (lane_count or 1) // LANES_PER_TASK)
     left, right = (side.drop("_lanes").repartition(tasks, *lane) for side in (laned_intervals, laned_events))
     contained = (F.col("ingest_time") >= F.col("start")) & (F.col("ingest_time") < _end())
     return left.join(right.hint("merge"), lane).where(contained).drop("_cell", "_lane")
 
 
 def interval_tails(events: DataFrame, intervals: DataFrame, keys: Sequence[str], n: int, name: str) -> DataFrame:
-    """Add the array ``name`` with each interval's last ``n`` events, oldest first.
+    """Add the array ``name`` with each interval's last ``n`` events, oldest first."""
+    return _stretches(events, intervals, keys, n, name, _low=F.greatest("_low", F.col("_high") - n))
 
-    A key's events are numbered and packed into pages of ``n``; any tail lies in two of them.
-    """
+
+def interval_heads(events: DataFrame, intervals: DataFrame, keys: Sequence[str], n: int, name: str) -> DataFrame:
+    """Add the array ``name`` with each interval's first ``n`` events, oldest first."""
+    return _stretches(events, intervals, keys, n, name, _high=F.least("_high", F.col("_low") + n))
+
+
+def _stretches(
+    events: DataFrame, intervals: DataFrame, keys: Sequence[str], n: int, name: str, **narrowed: Column
+) -> DataFrame:
+    """A key's events are numbered and packed into pages of ``n``, so any ``n`` in a row lie in two pages."""
     fields = [*ARRIVAL, *(column for column in events.columns if column not in (*keys, *ARRIVAL))]
     marks = materialize(_count_along(events, intervals, keys, counted=F.col("_is_event")))
     pages = (
@@ -56,8 +67,7 @@ def interval_tails(events: DataFrame, intervals: DataFrame, keys: Sequence[str],
         .groupBy(*keys, floor_div(F.col("_count") - 1, n).alias("_page"))
         .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
     )
-    tails = _locate(intervals, marks.where(~F.col("_is_event")), keys)
-    tails = tails.withColumn("_low", F.greatest("_low", F.col("_high") - n))
+    tails = _locate(intervals, marks.where(~F.col("_is_event")), keys).withColumns(narrowed)
     for step, page in enumerate(["_first_page", "_second_page"]):
         tails = tails.withColumn("_page", floor_div("_low", n) + step)
         tails = lookup(tails, pages.withColumnRenamed(name, page), [*keys, "_page"], "left")

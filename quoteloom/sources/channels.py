@@ -3,6 +3,7 @@
 import importlib
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
+from itertools import islice
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -13,12 +14,14 @@ from quoteloom.sources.log import CommitLog, Partitioning
 from quoteloom.sources.tables import stream_parquet
 
 RELAYED = (
-    "relay_id BIGINT, partition_id INT, msg_offset BIGINT, channel STRING, ingest_time TIMESTAMP, payload BINARY"
+    "relay_id BIGINT, partition_id INT, msg_offset BIGINT, channel STRING, ingest_time TIMESTAMP, "
+    "payload BINARY, msg_key BINARY"
 )
 
 # Channel names are many and differ in case, so folders are named by a hash of the name.
 CHANNEL_BUCKETS = 16
-OFFSET_BITS = 48
+
+MESSAGES_PER_CALL = 1_000
 
 REDIS_SCHEME = "redis://"
 
@@ -28,26 +31,39 @@ class ChannelLog:
 
     def __init__(self, spark: SparkSession, path: str):
         buckets = Partitioning("bucket", "INT", _bucket(F.col("channel")), ["channel", "ingest_time"])
-        self.log = CommitLog(spark, path, RELAYED, buckets)
+        self.log = CommitLog(spark, path, f"{RELAYED}, seq BIGINT", buckets)
 
     def publish(self, relayed: DataFrame, label: str) -> None:
-        self.log.append(relayed, label)
+        self.log.commit(label, lambda folder: self.log.write(self._numbered(relayed), folder))
 
     def read(self, channel: str | None = None) -> DataFrame:
         """What was published to one channel, or to all."""
         rows = self.log.scan(map(self.log.folder, self.log.commits()))
         if channel is not None:
             rows = rows.where((F.col("bucket") == _bucket(F.lit(channel))) & (F.col("channel") == channel))
-        return rows.select(*self.log.columns)
+        return rows.select(*self.log.columns).drop("seq")
 
     def subscribe(self, channel: str | None = None) -> DataFrame:
-        """A stream of one channel, or of all, as ``schemas.CHANNEL_MESSAGES``.
+        """A stream of one channel, or of all, as ``schemas.CHANNEL_MESSAGES`` with each message's ``msg_key``.
 
-        ``seq`` packs a message's partition and offset, so it keeps the order of the relayed topic.
+        ``seq`` is unique in the log. Of a channel's messages of one instant, the later has the greater.
         """
-        seq = F.shiftleft(F.col("partition_id").cast("bigint"), OFFSET_BITS) + F.col("msg_offset")
         message = F.col("payload").cast("string").alias("message")
-        return _on_channel(self.log.stream(), channel).select(seq.alias("seq"), "channel", message, "ingest_time")
+        return _on_channel(self.log.stream(), channel).select("seq", "channel", message, "ingest_time", "msg_key")
+
+    def _numbered(self, relayed: DataFrame) -> DataFrame:
+        """Arrange messages and give each a new ``seq``. Each task has its own residue of the numbers."""
+        arranged = self.log.arrange(relayed.withColumn("seq", F.lit(None)))
+        ordered = arranged.sortWithinPartitions("bucket", "channel", "ingest_time", "partition_id", "msg_offset", "relay_id")
+        most_tasks = int(relayed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        place_in_task = F.monotonically_increasing_id() % 2**33
+        return ordered.withColumn("seq", self._next_seq() + place_in_task * most_tasks + F.spark_partition_id())
+
+    def _next_seq(self) -> int:
+        for commit in reversed(self.log.commits()):
+            if folders := self.log.partitions(commit).values():
+                return self.log.scan(folders).agg(F.max("seq")).first()[0] + 1
+        return 0
 
 
 def stream_channel_messages(spark: SparkSession, path: str, channel: str | None = None) -> DataFrame:
@@ -56,13 +72,17 @@ def stream_channel_messages(spark: SparkSession, path: str, channel: str | None
 
 
 class Publisher(Protocol):
+    """Queues messages and sends them together, as a Redis pipeline does."""
+
     def publish(self, channel: str, message: bytes) -> object: ...
 
+    def execute(self) -> object: ...
+
 
 class ExternalChannels:
     """Channels of another system. A retried batch can repeat its messages.
 
-    ``connect`` runs on the executors and opens a client, for example ``lambda: redis.Redis(host)``.
+    ``connect`` runs on the executors and opens a client, for example ``lambda: redis.Redis(host).pipeline()``.
     Such systems have no null message, so a null payload is sent as an empty one. Order is kept
     among the messages that one relay takes from one topic partition.
     """
@@ -75,8 +95,10 @@ class ExternalChannels:
 
         def send(rows: Iterator[Row]) -> None:
             with connect() as client:
-                for row in rows:
-                    client.publish(row.channel, bytes(row.payload or b""))
+                while queued := list(islice(rows, MESSAGES_PER_CALL)):
+                    for row in queued:
+                        client.publish(row.channel, bytes(row.payload or b""))
+                    client.execute()
 
         ordered = relayed.repartition("relay_id", "partition_id").sortWithinPartitions("msg_offset")
         ordered.select("channel", "payload").foreachPartition(send)
@@ -85,7 +107,7 @@ class ExternalChannels:
 def open_channels(spark: SparkSession, address: str) -> ChannelLog | ExternalChannels:
     """The channels in a folder, or at ``redis://host:port`` if the executors have the ``redis`` package."""
     if address.startswith(REDIS_SCHEME):
-        return ExternalChannels(lambda: importlib.import_module("redis").from_url(address))
+        return ExternalChannels(lambda: importlib.import_module("redis").from_url(address).pipeline(transaction=False))
     return ChannelLog(spark, address)
 
 

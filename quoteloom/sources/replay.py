@@ -1,13 +1,17 @@
-"""Feed an archive to a streaming job one day at a time."""
+"""Feed an archive to a streaming job bit by bit, as it once arrived."""
 
 import uuid
 from collections.abc import Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quoteloom.operators.joins import lookup
 from quoteloom.sources import files
 from quoteloom.sources.log import Partitioning
 from quoteloom.sources.tables import stream_parquet
+from quoteloom.sources.topics import PARTITION, TopicFolder
 
 
 class DailyReplay:
@@ -36,3 +40,18 @@ class DailyReplay:
             if day not in released:
                 files.publish_folder(self.spark, f"{staged}/{day}", f"{self.inbox}/{day}")
                 yield day.partition("=")[2]
+
+
+def restore_topics(archive: DataFrame, target: TopicFolder, as_of: datetime | None = None) -> None:
+    """Bring a folder of topics up to what the archived ones held at an instant, or to their end.
+
+    A partition then held the messages below the first one that is stamped at or after the instant.
+    The messages keep their offsets, and those that the folder has already are not copied again.
+    """
+    offset = F.col("msg_offset")
+    restored = target.read().groupBy(*PARTITION).agg(F.max(offset).alias("restored"))
+    missing = lookup(archive, restored, PARTITION, "left").where("restored IS NULL OR msg_offset > restored")
+    if as_of is not None:
+        unborn = archive.where(F.col("ingest_time") >= as_of).groupBy(*PARTITION).agg(F.min(offset).alias("unborn"))
+        missing = lookup(missing, unborn, PARTITION, "left").where("unborn IS NULL OR msg_offset < unborn")
+    target.log.append(missing.withColumn("source_id", F.lit(None)), f"restore.{uuid.uuid4().hex}")

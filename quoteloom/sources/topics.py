@@ -1,6 +1,8 @@
 """Topics: partitioned logs of byte messages, kept in a Parquet folder or in Kafka."""
 
+import copy
 from datetime import datetime
+from itertools import takewhile
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +21,13 @@ SUMMARY_TOPIC = "average-stock-price"
 
 PARTITION = ("topic", "partition_id")
 MESSAGE_ID = (*PARTITION, "msg_offset")
+OFFSETS = "topic STRING, partition_id INT, msg_offset BIGINT"
 
 # A folder notes its last offsets after this many commits, so that publishing need not read older ones.
 NOTE_OFFSETS_AFTER = 8
 
+DEFAULT_PARTITIONS = 8
+
 KAFKA_SCHEME = "kafka://"
 
 
@@ -35,6 +40,13 @@ class Topics(Protocol):
     def stream(self, topic: str | None = None) -> DataFrame:
         """The same as a stream. Each query that reads it is an independent consumer."""
 
+    def from_newest(self, consumer_folder: str) -> "Topics":
+        """The topics as a consumer streams them that skips all they held when it first started.
+
+        That start is a place in each partition and not a time, and it is kept in the consumer's
+        folder. Whatever is appended later is received, however it is stamped.
+        """
+
     def publish(self, messages: DataFrame, label: str) -> None:
         """Append rows of ``topic``, ``ingest_time``, ``payload`` and optionally ``msg_key``.
 
@@ -52,7 +64,7 @@ class TopicFolder:
         self,
         spark: SparkSession,
         path: str,
-        partitions: int = 8,
+        partitions: int = DEFAULT_PARTITIONS,
         files_per_batch: int | None = None,
         since: datetime | None = None,
     ):
@@ -61,7 +73,8 @@ class TopicFolder:
         self.files_per_batch = files_per_batch
         self.since = since
         self.log = CommitLog(spark, path, f"{schemas.TOPIC_MESSAGES}, source_id BIGINT")
-        self._offsets = CommitLog(spark, f"{path}/_offsets", "topic STRING, partition_id INT, msg_offset BIGINT")
+        self._offsets = CommitLog(spark, f"{path}/_offsets", OFFSETS)
+        self._skipped: DataFrame | None = None
 
     def read(self, topic: str | None = None) -> DataFrame:
         if not files.list_names(self.spark, self.log.path):
@@ -70,7 +83,19 @@ class TopicFolder:
         return self._select(reader.parquet(self.log.path), topic)
 
     def stream(self, topic: str | None = None) -> DataFrame:
-        return self._select(self.log.stream(self.files_per_batch), topic)
+        messages = self._select(self.log.stream(self.files_per_batch), topic)
+        if self._skipped is None:
+            return messages
+        placed = messages.join(self._skipped.withColumnRenamed("msg_offset", "skipped"), list(PARTITION), "left")
+        return placed.where("skipped IS NULL OR msg_offset > skipped").select(messages.columns)
+
+    def from_newest(self, consumer_folder: str) -> "TopicFolder":
+        start = skipped_offsets(self.spark, consumer_folder)
+        if not start.find("start"):
+            start.append(self.read().groupBy(*PARTITION).agg(F.max("msg_offset").alias("msg_offset")), "start")
+        tail = copy.copy(self)
+        tail._skipped = start.read()
+        return tail
 
     def publish(self, messages: DataFrame, label: str) -> None:
         """Append messages in time order, continuing each partition's offsets without holes.
@@ -92,8 +117,8 @@ class TopicFolder:
 
     def _last_offsets(self) -> DataFrame:
         """Each partition's last offset, from the last time they were noted and the commits since."""
-        noted = max(map(label_of, self._offsets.commits()), default="")
-        newer = [commit for commit in self.log.commits() if commit > noted]
+        noted = max(map(label_of, self._offsets.commits(-1)), default="")
+        newer = list(takewhile(lambda commit: commit > noted, reversed(self.log.commits())))[::-1]
         offsets = self.log.scan(map(self.log.folder, newer)).select(*MESSAGE_ID)
         if noted:
             offsets = offsets.union(self._offsets.read(noted))
@@ -126,6 +151,12 @@ class KafkaTopics:
     def stream(self, topic: str | None = None) -> DataFrame:
         return from_kafka_records(self.spark.readStream.load(format="kafka", **self.reader_options(topic)))
 
+    def from_newest(self, consumer_folder: str) -> "KafkaTopics":
+        # The connector writes the offsets that it starts from into the consumer's checkpoint.
+        tail = copy.copy(self)
+        tail.since, tail.options = None, {**self.options, "startingOffsets": "latest"}
+        return tail
+
     def publish(self, messages: DataFrame, label: str) -> None:
         to_kafka_records(messages).write.save(format="kafka", mode="append", **self.options)
 
@@ -174,16 +205,21 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def open_topics(
-    spark: SparkSession, address: str, since: datetime | None = None, batch_size: int | None = None
+    spark: SparkSession,
+    address: str,
+    since: datetime | None = None,
+    batch_size: int | None = None,
+    partitions: int = DEFAULT_PARTITIONS,
 ) -> Topics:
     """The topics at ``kafka://host:port[,host:port]``, or in the folder that ``address`` names.
 
     With ``batch_size``, a stream works off a backlog in batches of that many Kafka messages, or files.
+    A folder publishes to that many ``partitions`` of each topic.
     """
     if address.startswith(KAFKA_SCHEME):
         options = {"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}
         return KafkaTopics(spark, address.removeprefix(KAFKA_SCHEME), since, **options)
-    return TopicFolder(spark, address, files_per_batch=batch_size, since=since)
+    return TopicFolder(spark, address, partitions, batch_size, since)
 
 
 def latest_per_key(messages: DataFrame) -> DataFrame:
@@ -191,6 +227,11 @@ def latest_per_key(messages: DataFrame) -> DataFrame:
     return messages.groupBy("topic", "msg_key").agg(F.max_by("payload", "msg_offset").alias("payload"))
 
 
+def skipped_offsets(spark: SparkSession, consumer_folder: str) -> CommitLog:
+    """The last offset that each partition held when a consumer started at the newest message."""
+    return CommitLog(spark, f"{consumer_folder}/skipped_offsets", OFFSETS)
+
+
 def quarantine_log(spark: SparkSession, path: str) -> CommitLog:
     """A table of rejected messages with their original bytes and their reason."""
     return CommitLog(spark, path, f"{schemas.TOPIC_MESSAGES}, reason STRING")

@@ -1,5 +1,7 @@
 """What all streaming jobs share: a checkpoint, a trigger and batches that can be replayed."""
 
+import threading
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import Self
@@ -14,6 +16,9 @@ from quoteloom.sources.scratch import cached, scratch_scope
 from quoteloom.sources.tables import empty_table
 from quoteloom.sources.topics import quarantine_log
 
+# How long a running job waits for more input before it is flushed.
+IDLE_SECONDS = 15
+
 # A side table of a job. A function is called anew for each batch, so the table may change.
 SideTable = DataFrame | Callable[[], DataFrame]
 
@@ -33,11 +38,16 @@ class StreamJob(ABC):
         self.spark = configure(stream.sparkSession)
         self.stream = stream
         self.folder = folder
+        self._writing = threading.Lock()
+        self._last_batch = time.monotonic()
 
     @abstractmethod
     def process(self, batch: DataFrame, label: str) -> None:
         """Apply one micro-batch, making every write under ``label``."""
 
+    def flush(self) -> None:
+        """Hand on whatever the job holds back in the hope of more input. Most jobs hold nothing back."""
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"5 seconds"``, or without one only until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -45,12 +55,22 @@ class StreamJob(ABC):
         return writer.trigger(**trigger).foreachBatch(self._on_batch).start()
 
     def run(self, every: str | None = None) -> None:
-        """Start the job and wait until it ends."""
+        """Start the job and wait until it ends. It is flushed when it has caught up or its input falls silent."""
         query = self.start(every)
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(1):
+                if every:
+                    self.flush_if_idle()
         finally:
             query.stop()
+        if every is None:
+            self.flush_if_idle(0)
+
+    def flush_if_idle(self, seconds: float = IDLE_SECONDS) -> None:
+        """Flush the job if no batch has run for that long. This is safe while the job is running."""
+        with self._writing, scratch_scope():
+            if time.monotonic() - self._last_batch >= seconds:
+                self.flush()
 
     def catch_up(self) -> Self:
         """Process all input that has arrived since the last run, and stop."""
@@ -60,8 +80,9 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The query id lives in the checkpoint, so a new checkpoint does not reuse old labels.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope():
+        with self._writing, scratch_scope():
             self.process(batch, f"{query_id}.{batch_id}")
+            self._last_batch = time.monotonic()
 
 
 class QuoteConsumer(StreamJob):

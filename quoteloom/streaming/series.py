@@ -1,23 +1,18 @@
 """Keeping the latest points of every chart as channel messages arrive."""
 
-from abc import abstractmethod
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import schemas
 from quoteloom.analytics.charts import POINTS_TYPE, SERIES, SERIES_LENGTH, latest_series
-from quoteloom.analytics.watches import WATCH, on_pages, open_watches
 from quoteloom.functions.columns import last_items
 from quoteloom.functions.summaries import decode_points, readable_points
-from quoteloom.operators.intervals import interval_tails
-from quoteloom.sources.keyed import KeyedTable
+from quoteloom.sources.keyed import KeyedTable, KeyOrder
 from quoteloom.sources.log import CommitLog
-from quoteloom.sources.scratch import cached, materialize
-from quoteloom.streaming.job import SideTable, StreamJob, snapshot
+from quoteloom.sources.scratch import cached
+from quoteloom.streaming.job import StreamJob
 
 CHANNEL_SERIES = f"channel STRING, symbol STRING, points {POINTS_TYPE}, seen_count BIGINT"
-WATCH_SERIES = f"subscriber_id BIGINT, symbol STRING, add_seq BIGINT, points {POINTS_TYPE}"
 
 
 class SeriesTable(KeyedTable):
@@ -28,88 +23,58 @@ class SeriesTable(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, length: int = SERIES_LENGTH, corrections: bool = False):
-        super().__init__(spark, path, CHANNEL_SERIES, SERIES)
+        super().__init__(spark, path, CHANNEL_SERIES, SERIES, order=KeyOrder.by_hash(*SERIES))
         self.length = length
         self.corrections = corrections
 
     def add_points(self, points: DataFrame, label: str) -> None:
         """Rewrite the series that get new points. Those are trimmed first, so no group is ever large."""
         counts = points.groupBy(*SERIES).agg(F.count("*").alias("seen_count"))
-        if self.corrections:
-            instants = points.groupBy(*SERIES, "ingest_time").agg(F.max(F.struct("seq", "x", "y")).alias("last"))
-            points = instants.select(*SERIES, "ingest_time", "last.*")
-        self.fold(latest_series(points, self.length).join(counts, list(SERIES)), self._merge, label)
+        latest = latest_series(final_points(points) if self.corrections else points, self.length)
+        self.fold(latest.join(counts, list(SERIES)), self._combine, label)
 
-    def _merge(self, series: DataFrame) -> DataFrame:
+    def _combine(self, series: DataFrame) -> DataFrame:
         merged = series.groupBy(*SERIES).agg(
             F.sort_array(F.flatten(F.collect_list("points"))).alias("points"), F.sum("seen_count").alias("seen_count")
         )
-        points = F.filter("points", _is_final) if self.corrections else F.col("points")
+        points = last_of_each(F.col("points"), "ingest_time") if self.corrections else F.col("points")
         return merged.withColumn("points", last_items(points, self.length))
 
 
-class PointConsumer(StreamJob):
-    """A job on channel messages. Those that give no point go to its table ``unreadable``."""
+class SeriesJob(StreamJob):
+    """Maintains the :class:`SeriesTable` ``series``, whose size does not depend on who is watching.
 
-    def __init__(self, messages: DataFrame, folder: str):
-        decoded = decode_points(messages).withColumn("message", F.when(~F.col("readable"), F.col("message")))
-        super().__init__(decoded, folder)
-        self.unreadable = CommitLog(self.spark, f"{folder}/unreadable", schemas.CHANNEL_MESSAGES)
+    Messages that give no point go to the table ``unreadable``. Unless told otherwise, the job applies
+    ``corrections`` if the messages have a ``msg_key``, as relayed summaries do.
+    """
 
-    @abstractmethod
-    def process_points(self, points: DataFrame, label: str) -> None:
-        """Apply the points of one micro-batch."""
+    def __init__(self, messages: DataFrame, folder: str, length: int = SERIES_LENGTH, corrections: bool | None = None):
+        super().__init__(decoded_messages(messages), folder)
+        self.unreadable = CommitLog(self.spark, f"{folder}/unreadable", schemas.CHANNEL_MESSAGES)
+        self.series = SeriesTable(self.spark, f"{folder}/series", length, takes_corrections(messages, corrections))
 
     def process(self, batch: DataFrame, label: str) -> None:
         with cached(batch):
             self.unreadable.append(batch.where(~F.col("readable")), label)
-            self.process_points(readable_points(batch), label)
-
+            self.series.add_points(readable_points(batch), label)
 
-class SeriesJob(PointConsumer):
-    """Maintains the :class:`SeriesTable` ``series``, whose size does not depend on who is watching."""
 
-    def __init__(self, messages: DataFrame, folder: str, length: int = SERIES_LENGTH, corrections: bool = False):
-        super().__init__(messages, folder)
-        self.series = SeriesTable(self.spark, f"{folder}/series", length, corrections)
+def decoded_messages(messages: DataFrame) -> DataFrame:
+    """Channel messages as points. Only an unreadable one keeps its text."""
+    return decode_points(messages.drop("msg_key")).withColumn("message", F.when(~F.col("readable"), F.col("message")))
 
-    def process_points(self, points: DataFrame, label: str) -> None:
-        self.series.add_points(points, label)
 
+def takes_corrections(messages: DataFrame, choice: bool | None) -> bool:
+    return "msg_key" in messages.columns if choice is None else choice
 
-class WatchlistSeriesJob(PointConsumer):
-    """Maintains ``series``: for each open watch, the last points its page has received since the add.
 
-    A series starts empty and goes with its watch, so adding a symbol again restores nothing. Each
-    batch is matched with the watchlists as they stand when it runs.
-    """
-
-    def __init__(
-        self,
-        messages: DataFrame,
-        subscribers: SideTable,
-        watch_events: SideTable,
-        folder: str,
-        length: int = SERIES_LENGTH,
-    ):
-        super().__init__(messages, folder)
-        self.subscribers = subscribers
-        self.watch_events = watch_events
-        self.length = length
-        self.series = KeyedTable(self.spark, f"{folder}/series", WATCH_SERIES, WATCH)
-
-    def process_points(self, points: DataFrame, label: str) -> None:
-        watches = materialize(on_pages(open_watches(snapshot(self.watch_events)), snapshot(self.subscribers)))
-        stored = self.series.read()
-        arrived = interval_tails(points, watches, SERIES, self.length, "arrived")
-        merged = last_items(F.sort_array(F.concat("points", "arrived")), self.length)
-        changed = (
-            arrived.join(stored, [*WATCH, "add_seq"], "left")
-            .where(F.col("points").isNull() | (F.size("arrived") > 0))
-            .withColumn("points", F.coalesce(merged, "arrived"))
-        )
-        self.series.apply(upserts=changed, deletes=stored.join(watches, list(WATCH), "left_anti"), label=label)
+def final_points(points: DataFrame) -> DataFrame:
+    """Of a series' points with one timestamp, the one that was published last."""
+    instants = points.groupBy(*SERIES, "ingest_time").agg(F.max(F.struct("seq", "x", "y")).alias("last"))
+    return instants.select(*SERIES, "ingest_time", "last.*")
 
 
-def _is_final(point: Column, index: Column) -> Column:
-    return ~point["ingest_time"].eqNullSafe(F.get("points", index + 1)["ingest_time"])
+def last_of_each(points: Column, field: str) -> Column:
+    """A sorted array of points without those that agree in ``field`` with the next one."""
+    following = F.slice(points, 2, F.size(points))
+    return F.array_compact(F.zip_with(points, following, lambda own, then: F.when(~own[field].eqNullSafe(then[field]), own)))

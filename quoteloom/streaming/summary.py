@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.summaries import decode_summaries, encode_summary
 from quoteloom.functions.times import WINDOW_SECONDS, format_wire_time, window_end
 from quoteloom.sources.keyed import KeyedTable
-from quoteloom.sources.log import Partitioning
+from quoteloom.sources.log import CommitLog, label_of
 from quoteloom.sources.scratch import cached
 from quoteloom.sources.topics import Topics, latest_per_key
 from quoteloom.streaming.job import QuoteConsumer
@@ -18,10 +18,15 @@ TOTALS = (
     "first STRUCT<partition_id: INT, msg_offset: BIGINT, symbol: STRING, trade_time: TIMESTAMP>"
 )
 
+_FLUSHING, _FLUSHED = ".flushing", ".flushed"
+
 
 class SummaryJob(QuoteConsumer):
     """Publishes the average price of every window of message time, by symbol or over all symbols.
 
+    A window is published once, when the quotes have moved ``wait_seconds`` past its end. Until then it
+    waits in the table ``held``, which is flushed when a catch-up run ends or the topic falls silent.
+
     No quote is too late. The windows' ``totals`` are a table instead of streaming state, and a quote
     for a window that is already out leads to a corrected summary under the same message key. The
     last message of each key is therefore the same however the input was cut into batches.
@@ -36,19 +41,39 @@ class SummaryJob(QuoteConsumer):
         folder: str,
         window_seconds: int = WINDOW_SECONDS,
         by_symbol: bool = True,
+        wait_seconds: int = 0,
     ):
         super().__init__(source.stream(topic), folder)
         self.target = target
         self.target_topic = target_topic
         self.window_seconds = window_seconds
         self.by_symbol = by_symbol
-        by_date = Partitioning.by_date("sample_date", "sample_time")
-        self.totals = KeyedTable(self.spark, f"{folder}/totals", TOTALS, WINDOW, by_date)
+        self.wait_seconds = wait_seconds
+        self.totals = KeyedTable.in_time(self.spark, f"{folder}/totals", TOTALS, WINDOW, "sample_time")
+        self.held = CommitLog(self.spark, f"{folder}/held", TOTALS)
 
     def process_quotes(self, quotes: DataFrame, label: str) -> None:
-        windows = _totals(quotes, window_end("ingest_time", self.window_seconds), self.by_symbol)
-        self.totals.fold(windows, _add_up, label)
-        self.target.publish(_messages(self.totals.written(label), self.target_topic), label)
+        if self._last_held().endswith(_FLUSHING):
+            self.flush()
+        # The held windows are written last. Until then, a replayed batch divides the same windows again.
+        if self.held.find(label):
+            return
+        self.totals.fold(_totals(quotes, window_end("ingest_time", self.window_seconds), self.by_symbol), _add_up, label)
+        changed = self.totals.written(label)
+        unsent = changed.unionByName(self.held.read(self._last_held()).join(changed, list(WINDOW), "left_anti"))
+        (newest,) = changed.agg(F.unix_seconds(F.max("sample_time"))).first()
+        is_due = F.lit(False) if newest is None else F.unix_seconds("sample_time") + self.wait_seconds < newest
+        self.target.publish(_messages(unsent.where(is_due), self.target_topic), label)
+        self.held.append(unsent.where(~is_due), label)
+
+    def flush(self) -> None:
+        """Publish the held windows. Marks before and after let a restart finish this exactly once."""
+        batch = self._last_held().removesuffix(_FLUSHING)
+        # The labels differ after a flush, and while a batch is half done and must find the windows as they were.
+        if [batch] == [label_of(commit) for commit in self.totals.log.commits(-1)]:
+            self.held.mark(batch + _FLUSHING)
+            self.target.publish(_messages(self.held.read(batch), self.target_topic), batch + _FLUSHED)
+            self.held.mark(batch + _FLUSHED)
 
     def published(self, with_counts: bool = False) -> DataFrame:
         """The final summaries in the target topic, optionally with the ``record_count`` behind each."""
@@ -57,6 +82,11 @@ class SummaryJob(QuoteConsumer):
             summaries = summaries.join(self.totals.read().select(_message_key(), "record_count"), "msg_key")
         return summaries.drop("msg_key")
 
+    def _last_held(self) -> str:
+        """The label of the newest commit of ``held``, which has all windows that are waiting."""
+        self.held.recover()
+        return "".join(map(label_of, self.held.commits(-1)))
+
 
 class LiveSummaryJob(QuoteConsumer):
     """Publishes the average of whatever arrived since the last batch, stamped with the batch's time.

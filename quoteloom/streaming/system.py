@@ -48,7 +48,7 @@ class QuoteSystem:
         self.storage = StorageJob(source, topic, namespace, table, f"{folder}/storage")
         self.summary = SummaryJob(source, topic, summaries, SUMMARY_TOPIC, f"{folder}/summary", window_seconds)
         self.relay = RelayJob(summaries, route, channels, f"{folder}/relay")
-        self.charting = SeriesJob(channels.subscribe(CHANNEL), f"{folder}/charting", length, corrections=True)
+        self.charting = SeriesJob(channels.subscribe(CHANNEL), f"{folder}/charting", length)
 
     def running(self, every: str) -> AbstractContextManager[list[StreamingQuery]]:
         """Run all jobs at the given interval for the length of a ``with`` block."""
@@ -61,7 +61,7 @@ class QuoteSystem:
             return
         with self.running(every) as queries:
             while not any(query.awaitTermination(1) for query in queries):
-                pass
+                self.summary.flush_if_idle()
 
     def catch_up(self) -> Self:
         """Carry all quotes that have arrived through every job, and stop."""
