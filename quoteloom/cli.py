@@ -4,7 +4,7 @@ import argparse
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,21 +12,34 @@ from quoteloom import schemas
 from quoteloom.analytics import topics
 from quoteloom.analytics.charts import SERIES_LENGTH
 from quoteloom.functions.times import WINDOW_SECONDS
+from quoteloom.maintenance.retention import TieredHistory
 from quoteloom.plans.catalog import named_queries
 from quoteloom.session import get_session
 from quoteloom.sources.channels import ChannelLog, open_channels, stream_channel_messages
+from quoteloom.sources.prices import PriceTable
 from quoteloom.sources.tables import stream_parquet
-from quoteloom.sources.topics import DEFAULT_TOPIC, QUOTE_TOPIC, SUMMARY_TOPIC, Topics, open_topics
+from quoteloom.sources.topics import (
+    DEFAULT_PARTITIONS,
+    DEFAULT_TOPIC,
+    QUOTE_TOPIC,
+    SUMMARY_TOPIC,
+    Topics,
+    open_topics,
+    quarantine_log,
+)
 from quoteloom.streaming.board import TickerBoardJob
 from quoteloom.streaming.delivery import FanoutJob, RelayJob, single_route
 from quoteloom.streaming.ingest import IngestJob
 from quoteloom.streaming.job import SideTable
 from quoteloom.streaming.moves import PriceAlertJob, PriceChangeJob
-from quoteloom.streaming.series import SeriesJob, WatchlistSeriesJob
+from quoteloom.streaming.pages import ChartEditJob, WatchlistSeriesJob
+from quoteloom.streaming.recovery import RecoveryJob
+from quoteloom.streaming.series import SeriesJob
 from quoteloom.streaming.sessions import FeedSessionJob
 from quoteloom.streaming.storage import StorageJob
 from quoteloom.streaming.summary import LiveSummaryJob, SummaryJob
 from quoteloom.streaming.system import QuoteSystem
+from quoteloom.streaming.tail import TailJob
 from quoteloom.streaming.waits import FirstPointJob
 from quoteloom.streaming.watchlists import WatchlistJob
 from quoteloom.streaming.windows import ClosedWindowJob, SlidingAverageJob
@@ -45,17 +58,17 @@ MONITORS = {
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Publish landed responses of the quote service to the raw topics."""
-    IngestJob(spark, args.landing, open_topics(spark, args.target), args.folder, args.default_topic).run(args.every)
+    IngestJob(spark, args.landing, _target(spark, args), args.folder, args.default_topic).run(args.every)
 
 
 def summarize(spark: SparkSession, args: Namespace) -> None:
     """Publish the average prices of a raw topic."""
-    source, target = _source(spark, args), open_topics(spark, args.target)
+    source, target = _source(spark, args), _target(spark, args)
     wiring = (source, args.topic, target, args.target_topic, args.folder)
     if args.wall_clock:
         LiveSummaryJob(*wiring, by_symbol=not args.across_symbols).run(args.every)
     else:
-        SummaryJob(*wiring, args.window_seconds, by_symbol=not args.across_symbols).run(args.every)
+        SummaryJob(*wiring, args.window_seconds, not args.across_symbols, args.wait_seconds).run(args.every)
 
 
 def store(spark: SparkSession, args: Namespace) -> None:
@@ -87,8 +100,24 @@ def series(spark: SparkSession, args: Namespace) -> None:
 def charts(spark: SparkSession, args: Namespace) -> None:
     """Keep the latest points of every symbol on every page's watchlist."""
     subscribers = _side_table(spark, args.subscribers, schemas.SUBSCRIBERS)
-    events = _side_table(spark, args.watch_events, schemas.WATCH_EVENTS)
-    WatchlistSeriesJob(_channel_messages(spark, args), subscribers, events, args.folder, args.length).run(args.every)
+    events = stream_parquet(spark, args.watch_events, schemas.WATCH_EVENTS)
+    job = ChartEditJob if args.log_edits else WatchlistSeriesJob
+    job(_channel_messages(spark, args), subscribers, events, args.folder, args.length).run(args.every)
+
+
+def tail(spark: SparkSession, args: Namespace) -> None:
+    """Keep the quotes that topics receive from now on in a table."""
+    TailJob(open_topics(spark, args.source), args.topic, args.consumer, args.folder).run(args.every)
+
+
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Mend the format of quarantined quotes and publish them again."""
+    RecoveryJob(quarantine_log(spark, args.quarantine), _target(spark, args), args.topic, args.folder).run(args.every)
+
+
+def retire(spark: SparkSession, args: Namespace) -> None:
+    """Replace the old trades of a price table with hourly bars."""
+    TieredHistory(PriceTable(spark, args.prices), args.bars).retire(args.before)
 
 
 def system(spark: SparkSession, args: Namespace) -> None:
@@ -136,20 +165,21 @@ def build_parser() -> ArgumentParser:
 
     options = command(ingest, _job_options)
     options.add_argument("landing", help="the folder in which responses land")
-    options.add_argument("target", help=TOPICS_HELP)
+    _target_options(options)
     options.add_argument("--default-topic", default=DEFAULT_TOPIC, help="for responses that name no topic")
 
-    options = command(summarize, _topic_options, _job_options)
-    options.add_argument("target", help=TOPICS_HELP)
+    options = command(summarize, _consumer_options, _job_options)
+    _target_options(options)
     options.add_argument("--target-topic", default=SUMMARY_TOPIC)
     options.add_argument("--across-symbols", action="store_true", help="one average over all symbols")
+    options.add_argument("--wait-seconds", type=int, default=0, help="how long a window waits for stragglers")
     cut = options.add_mutually_exclusive_group()
     cut.add_argument("--window-seconds", type=int, default=WINDOW_SECONDS)
     cut.add_argument("--wall-clock", action="store_true", help="average each batch, ignoring message timestamps")
 
-    command(store, _topic_options, _table_options, _job_options)
+    command(store, _consumer_options, _table_options, _job_options)
 
-    options = command(relay, _topic_options, _job_options)
+    options = command(relay, _consumer_options, _job_options)
     options.set_defaults(topic=SUMMARY_TOPIC)
     options.add_argument("target", help="a folder of channels, or redis://host:port")
     routing = options.add_mutually_exclusive_group(required=True)
@@ -160,12 +190,32 @@ def build_parser() -> ArgumentParser:
 
     options = command(series, _channel_options, _job_options)
     options.add_argument("--length", type=int, default=SERIES_LENGTH)
-    options.add_argument("--corrections", action="store_true", help="a point replaces one with the same timestamp")
+    options.add_argument(
+        "--corrections",
+        action=argparse.BooleanOptionalAction,
+        help="whether a point replaces one with the same timestamp (default: only with --relayed)",
+    )
 
     options = command(charts, _channel_options, _page_options, _job_options)
     options.add_argument("--length", type=int, default=SERIES_LENGTH)
+    options.add_argument("--log-edits", action="store_true", help="log what a chart holds after each add and remove")
+
+    options = command(tail, _job_options)
+    options.add_argument("source", help=TOPICS_HELP)
+    options.add_argument("consumer", help="a name; each has its own start and tables")
+    options.add_argument("--topic", help="read only this topic")
 
-    command(system, _topic_options, _table_options, _job_options)
+    options = command(recover, _job_options)
+    options.add_argument("quarantine", help="the quarantine table of another job")
+    _target_options(options)
+    options.add_argument("--topic", default=QUOTE_TOPIC, help="the topic to publish to (default: %(default)s)")
+
+    options = command(retire)
+    options.add_argument("prices", help="the folder of the price table")
+    options.add_argument("bars", help="the folder of the table of bars")
+    options.add_argument("--before", type=date.fromisoformat, required=True, help="the first UTC date that stays")
+
+    command(system, _consumer_options, _table_options, _job_options)
 
     options = command(monitor, _job_options)
     options.add_argument("name", choices=MONITORS)
@@ -200,6 +250,16 @@ def _topic_options(parser: ArgumentParser) -> None:
     parser.add_argument("--batch-size", type=int, help="files, or Kafka messages, per micro-batch")
 
 
+def _consumer_options(parser: ArgumentParser) -> None:
+    _topic_options(parser)
+    parser.add_argument("--from-newest", action="store_true", help="skip what the topics hold at the first start")
+
+
+def _target_options(parser: ArgumentParser) -> None:
+    parser.add_argument("target", help=TOPICS_HELP)
+    parser.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS, help="of each topic in a target folder")
+
+
 def _table_options(parser: ArgumentParser) -> None:
     parser.add_argument("namespace")
     parser.add_argument("table")
@@ -226,7 +286,12 @@ def _instant(text: str) -> datetime:
 
 
 def _source(spark: SparkSession, args: Namespace) -> Topics:
-    return open_topics(spark, args.source, args.since, args.batch_size)
+    source = open_topics(spark, args.source, args.since, args.batch_size)
+    return source.from_newest(args.folder) if vars(args).get("from_newest") else source
+
+
+def _target(spark: SparkSession, args: Namespace) -> Topics:
+    return open_topics(spark, args.target, partitions=args.partitions)
 
 
 def _side_table(spark: SparkSession, path: str, schema: str) -> SideTable:

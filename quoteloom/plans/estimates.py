@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.analytics import sketches
-from quoteloom.models import autoregression, clusters, direction, factors, recommendations, volatility
+from quoteloom.models import autoregression, backtest, clusters, direction, factors, recommendations, volatility
 from quoteloom.plans import sql
 from quoteloom.sources.scratch import new_folder
 from quoteloom.sources.tables import read_table, save_table
@@ -75,3 +75,8 @@ def watch_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit clustered volatility to each symbol's minute returns and forecast its next day's price risk."""
     return volatility.fit_and_forecast(read_table(spark, data_dir, "stored_prices"), new_folder(spark, "volatility"))
+
+
+def strategy_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade each symbol, day by day, by the moving-average rule that did best so far, and compare with holding."""
+    return backtest.backtest(read_table(spark, data_dir, "stored_prices"), new_folder(spark, "backtest"))

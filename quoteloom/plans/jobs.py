@@ -1,23 +1,35 @@
 """The jobs that carry a quote from its landing to a chart, each run until it has caught up."""
 
 import uuid
+from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.charts import point_rows
 from quoteloom.functions.times import WINDOW_SECONDS
+from quoteloom.maintenance.topics import quarantine_rejects
 from quoteloom.plans import sql
 from quoteloom.sources.channels import ChannelLog
+from quoteloom.sources.replay import restore_topics
 from quoteloom.sources.scratch import new_folder
 from quoteloom.sources.tables import read_table, stream_table, table_path
-from quoteloom.sources.topics import MESSAGE_ID, QUOTE_TOPIC, SUMMARY_TOPIC, TopicFolder
+from quoteloom.sources.topics import MESSAGE_ID, QUOTE_TOPIC, SUMMARY_TOPIC, TopicFolder, quarantine_log
 from quoteloom.streaming.delivery import FanoutJob, RelayJob
 from quoteloom.streaming.ingest import IngestJob
-from quoteloom.streaming.series import WatchlistSeriesJob
+from quoteloom.streaming.pages import ChartEditJob, WatchlistSeriesJob
+from quoteloom.streaming.recovery import RecoveryJob
 from quoteloom.streaming.storage import StorageJob
 from quoteloom.streaming.summary import LiveSummaryJob, SummaryJob
 from quoteloom.streaming.system import QuoteSystem
+from quoteloom.streaming.tail import TailJob
+
+# When each consumer of the replayed topics is attached, earliest first.
+CONSUMER_STARTS = {
+    "storage": datetime(2024, 3, 5, 14, 31, tzinfo=UTC),
+    "summary": datetime(2024, 3, 6, 14, 30, 30, tzinfo=UTC),
+}
 
 
 def quote_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +74,7 @@ def processing_time_summary_job(spark: SparkSession, data_dir: str) -> DataFrame
     job = LiveSummaryJob(_raw_topics(spark, data_dir), QUOTE_TOPIC, target, SUMMARY_TOPIC, folder)
     query = job.start(every=f"{WINDOW_SECONDS} seconds")
     try:
-        # The first batch takes all that the topic holds, and nothing arrives in a data folder after it.
-        while query.lastProgress is None and not query.awaitTermination(0.05):
-            pass
+        query.processAllAvailable()
     finally:
         query.stop()
     return job.published()
@@ -85,7 +95,7 @@ def channel_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = TopicFolder(spark, table_path(data_dir, "summary_topic"))
     channels = ChannelLog(spark, f"{folder}/channels")
     RelayJob(summaries, read_table(spark, data_dir, "relay_routes"), channels, folder).catch_up()
-    return channels.read().withColumn("message_hex", F.hex("payload")).drop("payload")
+    return channels.read().withColumn("message_hex", F.hex("payload")).drop("payload", "msg_key")
 
 
 CHANNEL_RELAY_JOB_SQL = """
@@ -116,7 +126,7 @@ def watchlist_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = WatchlistSeriesJob(
         stream_table(spark, data_dir, "channel_messages"),
         read_table(spark, data_dir, "subscribers"),
-        read_table(spark, data_dir, "watch_events"),
+        stream_table(spark, data_dir, "watch_events"),
         new_folder(spark, "watchlist-series"),
     )
     return point_rows(job.catch_up().series.read()).select("subscriber_id", "symbol", "point_no", "x", "y")
@@ -155,6 +165,55 @@ QUOTES_TO_CHART_JOB_SQL = f"""
 """
 
 
+def chart_edit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every add and remove to its page's chart at once, and log what the chart holds after each."""
+    job = ChartEditJob(
+        stream_table(spark, data_dir, "channel_messages"),
+        read_table(spark, data_dir, "subscribers"),
+        stream_table(spark, data_dir, "watch_events"),
+        new_folder(spark, "chart-edits"),
+    )
+    return job.catch_up().edits.read()
+
+
+def topic_tail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the raw topics, attach two consumers at the newest message along the way, and report what each got."""
+    folder = new_folder(spark, "tail")
+    archive, topics = read_table(spark, data_dir, "quote_topic"), TopicFolder(spark, f"{folder}/topics")
+    consumers = []
+    for name, start in CONSUMER_STARTS.items():
+        restore_topics(archive, topics, as_of=start)
+        consumers.append((TailJob(topics, None, name, folder), start))
+    restore_topics(archive, topics)
+    return reduce(DataFrame.union, [job.catch_up().report(start) for job, start in consumers])
+
+
+TOPIC_TAIL_JOB_SQL = f"""
+    WITH starts(consumer_name, started_at) AS (
+        VALUES ('storage', TIMESTAMPTZ '2024-03-05 14:31:00+00'), ('summary', TIMESTAMPTZ '2024-03-06 14:30:30+00')
+    ),
+    marked AS (
+        SELECT *, bool_or(ingest_time >= started_at)
+            OVER (PARTITION BY consumer_name, topic, partition_id ORDER BY msg_offset) AS received
+        FROM {sql.DECODED_MESSAGES}, starts
+    )
+    SELECT consumer_name, topic, partition_id, max(msg_offset) FILTER (NOT received) AS last_skipped_offset,
+        count(*) FILTER (received) AS received_count,
+        count(*) FILTER (received AND ingest_time < started_at) AS backdated_count,
+        count(*) FILTER (received AND reason IS NULL) AS quote_count,
+        min(msg_offset) FILTER (received) AS first_offset, max(msg_offset) FILTER (received) AS last_offset
+    FROM marked GROUP BY ALL
+"""
+
+
+def quarantine_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the quarantined quotes whose only fault is their format, and publish them again."""
+    folder = new_folder(spark, "recovery")
+    quarantine_rejects(read_table(spark, data_dir, "quote_topic"), f"{folder}/rejects", "load")
+    source, target = quarantine_log(spark, f"{folder}/rejects"), TopicFolder(spark, f"{folder}/topics")
+    return RecoveryJob(source, target, QUOTE_TOPIC, folder).catch_up().outcomes.read()
+
+
 def _raw_topics(spark: SparkSession, data_dir: str) -> TopicFolder:
     return TopicFolder(spark, table_path(data_dir, "quote_topic"))
 

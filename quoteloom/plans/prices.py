@@ -1,10 +1,13 @@
 """Queries that load, read and cross-check the price table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.analytics import history
 from quoteloom.maintenance.prices import compact_tick_log, merge_outcomes, merge_quotes
+from quoteloom.maintenance.retention import TieredHistory
 from quoteloom.plans import sql
 from quoteloom.sources.prices import PriceTable
 from quoteloom.sources.scratch import new_folder
@@ -45,6 +48,30 @@ PRICE_LOG_COMPACTION_SQL = f"""
 """
 
 
+def price_retention_job(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 2, 26)) -> DataFrame:
+    """Replace the price table's old trades with hourly bars, and serve bars and recent trades as one history."""
+    folder = new_folder(spark, "retention")
+    tiers = TieredHistory(PriceTable(spark, f"{folder}/prices"), f"{folder}/bars")
+    tiers.prices.import_prices(read_table(spark, data_dir, "stored_prices"), "import")
+    tiers.retire(cutoff)
+    return tiers.read()
+
+
+PRICE_RETENTION_JOB_SQL = """
+    WITH expired AS (
+        SELECT *, if(isfinite(trade_price) AND trade_price > 0, trade_price, NULL) AS price
+        FROM stored_prices WHERE trade_time < '2024-02-26'
+    )
+    SELECT stock_symbol, date_trunc('hour', trade_time) AS period_start, 'hour' AS tier, count(*) AS row_count,
+        arg_min(price, trade_time) AS open_price, max(price) AS high_price, min(price) AS low_price,
+        arg_max(price, trade_time) AS close_price
+    FROM expired GROUP BY ALL
+    UNION ALL
+    SELECT stock_symbol, trade_time, 'trade', 1, trade_price, trade_price, trade_price, trade_price
+    FROM stored_prices WHERE trade_time >= '2024-02-26'
+"""
+
+
 def price_history(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
     """Lay the stored prices out by symbol and time, and read one symbol's whole history from them."""
     table = PriceTable(spark, new_folder(spark, "prices"))

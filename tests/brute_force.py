@@ -143,3 +143,51 @@ def cosines(series: dict[str, dict]) -> dict[tuple[str, str], float]:
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     products = matrix @ matrix.T
     return {(a, b): products[i, j] for i, a in enumerate(series) for j, b in enumerate(series) if i != j}
+
+
+def chart_edits(data_dir: str, length: int = 100):
+    times = grouped(f"SELECT channel, symbol, ingest_time FROM {sql.POINTS}", data_dir, 2)
+    statement = """SELECT DISTINCT subscriber_id, channel, connected_at, disconnected_at,
+                       event_time, seq, symbol, watch_action
+                   FROM watch_events JOIN subscribers USING (subscriber_id) WHERE symbol IS NOT NULL"""
+
+    def held(page, symbol, since, now):
+        _, channel, connected, disconnected = page
+        start, end = max(since, connected), min(now, disconnected or now)
+        return min(sum(start <= time < end for (time,) in times[channel, symbol]), length)
+
+    for page, events in grouped(statement, data_dir, 4).items():
+        chart = {}
+        for now, seq, symbol, action in events:
+            if action == "add" and symbol not in chart:
+                chart[symbol], dropped = now, 0
+            elif action == "remove" and symbol in chart:
+                dropped = held(page, symbol, chart.pop(symbol), now)
+            else:
+                continue
+            points = sum(held(page, *watch, now) for watch in chart.items())
+            yield seq, page[0], symbol, action, now, dropped, len(chart), points
+
+
+def backtests(data_dir: str):
+    statement = """SELECT stock_symbol, date_trunc('minute', trade_time), arg_max(trade_price::DOUBLE, trade_time)
+                   FROM stored_prices WHERE isfinite(trade_price) AND trade_price > 0 GROUP BY ALL"""
+    rules = [(fast, slow) for fast in (3, 5, 10) for slow in (20, 40, 80)]
+    for (symbol,), rows in grouped(statement, data_dir).items():
+        days, closes = [minute.date() for minute, _ in rows], [close for _, close in rows]
+        growth, trades, was_holding = defaultdict(lambda: 1.0), defaultdict(int), defaultdict(bool)
+        for end in range(1, len(closes)):
+            ratio = closes[end] / closes[end - 1]
+            ratio = ratio if 0.5 <= ratio <= 2 else 1
+            growth[days[end], "hold"] *= ratio
+            for rule in rules:
+                fast, slow = (fmean(closes[max(end - length, 0) : end]) for length in rule)
+                holding = end >= rule[1] and fast > 1.000000001 * slow
+                traded, was_holding[rule] = holding != was_holding[rule], holding
+                growth[days[end], rule] *= ratio**holding * 0.9995**traded
+                trades[days[end], rule] += traded
+        dates = sorted(set(days))
+        for place, day in enumerate(dates[1:], 1):
+            so_far = {rule: np.prod([growth[earlier, rule] for earlier in dates[:place]]) for rule in rules}
+            best = min(rule for rule in rules if so_far[rule] >= max(so_far.values()) * (1 - 1e-9))
+            yield symbol, day, *best, trades[day, best], growth[day, best], growth[day, "hold"]

@@ -28,6 +28,8 @@ CASES = {
     market.cowatch_groups: brute_force.cowatch_groups,
     estimates.direction_classifier: brute_force.up_probabilities,
     estimates.market_factors: brute_force.factor_exposures,
+    estimates.strategy_backtest_job: brute_force.backtests,
+    jobs.chart_edit_job: brute_force.chart_edits,
 }
 
 

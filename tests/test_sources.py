@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from quoteloom import schemas
 from quoteloom.maintenance.prices import compact_tick_log
+from quoteloom.maintenance.retention import TieredHistory
+from quoteloom.sources import files
 from quoteloom.sources.channels import RELAYED, ChannelLog, ExternalChannels, open_channels
 from quoteloom.sources.keyed import KeyedTable
 from quoteloom.sources.log import CommitLog, Partitioning
@@ -17,7 +20,7 @@ from quoteloom.sources.replay import DailyReplay
 from quoteloom.sources.scratch import materialize, scratch_scope, shared_folder
 from quoteloom.sources.tables import save_table
 from quoteloom.sources.topics import TopicFolder, from_kafka_records, latest_per_key, open_topics, to_kafka_records
-from tests.support import assert_same, at, rows_of, table
+from tests.support import assert_same, at, rows_of, settings_of, table
 
 DAY = 86_400
 READINGS = "name STRING, time TIMESTAMP, value INT"
@@ -43,6 +46,21 @@ class TestCommitLog:
         log.append(spark.range(1), "load")
         assert_same(log.read(), [(0,)])
 
+    def test_a_move_that_was_cut_short_does_not_count_until_it_is_completed(self, spark, folder):
+        def move_one_file(_, staged, target):
+            Path(target).mkdir()
+            first = min(Path(staged).glob("part-*"))
+            first.rename(Path(target) / first.name)
+            raise OSError("crash made up by the test")
+
+        with patch.object(files, "publish_folder", move_one_file), pytest.raises(OSError, match="made up"):
+            CommitLog(spark, folder, "id BIGINT").append(spark.range(4, numPartitions=4), "load")
+        log = CommitLog(spark, folder, "id BIGINT")
+        assert_same(log.read(), [])
+        log.append(spark.range(4), "load")
+        assert_same(log.read(), zip(range(4)))
+        assert spark.read.parquet(folder).count() == 4
+
     def test_a_label_cannot_leave_the_folder(self, spark, folder):
         with pytest.raises(ValueError, match="label"):
             CommitLog(spark, folder, "id BIGINT").append(spark.range(1), "../elsewhere")
@@ -69,6 +87,18 @@ class TestKeyedTable:
         assert "Exchange" not in readings.read()._jdf.queryExecution().executedPlan().toString()
         assert all(path.endswith("2024-03-05") and Path(path).is_dir() for path in readings.superseded_folders())
 
+    def test_a_deletion_outlasts_a_merge_that_leaves_an_older_commit_alone(self, spark, folder):
+        def open_table():
+            return KeyedTable(spark, folder, "id BIGINT", ["id"], compact_after=2)
+
+        numbers = open_table()
+        numbers.upsert(spark.range(50_000), "load")
+        for number in range(4):
+            numbers.delete(spark.range(number, number + 1, numPartitions=1), f"delete{number}")
+        assert numbers.live_folders() == open_table().live_folders()
+        assert numbers.live_folders()[0][0].endswith("_load") and numbers.superseded_folders()
+        assert_same(open_table().read().agg(F.min("id"), F.count("*")), [(4, 49_996)])
+
     def test_matching_reads_only_the_partitions_of_the_probes(self, spark, readings):
         found = readings.matching(table(spark, [("a", at(DAY), 0)], READINGS))
         assert_same(found, [("a", at(DAY), 1)])
@@ -115,6 +145,22 @@ class TestPriceTable:
         assert spark.table("catalog_test.stock_writes").count() == 3
         assert all(Path(path).is_dir() for path in prices.superseded_folders())
 
+    def test_retiring_can_be_interrupted_repeated_and_given_late_trades(self, spark, folder):
+        def open_tiers():
+            return TieredHistory(PriceTable(spark, f"{folder}/prices"), f"{folder}/bars")
+
+        trades = [("AB", at(0), 3.0), ("AB", at(1), -1.0), ("AB", at(2), 2.0), ("AB", at(DAY), None), ("AB", at(2 * DAY), 0.0)]
+        open_tiers().prices.import_prices(table(spark, trades, schemas.STORED_PRICES), "load")
+        crash = patch.object(PriceTable, "drop_partitions", side_effect=OSError("crash made up by the test"))
+        with crash, pytest.raises(OSError, match="made up"):
+            open_tiers().retire(date(2024, 3, 6))
+        open_tiers().retire(date(2024, 3, 7))
+        open_tiers().prices.import_prices(table(spark, [("AB", at(-1), 2.5)], schemas.STORED_PRICES), "late")
+        for _ in range(2):
+            open_tiers().retire(date(2024, 3, 7))
+        bars = [("AB", at(-1_800), "hour", 4, 2.5, 3.0, 2.0, 2.0), ("AB", at(DAY - 1_800), "hour", 1, *[None] * 4)]
+        assert_same(open_tiers().read(), [*bars, ("AB", at(2 * DAY), "trade", 1, *[0.0] * 4)])
+
     def test_a_name_that_belongs_to_another_table_is_refused(self, spark, folder):
         for _ in range(2):
             PriceCatalog(PriceTable(spark, f"{folder}/first one"), "taken_test", "stock").create(folder)
@@ -157,24 +203,38 @@ class TestTopics:
 
 
 class TestChannels:
-    ROWS = ((1, 0, 1, "desk", at(0), b"\xff"), (1, 0, 0, "desk", at(1), None), (2, 0, 0, "DESK", at(0), b"x"))
+    ROWS = ((1, 0, 1, "desk", at(0), b"\xff", b"k"), (1, 0, 0, "desk", at(1), None, None), (2, 0, 0, "DESK", at(0), b"x", None))
 
     def test_a_channel_is_read_by_its_exact_name(self, spark, folder):
         channels = ChannelLog(spark, folder)
         channels.publish(table(spark, self.ROWS, RELAYED), "one")
         assert_same(channels.read("desk"), self.ROWS[:2])
 
+    def test_relays_into_one_channel_give_distinct_numbers_that_rise_with_later_commits(self, spark, folder):
+        for offset, relays in enumerate([range(40), [], range(40)]):
+            rows = [(relay, 0, offset, f"desk{relay % 5}", at(0), b"x", None) for relay in relays]
+            with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+                ChannelLog(spark, folder).publish(table(spark, rows, RELAYED), f"batch{offset}")
+        numbers, offsets = zip(*rows_of(ChannelLog(spark, folder).log.read().select("seq", "msg_offset")), strict=True)
+        assert len(set(numbers)) == 80 and list(offsets) == sorted(offsets)
+
     def test_an_external_system_gets_each_relays_messages_in_order(self, spark, folder):
         class FileClient:
             def __enter__(self):
+                self.queued = []
                 return self
 
             def __exit__(self, *error):
                 return False
 
             def publish(self, channel, message):
-                with open(f"{folder}/{channel.encode().hex()}", "ab") as file:
-                    file.write(message + b";")
+                self.queued.append((channel, message))
+
+            def execute(self):
+                for channel, message in self.queued:
+                    with open(f"{folder}/{channel.encode().hex()}", "ab") as file:
+                        file.write(message + b";")
+                self.queued.clear()
 
         ExternalChannels(FileClient).publish(table(spark, self.ROWS, RELAYED), "one")
         assert {bytes.fromhex(file.name): file.read_bytes() for file in Path(folder).iterdir()} == {
@@ -193,9 +253,11 @@ def test_an_interrupted_replay_goes_on_with_the_next_day(spark, folder):
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope():
-        files = [Path(path.removeprefix("file:")) for path in materialize(spark.range(3)).inputFiles()]
-        assert all(file.exists() and file.is_relative_to(shared_folder(spark).removeprefix("file:")) for file in files)
-    assert not any(file.exists() for file in files)
+        with scratch_scope():
+            inner_result = materialize(spark.range(3), outlive_scope=True)
+        paths = [Path(path.removeprefix("file:")) for path in inner_result.inputFiles()]
+        assert all(file.exists() and file.is_relative_to(shared_folder(spark).removeprefix("file:")) for file in paths)
+    assert not any(file.exists() for file in paths)
     assert lasting.count() == 3
 
 

@@ -2,8 +2,9 @@
 
 import json
 import random
+import time
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -17,22 +18,27 @@ from pyspark.sql import functions as F
 from quoteloom import schemas
 from quoteloom.analytics.charts import point_rows
 from quoteloom.analytics.summaries import summarize_batch
+from quoteloom.functions.quotes import decode_quotes
+from quoteloom.functions.summaries import decode_summaries
 from quoteloom.plans import jobs, sql, streams
 from quoteloom.sources import files
 from quoteloom.sources.channels import ChannelLog
 from quoteloom.sources.replay import DailyReplay
 from quoteloom.sources.tables import read_table, stream_table, table_path
-from quoteloom.sources.topics import QUOTE_TOPIC, SUMMARY_TOPIC, TopicFolder
+from quoteloom.sources.topics import QUOTE_TOPIC, SUMMARY_TOPIC, TopicFolder, quarantine_log
 from quoteloom.streaming.board import TickerBoardJob
-from quoteloom.streaming.delivery import FanoutJob, RelayJob
+from quoteloom.streaming.delivery import FanoutJob, RelayJob, single_route
 from quoteloom.streaming.ingest import IngestJob
 from quoteloom.streaming.job import PerBatchJob
 from quoteloom.streaming.moves import PriceAlertJob, PriceChangeJob
-from quoteloom.streaming.series import SeriesJob, WatchlistSeriesJob
+from quoteloom.streaming.pages import ChartEditJob, WatchlistSeriesJob
+from quoteloom.streaming.recovery import RecoveryJob
+from quoteloom.streaming.series import SeriesJob
 from quoteloom.streaming.sessions import FeedSessionJob
 from quoteloom.streaming.storage import StorageJob
 from quoteloom.streaming.summary import LiveSummaryJob, SummaryJob
 from quoteloom.streaming.system import QuoteSystem
+from quoteloom.streaming.tail import TailJob
 from quoteloom.streaming.waits import FirstPointJob
 from quoteloom.streaming.watchlists import WatchlistJob
 from quoteloom.streaming.windows import ClosedWindowJob, SlidingAverageJob
@@ -40,22 +46,26 @@ from tests import brute_force
 from tests.support import arrow_table, assert_same, at, quote, rows_of, run_sql, summary, table, wire
 
 PIECES = 3
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 CRASH = "crash made up by the test"
 
 
 def catch_up_despite_crashes(make_job):
-    """Fail right after every single commit, and start a new job each time until one finishes."""
+    """Fail in every commit once its files are in place, and start a new job each time until one finishes."""
     publish = files.publish_folder
+    crashed = set()
 
-    def publish_and_crash(*args):
-        publish(*args)
-        raise RuntimeError(CRASH)
+    def publish_and_crash(spark, staged, target):
+        publish(spark, staged, target)
+        if target not in crashed:
+            crashed.add(target)
+            raise RuntimeError(CRASH)
 
     with patch.object(files, "publish_folder", publish_and_crash):
         for crashes in range(20):
             try:
                 job = make_job().catch_up()
-            except StreamingQueryException as error:
+            except (StreamingQueryException, RuntimeError) as error:
                 assert CRASH in str(error)
             else:
                 assert crashes > 0
@@ -142,12 +152,43 @@ def test_summary(feed, target, by_symbol):
     job = feed.drive(make_job, "quote_topic")
     statement = jobs.SYMBOL_SUMMARY_JOB_SQL if by_symbol else jobs.BATCH_SUMMARY_JOB_SQL
     assert_same(job.published(with_counts=not by_symbol), feed.expected(statement))
-    assert target.read().count() == job.totals.log.read().count()
+    messages = Counter(key for (key,) in rows_of(target.read().select("msg_key")))
+    assert len(messages) == job.totals.read().count() and messages.total() == job.totals.log.read().count()
     rejects = f"""SELECT msg_offset, partition_id, topic, ingest_time, msg_key, payload, reason
                   FROM {sql.DECODED_MESSAGES} WHERE topic = 'stock-price' AND reason IS NOT NULL"""
     assert_same(job.quarantine.read(), feed.expected(rejects))
 
 
+def test_a_window_is_published_once_and_corrected_only_by_a_late_quote(spark, feed, target):
+    def make_job():
+        source = TopicFolder(spark, table_path(feed.inbox, "quote_topic"), files_per_batch=1)
+        return SummaryJob(source, QUOTE_TOPIC, target, SUMMARY_TOPIC, f"{feed.work}/summary")
+
+    def land(*quotes):
+        feed.land("quote_topic", [(price, 0, QUOTE_TOPIC, at(second), None, quote("AB", price)) for second, price in quotes])
+        # Files are taken in the order of their modification times.
+        time.sleep(0.02)
+
+    def raw_messages():
+        return decode_summaries(target.read()).select("last_sample_time", "average")
+
+    land((0, 10))
+    land((4, 20), (5, 30))
+    land((9, 50))
+    catch_up_despite_crashes(make_job)
+    assert_same(raw_messages(), [(wire(5), 15.0), (wire(10), 40.0)])
+    land((1, 60))
+    make_job().catch_up()
+    assert_same(raw_messages(), [(wire(5), 15.0), (wire(10), 40.0), (wire(5), 30.0)])
+
+    channels = ChannelLog(spark, f"{feed.work}/channels")
+    RelayJob(target, single_route(spark, SUMMARY_TOPIC, "desk"), channels, f"{feed.work}/relay").catch_up()
+    feed.land("watch_events", [(0, 1, "AB", "add", at(0))])
+    pages = table(spark, [(1, "desk", at(0), None)], schemas.SUBSCRIBERS)
+    charts = WatchlistSeriesJob(channels.subscribe(), pages, feed.stream("watch_events"), f"{feed.work}/charts")
+    assert_same(charts.catch_up().series.read().select("points.x", "points.y"), [([at(5), at(10)], [30.0, 40.0])])
+
+
 def test_a_summary_counts_repeats_and_takes_its_trade_time_from_the_first_message(feed, target):
     quotes = [(0, "AB", 143.5, -2), (1, "AB", 143.5, -2), (2, "CD", 920, 1), (4.9, "AB", 144.25, 3), (5, "CD", 921, 4)]
     messages = [(n, 0, QUOTE_TOPIC, at(second), None, quote(*fields)) for n, (second, *fields) in enumerate(quotes)]
@@ -171,6 +212,47 @@ def test_live_summaries_follow_batches_and_the_clock(feed, target):
     assert all(started <= datetime.fromisoformat(m["last_sample_time"]) <= datetime.now(UTC) for m in summaries)
 
 
+def test_a_live_summary_skips_the_backlog_and_follows_its_triggers(feed, target):
+    feed.land("quote_topic", [(0, 0, QUOTE_TOPIC, at(0), None, quote("AB", 1_000))])
+    job = LiveSummaryJob(feed.topics().from_newest(feed.work), QUOTE_TOPIC, target, SUMMARY_TOPIC, feed.work)
+    query = job.start("100 milliseconds")
+    try:
+        for prices in ([1, 3], [10], [20, 40]):
+            feed.land("quote_topic", [(price, 0, QUOTE_TOPIC, EPOCH, None, quote("AB", price)) for price in prices])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [json.loads(row[1])["average"] for row in rows_of(target.read().select("ingest_time", "payload"))] == [2, 10, 30]
+
+
+def test_a_consumer_keeps_its_start_over_a_restart_before_its_first_message(feed):
+    def message(offset, partition, stamp=EPOCH, price=1):
+        return offset, partition, QUOTE_TOPIC, stamp, None, quote("AB", price)
+
+    def attach(name):
+        return TailJob(feed.topics(), None, name, feed.work)
+
+    feed.land("quote_topic", [message(7, 0, at(99))])
+    attach("early")
+    feed.land("quote_topic", [message(8, 0), message(9, 0, at(1), "broken"), message(0, 1)])
+    attach("late").catch_up()
+    feed.land("quote_topic", [message(1, 1, at(2))])
+    early, late = catch_up_despite_crashes(lambda: attach("early")), attach("late").catch_up()
+    assert_same(early.report(at(0)).drop("topic"), [("early", 0, 7, 2, 1, 1, 8, 9), ("early", 1, None, 2, 1, 2, 0, 1)])
+    assert_same(late.report(at(0)).drop("topic"), [("late", 0, 9, 0, 0, 0, None, None), ("late", 1, 0, 1, 0, 1, 1, 1)])
+
+
+def test_recovered_quotes_are_published_once_and_the_others_keep_their_bytes(spark, feed, target):
+    rejects = [(n, 0, "stock", at(n), None, quote("AB", price), "bad_price") for n, price in enumerate(["1,000", "1,0"])]
+    source = quarantine_log(spark, feed.inbox)
+    source.append(table(spark, rejects, source.schema), "load")
+    job = catch_up_despite_crashes(lambda: RecoveryJob(source, target, QUOTE_TOPIC, feed.work)).catch_up()
+    assert_same(decode_quotes(target.read()).select("topic", "ingest_time", "price", "reason"), [(QUOTE_TOPIC, at(0), 1e3, None)])
+    assert_same(job.quarantine.read(), rejects[1:])
+    outcomes = [(0, "bad_price", None, "AB", 1e3, at(0)), (1, "bad_price", "bad_price", None, None, None)]
+    assert_same(job.outcomes.read().drop("topic", "partition_id"), outcomes)
+
+
 def test_storage(feed):
     job = feed.drive(lambda: StorageJob(feed.topics(), QUOTE_TOPIC, "storage_test", "stock", feed.work), "quote_topic")
     assert_same(job.catalog.read(), feed.expected(jobs.PRICE_STORAGE_JOB_SQL))
@@ -181,7 +263,7 @@ def test_storage(feed):
 def test_relay(spark, feed):
     channels, routes = ChannelLog(spark, f"{feed.work}/channels"), feed.whole("relay_routes")
     feed.drive(lambda: RelayJob(feed.topics("summary_topic"), routes, channels, feed.work), "summary_topic")
-    published = channels.read().withColumn("message_hex", F.hex("payload")).drop("payload")
+    published = channels.read().withColumn("message_hex", F.hex("payload")).drop("payload", "msg_key")
     assert_same(published, feed.expected(jobs.CHANNEL_RELAY_JOB_SQL))
 
 
@@ -193,32 +275,43 @@ def test_fanout(feed):
 
 def test_watchlist_series(feed):
     def make_job():
-        sides = feed.whole("subscribers"), feed.whole("watch_events")
+        sides = feed.whole("subscribers"), feed.stream("watch_events")
         return WatchlistSeriesJob(feed.stream("channel_messages"), *sides, feed.work)
 
-    job = feed.drive(make_job, "channel_messages")
+    job = feed.drive(make_job, "channel_messages", "watch_events")
     points = point_rows(job.series.read()).select("subscriber_id", "symbol", "point_no", "x", "y")
     assert_same(points, feed.expected(jobs.WATCHLIST_SERIES_JOB_SQL))
     unreadable = f"SELECT * FROM channel_messages ANTI JOIN {sql.POINTS} USING (seq)"
     assert_same(job.unreadable.read(), feed.expected(unreadable))
 
 
-def test_a_series_goes_with_its_watch_and_adding_again_restores_nothing(spark, feed):
+def test_edits_take_effect_on_a_silent_channel_and_adding_again_restores_nothing(spark, feed):
     symbols = ["KEPT", "GONE", "BACK"]
-    events = [(n, 1, symbol, "add", at(0)) for n, symbol in enumerate(symbols)]
     pages = table(spark, [(1, "desk", at(0), None)], schemas.SUBSCRIBERS)
+    Path(table_path(feed.inbox, "channel_messages")).mkdir(parents=True)
 
-    def receive(*seconds):
-        messages = [(s, "desk", summary(symbol, s, s), at(s)) for s in seconds for symbol in symbols]
-        feed.land("channel_messages", messages)
-        watch_events = table(spark, events, schemas.WATCH_EVENTS)
-        job = WatchlistSeriesJob(feed.stream("channel_messages"), pages, lambda: watch_events, feed.work, length=2)
-        return job.catch_up().series.read().select("symbol", "points.y")
+    def make_job():
+        return ChartEditJob(feed.stream("channel_messages"), pages, feed.stream("watch_events"), feed.work, length=2)
 
-    assert_same(receive(1, 2), [(symbol, [1.0, 2.0]) for symbol in symbols])
-    changes = [("GONE", "remove"), ("BACK", "remove"), ("BACK", "add"), ("KEPT", "add"), ("kept", "add")]
-    events += [(n, 1, symbol, action, at(3)) for n, (symbol, action) in enumerate(changes, 10)]
-    assert_same(receive(4), [("KEPT", [2.0, 4.0]), ("BACK", [4.0]), ("kept", [])])
+    def receive(*seconds):
+        pairs = [(second, symbol) for second in seconds for symbol in symbols]
+        feed.land("channel_messages", [(10 * s + n, "desk", summary(symbol, s, s), at(s)) for n, (s, symbol) in enumerate(pairs)])
+
+    def chart(job):
+        return job.series.read().select("symbol", "points.y")
+
+    feed.land("watch_events", [(n, 1, symbol, "add", at(0)) for n, symbol in enumerate(symbols)])
+    assert_same(chart(make_job().catch_up()), [(symbol, []) for symbol in symbols])
+    receive(1, 2, 3)
+    changes = [("BACK", "remove"), ("BACK", "add"), ("KEPT", "add"), ("kept", "add")]
+    feed.land("watch_events", [(n, 1, symbol, action, at(3)) for n, (symbol, action) in enumerate(changes, 10)])
+    left = [("KEPT", [2.0, 3.0]), ("BACK", [3.0]), ("kept", [])]
+    assert_same(chart(make_job().catch_up()), [*left, ("GONE", [2.0, 3.0])])
+    feed.land("watch_events", [(20, 1, "GONE", "remove", at(4))])
+    job = catch_up_despite_crashes(make_job)
+    assert_same(chart(job), left)
+    counts = [(0, 0, 1, 0), (1, 0, 2, 0), (2, 0, 3, 0), (10, 2, 2, 4), (11, 0, 3, 4), (13, 0, 4, 4), (20, 2, 3, 3)]
+    assert_same(job.edits.read().select("seq", "dropped_points", "series_count", "point_count"), counts)
 
 
 def test_whole_system(spark, feed):
@@ -238,6 +331,7 @@ def test_the_live_system_corrects_a_point_and_stops_all_its_jobs(spark, feed):
             feed.land("quote_topic", [(offset, 0, QUOTE_TOPIC, at(offset), None, quote("AB", price))])
             for query in queries:
                 query.processAllAvailable()
+                system.summary.flush_if_idle(0)
             assert_same(system.charting.series.read().select("symbol", "points.y"), [("AB", [mean])])
             assert_same(system.storage.catalog.read(), [("AB", at(0), float(price))])
     assert not spark.streams.active
