@@ -4,11 +4,13 @@ A store is a folder with two tables, which Spark commits on any file system that
 
 - ``frequencies``: the ``frequency`` of each ``token``, shared by all blocks;
 - ``blocks``: per ``block`` of bytes (see :mod:`quoteloom.llm.rans`), its ``start`` in the stream and
-  the ``doc_ids`` and ``lengths`` of its whole documents. Files and rows are in stream order.
+  the ``doc_ids`` and ``lengths`` of its whole documents. Each folder holds one stretch of the stream
+  in order, and is named after its ``first_token``.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +22,13 @@ from tokenizers import Tokenizer
 from quoteloom.llm import arrays, rans
 from quoteloom.llm.corpus import configure_for_text, ids_and_texts, settle
 from quoteloom.llm.tokenizing import BatchTokenizer
-from quoteloom.operators.scan import running_sum, scan
 from quoteloom.sources.scratch import scratch_scope
 
 BLOCK_TOKENS = 2**20
 
 _INDEX = "doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>"
 _BLOCKS = f"start BIGINT, {_INDEX}, block BINARY"
-_PLACE = "part INT, number INT"
+_PLAIN = f"part INT, start BIGINT, size BIGINT, {_INDEX}, ids BINARY, counts ARRAY<STRUCT<token INT, count BIGINT>>"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -45,25 +46,22 @@ def write_tokens(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     vocabulary = max(*tokenizer.get_vocab().values(), end_id) + 1
     id_type = np.min_scalar_type(vocabulary)
-    tokenize = partial(_tokenize, spark.sparkContext.broadcast(tokenizer.to_str()), end_id, id_type, block_tokens)
+    shipped = spark.sparkContext.broadcast(_Shipped(tokenizer.to_str()))
+    tokenize = partial(_tokenize, shipped, end_id, id_type, block_tokens)
 
     texts = ids_and_texts(docs).withColumn("text", F.make_valid_utf8("text"))
     # With the hash in the order, many rows under one id are spread over several ranges too.
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
     with scratch_scope():
-        with scratch_scope():
-            counts = "counts ARRAY<STRUCT<token INT, count BIGINT>>"
-            plain = settle(ordered.mapInArrow(tokenize, f"{_PLACE}, size BIGINT, {_INDEX}, ids BINARY, {counts}"))
-            frequencies = _write_frequencies(plain, vocabulary, f"{path}/frequencies")
-            encode = partial(_encode, spark.sparkContext.broadcast(frequencies), id_type)
-            schema = f"{_PLACE}, size BIGINT, {_INDEX}, block BINARY"
-            coded = settle(plain.drop("counts").mapInArrow(encode, schema), outlive_scope=True)
-
-        ends = scan(coded.select("part", "number", "size"), [], ["number"], F.col("part"), end=running_sum("size"))
-        starts = settle(ends.select("part", "number", (F.col("end") - F.col("size")).alias("start")))
-        blocks = coded.join(starts, ["part", "number"]).select("start", "doc_ids", "lengths", "block")
-        blocks.orderBy("start").write.parquet(f"{path}/blocks")
+        plain = settle(ordered.mapInArrow(tokenize, _PLAIN))
+        frequencies = _write_frequencies(plain, vocabulary, f"{path}/frequencies")
+        sizes = dict(sorted(plain.groupBy("part").sum("size").collect()))
+        firsts = dict(zip(sizes, accumulate(sizes.values(), initial=0), strict=False))
+        encode = partial(_encode, spark.sparkContext.broadcast((frequencies, firsts)), id_type)
+        blocks = plain.drop("size", "counts").mapInArrow(encode, f"first_token BIGINT, {_BLOCKS}")
+        writer = blocks.sortWithinPartitions("first_token", "start").write.partitionBy("first_token")
+        writer.parquet(f"{path}/blocks", compression="none")
 
 
 def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
@@ -75,10 +73,21 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
     table = spark.read.schema("token INT, frequency INT").parquet(f"{path}/frequencies").toArrow().sort_by("token")
     decode = partial(_decode, spark.sparkContext.broadcast(table["frequency"].to_numpy()), with_ids)
     schema = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids_crc32 BIGINT"
-    blocks = configure_for_text(spark).read.schema(_BLOCKS).parquet(f"{path}/blocks")
+    blocks = configure_for_text(spark).read.schema(_BLOCKS).parquet(f"{path}/blocks").drop("first_token")
     return blocks.mapInArrow(decode, f"{schema}, ids ARRAY<INT>" if with_ids else schema)
 
 
+class _Shipped:
+    """A tokenizer's definition as a broadcast value. A worker builds it once, so its tasks share the memo."""
+
+    def __init__(self, definition: str):
+        self._definition = definition
+
+    @cached_property
+    def tokenizer(self) -> BatchTokenizer:
+        return BatchTokenizer(self._definition)
+
+
 def _write_frequencies(plain: DataFrame, vocabulary: int, path: str) -> np.ndarray:
     """Count the tokens of the whole corpus and store their quantized frequencies, one per vocabulary entry."""
     totals = plain.select(F.inline("counts")).groupBy("token").agg(F.sum("count").alias("count")).toArrow()
@@ -90,9 +99,9 @@ def _write_frequencies(plain: DataFrame, vocabulary: int, path: str) -> np.ndarr
     return frequencies
 
 
-def _tokenize(definition: Broadcast, end_id: int, id_type: np.dtype, block_tokens: int, batches: Batches) -> Batches:
-    """Cut one range of documents into numbered blocks of plain ids, each with the counts of its tokens."""
-    tokenizer = BatchTokenizer(definition.value)
+def _tokenize(shipped: Broadcast, end_id: int, id_type: np.dtype, block_tokens: int, batches: Batches) -> Batches:
+    """Cut one range of documents into blocks of plain ids, with their starts in the range and their token counts."""
+    tokenizer = shipped.value.tokenizer
 
     def documents(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, offsets = tokenizer.encode(batch["text"])
@@ -100,14 +109,15 @@ def _tokenize(definition: Broadcast, end_id: int, id_type: np.dtype, block_token
         lists = pa.LargeListArray.from_arrays(offsets + np.arange(len(offsets)), ended)
         return batch.drop_columns("text").append_column("ids", lists)
 
-    for number, block in enumerate(_blocks(map(documents, batches), block_tokens)):
+    start = 0
+    for block in _blocks(map(documents, batches), block_tokens):
         ids = block["ids"].flatten().to_numpy()
         counts = np.bincount(ids)
         tokens = np.flatnonzero(counts).astype(np.int32)
         yield pa.record_batch(
             {
                 "part": block["part"][:1],
-                "number": pa.array([number], pa.int32()),
+                "start": [start],
                 "size": [len(ids)],
                 "doc_ids": _one_list(block["doc_id"]),
                 "lengths": _one_list(block["ids"].value_lengths()),
@@ -115,6 +125,7 @@ def _tokenize(definition: Broadcast, end_id: int, id_type: np.dtype, block_token
                 "counts": _one_list(pa.StructArray.from_arrays([tokens, counts[tokens]], ["token", "count"])),
             }
         )
+        start += len(ids)
 
 
 def _blocks(documents: Batches, block_tokens: int) -> Batches:
@@ -133,11 +144,20 @@ def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _encode(frequencies: Broadcast, id_type: np.dtype, batches: Batches) -> Batches:
-    coder = rans.Coder(frequencies.value)
+def _encode(shared: Broadcast, id_type: np.dtype, batches: Batches) -> Batches:
+    frequencies, first_of_part = shared.value
+    coder = rans.Coder(frequencies)
     for batch in batches:
-        blocks = [coder.encode(np.frombuffer(ids, id_type)) for ids in batch["ids"].to_pylist()]
-        yield batch.drop_columns("ids").append_column("block", pa.array(blocks, pa.binary()))
+        firsts = np.array([first_of_part[part] for part in batch["part"].to_pylist()], np.int64)
+        yield pa.record_batch(
+            {
+                "first_token": firsts,
+                "start": firsts + batch["start"].to_numpy(),
+                "doc_ids": batch["doc_ids"],
+                "lengths": batch["lengths"],
+                "block": [coder.encode(np.frombuffer(ids.as_buffer(), id_type)) for ids in batch["ids"]],
+            }
+        )
 
 
 def _decode(frequencies: Broadcast, with_ids: bool, batches: Batches) -> Batches:

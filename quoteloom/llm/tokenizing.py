@@ -1,6 +1,7 @@
 """Turning a batch of texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
 from array import array
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -10,20 +11,28 @@ from tokenizers import Tokenizer, pre_tokenizers
 from quoteloom.llm import arrays
 from quoteloom.llm.arrays import Texts
 
-# The most pieces whose ids are remembered at a time.
-MEMO_SIZE = 600_000
+# The memo takes 32 bytes a slot and 4 bytes an id, about 100 MB in all.
+MEMO_SLOT_BITS = 21
+MEMO_IDS = 2**23
 
-_OTHER, _SPACE, _LETTER, _MARK, _VISIBLE = range(5)
+_KEY_BYTES = 24
+
+_OTHER, _SPACE, _NEWLINE, _LETTER, _MARK, _VISIBLE, _LETTER_LEAD = range(7)
 
 # The first bytes of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
+# The first bytes of accented Latin and of Cyrillic letters. Only the signs of multiplication and
+# division share one, and they end in these bytes.
+_LETTER_LEADS = b"\xc3\xc4\xc5\xd0\xd1"
+_SIGN_ENDS = b"\x97\xb7"
+
 
 class BatchTokenizer:
     """Gives the ids that the tokenizer gives for each whole text, without special tokens around it.
 
     A byte-level tokenizer encodes words independently. For those, the texts are cut where its own
-    pattern is sure to cut, and each distinct piece is encoded once, which is many times faster.
+    pattern is sure to cut, and only pieces not seen lately are encoded, which is many times faster.
     """
 
     def __init__(self, definition: str):
@@ -38,59 +47,122 @@ class BatchTokenizer:
             and not splitter.add_prefix_space
         )
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._merge = self._tokenizer.model.tokenize
         self._byte_classes = bytes(map(_byte_class, range(256)))
         # Byte-level vocabularies spell the bytes that are not printable with the characters from 256 on.
         printable = set(map(ord, pre_tokenizers.ByteLevel.alphabet()))
         stand_ins = iter(range(256, 512))
-        self._spelling = [byte if byte in printable else next(stand_ins) for byte in range(256)]
-        self._memo: dict[bytes, bytes] = {}
+        self._spelling = np.array([byte if byte in printable else next(stand_ins) for byte in range(256)], "<u2")
+        self._memo = _Memo()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets that divide them."""
         flat = Texts.of(texts)
-        is_cut = np.zeros(len(flat.data) + 1, bool)
-        if self._by_pieces:
-            is_cut[1:-2] = self._safe_cuts(flat)
-            # What follows a text's last byte belongs to the next text and says nothing about it.
-            is_cut[flat.offsets - 1] = False
-            # A cut could fall inside an added token, so a text that holds one is encoded whole.
-            for token in self._added:
-                for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
-                    is_cut[flat.offsets[row] : flat.offsets[row + 1]] = False
+        is_cut = self._safe_cuts(flat, texts) if self._by_pieces else np.zeros(len(flat.data) + 1, bool)
         is_cut[flat.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        numbers, pieces = arrays.number_values(arrays.binary_array(flat.data, cuts))
-
-        if len(self._memo) > MEMO_SIZE:
-            self._memo.clear()
-        recall = self._memo.get
-        encoded = pa.array([recall(piece) or self._learn(piece) for piece in pieces.to_numpy(False)], pa.large_binary())
-        ids = Texts.of(encoded.take(numbers))
-        return ids.data.view(np.uint32), ids.offsets[np.searchsorted(cuts, flat.offsets)] // 4
-
-    def _safe_cuts(self, texts: Texts) -> np.ndarray:
-        """For each inner byte, whether it is the last white space before a word or a mark after a letter."""
-        classes = texts.translate(self._byte_classes)
-        before, here, after = classes[:-2], classes[1:-1], classes[2:]
-        return ((here == _SPACE) & (after >= _LETTER)) | ((here == _MARK) & (before == _LETTER))
-
-    def _learn(self, piece: bytes) -> bytes:
-        text = piece.decode()
-        if self._by_pieces and text.removeprefix(" ").isalpha() and not any(map(text.__contains__, self._added)):
-            # The pattern would leave such a piece whole, so it can go straight to the merges.
-            ids = [token.id for token in self._merge(piece.decode("latin-1").translate(self._spelling))]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = array("I", ids).tobytes()
-        if len(piece) <= 64:
-            self._memo[piece] = packed
-        return packed
+        pieces = Texts(flat.data, np.flatnonzero(is_cut))
+
+        keys = _memo_keys(pieces)
+        starts, lengths = self._memo.recall(keys)
+        missing = np.flatnonzero(lengths == 0)
+        numbers, distinct = arrays.number_values(arrays.binary_array(pieces.data, pieces.offsets).take(missing))
+        new_ids, new_offsets = self._encode_pieces(distinct)
+        starts[missing] = self._memo.store(new_ids) + new_offsets[numbers]
+        lengths[missing] = np.diff(new_offsets)[numbers]
+        short = missing[np.diff(pieces.offsets)[missing] < _KEY_BYTES]
+        self._memo.note(keys[short], starts[short], lengths[short])
+
+        ids = self._memo.ids.take(arrays.ranges(starts, lengths))
+        return ids, arrays.offsets_of(lengths)[np.searchsorted(pieces.offsets, flat.offsets)]
+
+    def _safe_cuts(self, flat: Texts, texts: pa.Array) -> np.ndarray:
+        """Cut before the last white space ahead of a word, after it if it is a newline, and between letter and mark."""
+        classes, is_cut = flat.translate(self._byte_classes), np.zeros(len(flat.data) + 1, bool)
+        before, here = classes[:-1], classes[1:]
+        opens_line = (before == _NEWLINE) & (here >= _LETTER)
+        is_cut[:-2] = opens_line | ((before == _SPACE) & (here >= _LETTER))
+        # What follows a text's last byte belongs to the next text and says nothing about it.
+        is_cut[flat.offsets - 1] = False
+        ends_letter = before == _LETTER
+        ends_sign = (flat.data[1:-1] == _SIGN_ENDS[0]) | (flat.data[1:-1] == _SIGN_ENDS[1])
+        ends_letter[1:] |= (classes[:-2] == _LETTER_LEAD) & ~ends_sign
+        is_cut[1:-1] |= opens_line | (ends_letter & (here == _MARK))
+        # A cut could fall inside an added token, so a text that holds one is encoded whole.
+        for row in np.flatnonzero(self._holds_added_token(texts)):
+            is_cut[flat.offsets[row] : flat.offsets[row + 1]] = False
+        return is_cut
+
+    def _holds_added_token(self, texts: pa.Array) -> np.ndarray:
+        everything, holds = Texts.of(texts).data.tobytes(), np.zeros(len(texts), bool)
+        for token in self._added:
+            if token.encode() in everything:
+                holds |= pc.match_substring(texts, token).fill_null(False).to_numpy(zero_copy_only=False)
+        return holds
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # The pattern would leave a word of letters whole, so that can go straight to the merges.
+        strings, flat = pieces.cast(pa.large_string()), Texts.of(pieces)
+        is_word = pc.match_substring_regex(strings, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+        is_word = is_word & ~self._holds_added_token(strings) & self._by_pieces
+        spelled, bounds = self._spelling[flat.data].tobytes().decode("utf-16-le"), flat.offsets.tolist()
+        ids, ends, merge, id_of = array("I"), [0], self._tokenizer.model.tokenize, attrgetter("id")
+        for number, plain in enumerate(is_word.tolist()):
+            if plain:
+                ids.extend(map(id_of, merge(spelled[bounds[number] : bounds[number + 1]])))
+            else:
+                ids.extend(self._tokenizer.encode(strings[number].as_py(), add_special_tokens=False).ids)
+            ends.append(len(ids))
+        return np.array(ids, np.uint32), np.array(ends)
+
+
+class _Memo:
+    """The ids of short pieces. Each piece has one slot, from which a later piece may evict it."""
+
+    def __init__(self):
+        self._slots = np.zeros((2**MEMO_SLOT_BITS, 4), np.uint64)
+        self.ids, self._used = np.empty(MEMO_IDS, np.uint32), 0
+
+    def recall(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``ids`` each piece starts, and its number of ids; none if it is unknown."""
+        if self._used > MEMO_IDS:
+            self._slots[:], self._used = 0, 0
+        held = self._slots.take(_slot_of(keys), axis=0)
+        is_same = (held[:, 0] == keys[:, 0]) & (held[:, 1] == keys[:, 1]) & (held[:, 2] == keys[:, 2])
+        places = held[:, 3].view(np.int64) * is_same
+        return places >> 8, places & 255
+
+    def store(self, ids: np.ndarray) -> int:
+        """Append to ``ids``, and tell where."""
+        start, self._used = self._used, self._used + len(ids)
+        if self._used > len(self.ids):
+            self.ids = np.resize(self.ids, self._used)
+        self.ids[start : self._used] = ids
+        return start
+
+    def note(self, keys: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
+        slots, first = np.unique(_slot_of(keys), return_index=True)
+        self._slots[slots] = np.column_stack([keys, (starts << 8 | lengths).view(np.uint64)])[first]
+
+
+def _memo_keys(pieces: Texts) -> np.ndarray:
+    """Each piece's first bytes as three numbers, padded with 0xFF, which UTF-8 never holds."""
+    padded = np.append(pieces.data, np.zeros(_KEY_BYTES, np.uint8))
+    keys = np.ndarray(len(pieces.data), f"V{_KEY_BYTES}", padded, strides=(1,))[pieces.offsets[:-1]]
+    paddings = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 255, np.uint8)).view(np.uint64)
+    keys = keys.view(np.uint64).reshape(-1, 3)
+    keys |= paddings.take(np.diff(pieces.offsets), axis=0, mode="clip")
+    return keys
+
+
+def _slot_of(keys: np.ndarray) -> np.ndarray:
+    hashes = arrays.scramble(arrays.scramble(keys[:, 1] + (keys[:, 2] << np.uint64(7))) + keys[:, 0])
+    return (hashes >> np.uint64(64 - MEMO_SLOT_BITS)).view(np.int64)
 
 
 def _byte_class(byte: int) -> int:
     if byte in b" \n":
-        return _SPACE
+        return _SPACE if byte == ord(" ") else _NEWLINE
     if 0x20 < byte < 0x7F:
         return _LETTER if chr(byte).isalpha() else _MARK
+    if byte in _LETTER_LEADS:
+        return _LETTER_LEAD
     return _VISIBLE if byte >= 0xC2 and byte not in _WIDE_SPACE_LEADS else _OTHER
