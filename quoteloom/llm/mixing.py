@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.corpus import configure_for_text, settle
 from quoteloom.llm.expressions import word_count
-from quoteloom.operators.joins import lookup
 from quoteloom.operators.scan import position, running_sum, scan
 from quoteloom.sources.scratch import scratch_scope
 
@@ -36,7 +35,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float], volume: float = 1.0, max
     the excess goes to the others by weight.
 
     Returns ``docs`` with ``size`` (words), ``source_size``, the source's ``target``, the document's
-    tilted ``rate`` and ``copies``, that rate rounded up or down. Columns of these names are replaced.
+    tilted ``rate`` and ``copies``, that rate rounded to meet the target. Columns of these names are replaced.
     The rounding is drawn from a hash of the row, so it is the same in every run and partitioning.
 
     A null source is a source. A null or blank text has no words and one copy. The id only seeds the
@@ -55,7 +54,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float], volume: float = 1.0, max
         sizes = settle(units.groupBy("source", "size").agg(F.sum("words").alias("words")))
         sources = _solve_tilts(sizes, _targets(sizes, weights, volume, max_copies), max_copies)
         rated = units.join(sources, "source").withColumn("rate", _rate(max_copies))
-        plan = settle(_round_to_copies(rated).select("draw", "check", *_RESULT), outlive_scope=True)
+        plan = settle(_round_to_copies(rated, max_copies).select("draw", "check", *_RESULT), outlive_scope=True)
     rows = docs.select(*identity, F.struct("*").alias("row")).join(plan, ["draw", "check"])
     others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in _RESULT]
     return rows.select(*others, *_RESULT)
@@ -124,30 +123,39 @@ def _solve_tilts(sizes: DataFrame, targets: DataFrame, max_copies: int) -> DataF
             return state.drop("low", "high")
 
 
-def _round_to_copies(rated: DataFrame) -> DataFrame:
+def _round_to_copies(rated: DataFrame, max_copies: int) -> DataFrame:
     """Round rates down, then up again in the order of a Pareto draw while the source's target has room.
 
-    The chance to be rounded up follows the rate's fraction. The gap that remains is closed with the
-    one further document that fits it best.
+    The chance to be rounded up follows the rate's fraction. A long document that no longer fits can
+    leave a wide gap, so a second draw is open to all that may have another copy. What then remains
+    is closed with the one document that fits it best.
     """
-    words, gap = F.col("words"), F.col("gap")
     fraction = F.col("rate") - F.floor("rate")
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52
     odds = uniform * (1 - fraction)
     floored = settle(rated.withColumns({"copies": F.floor("rate"), "turn": odds / (odds + fraction * (1 - uniform))}))
+    has_room, is_short = F.col("copies") < max_copies, F.col("copies") < F.col("rate")
+    drawn = _draw(floored, is_short, F.col("turn"))
+    drawn = _draw(drawn, has_room, F.when(is_short, F.col("turn")).otherwise(1 + uniform))
 
-    def with_gaps(units: DataFrame, of: DataFrame) -> DataFrame:
-        gaps = of.groupBy("source").agg((F.max("target") - F.sum(words * F.col("copies"))).alias("gap"))
-        return lookup(units, gaps, ["source"])
-
-    block = F.floor(F.col("turn") * _DRAW_BLOCKS)
-    offered = running_sum(F.when(fraction > 0, words).otherwise(0))
-    drawn = with_gaps(scan(floored, ["source"], ["turn", "draw", "check"], block, offered=offered), floored)
-    is_drawn = (fraction > 0) & (F.col("offered") <= gap)
-    drawn = settle(drawn.withColumn("copies", F.col("copies") + is_drawn.cast("int")).drop("gap"))
-
-    spare = with_gaps(drawn.where("copies < rate"), drawn).where(words < 2 * gap)
-    best = spare.groupBy("source").agg(F.min(F.struct(F.abs(gap - words), "turn", "draw", "check")).alias("best"))
+    spare = _with_gaps(drawn).where(has_room & (F.col("words") > 0) & (F.col("words") < 2 * F.col("gap")))
+    misfit = F.abs(F.col("gap") - F.col("words"))
+    best = spare.groupBy("source").agg(F.min(F.struct(misfit, "turn", "draw", "check")).alias("best"))
     closers = best.select("best.draw", "best.check", F.lit(1).alias("extra"))
     copies = F.col("copies") + F.coalesce("extra", F.lit(0))
     return drawn.join(closers, ["draw", "check"], "left").withColumn("copies", copies.cast("int"))
+
+
+def _draw(units: DataFrame, is_eligible: Column, turn: Column) -> DataFrame:
+    """Give one more copy to the eligible documents of each source, in ``turn``, as long as they fit its gap."""
+    takes_part = is_eligible & (F.col("words") > 0) & (F.col("words") <= F.col("gap"))
+    offered = running_sum(F.when(takes_part, F.col("words")))
+    summed = scan(_with_gaps(units), ["source"], [turn, "draw", "check"], F.floor(turn * _DRAW_BLOCKS), offered=offered)
+    is_drawn = takes_part & (F.col("offered") <= F.col("gap"))
+    return settle(summed.withColumn("copies", F.col("copies") + is_drawn.cast("int")).select(*units.columns))
+
+
+def _with_gaps(units: DataFrame) -> DataFrame:
+    """Add the ``gap`` between the target of each document's source and the words taken from it so far."""
+    gap = F.max("target") - F.sum(F.col("words") * F.col("copies"))
+    return units.join(settle(units.groupBy("source").agg(gap.alias("gap"))), "source")

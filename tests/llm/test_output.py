@@ -29,15 +29,19 @@ def test_sources_reach_their_targets_by_tilted_rates(spark, chance):
     by_source = defaultdict(list)
     for row in planned:
         assert row["size"] == len(brute_force.words_of(row.text))
-        assert math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 2
+        assert math.floor(row.rate) <= row.copies <= 2
         by_source[row.source].append(row)
+    beyond_rounding = [row.copies > math.ceil(row.rate) for row in planned if row.source != "hot"]
+    assert np.mean(beyond_rounding) < 0.01
     sizes = {source: sum(row["size"] for row in own) for source, own in by_source.items()}
     targets = brute_force.source_targets(sizes, (5, 2, 1), 1.1, 2)
     assert {(target > sizes[source]) + (target == 2 * sizes[source]) for source, target in targets.items()} == {0, 1, 2}
     for source, own in by_source.items():
         assert all((row.source_size, row.target) == (sizes[source], pytest.approx(targets[source])) for row in own)
         assert sum(row.rate * row["size"] for row in own) == pytest.approx(targets[source], rel=1e-5)
-        assert sum(row.copies * row["size"] for row in own) == pytest.approx(targets[source], rel=0.01)
+        gap = targets[source] - sum(row.copies * row["size"] for row in own)
+        nothing_fits = gap > 0 and all(row.copies == 2 or row["size"] > 2 * gap for row in own if row["size"])
+        assert abs(gap) <= 0.01 * targets[source] or nothing_fits
         tilts = [math.log(row.rate) / row["size"] for row in own if row["size"] and 1e-100 < row.rate < 2]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
 
