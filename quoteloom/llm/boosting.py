@@ -62,7 +62,9 @@ class BoostedTrees:
         return F.expr(f"1 / (1 + exp(-({log_odds})))")
 
 
-def fit_trees(examples: DataFrame, features: Sequence[str], label: str, settings: Boosting = Boosting()) -> BoostedTrees:
+def fit_trees(
+    examples: DataFrame, features: Sequence[str], label: str, settings: Boosting = Boosting()
+) -> BoostedTrees:
     """Fit the boolean ``label`` on numeric ``features`` without nulls. No examples give even odds."""
     levels = [step / settings.bins for step in range(1, settings.bins + 1)]
     quantiles = [F.array_distinct(F.percentile(name, levels)) for name in features]

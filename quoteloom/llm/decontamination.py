@@ -147,7 +147,7 @@ class _Queries:
             yield from zip(*[column.tolist() for column in columns], strict=True)
 
     def verify(self, item: int, text: np.ndarray, start: int) -> tuple[float, bool] | None:
-        """If the words around ``start`` leak the item: its share in the subsequence, and whether the answer is there."""
+        """If the words around ``start`` leak the item: its share in the subsequence, and if the answer is there."""
         own = slice(*self._offsets[item : item + 2])
         words = self._words[own].tolist()
         answer = self._answers[slice(*self._answer_offsets[item : item + 2])].tolist() or words[-ANSWER_WORDS:]

@@ -95,10 +95,13 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = TRAINING
     counts[table["language"].to_numpy(), table["ngram"].to_numpy()] = table["count"].to_numpy()
     weights = _bit_weights(counts, code)
 
-    margins = sample.mapInArrow(partial(_list_margins, context.broadcast(weights)), "language INT, bit INT, margin DOUBLE")
+    margins = sample.mapInArrow(
+        partial(_list_margins, context.broadcast(weights)), "language INT, bit INT, margin DOUBLE"
+    )
     # Sums in fixed point do not depend on the order of the rows.
     magnitude = F.sum((F.abs("margin") * 1e6).cast("long")) / 1e6 / F.count("*")
-    measures = margins.groupBy("language", "bit").agg((F.count_if(F.col("margin") > 0) + 1) / (F.count("*") + 2), magnitude)
+    positive_share = (F.count_if(F.col("margin") > 0) + 1) / (F.count("*") + 2)
+    measures = margins.groupBy("language", "bit").agg(positive_share, magnitude)
     positive, magnitudes = np.full(code.shape, 0.5), np.zeros(code.shape)
     for language, bit, share, mean in measures.collect():
         positive[language, bit], magnitudes[language, bit] = share, mean

@@ -74,8 +74,10 @@ def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     """The hash of every line that is long enough. Each first line is listed too, to carry ``n_lines``."""
-    split = ids_and_texts(docs).where(F.col("doc_id").isNotNull()).select("doc_id", F.split("text", "\n").alias("lines"))
-    lines = split.select("doc_id", F.size("lines").alias("n_lines"), F.posexplode_outer("lines").alias("position", "line"))
+    split = ids_and_texts(docs).dropna(subset="doc_id").select("doc_id", F.split("text", "\n").alias("lines"))
+    lines = split.select(
+        "doc_id", F.size("lines").alias("n_lines"), F.posexplode_outer("lines").alias("position", "line")
+    )
     stripped = F.btrim("line", F.lit(WHITESPACE))
     keyed = with_columns_once(lines, key=F.when(F.length(stripped) >= min_length, ascii_lower(stripped)))
     is_long = F.col("key").isNotNull()

@@ -43,6 +43,7 @@ MAX_LANGUAGES = 2000
 REPEAT_WINDOW = 5
 
 _COUNTS = "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT"
+_VERDICT = "base_failed BOOLEAN, kept BOOLEAN, reference_lang STRING, character_distance DOUBLE, word_distance DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -124,8 +125,7 @@ def assess_quality(
     if references is None:
         references = language_references(docs)
     assess = partial(_assess, docs.sparkSession.sparkContext.broadcast(references), rules)
-    verdict = "base_failed BOOLEAN, kept BOOLEAN, reference_lang STRING, character_distance DOUBLE, word_distance DOUBLE"
-    return ids_and_texts(docs).mapInArrow(assess, f"doc_id BIGINT, {_COUNTS}, {verdict}")
+    return ids_and_texts(docs).mapInArrow(assess, f"doc_id BIGINT, {_COUNTS}, {_VERDICT}")
 
 
 def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -161,7 +161,9 @@ def _assess(references: Broadcast, rules: QualityRules, batches: Iterator[pa.Rec
                 "n_words": n_words,
                 "word_chars": n_characters - by_class["space"],
                 "n_symbols": by_class["symbol"],
-                "n_dup_lines": pa.array(map(_repeated_lines, batch["text"].cast(pa.large_binary()).to_pylist()), "int64"),
+                "n_dup_lines": pa.array(
+                    map(_repeated_lines, batch["text"].cast(pa.large_binary()).to_pylist()), "int64"
+                ),
                 "n_repeat_words": n_repeat_words,
                 "base_failed": base_failed,
                 "kept": ~base_failed & ~diverges,
@@ -182,7 +184,9 @@ def _nearest(
         bins = len(reference.word_shares)
         bin_of_word = pc.index_in(forms, pa.array(reference.words, forms.type)).fill_null(bins - 1).to_numpy()
         counts = np.bincount(rows * bins + bin_of_word[numbers], minlength=size * bins).reshape(size, bins)
-        distances = np.array([jensen_shannon(classes, reference.class_shares), jensen_shannon(counts, reference.word_shares)])
+        distances = np.array(
+            [jensen_shannon(classes, reference.class_shares), jensen_shannon(counts, reference.word_shares)]
+        )
         nearer = distances.sum(axis=0) < best.sum(axis=0)
         nearest[nearer], best[:, nearer] = reference.lang, distances[:, nearer]
         best_bins[:, nearer] = [[len(CHARACTER_CLASSES)], [bins]]
@@ -206,7 +210,10 @@ def _plain(vocabulary: pa.Array) -> pa.Array:
 
 def _repeated_words(numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     starts = arrays.window_starts(offsets, REPEAT_WINDOW)
-    columns = [arrays.owners(offsets)[starts].astype(np.int32), *[numbers[starts + step] for step in range(REPEAT_WINDOW)]]
+    columns = [
+        arrays.owners(offsets)[starts].astype(np.int32),
+        *[numbers[starts + step] for step in range(REPEAT_WINDOW)],
+    ]
     packed = pa.py_buffer(np.column_stack(columns))
     windows, _ = arrays.number_values(pa.Array.from_buffers(pa.binary(4 * len(columns)), len(starts), [None, packed]))
     repeated = starts[np.bincount(windows)[windows] > 1]

@@ -57,7 +57,8 @@ class Coder:
     def __init__(self, frequencies: np.ndarray):
         self._frequencies = frequencies.astype(np.uint64)
         self._below = arrays.offsets_of(frequencies)[:-1].astype(np.uint64)
-        self._token_of_slot = np.repeat(np.arange(len(frequencies), dtype=np.min_scalar_type(len(frequencies))), frequencies)
+        tokens = np.arange(len(frequencies), dtype=np.min_scalar_type(len(frequencies)))
+        self._token_of_slot = np.repeat(tokens, frequencies)
         self._table_checksum = crc32_of_ids(frequencies)
 
     def encode(self, ids: np.ndarray, checkpoint_steps: int = CHECKPOINT_STEPS) -> bytes:

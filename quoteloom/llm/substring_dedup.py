@@ -29,7 +29,11 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 20, shard_bytes: int
     """
     search = RepeatSearch(WORDS, min_words, partial(_seen_earlier, min_words), shard_bytes)
     return remove_repeats(docs, search).select(
-        "doc_id", F.col("n_units").alias("n_words"), "n_removed", "spans", F.col("kept").cast("string").alias("kept_text")
+        "doc_id",
+        F.col("n_units").alias("n_words"),
+        "n_removed",
+        "spans",
+        F.col("kept").cast("string").alias("kept_text"),
     )
 
 

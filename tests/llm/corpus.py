@@ -39,7 +39,8 @@ def prose(chance: random.Random, words: int, lang: str = "aa") -> str:
 def documents(spark, rows, partitions=3):
     """A table from rows of id, text and optionally language and source."""
     padded = [(*row, *[None] * (5 - len(row))) for row in rows]
-    return table(spark, padded, SCHEMA).selectExpr("*", *[f"'x' AS `{name}`" for name in CLASHING]).repartition(partitions)
+    extra = [f"'x' AS `{name}`" for name in CLASHING]
+    return table(spark, padded, SCHEMA).selectExpr("*", *extra).repartition(partitions)
 
 
 def with_odd_texts(texts: list[str]) -> dict[int, str | None]:

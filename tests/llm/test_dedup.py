@@ -28,7 +28,9 @@ def patchwork(chance):
     ]
     long = prose(chance, 40_000)
     periodic = ["a" * 399, "b" * 400, "c" * 401, "da " * 20, "de " * 21, "xy " * 9_000]
-    return with_odd_texts([*texts, *texts[:5], texts[7].replace(" ", " \t"), *periodic, f"{long} {long[70_000:71_000]}"])
+    return with_odd_texts(
+        [*texts, *texts[:5], texts[7].replace(" ", " \t"), *periodic, f"{long} {long[70_000:71_000]}"]
+    )
 
 
 @pytest.mark.parametrize(("window", "shard_bytes"), [(400, 4_000), (7, 2**21)])
@@ -79,7 +81,13 @@ def test_shared_lines_stay_in_one_document(spark, chance, owner):
         shouted = line.encode().upper().decode()
         return chance.choice([line, f" \t{line}\r", shouted, line.upper(), f"\u00a0{line}"])
 
-    stock = ["é" * 39, "é" * 40, "😀" * 39, "x" * 40, *(prose(chance, 9, chance.choice(["aa", "bb"])) for _ in range(60))]
+    stock = [
+        "é" * 39,
+        "é" * 40,
+        "😀" * 39,
+        "x" * 40,
+        *(prose(chance, 9, chance.choice(["aa", "bb"])) for _ in range(60)),
+    ]
     texts = [
         "\n".join([*map(restyled, chance.choices(stock, k=4)), *[stock[-1]] * (n % 3), "", restyled(stock[n % 4])])
         for n in range(200)
@@ -95,7 +103,9 @@ def test_shared_lines_stay_in_one_document(spark, chance, owner):
         for doc_id, kept in brute_force.kept_lines(texts, 40, 5, owner).items()
     ]
     assert_same(bitmaps.drop("keep"), [row[:3] for row in expected])
-    assert_same(apply_keep_bitmaps(docs, bitmaps), [*expected, (last_of_four[0], 1, 0, "y" * 40), (None, 1, 0, "z" * 40)])
+    assert_same(
+        apply_keep_bitmaps(docs, bitmaps), [*expected, (last_of_four[0], 1, 0, "y" * 40), (None, 1, 0, "z" * 40)]
+    )
 
 
 def test_a_bitmap_lists_the_runs_of_kept_lines(spark):

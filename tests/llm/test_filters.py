@@ -2,7 +2,6 @@
 
 import math
 import string
-from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -47,7 +46,9 @@ class TestQuality:
         failed = [row[1] < 10 or 100 * row[5] > 20 * row[1] for row in counts]
         assert failed[len(ODD_TEXTS) :][:4] == [True, False, False, True]
         found = assess_quality(documents(spark, rows), references=[])
-        assert_same(found, [(*row, fails, not fails, None, None, None) for row, fails in zip(counts, failed, strict=True)])
+        assert_same(
+            found, [(*row, fails, not fails, None, None, None) for row, fails in zip(counts, failed, strict=True)]
+        )
 
     def test_junk_diverges_from_every_language_and_prose_does_not(self, spark, chance):
         def spoiled(spoil, words=200):
@@ -61,10 +62,14 @@ class TestQuality:
             spoiled(lambda word: word * (len(word) > 3)),
             spoiled(lambda word: str(chance.randrange(10**6))),
         ]
-        rows = [(n, *row) for n, row in enumerate([*clean, *mislabelled, *((text, "aa") for text in junk), (None, None)])]
+        rows = [
+            (n, *row) for n, row in enumerate([*clean, *mislabelled, *((text, "aa") for text in junk), (None, None)])
+        ]
         found = assess_quality(documents(spark, rows)).orderBy("doc_id").collect()
         *accepted, short = found[: -len(junk) - 1]
-        assert [(row.kept, row.reference_lang) for row in accepted] == [(True, lang) for _, lang in clean] + [(True, "cc")]
+        assert [
+            (row.kept, row.reference_lang) for row in accepted
+        ] == [(True, lang) for _, lang in clean] + [(True, "cc")]
         assert (short.kept, short.character_distance, short.word_distance) == (True, None, None)
         assert [(row.base_failed, row.kept) for row in found[-len(junk) - 1 : -1]] == [(False, False)] * len(junk)
 
@@ -121,7 +126,15 @@ class TestUrls:
         hosts = ["com", "Example.COM", "a.www.example.com", "wwwexample.com", "xcom", "a.net", "a.net:80", "É.org", ""]
         paths = ["", "/", "/en", "/en/x?y=/es/", "/EN/", "?/en/", "#/fr/", "/fr/#a", "/es/\n"]
         urls = [f"https://{host}{path}" for host in hosts for path in paths]
-        urls += [None, "", "example.com/en/", "://", "a?b=http://x.net/es/", "x://a.org/://b.com/", "x://a.com/" + "é" * 50_000]
+        urls += [
+            None,
+            "",
+            "example.com/en/",
+            "://",
+            "a?b=http://x.net/es/",
+            "x://a.org/://b.com/",
+            "x://a.com/" + "é" * 50_000,
+        ]
         pages = table(spark, [(n % 90 or None, url) for n, url in enumerate(urls * 2)], "page_id BIGINT, url STRING")
         pages = pages.withColumns(dict.fromkeys(["host", "rule", "blocked", "suffix"], F.lit(0)))
         untrained = train_url_model(table(spark, [(None, True), ("x://y", None)], "url STRING, blocked BOOLEAN"))
@@ -170,7 +183,11 @@ class TestDecontamination:
             return f"{prose(chance, chance.randrange(words))} {passage} {prose(chance, chance.randrange(words))}"
 
         items = [prose(chance, chance.choice([15, 25, 60, 200])) for _ in range(40)]
-        styles = [str, lambda text: f"“{text.upper().replace(' ', ', ')}”", lambda text: self.reworded(chance, text, 0.15)]
+        styles = [
+            str,
+            lambda text: f"“{text.upper().replace(' ', ', ')}”",
+            lambda text: self.reworded(chance, text, 0.15),
+        ]
         leaking = [(n, embedded(styles[n % 3](item), 60_000 if n == 0 else 150)) for n, item in enumerate(items)]
         shuffled = " ".join(sorted(max(items, key=len).split()))
         clean = list(enumerate([*ODD_TEXTS, shuffled, "ta ke", *(embedded("") for _ in range(300))], 100))
@@ -184,7 +201,9 @@ class TestDecontamination:
 
     def test_the_latent_search_finds_what_checking_every_pair_finds(self, spark, chance):
         items = [(n, prose(chance, chance.randrange(12, 70)), None) for n in range(150)]
-        texts = [f"{prose(chance, n % 40)} {self.reworded(chance, text, 0.25)} {prose(chance, 20)}" for n, text, _ in items]
+        texts = [
+            f"{prose(chance, n % 40)} {self.reworded(chance, text, 0.25)} {prose(chance, 20)}" for n, text, _ in items
+        ]
         docs, benchmark = documents(spark, enumerate(texts)), table(spark, items, self.BENCHMARK)
         exhaustive = {row[:2] for row in rows_of(find_leaks(docs, benchmark, LeakRules(min_cosine=-1)))}
         found = {row[:2] for row in rows_of(find_leaks(docs, benchmark, block_bytes=20_000))}
@@ -203,7 +222,9 @@ class TestDecontamination:
         space = latent.fit_latent_space(queries, queries, dimensions=4, corpus_passages=0)
         hashes, offsets = latent.word_hashes(pa.array(texts))
         idf = space.vocabulary.idf
-        rows = np.array([np.bincount(own, minlength=len(idf)) for own in np.split(space.vocabulary.terms(hashes), offsets[1:-1])])
+        rows = np.array(
+            [np.bincount(own, minlength=len(idf)) for own in np.split(space.vocabulary.terms(hashes), offsets[1:-1])]
+        )
         matrix = rows * idf / np.linalg.norm(rows * idf, axis=1, keepdims=True)
         captured = np.linalg.norm(matrix[:, 1:] @ (space.term_vectors[1:] / idf[1:, None]), axis=0)
         assert captured == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:4], rel=1e-4)

@@ -24,7 +24,9 @@ repetitive_bytes = st.lists(
     st.tuples(st.sampled_from([b"\x00", b"a", b"ab", b"\xff\x00", b"abc" * 9]), st.integers(1, 90)), max_size=6
 ).map(lambda runs: b"".join(unit * count for unit, count in runs)[:900])
 
-tricky_text = st.lists(st.sampled_from([*" \n\t'sdtlAz1.,!é×\u00a0\u2003\u2019漢😀\x1c", "<|endoftext|>", "  "])).map("".join)
+tricky_text = st.lists(
+    st.sampled_from([*" \n\t'sdtlAz1.,!é×\u00a0\u2003\u2019漢😀\x1c", "<|endoftext|>", "  "])
+).map("".join)
 
 
 @thorough

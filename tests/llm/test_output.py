@@ -18,7 +18,9 @@ from tests.support import assert_same
 
 def test_sources_reach_their_targets_by_tilted_rates(spark, chance):
     counts = {"hot": 900, "": 80, "Z": 300, "a": 10, "é": 200, "\uffff": 150, "😀": 400, "~": 100, None: 250}
-    sized = [("w " * int(chance.lognormvariate(3, 1)), source) for source, count in counts.items() for _ in range(count)]
+    sized = [
+        ("w " * int(chance.lognormvariate(3, 1)), source) for source, count in counts.items() for _ in range(count)
+    ]
     odd = [*((text, "a") for text in ODD_TEXTS), (None, "wordless"), ("w " * 50_000, "hot")]
     rows = [(n, text, None, source) for n, (text, source) in enumerate(sized + odd)]
     rows += [*rows[:20], (None, "no id here", None, "Z")]

@@ -69,7 +69,9 @@ def test_quality(result_of, given_texts, small_data):
 
 
 def test_lines(result_of, given_texts):
-    expected = [(doc_id, digest("\n".join(kept))) for doc_id, kept in brute_force.kept_lines(given_texts, 40, 5).items()]
+    expected = [
+        (doc_id, digest("\n".join(kept))) for doc_id, kept in brute_force.kept_lines(given_texts, 40, 5).items()
+    ]
     assert_same(result_of(queries.shared_line_removal, "doc_id", "kept_sha256"), expected)
 
 
