@@ -118,7 +118,9 @@ class NeighbourSearch:
                 others = np.stack(batch["sketch"])
                 cosines, homes = trials @ others.T, (others @ centres.T).argmax(axis=1)
                 trial, other = np.nonzero(cosines >= np.maximum(np.sort(cosines)[:, -count - 1 :][:, :1], least))
-                yield pd.DataFrame({"trial": trial, "cosine": cosines[trial, other], "turn": turns[trial, homes[other]]})
+                yield pd.DataFrame(
+                    {"trial": trial, "cosine": cosines[trial, other], "turn": turns[trial, homes[other]]}
+                )
 
         found = residents.mapInPandas(nearest, "trial INT, cosine FLOAT, turn INT")
         # The first place is the symbol itself.

@@ -72,7 +72,9 @@ def fit(stored_prices: DataFrame) -> DataFrame:
         )
     )
     has_enough, long_run = F.col("return_count") >= LEAST_RETURNS, F.col("long_run_variance")
-    best = symbols.where(has_enough & (long_run > 0)).select("stock_symbol", long_run, F.lit(list(START)).alias("point"))
+    best = symbols.where(has_enough & (long_run > 0)).select(
+        "stock_symbol", long_run, F.lit(list(START)).alias("point")
+    )
     for spacing in SPACINGS:
         best = materialize(_best_nearby(days, best.select("stock_symbol", long_run, "point"), spacing))
 
@@ -84,7 +86,9 @@ def fit(stored_prices: DataFrame) -> DataFrame:
         "beta": (persistence * (1 - share), 0.0),
         "next_variance": (F.col("variance") * long_run, long_run),
     }
-    chosen = [F.when(is_clustered, own).when(has_enough, constant).alias(name) for name, (own, constant) in models.items()]
+    chosen = [
+        F.when(is_clustered, own).when(has_enough, constant).alias(name) for name, (own, constant) in models.items()
+    ]
     return symbols.join(best.drop("long_run_variance"), "stock_symbol", "left").select(*symbols.columns, *chosen)
 
 

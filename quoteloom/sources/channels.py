@@ -54,7 +54,9 @@ class ChannelLog:
     def _numbered(self, relayed: DataFrame) -> DataFrame:
         """Arrange messages and give each a new ``seq``. Each task has its own residue of the numbers."""
         arranged = self.log.arrange(relayed.withColumn("seq", F.lit(None)))
-        ordered = arranged.sortWithinPartitions("bucket", "channel", "ingest_time", "partition_id", "msg_offset", "relay_id")
+        ordered = arranged.sortWithinPartitions(
+            "bucket", "channel", "ingest_time", "partition_id", "msg_offset", "relay_id"
+        )
         most_tasks = int(relayed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         place_in_task = F.monotonically_increasing_id() % 2**33
         return ordered.withColumn("seq", self._next_seq() + place_in_task * most_tasks + F.spark_partition_id())

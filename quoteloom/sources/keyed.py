@@ -234,7 +234,9 @@ class KeyedTable:
         self.log.commit(_COMPACTION + uuid.uuid4().hex, fill)
 
     def _write_snapshot(self, live: dict[str, list[str]], folder: str) -> None:
-        relative = {value: [path.removeprefix(self.log.path) for path in paths] for value, paths in live.items() if paths}
+        relative = {
+            value: [path.removeprefix(self.log.path) for path in paths] for value, paths in live.items() if paths
+        }
         files.write_text(self.log.spark, f"{folder}/{_LIVE_FOLDERS}", json.dumps(relative))
 
     def _live_by_partition(self) -> dict[str, list[str]]:

@@ -77,4 +77,6 @@ def final_points(points: DataFrame) -> DataFrame:
 def last_of_each(points: Column, field: str) -> Column:
     """A sorted array of points without those that agree in ``field`` with the next one."""
     following = F.slice(points, 2, F.size(points))
-    return F.array_compact(F.zip_with(points, following, lambda own, then: F.when(~own[field].eqNullSafe(then[field]), own)))
+    return F.array_compact(
+        F.zip_with(points, following, lambda own, then: F.when(~own[field].eqNullSafe(then[field]), own))
+    )

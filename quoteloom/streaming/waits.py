@@ -89,7 +89,9 @@ class TimeSpan:
         first = F.unix_micros(time) - before * MICROS_PER_SECOND
         last = F.unix_micros(time) + after * MICROS_PER_SECOND
         hours = F.sequence(*(floor_div(end, HOUR * MICROS_PER_SECOND) for end in (first, last)))
-        found = rows.select(time, F.explode(hours).alias("hour")).groupBy("hour").agg(F.min(first), F.max(last)).collect()
+        found = rows.select(
+            time, F.explode(hours).alias("hour")
+        ).groupBy("hour").agg(F.min(first), F.max(last)).collect()
         ranges = covering_ranges([(low, high) for _, low, high in found], MINUTE * MICROS_PER_SECOND)
         return cls([row.hour for row in found], ranges)
 

@@ -20,11 +20,15 @@ def prices_of(spark, step=1, **series):
 
 
 def ticks_of(spark, *ticks):
-    return table(spark, [(n, symbol, price, at(0), at(time)) for n, (symbol, time, price) in enumerate(ticks)], schemas.TICKS)
+    return table(
+        spark, [(n, symbol, price, at(0), at(time)) for n, (symbol, time, price) in enumerate(ticks)], schemas.TICKS
+    )
 
 
 def test_the_worst_fall_is_the_earliest_of_equals_and_counts_from_the_first_visit_to_its_peak(spark):
-    prices = prices_of(spark, twice=[8, 6, 8, 4, 8, 16, 8], rising=[1, 1, 2], open=[None, 4, math.nan, 0, 1, 3], unusable=[-1])
+    prices = prices_of(
+        spark, twice=[8, 6, 8, 4, 8, 16, 8], rising=[1, 1, 2], open=[None, 4, math.nan, 0, 1, 3], unusable=[-1]
+    )
     assert_same(
         bars.max_drawdown(prices),
         [
@@ -41,9 +45,17 @@ def test_a_crossover_skips_undecided_minutes_and_the_first_decided_one(spark):
 
 
 def test_an_audience_does_not_count_a_watch_at_the_instant_it_ends(spark):
-    events = [(1, "AB", "add", 0), (1, "AB", "remove", 5), (2, "AB", "add", 5), (9, "AB", "add", 7), (1, "AB", "add", 8)]
+    events = [
+        (1, "AB", "add", 0),
+        (1, "AB", "remove", 5),
+        (2, "AB", "add", 5),
+        (9, "AB", "add", 7),
+        (1, "AB", "add", 8),
+    ]
     events += [(2, "AB", "add", 6), (2, "CD", "add", 8)]
-    watch_events = table(spark, [(n, *event, at(time)) for n, (*event, time) in enumerate(events)], schemas.WATCH_EVENTS)
+    watch_events = table(
+        spark, [(n, *event, at(time)) for n, (*event, time) in enumerate(events)], schemas.WATCH_EVENTS
+    )
     pages = table(spark, [(1, "desk", at(0), None), (2, "desk", at(0), at(8))], schemas.SUBSCRIBERS)
     assert_same(watches.symbol_audience(watch_events, pages), [("AB", 4, 3, 2, 2, at(7)), ("CD", 1, 1, 0, 0, None)])
 
@@ -62,22 +74,38 @@ def test_a_mixed_average_is_compared_with_that_of_its_first_symbol(spark):
 
 def test_the_offset_audit_tells_null_from_empty_and_finds_resends_across_partitions(spark):
     rows = [(5, 0, None), (6, 0, b""), (9, 0, None), (11, 0, b"x"), (0, 1, b"x"), (1, 1, b"y")]
-    messages = table(spark, [(offset, part, "t", at(0), None, data) for offset, part, data in rows], schemas.TOPIC_MESSAGES)
-    assert_same(topics.offset_audit({"raw": messages}), [("raw", "t", 0, 4, 5, 11, 3, 2, 1), ("raw", "t", 1, 2, 0, 1, 0, 0, 1)])
+    messages = table(
+        spark, [(offset, part, "t", at(0), None, data) for offset, part, data in rows], schemas.TOPIC_MESSAGES
+    )
+    assert_same(
+        topics.offset_audit({"raw": messages}), [("raw", "t", 0, 4, 5, 11, 3, 2, 1), ("raw", "t", 1, 2, 0, 1, 0, 0, 1)]
+    )
 
 
 def test_the_first_quote_may_lie_behind_many_broken_messages(spark):
     broken = [(offset, part, "t", at(0), None, b"[") for part in (0, 1) for offset in range(7, 39)]
-    good = [(offset, part, "t", at(offset), None, quote("AB", offset)) for part, offset in [(0, 39), (0, 40), (2, 3), (3, 5_000)]]
+    good = [
+        (offset, part, "t", at(offset), None, quote("AB", offset))
+        for part, offset in [(0, 39), (0, 40), (2, 3), (3, 5_000)]
+    ]
     messages = table(spark, [*broken, *good, (0, 3, "t", at(0), None, None)], schemas.TOPIC_MESSAGES)
-    expected = [("t", part, offset, at(offset), "AB", float(offset), at(0)) for part, offset in [(0, 39), (2, 3), (3, 5_000)]]
+    expected = [
+        ("t", part, offset, at(offset), "AB", float(offset), at(0)) for part, offset in [(0, 39), (2, 3), (3, 5_000)]
+    ]
     assert_same(topics.first_quotes(messages), expected)
 
 
 def test_a_relay_covers_the_instant_of_its_start(spark):
     messages = [(n, 0, topic, at(n), None, b"") for topic in ("relayed", "forgotten") for n in range(3)]
-    routes = [(1, "relayed", "desk", at(1)), (2, "relayed", "desk", at(2)), (3, "relayed", "DESK", at(2)), (4, "absent", "x", at(0))]
-    found = topics.relay_coverage(table(spark, messages, schemas.TOPIC_MESSAGES), table(spark, routes, schemas.RELAY_ROUTES))
+    routes = [
+        (1, "relayed", "desk", at(1)),
+        (2, "relayed", "desk", at(2)),
+        (3, "relayed", "DESK", at(2)),
+        (4, "absent", "x", at(0)),
+    ]
+    found = topics.relay_coverage(
+        table(spark, messages, schemas.TOPIC_MESSAGES), table(spark, routes, schemas.RELAY_ROUTES)
+    )
     assert_same(found, [("relayed", 3, 1, at(1), 3, 1), ("forgotten", 0, 0, None, 3, 3)])
 
 
@@ -103,7 +131,9 @@ def test_only_faults_of_format_are_mended(spark):
     cases = [(json.dumps(content).encode(), None, price, at(second)) for content, price, second in good]
     cases += [(json.dumps(content).encode(), reason, None, None) for content, reason in bad]
     cases += [(*case, None, None) for case in raw]
-    mended = decode_quotes(with_mended_payloads(table(spark, [case[:1] for case in cases], "payload BINARY"), "mended"), "mended")
+    mended = decode_quotes(
+        with_mended_payloads(table(spark, [case[:1] for case in cases], "payload BINARY"), "mended"), "mended"
+    )
     quoted = [f"if(reason IS NULL, {name}, NULL)" for name in ("price", "trade_time")]
     assert_same(mended.selectExpr("payload", "reason", *quoted), cases)
 
@@ -112,7 +142,9 @@ def test_a_backtest_follows_the_rule_that_led_the_day_before(spark, folder):
     days = [[10, 11, 12], [9, 27, 28], [30]]
     rows = [("AB", at(day * DAY + 60 * n), price) for day, prices in enumerate(days) for n, price in enumerate(prices)]
     rows += [("flat", at(day * DAY), 5) for day in (0, 1)]
-    found = backtest(table(spark, rows, schemas.STORED_PRICES), folder, fast_lengths=[1], slow_lengths=[2, 9], cost=0.01)
+    found = backtest(
+        table(spark, rows, schemas.STORED_PRICES), folder, fast_lengths=[1], slow_lengths=[2, 9], cost=0.01
+    )
     assert_same(
         found,
         [

@@ -66,7 +66,9 @@ def test_batches_cost_the_same_on_a_hundred_times_the_state(spark, folder, measu
     costs = []
     for size in (10_000, 1_000_000):
         key_order = KeyOrder.by_time("time") if order == "time" else KeyOrder.by_hash("time")
-        state = KeyedTable(spark, f"{folder}/{size}", "time TIMESTAMP, count BIGINT", ["time"], compact_after=3, order=key_order)
+        state = KeyedTable(
+            spark, f"{folder}/{size}", "time TIMESTAMP, count BIGINT", ["time"], compact_after=3, order=key_order
+        )
         state.upsert(readings(0, size), "load")
         with measured() as rows:
             for batch in range(5):
@@ -83,11 +85,16 @@ def test_a_batch_of_ticks_skips_the_sessions_long_closed(spark, folder, measured
     def ticks(*seconds):
         time = F.timestamp_seconds(F.col("second"))
         rows = spark.range(1).select(F.explode(F.lit(list(seconds))).alias("second"))
-        return rows.select(F.lit("AB").alias("symbol"), F.lit(1.0).alias("price"), time.alias("trade_time"), time.alias("ingest_time"))
+        return rows.select(
+            F.lit("AB").alias("symbol"), F.lit(1.0).alias("price"), time.alias("trade_time"), time.alias("ingest_time")
+        )
 
     job = FeedSessionJob(ticks(0), folder)
     times = ["timestamp_seconds(id * 100)"] * 2
-    job.sessions.upsert(spark.range(500_000, numPartitions=1).selectExpr("'AB'", *times, "1", *times).toDF(*job.sessions.columns), "load")
+    job.sessions.upsert(
+        spark.range(500_000, numPartitions=1).selectExpr("'AB'", *times, "1", *times).toDF(*job.sessions.columns),
+        "load",
+    )
     with measured() as rows:
         job.process(ticks(1, 49_999_901), "batch")
     assert rows["read"] < 50_000
@@ -114,7 +121,9 @@ def test_listing_does_not_grow_with_old_commits(spark, folder):
 
 
 def test_a_scan_reads_its_input_twice(spark, folder, measured):
-    ticks = save_table(spark.range(100_000).selectExpr("id % 3 AS key", "timestamp_millis(id) AS time"), f"{folder}/ticks")
+    ticks = save_table(
+        spark.range(100_000).selectExpr("id % 3 AS key", "timestamp_millis(id) AS time"), f"{folder}/ticks"
+    )
     with measured() as rows:
         assert scan_in_time(ticks, ["key"], ["time"], n=position()).agg(F.max("n")).first()[0] == 33_334
     assert rows["read"] < 201_000
@@ -136,7 +145,11 @@ def test_two_pages_that_share_a_huge_watchlist_cause_linear_work(spark, folder,
     # Every other symbol also has nine pages of its own, which keep it apart from all the rest.
     pages = "explode(concat(array(-1L, -2L), if(id % 2 = 0, array(), sequence(id * 9, id * 9 + 8))))"
     events = spark.range(symbols).selectExpr(
-        "id AS seq", f"{pages} AS subscriber_id", "string(id) AS symbol", "'add' AS watch_action", "timestamp_seconds(id) AS event_time"
+        "id AS seq",
+        f"{pages} AS subscriber_id",
+        "string(id) AS symbol",
+        "'add' AS watch_action",
+        "timestamp_seconds(id) AS event_time",
     )
     events = save_table(events, f"{folder}/events")
     with measured() as rows:

@@ -84,7 +84,9 @@ def test_neighbours_are_found_when_cells_are_split_and_a_third_are_copies(spark)
 def test_compared_pairs_grow_about_linearly(spark):
     def compared_pairs(symbols):
         returns = spark.range(symbols * 200).selectExpr(
-            "string(id DIV 200) AS symbol", "id % 200 AS slot", "(hash(id DIV 2000, id % 200) + 0.7 * hash(id)) / 1e9 AS r"
+            "string(id DIV 200) AS symbol",
+            "id % 200 AS slot",
+            "(hash(id DIV 2000, id % 200) + 0.7 * hash(id)) / 1e9 AS r",
         )
         search = NeighbourSearch()
         cells = search.visits(materialize(search.sketches(returns, "r"))).groupBy("cell")
@@ -101,7 +103,9 @@ def test_factors_over_more_dates_than_a_matrix_of_them_could_hold(spark, folder)
     closes = np.exp(np.cumsum(moves, axis=1) / 1_000).astype(np.float32)
     names, days = np.indices(closes.shape).reshape(2, -1)
     times = pa.array(days * 86_400 * 10**6, pa.timestamp("us", "UTC"))
-    prices = spark.createDataFrame(pa.table({"stock_symbol": names, "trade_time": times, "trade_price": closes.ravel()}))
+    prices = spark.createDataFrame(
+        pa.table({"stock_symbol": names, "trade_time": times, "trade_price": closes.ravel()})
+    )
 
     left, values, _ = np.linalg.svd(np.diff(np.log(closes.astype(float))), full_matrices=False)
     exposures = left * values * np.sign(left[abs(left).argmax(axis=0), range(symbols)])
@@ -175,7 +179,9 @@ def test_suggestions_are_new_to_the_page_and_beat_popularity(spark, request, fol
 def test_rules_that_learn_nothing_give_way_to_popularity(spark, seed):
     random, chances = np.random.default_rng(seed), 1 / np.arange(1, 201)
     picks = [random.choice(200, 5, replace=False, p=chances / chances.sum()) for _ in range(1_000)]
-    events = [(5 * page + n, page, f"S{pick}", "add", at(n)) for page, own in enumerate(picks) for n, pick in enumerate(own)]
+    events = [
+        (5 * page + n, page, f"S{pick}", "add", at(n)) for page, own in enumerate(picks) for n, pick in enumerate(own)
+    ]
     train, _ = recommendations.hold_out_latest(recommendations.first_adds(table(spark, events, schemas.WATCH_EVENTS)))
     assert recommendations.Recommender.fit_validated(train).rules.isEmpty()
 

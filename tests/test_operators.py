@@ -197,7 +197,9 @@ def test_pruning_long_baskets_loses_no_overlapping_pair(spark, chance, least_ove
     baskets = [set(chance.choices(range(50), range(50, 0, -1), k=size)) for size in [2, 3] * 15 + [*range(8, 50, 2)]]
     members = table(spark, [(n, item) for n, items in enumerate(baskets) for item in items], "basket INT, item INT")
     holders = [{n for n, items in enumerate(baskets) if item in items} for item in range(50)]
-    overlaps = {(a, b): (len(holders[a] & holders[b]), len(holders[a] | holders[b])) for a, b in combinations(range(50), 2)}
+    overlaps = {
+        (a, b): (len(holders[a] & holders[b]), len(holders[a] | holders[b])) for a, b in combinations(range(50), 2)
+    }
     expected = [pair for pair, (shared, total) in overlaps.items() if shared >= 2 and shared / total >= least_overlap]
     assert_same(overlapping_pairs(members, least_overlap, short_basket=4), expected)
 

@@ -149,7 +149,13 @@ class TestPriceTable:
         def open_tiers():
             return TieredHistory(PriceTable(spark, f"{folder}/prices"), f"{folder}/bars")
 
-        trades = [("AB", at(0), 3.0), ("AB", at(1), -1.0), ("AB", at(2), 2.0), ("AB", at(DAY), None), ("AB", at(2 * DAY), 0.0)]
+        trades = [
+            ("AB", at(0), 3.0),
+            ("AB", at(1), -1.0),
+            ("AB", at(2), 2.0),
+            ("AB", at(DAY), None),
+            ("AB", at(2 * DAY), 0.0),
+        ]
         open_tiers().prices.import_prices(table(spark, trades, schemas.STORED_PRICES), "load")
         crash = patch.object(PriceTable, "drop_partitions", side_effect=OSError("crash made up by the test"))
         with crash, pytest.raises(OSError, match="made up"):
@@ -203,7 +209,11 @@ class TestTopics:
 
 
 class TestChannels:
-    ROWS = ((1, 0, 1, "desk", at(0), b"\xff", b"k"), (1, 0, 0, "desk", at(1), None, None), (2, 0, 0, "DESK", at(0), b"x", None))
+    ROWS = (
+        (1, 0, 1, "desk", at(0), b"\xff", b"k"),
+        (1, 0, 0, "desk", at(1), None, None),
+        (2, 0, 0, "DESK", at(0), b"x", None),
+    )
 
     def test_a_channel_is_read_by_its_exact_name(self, spark, folder):
         channels = ChannelLog(spark, folder)

@@ -165,7 +165,9 @@ def test_a_window_is_published_once_and_corrected_only_by_a_late_quote(spark, fe
         return SummaryJob(source, QUOTE_TOPIC, target, SUMMARY_TOPIC, f"{feed.work}/summary")
 
     def land(*quotes):
-        feed.land("quote_topic", [(price, 0, QUOTE_TOPIC, at(second), None, quote("AB", price)) for second, price in quotes])
+        feed.land(
+            "quote_topic", [(price, 0, QUOTE_TOPIC, at(second), None, quote("AB", price)) for second, price in quotes]
+        )
         # Files are taken in the order of their modification times.
         time.sleep(0.02)
 
@@ -222,7 +224,9 @@ def test_a_live_summary_skips_the_backlog_and_follows_its_triggers(feed, target)
             query.processAllAvailable()
     finally:
         query.stop()
-    assert [json.loads(row[1])["average"] for row in rows_of(target.read().select("ingest_time", "payload"))] == [2, 10, 30]
+    assert [
+        json.loads(row[1])["average"] for row in rows_of(target.read().select("ingest_time", "payload"))
+    ] == [2, 10, 30]
 
 
 def test_a_consumer_keeps_its_start_over_a_restart_before_its_first_message(feed):
@@ -243,11 +247,16 @@ def test_a_consumer_keeps_its_start_over_a_restart_before_its_first_message(feed
 
 
 def test_recovered_quotes_are_published_once_and_the_others_keep_their_bytes(spark, feed, target):
-    rejects = [(n, 0, "stock", at(n), None, quote("AB", price), "bad_price") for n, price in enumerate(["1,000", "1,0"])]
+    rejects = [
+        (n, 0, "stock", at(n), None, quote("AB", price), "bad_price") for n, price in enumerate(["1,000", "1,0"])
+    ]
     source = quarantine_log(spark, feed.inbox)
     source.append(table(spark, rejects, source.schema), "load")
     job = catch_up_despite_crashes(lambda: RecoveryJob(source, target, QUOTE_TOPIC, feed.work)).catch_up()
-    assert_same(decode_quotes(target.read()).select("topic", "ingest_time", "price", "reason"), [(QUOTE_TOPIC, at(0), 1e3, None)])
+    assert_same(
+        decode_quotes(target.read()).select("topic", "ingest_time", "price", "reason"),
+        [(QUOTE_TOPIC, at(0), 1e3, None)],
+    )
     assert_same(job.quarantine.read(), rejects[1:])
     outcomes = [(0, "bad_price", None, "AB", 1e3, at(0)), (1, "bad_price", "bad_price", None, None, None)]
     assert_same(job.outcomes.read().drop("topic", "partition_id"), outcomes)
@@ -295,7 +304,10 @@ def test_edits_take_effect_on_a_silent_channel_and_adding_again_restores_nothing
 
     def receive(*seconds):
         pairs = [(second, symbol) for second in seconds for symbol in symbols]
-        feed.land("channel_messages", [(10 * s + n, "desk", summary(symbol, s, s), at(s)) for n, (s, symbol) in enumerate(pairs)])
+        feed.land(
+            "channel_messages",
+            [(10 * s + n, "desk", summary(symbol, s, s), at(s)) for n, (s, symbol) in enumerate(pairs)],
+        )
 
     def chart(job):
         return job.series.read().select("symbol", "points.y")
