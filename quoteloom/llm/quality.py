@@ -57,7 +57,7 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_character_distance: float = 0.25
+    max_character_distance: float = 0.19
     max_word_distance: float = 0.33
     guard_characters: int = 80
     guard_words: int = 30
