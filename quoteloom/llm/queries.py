@@ -90,6 +90,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "rate", "copies")
 
 
+QUERIES = (
+    quality_verdicts,
+    shared_line_removal,
+    benchmark_leaks,
+    repeated_byte_removal,
+    url_verdicts,
+    token_export,
+    language_predictions,
+    near_duplicate_groups,
+    repeated_word_removal,
+    source_mix,
+)
+
+
 def is_held_out() -> Column:
     """The quarter of the documents that the language model is never trained on."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2

@@ -13,25 +13,14 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quoteloom.llm import queries
+from quoteloom.llm.__main__ import main
 from quoteloom.llm.corpus import SCHEMAS, settle
+from quoteloom.llm.queries import QUERIES
 from quoteloom.sources.tables import table_path
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import arrow_table, assert_same, rows_of
 
-QUERIES = [
-    queries.quality_verdicts,
-    queries.shared_line_removal,
-    queries.benchmark_leaks,
-    queries.repeated_byte_removal,
-    queries.url_verdicts,
-    queries.token_export,
-    queries.language_predictions,
-    queries.near_duplicate_groups,
-    queries.repeated_word_removal,
-    queries.source_mix,
-]
-
 
 def given_rows(data_dir, name):
     return pq.read_table(table_path(data_dir, name)).to_pylist()
@@ -135,6 +124,11 @@ def test_mix(result_of, given_docs):
         assert abs(taken[source] - target) <= longest / 2
 
 
+def test_the_command_writes_a_result(spark, small_data, given_docs, folder):
+    main(["shared_line_removal", small_data, f"{folder}/result"])
+    assert spark.read.parquet(f"{folder}/result").count() == len(given_docs)
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table([], schema), table_path(str(tmp_path), name))
