@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from quoteloom.llm.corpus import settle
 from quoteloom.sources.scratch import scratch_scope
 
+# Examples that agree in all bins are one cell. Every tree level reads all cells, in tasks of this many.
+CELLS_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -77,6 +80,7 @@ def fit_trees(
     binned = [_upper_bound(name, own).alias(name) for name, own in zip(features, bounds, strict=True)]
     with scratch_scope():
         cells = settle(examples.groupBy(*binned).agg(F.count("*").alias("_rows"), F.count_if(label).alias("_true")))
+        cells = cells.coalesce(math.ceil(cells.count() / CELLS_PER_TASK))
         while len(model.trees) < settings.trees and (tree := _grow(cells, features, model, settings)).splits:
             model.trees.append(tree)
     return model

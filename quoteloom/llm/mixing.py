@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.corpus import configure_for_text, settle
 from quoteloom.llm.expressions import word_count
-from quoteloom.operators.scan import position, running_sum, scan
+from quoteloom.operators.scan import numbered, running_sum, scan
 from quoteloom.sources.scratch import scratch_scope
 
 # Newton's method stops when every source's expected words are within this share of its target.
@@ -70,10 +70,8 @@ def mix(docs: DataFrame, weights: Sequence[float], volume: float = 1.0, max_copi
 def _targets(sizes: DataFrame, weights: Sequence[float], volume: float, max_copies: int) -> DataFrame:
     """Each source's size and target. The share per weight is raised until the sources still open take the rest."""
     totals = sizes.groupBy("source").agg(F.sum("words").alias("source_size"))
-    ranged = settle(totals.repartitionByRange("source").withColumn("range", F.spark_partition_id()))
-    numbered = scan(ranged, [], ["source"], F.col("range"), number=position())
     weight = F.get(F.lit([float(weight) for weight in weights]), ((F.col("number") - 1) % len(weights)).cast("int"))
-    sources = settle(numbered.select("source", "source_size", weight.alias("weight")))
+    sources = settle(numbered(totals, ["source"], "number").select("source", "source_size", weight.alias("weight")))
 
     ceiling = F.col("source_size") * float(max_copies)
     share = 0.0

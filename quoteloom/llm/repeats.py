@@ -58,7 +58,7 @@ def _suspects(texts: DataFrame, grams: int, search: RepeatSearch) -> DataFrame:
     schema = "key BIGINT, doc_id BIGINT, start INT, length INT, sightings INT"
     runs = settle(texts.mapInArrow(partial(search.list_runs, grams), schema))
     shared = runs.groupBy("key").agg(F.sum("sightings").alias("n")).where("n > 1").select("key")
-    suspects = F.collect_list(F.struct("start", "length", "key")).alias("suspects")
+    suspects = F.collect_set(F.struct("start", "length", "key")).alias("suspects")
     return lookup(runs, shared, ["key"], "left_semi").groupBy("doc_id").agg(suspects)
 
 
