@@ -156,7 +156,7 @@ class KeyedTable:
         """
         if self.log.is_empty():
             self.upsert(rows, label)
-        elif not self.log.find(label):
+        elif not self.log.is_done(label):
             with cached(rows.select(*self.columns)) as changes:
                 stored = self._versions_near(changes).join(changes, self.keys, "left_semi")
                 self.upsert(combine(changes.union(self._resolve(stored))), label)
@@ -185,8 +185,7 @@ class KeyedTable:
         return sorted(written.difference(*self.live_folders()))
 
     def _commit(self, changes: DataFrame, label: str) -> None:
-        self.log.recover()
-        if not self.log.find(label):
+        if not self.log.is_done(label):
             # Merging first leaves the newest write, the one a retry looks for, among the live folders.
             self._merge(self._due_merges())
             self.log.commit(label, lambda folder: self.log.write(self._arrange(changes), folder))

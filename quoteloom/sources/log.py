@@ -100,6 +100,11 @@ class CommitLog:
         self._refresh()
         return self._by_label.get(label)
 
+    def is_done(self, label: str) -> bool:
+        """For the writer: whether the commit with this label exists, once any that was cut short is completed."""
+        self.recover()
+        return self.find(label) is not None
+
     def folder(self, commit: str) -> str:
         return f"{self.path}/{COMMIT}={commit}"
 
@@ -123,8 +128,7 @@ class CommitLog:
         """Commit what ``fill`` writes into a new folder, unless a commit with this label exists."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        self.recover()
-        if self.find(label):
+        if self.is_done(label):
             return
         attempt = f"{uuid.uuid4().hex}_{label}"
         fill(f"{self.path}/_staging/{attempt}")

@@ -5,10 +5,11 @@ from datetime import datetime
 from itertools import takewhile
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteloom import schemas
+from quoteloom.operators.groups import GROUP_LIMIT
 from quoteloom.operators.scan import running_sum, scan_in_time
 from quoteloom.session import configure
 from quoteloom.sources import files
@@ -91,7 +92,7 @@ class TopicFolder:
 
     def from_newest(self, consumer_folder: str) -> "TopicFolder":
         start = skipped_offsets(self.spark, consumer_folder)
-        if not start.find("start"):
+        if not start.is_done("start"):
             start.append(self.read().groupBy(*PARTITION).agg(F.max("msg_offset").alias("msg_offset")), "start")
         tail = copy.copy(self)
         tail._skipped = start.read()
@@ -102,7 +103,7 @@ class TopicFolder:
 
         Messages with one key share a partition, and those without a key are spread over all.
         """
-        if self.log.find(label):
+        if self.log.is_done(label):
             return
         spread = F.xxhash64("ingest_time", "source_id")
         route = F.when(F.col("msg_key").isNull(), spread).otherwise(F.xxhash64("msg_key"))
@@ -111,8 +112,14 @@ class TopicFolder:
         )
         # A partition's last offset has no time, so it comes first and stands for all offsets in use.
         rows = routed.unionByName(self._last_offsets(), allowMissingColumns=True)
-        in_use = running_sum(F.when(F.col("is_new"), 1).otherwise(F.col("msg_offset") + 1))
-        numbered = scan_in_time(rows, PARTITION, ["ingest_time", "source_id", route], in_use=in_use)
+        taken = F.when(F.col("is_new"), 1).otherwise(F.col("msg_offset") + 1)
+        order = ["ingest_time", "source_id", route]
+        if messages.count() > GROUP_LIMIT:
+            numbered = scan_in_time(rows, PARTITION, order, in_use=running_sum(taken))
+        else:
+            # One task could sort all of such a batch, and a plain window saves it several stages.
+            so_far = Window.partitionBy(*PARTITION).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+            numbered = rows.withColumn("in_use", F.sum(taken).over(so_far))
         self.log.append(numbered.where("is_new").withColumn("msg_offset", F.col("in_use") - 1), label)
 
     def _last_offsets(self) -> DataFrame:

@@ -60,6 +60,9 @@ class WatchlistSeriesJob(StreamJob):
         self.series = KeyedTable(self.spark, f"{folder}/series", WATCH_SERIES, WATCH, order=KeyOrder.by_hash("channel"))
 
     def process(self, batch: DataFrame, label: str) -> None:
+        # The series are written last, so a replay that finds them has nothing left to do.
+        if self.series.log.is_done(label):
+            return
         with cached(batch):
             self.unreadable.append(batch.where(~F.col("readable")), label)
             points = readable_points(batch)
@@ -116,7 +119,7 @@ class ChartEditJob(WatchlistSeriesJob):
 
     def update_series(self, events: DataFrame, points: DataFrame, pages: DataFrame, label: str) -> None:
         # The edits are derived from the series as they were before the batch, so they are written first.
-        if not self.edits.find(label):
+        if not self.edits.is_done(label):
             self.edits.append(self._edits(self._watches(events, pages), points), label)
         super().update_series(events, points, pages, label)
 

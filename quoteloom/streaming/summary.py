@@ -56,11 +56,10 @@ class SummaryJob(QuoteConsumer):
         if self._last_held().endswith(_FLUSHING):
             self.flush()
         # The held windows are written last. Until then, a replayed batch divides the same windows again.
-        if self.held.find(label):
+        if self.held.is_done(label):
             return
-        self.totals.fold(
-            _totals(quotes, window_end("ingest_time", self.window_seconds), self.by_symbol), _add_up, label
-        )
+        windows = _totals(quotes, window_end("ingest_time", self.window_seconds), self.by_symbol)
+        self.totals.fold(windows, _add_up, label)
         changed = self.totals.written(label)
         unsent = changed.unionByName(self.held.read(self._last_held()).join(changed, list(WINDOW), "left_anti"))
         (newest,) = changed.agg(F.unix_seconds(F.max("sample_time"))).first()

@@ -33,8 +33,7 @@ class ClosedWindowJob(StreamJob):
         self.windows = CommitLog(self.spark, f"{folder}/windows", CLOSED, by_date)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        self.windows.recover()
-        if self.windows.find(label):
+        if self.windows.is_done(label):
             # The aggregation commits its state only when its output is read, in a replay as well.
             batch.count()
         else:

@@ -176,7 +176,9 @@ class TestPriceTable:
 
 
 class TestTopics:
-    def test_offsets_continue_without_holes_and_follow_time(self, spark, folder, monkeypatch):
+    @pytest.mark.parametrize("group_limit", [10, 1_000])
+    def test_offsets_continue_without_holes_and_follow_time(self, spark, folder, monkeypatch, group_limit):
+        monkeypatch.setattr("quoteloom.sources.topics.GROUP_LIMIT", group_limit)
         monkeypatch.setattr("quoteloom.sources.topics.NOTE_OFFSETS_AFTER", 2)
         for batch, names in enumerate(["ab", "", "", "a", "ab"]):
             rows = [(name, at(batch * 1_000 + 7 * n), b"x", None, n) for name in names for n in range(40)]
