@@ -1,5 +1,8 @@
 """Corpus tables, and the session settings and intermediate tables that work on whole texts needs."""
 
+import pickle
+
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,21 @@ def ids_and_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size along with its classes, which the executors need not have installed."""
+    return spark.sparkContext.broadcast(_WithClasses(value))
+
+
+class _WithClasses:
+    """Unpickles as the value that it holds."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def settle(rows: DataFrame, outlive_scope: bool = False) -> DataFrame:
     """Write ``rows`` to the shared folder, and let Spark free the shuffle files behind them at once.
 

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.corpus import ids_and_texts, settle
+from quoteloom.llm.corpus import broadcast, ids_and_texts, settle
 from quoteloom.llm.latent import STRIDE, LatentSpace, Passages, fit_latent_space, word_hashes
 
 # Where an item has no answer, its last words stand in for it, as in a completion task.
@@ -77,11 +77,10 @@ def find_leaks(
 
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "text", "answer")))).first()[0]
     blocks = math.ceil((size or 1) / block_bytes)
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    shared_space, leaks = broadcast(space), []
+    shared_space, leaks = broadcast(docs.sparkSession, space), []
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).toArrow()
-        queries = broadcast(_Queries(own, space, rules))
+        queries = broadcast(docs.sparkSession, _Queries(own, space, rules))
         schema = "doc_id BIGINT, item_id BIGINT, cosine DOUBLE, lcs_share DOUBLE, answer_found BOOLEAN"
         leaks.append(settle(texts.mapInArrow(partial(_search, shared_space, queries), schema)))
         queries.unpersist()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm import arrays
 from quoteloom.llm.arrays import Texts
-from quoteloom.llm.corpus import configure_for_text
+from quoteloom.llm.corpus import broadcast, configure_for_text
 
 UNDETERMINED = "und"
 
@@ -130,7 +130,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_lead: float = 0
 
 
 def _prediction(docs: DataFrame, model: LanguageModel, min_lead: float) -> Column:
-    shared = configure_for_text(docs.sparkSession).sparkContext.broadcast(model)
+    shared = broadcast(configure_for_text(docs.sparkSession), model)
 
     @F.arrow_udf("lang_pred STRING, score DOUBLE, ambiguous BOOLEAN")
     def predict(texts: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm import arrays
 from quoteloom.llm.arrays import Texts
-from quoteloom.llm.corpus import settle
+from quoteloom.llm.corpus import broadcast, settle
 from quoteloom.sources.scratch import scratch_scope
 
 # A passage starts every STRIDE words and is two strides long, so neighbours overlap by half.
@@ -103,7 +103,7 @@ def fit_latent_space(corpus: DataFrame, queries: DataFrame, dimensions: int, cor
     chosen by hash. The latter are scaled to weigh no more than the former.
     """
     vocabulary, total_words = _count_terms(corpus, queries)
-    shared = corpus.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast(corpus.sparkSession, vocabulary)
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
     sample = corpus.where(draw * total_words < corpus_passages * STRIDE)
     texts = queries.select("text", F.lit(True).alias("is_query")).union(sample.select("text", F.lit(False)))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm import arrays
 from quoteloom.llm.arrays import Texts
-from quoteloom.llm.corpus import ids_and_texts, settle
+from quoteloom.llm.corpus import broadcast, ids_and_texts, settle
 from quoteloom.llm.expressions import WHITESPACE
 from quoteloom.operators.groups import top_n
 from quoteloom.sources.scratch import scratch_scope
@@ -124,7 +124,7 @@ def assess_quality(
     """
     if references is None:
         references = language_references(docs)
-    assess = partial(_assess, docs.sparkSession.sparkContext.broadcast(references), rules)
+    assess = partial(_assess, broadcast(docs.sparkSession, references), rules)
     return ids_and_texts(docs).mapInArrow(assess, f"doc_id BIGINT, {_COUNTS}, {_VERDICT}")
 
 

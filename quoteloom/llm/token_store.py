@@ -9,7 +9,7 @@ A store is a folder with two tables, which Spark commits on any file system that
 """
 
 from collections.abc import Iterator
-from functools import cached_property, partial
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quoteloom.llm import arrays, rans
-from quoteloom.llm.corpus import configure_for_text, ids_and_texts, settle
+from quoteloom.llm.corpus import broadcast, configure_for_text, ids_and_texts, settle
 from quoteloom.llm.tokenizing import BatchTokenizer
 from quoteloom.sources.scratch import scratch_scope
 
@@ -46,7 +46,7 @@ def write_tokens(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     vocabulary = max(*tokenizer.get_vocab().values(), end_id) + 1
     id_type = np.min_scalar_type(vocabulary)
-    shipped = spark.sparkContext.broadcast(_Shipped(tokenizer.to_str()))
+    shipped = broadcast(spark, _Shipped(tokenizer.to_str()))
     tokenize = partial(_tokenize, shipped, end_id, id_type, block_tokens)
 
     texts = ids_and_texts(docs).withColumn("text", F.make_valid_utf8("text"))
@@ -82,10 +82,11 @@ class _Shipped:
 
     def __init__(self, definition: str):
         self._definition = definition
+        self._tokenizer = None
 
-    @cached_property
     def tokenizer(self) -> BatchTokenizer:
-        return BatchTokenizer(self._definition)
+        self._tokenizer = self._tokenizer or BatchTokenizer(self._definition)
+        return self._tokenizer
 
 
 def _write_frequencies(plain: DataFrame, vocabulary: int, path: str) -> np.ndarray:
@@ -101,7 +102,7 @@ def _write_frequencies(plain: DataFrame, vocabulary: int, path: str) -> np.ndarr
 
 def _tokenize(shipped: Broadcast, end_id: int, id_type: np.dtype, block_tokens: int, batches: Batches) -> Batches:
     """Cut one range of documents into blocks of plain ids, with their starts in the range and their token counts."""
-    tokenizer = shipped.value.tokenizer
+    tokenizer = shipped.value.tokenizer()
 
     def documents(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, offsets = tokenizer.encode(batch["text"])

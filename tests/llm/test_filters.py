@@ -2,6 +2,8 @@
 
 import math
 import string
+import subprocess
+import sys
 from itertools import combinations
 
 import numpy as np
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm import latent
 from quoteloom.llm.boosting import Boosting
+from quoteloom.llm.corpus import broadcast
 from quoteloom.llm.decontamination import LeakRules, drop_leaks, find_leaks, flag_leaks
 from quoteloom.llm.language_id import (
     LanguageModel,
@@ -114,6 +117,11 @@ class TestLanguages:
         assert found[-4:] == [("und", True, 0.0)] * 3 + found[:1]
         assert drop_unidentified(docs, model).count() == len(unseen) + 1
 
+    def test_a_broadcast_model_loads_where_the_package_is_not_installed(self, spark):
+        shared = broadcast(spark, LanguageModel(["aa", "bb"], codewords(2), np.zeros((1, 1)), np.ones((2, 1))))
+        load = "import pickle, sys; sys.modules['quoteloom'] = None; pickle.load(open(sys.argv[1], 'rb')).languages"
+        subprocess.run([sys.executable, "-c", load, shared._path], check=True)
+
     @pytest.mark.parametrize(("labels", "expected"), [([], ("und", 0.0)), (["aa"], ("aa", 1.0))])
     def test_fewer_than_two_languages(self, spark, labels, expected):
         model = train_language_model(documents(spark, [(0, "text", lang) for lang in labels]))
