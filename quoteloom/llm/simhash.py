@@ -6,6 +6,7 @@ an equality join finds the pair. The segments are about twice as long as exact m
 which makes chance collisions far rarer.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, pairwise, repeat
@@ -26,6 +27,9 @@ BITS = 64
 # A variant that more distinct fingerprints share is not joined with itself. They are linked without pairs.
 BUCKET_LIMIT = 256
 
+# How many links a task contracts at a time.
+LINKS_PER_TASK = 1_000_000
+
 _SHINGLES_AT_ONCE = 2**16
 
 
@@ -45,7 +49,7 @@ def simhash_groups(
     with scratch_scope():
         distinct = settle(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
         links = near_links(distinct.select("fingerprint"), max_distance, bucket_limit)
-        roots = connected_components(links, "fingerprint", "other").toDF("fingerprint", "root")
+        roots = connected_components(_contracted(links), "fingerprint", "other").toDF("fingerprint", "root")
         rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
         names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
         groups = settle(lookup(rooted, names, ["root"]).select("fingerprint", "component_id"), outlive_scope=True)
@@ -100,6 +104,41 @@ def _links_through_midpoints(distinct: DataFrame, max_distance: int) -> DataFram
     return reached.select("fingerprint", hub.alias("other")).where("fingerprint != other")
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Links that connect the same fingerprints by shorter paths, which saves rounds of shuffling.
+
+    Linked fingerprints mostly agree in their leading bits. So the links are dealt by those, and each
+    task replaces its own with stars.
+    """
+    links, limit = settle(links), LINKS_PER_TASK
+    tasks = max(math.ceil(links.count() / limit), 1)
+    leading = F.shiftright(F.shiftrightunsigned("fingerprint", 33) * tasks, 31)
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= limit:
+                yield _stars(pa.concat_batches(held))
+                held = []
+        if held:
+            yield _stars(pa.concat_batches(held))
+
+    return links.repartition(tasks, leading).mapInArrow(contract, "fingerprint BIGINT, other BIGINT")
+
+
+def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Link every fingerprint to the least one that it reaches through these links."""
+    nodes, ends = np.unique([column.to_numpy() for column in links.columns], return_inverse=True)
+    root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while (root[ends[0]] != root[ends[1]]).any():
+        low, high = np.sort(root[ends], axis=0)
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root = root[root]
+    return pa.record_batch({"fingerprint": nodes, "other": nodes[root]})
+
+
 def _variant_masks(max_distance: int) -> list[int]:
     """For each bit, the mask of the other bits of its segment."""
     segments = max_distance // 2 + 1

@@ -10,7 +10,7 @@ from quoteloom.llm.substring_dedup import remove_repeated_words
 from quoteloom.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, with_odd_texts
-from tests.support import assert_same, rows_of, table
+from tests.support import assert_same, rows_of, settings_of, table
 
 
 @pytest.fixture
@@ -114,7 +114,7 @@ def test_a_bitmap_lists_the_runs_of_kept_lines(spark):
     assert_same(bitmaps.select("doc_id", "keep.start", "keep.length"), [(1, [1, 5], [2, 1]), (2, [0], [1])])
 
 
-def test_near_duplicates_are_grouped_through_each_other(spark, chance):
+def test_near_duplicates_are_grouped_through_each_other(spark, chance, monkeypatch):
     words = prose(chance, 700).split()
     drift = []
     for _ in range(60):
@@ -132,7 +132,10 @@ def test_near_duplicates_are_grouped_through_each_other(spark, chance):
     extra = [(doc_id, prints[smallest], smallest) for doc_id in (smallest, None)]
     assert_same(found, [(doc_id, prints[doc_id], groups[doc_id]) for doc_id in texts] + extra)
 
-    kept = drop_near_duplicates(docs)
+    # With so few links to a task, groups must be joined across tasks.
+    monkeypatch.setattr("quoteloom.llm.simhash.LINKS_PER_TASK", 2)
+    with settings_of(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same(kept.select("doc_id", "text"), [(doc_id, texts[doc_id]) for doc_id in set(groups.values())])
 
