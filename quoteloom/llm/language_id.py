@@ -7,6 +7,7 @@ Decoding Process in Ternary Error-Correcting Output Codes" (2010).
 """
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -27,9 +28,8 @@ UNDETERMINED = "und"
 NGRAM_BYTES = (2, 3, 4)
 HASH_BITS = 16
 
-# The counts of every language are gathered in one place, half a megabyte each.
-MAX_LANGUAGES = 500
-
+# These two bound the training sample. The counts of its languages are gathered, half a megabyte each.
+TRAINING_LANGUAGES = 500
 TRAINING_TEXTS = 10_000
 
 # A text with this many n-grams counts half as much as a very long one.
@@ -69,22 +69,29 @@ def codewords(languages: int) -> np.ndarray:
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
 
-def train_language_model(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> LanguageModel:
+def train_language_model(
+    labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS, training_languages: int = TRAINING_LANGUAGES
+) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows with a null in either, or without a letter, are left out.
 
     A language with more than ``texts_per_language`` texts is thinned to about that many, by a hash
     of the text. One pass over them counts n-grams, and a second measures each classifier.
+
+    The sample has the ``training_languages`` commonest labels, ties by name, so that stray labels
+    cannot blow up the model. A warning tells of rarer ones, whose texts get one of the learned languages.
     """
     context = configure_for_text(labelled.sparkSession).sparkContext
     examples = labelled.select(F.col("lang").cast("string").alias("lang"), _readable_text().alias("text")).dropna()
-    sizes = dict(examples.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
+    labels = examples.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(training_languages + 1)
+    if len(labels) > training_languages:
+        warnings.warn(f"only the {training_languages} commonest values of lang are learned", stacklevel=2)
+    sizes = dict(labels[:training_languages])
     languages, code = sorted(sizes), codewords(len(sizes))
     if len(languages) < 2:
         return LanguageModel(languages, code, np.zeros((0, 2**HASH_BITS), np.float32), np.zeros(code.shape))
 
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
+    # The size of a label that is not learned is null, which keeps its texts out of the sample.
     size = F.get(F.lit([float(sizes[lang]) for lang in languages]), number)
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
     sample = examples.where(draw * size < texts_per_language).select(number.alias("language"), "text")

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quoteloom.llm import arrays
@@ -37,13 +37,18 @@ CHARACTER_CLASSES = {
     "other_script": bytes(range(0xC0, 0x100)),
 }
 
-# The references are broadcast, so there is a bound on their number.
-MAX_LANGUAGES = 2000
+# The usual shares of the character classes, and those of `words` followed by that of all other words.
+REFERENCES = "lang STRING, class_shares ARRAY<DOUBLE>, words ARRAY<STRING>, word_shares ARRAY<DOUBLE>"
+
+# How many references are broadcast at a time.
+REFERENCES_AT_ONCE = 2000
 
 REPEAT_WINDOW = 5
 
 _COUNTS = "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT"
-_VERDICT = "base_failed BOOLEAN, kept BOOLEAN, reference_lang STRING, character_distance DOUBLE, word_distance DOUBLE"
+_NEAREST = "reference_lang STRING, character_distance DOUBLE, word_distance DOUBLE"
+_COMPARED = f"doc_id BIGINT, text STRING, {_NEAREST}, word_bins INT"
+_ASSESSED = f"doc_id BIGINT, {_COUNTS}, base_failed BOOLEAN, kept BOOLEAN, {_NEAREST}"
 
 
 @dataclass(frozen=True)
@@ -63,51 +68,47 @@ class QualityRules:
     guard_words: int = 30
 
 
-@dataclass(frozen=True)
-class LanguageReference:
-    """The usual shares of the character classes, and those of ``words`` followed by that of all other words."""
-
-    lang: str
-    class_shares: np.ndarray
-    words: list[str]
-    word_shares: np.ndarray
-
-
-def language_references(docs: DataFrame, common_words: int = 24) -> list[LanguageReference]:
-    """One reference for each ``lang`` of ``docs``, from all their texts. A null language is called ``und``.
+def language_references(docs: DataFrame, common_words: int = 24) -> DataFrame:
+    """A row of ``REFERENCES`` for each ``lang`` of ``docs``, from all their texts. A null language is called ``und``.
 
     A class's share is the median over the documents, which junk among them hardly moves. The common
     words are those found in the most documents, lower-cased and without surrounding punctuation.
     """
     texts = ids_and_texts(docs, F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     shares = texts.mapInArrow(_class_shares, "lang STRING, shares ARRAY<INT>")
-    medians = F.array(*[F.median(F.col("shares")[index]) for index in range(len(CHARACTER_CLASSES))])
-    classes = dict(shares.groupBy("lang").agg(medians).limit(MAX_LANGUAGES + 1).collect())
-    if len(classes) > MAX_LANGUAGES:
-        raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
+    medians = F.array(*[F.median(F.col("shares")[index]) + 0.1 for index in range(len(CHARACTER_CLASSES))])
+    classes = shares.groupBy("lang").agg(medians.alias("medians"))
 
     with scratch_scope():
         counts = texts.mapInArrow(_word_counts, "lang STRING, word STRING, uses BIGINT, holders BIGINT")
         counts = settle(counts.groupBy("lang", "word").agg(*[F.sum(name).alias(name) for name in ("uses", "holders")]))
-        totals = dict(counts.groupBy("lang").sum("uses").collect())
+        totals = counts.groupBy("lang").agg(F.sum("uses").alias("total"))
         order = [F.desc("holders"), F.asc("word")]
-        common = top_n(counts.where(F.col("word").rlike(r"\p{L}")), ["lang"], order, common_words, "rank", "word")
-        common = common.collect()
-
-    references = []
-    for lang in sorted(classes):
-        uses = {row.word: row.uses for row in sorted(common, key=lambda row: row["rank"]) if row.lang == lang}
-        word_shares = np.array([*uses.values(), totals[lang] - sum(uses.values())]) / totals[lang]
-        class_shares = np.array(classes[lang]) + 0.1
-        references.append(LanguageReference(lang, class_shares / class_shares.sum(), list(uses), word_shares))
-    return references
+        ranked = top_n(counts.where(F.col("word").rlike(r"\p{L}")), ["lang"], order, common_words, "rank", "word")
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "word", "uses"))).alias("common")
+        languages = classes.join(totals, "lang").join(ranked.groupBy("lang").agg(in_order), "lang", "left")
+
+        uses = F.coalesce("common.uses", F.array())
+        references = languages.select(
+            "lang",
+            _shares_of(F.col("medians")).alias("class_shares"),
+            F.coalesce("common.word", F.array()).alias("words"),
+            _shares_of(F.concat(uses, F.array(F.col("total") - _sum_of(uses)))).alias("word_shares"),
+        )
+        return settle(references, outlive_scope=True)
 
 
 def assess_quality(
-    docs: DataFrame, references: list[LanguageReference] | None = None, rules: QualityRules = QualityRules()
+    docs: DataFrame,
+    references: DataFrame | None = None,
+    rules: QualityRules = QualityRules(),
+    references_at_once: int = REFERENCES_AT_ONCE,
 ) -> DataFrame:
     """Measure every text and compare it with the nearest reference; by default those of ``docs`` themselves.
 
+    ``references`` is a table from :func:`language_references`, of any size. It goes to the texts in
+    blocks of ``references_at_once``, one pass each. Of equally near languages the first by name is taken.
+
     Returns, per input row:
 
     - ``doc_id``, ``n_words``, ``word_chars`` (characters in words) and ``n_symbols``;
@@ -124,8 +125,17 @@ def assess_quality(
     """
     if references is None:
         references = language_references(docs)
-    assess = partial(_assess, broadcast(docs.sparkSession, references), rules)
-    return ids_and_texts(docs).mapInArrow(assess, f"doc_id BIGINT, {_COUNTS}, {_VERDICT}")
+    far = F.lit(float("inf"))
+    texts = ids_and_texts(docs).withColumns(
+        dict(reference_lang=F.lit(""), character_distance=far, word_distance=far, word_bins=F.lit(0))
+    )
+    while True:
+        rest = references.orderBy("lang").take(references_at_once + 1)
+        block = broadcast(docs.sparkSession, rest[:references_at_once])
+        if len(rest) <= references_at_once:
+            return texts.mapInArrow(partial(_assess, block, rules), _ASSESSED)
+        texts = settle(texts.mapInArrow(partial(_compare, block), _COMPARED))
+        references = references.where(F.col("lang") > rest[-2].lang)
 
 
 def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -138,6 +148,26 @@ def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(entropy((own + shares) / 2) - (entropy(own) + entropy(shares)) / 2, 0, 1))
 
 
+def _sum_of(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
+def _shares_of(numbers: Column) -> Column:
+    return F.transform(numbers, lambda number: number / _sum_of(numbers))
+
+
+def _compare(references: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass the texts on to the next block of references, each with the nearest one so far."""
+    for batch in batches:
+        texts = Texts.of(batch["text"])
+        words = texts.words()
+        nearest, distances, word_bins = _nearest(
+            references.value, batch, _class_counts(texts), *words.numbered(), words.offsets
+        )
+        columns = [batch["doc_id"], batch["text"], pa.array(nearest, pa.string()), *distances, word_bins]
+        yield pa.record_batch(columns, batch.column_names)
+
+
 def _assess(references: Broadcast, rules: QualityRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = Texts.of(batch["text"])
@@ -148,9 +178,10 @@ def _assess(references: Broadcast, rules: QualityRules, batches: Iterator[pa.Rec
         n_repeat_words = _repeated_words(numbers, words.offsets)
         base_failed = (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * n_words)
 
-        nearest, distances, bins = _nearest(references.value, classes, numbers, _plain(vocabulary), words.offsets)
+        nearest, distances, word_bins = _nearest(references.value, batch, classes, numbers, vocabulary, words.offsets)
+        bins = np.array([np.full_like(word_bins, len(CHARACTER_CLASSES)), word_bins])
         sizes = np.array([n_characters, n_words])
-        judged = (sizes >= [[rules.guard_characters], [rules.guard_words]]) & bool(references.value)
+        judged = (sizes >= [[rules.guard_characters], [rules.guard_words]]) & np.isfinite(distances)
         # n draws from a distribution over k bins diverge from it by about k / (8 n ln 2).
         chance = bins / (8 * np.log(2) * np.maximum(sizes, 1))
         limits = np.array([[rules.max_character_distance], [rules.max_word_distance]])
@@ -175,22 +206,26 @@ def _assess(references: Broadcast, rules: QualityRules, batches: Iterator[pa.Rec
 
 
 def _nearest(
-    references: list[LanguageReference], classes: np.ndarray, numbers: np.ndarray, forms: pa.Array, offsets: np.ndarray
+    references: list[Row],
+    so_far: pa.RecordBatch,
+    classes: np.ndarray,
+    numbers: np.ndarray,
+    vocabulary: pa.Array,
+    offsets: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's nearest language. For characters and for words: the distance to it and the number of bins."""
-    rows, size = arrays.owners(offsets), len(classes)
-    nearest, best, best_bins = np.full(size, None), np.full((2, size), np.inf), np.zeros((2, size))
+    """Each text's nearest language after these references, its two distances, and its number of word bins."""
+    rows, size, forms = arrays.owners(offsets), len(classes), _plain(vocabulary)
+    nearest, word_bins = (so_far[name].to_numpy(False, writable=True) for name in ("reference_lang", "word_bins"))
+    best = np.array([so_far[name].to_numpy() for name in ("character_distance", "word_distance")])
     for reference in references:
-        bins = len(reference.word_shares)
+        class_shares, word_shares = np.array(reference.class_shares), np.array(reference.word_shares)
+        bins = len(word_shares)
         bin_of_word = pc.index_in(forms, pa.array(reference.words, forms.type)).fill_null(bins - 1).to_numpy()
         counts = np.bincount(rows * bins + bin_of_word[numbers], minlength=size * bins).reshape(size, bins)
-        distances = np.array(
-            [jensen_shannon(classes, reference.class_shares), jensen_shannon(counts, reference.word_shares)]
-        )
+        distances = np.array([jensen_shannon(classes, class_shares), jensen_shannon(counts, word_shares)])
         nearer = distances.sum(axis=0) < best.sum(axis=0)
-        nearest[nearer], best[:, nearer] = reference.lang, distances[:, nearer]
-        best_bins[:, nearer] = [[len(CHARACTER_CLASSES)], [bins]]
-    return nearest, best, best_bins
+        nearest[nearer], best[:, nearer], word_bins[nearer] = reference.lang, distances[:, nearer], bins
+    return nearest, best, word_bins
 
 
 def _class_counts(texts: Texts) -> np.ndarray:

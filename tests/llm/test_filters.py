@@ -22,7 +22,7 @@ from quoteloom.llm.language_id import (
     identify_languages,
     train_language_model,
 )
-from quoteloom.llm.quality import assess_quality, jensen_shannon
+from quoteloom.llm.quality import REFERENCES, assess_quality, jensen_shannon, language_references
 from quoteloom.llm.queries import URL_RULES
 from quoteloom.llm.url_filter import character_entropy, filter_urls, train_url_model
 from tests.llm import brute_force
@@ -48,7 +48,7 @@ class TestQuality:
         counts = [(doc_id, *brute_force.base_counts(text)) for doc_id, text in rows]
         failed = [row[1] < 10 or 100 * row[5] > 20 * row[1] for row in counts]
         assert failed[len(ODD_TEXTS) :][:4] == [True, False, False, True]
-        found = assess_quality(documents(spark, rows), references=[])
+        found = assess_quality(documents(spark, rows), references=table(spark, [], REFERENCES))
         assert_same(
             found, [(*row, fails, not fails, None, None, None) for row, fails in zip(counts, failed, strict=True)]
         )
@@ -76,6 +76,22 @@ class TestQuality:
         assert (short.kept, short.character_distance, short.word_distance) == (True, None, None)
         assert [(row.base_failed, row.kept) for row in found[-len(junk) - 1 : -1]] == [(False, False)] * len(junk)
 
+    def test_references_hold_the_shares_of_the_common_words_and_of_the_rest(self, spark):
+        rows = [(1, "The cat, the dog.", "en"), (2, "the dog ran off", "en"), (3, "1 2", None), (4, " ", "blank")]
+        english, digits = language_references(documents(spark, rows), common_words=2).orderBy("lang").collect()
+        assert (english.lang, english.words, english.word_shares) == ("en", ["dog", "the"], [2 / 8, 3 / 8, 3 / 8])
+        assert (digits.lang, digits.words, digits.word_shares) == ("und", [], [1.0])
+        assert digits.class_shares == pytest.approx([1 / 3, 0, 0, 0, 2 / 3, 0, 0, 0, 0, 0], abs=1e-3)
+
+    def test_references_in_blocks_give_the_same_result(self, spark, chance):
+        labelled = [(prose(chance, 150, lang), lang) for lang in SYLLABLES for _ in range(5)]
+        twins = [(text, "zz") for text, lang in labelled if lang == "aa"]
+        docs = documents(spark, [(n % 7 or None, *row) for n, row in enumerate([*labelled, *twins, *zip(ODD_TEXTS)])])
+        references = language_references(docs)
+        at_once = assess_quality(docs, references).toArrow()
+        assert set(at_once["reference_lang"].drop_null().to_pylist()) == set(SYLLABLES)
+        assert_same(assess_quality(docs, references, references_at_once=2), rows_of(at_once))
+
     def test_the_distance_of_known_distributions(self):
         distances = jensen_shannon(np.array([[7, 0], [0, 3], [2, 2]]), np.array([1.0, 0.0]))
         assert distances == pytest.approx([0, 1, math.sqrt(1.5 - 0.75 * math.log2(3))])
@@ -117,6 +133,15 @@ class TestLanguages:
         assert found[-4:] == [("und", True, 0.0)] * 3 + found[:1]
         assert drop_unidentified(docs, model).count() == len(unseen) + 1
 
+    def test_stray_labels_beyond_the_training_sample_do_not_stop_or_change_the_fit(self, spark, chance):
+        labelled = [(None, prose(chance, 40, lang), lang) for lang in SYLLABLES for _ in range(5)]
+        docs = documents(spark, labelled + [(n, prose(chance, 20, "bb"), f"a{n}") for n in range(600)])
+        with pytest.warns(UserWarning, match="3 commonest"):
+            model = train_language_model(docs, training_languages=3)
+        assert model.languages == list(SYLLABLES)
+        assert np.array_equal(model.weights, train_language_model(documents(spark, labelled)).weights)
+        assert_same(identify_languages(docs.dropna(subset="doc_id"), model).select("lang_pred"), [("bb",)] * 600)
+
     def test_a_broadcast_model_loads_where_the_package_is_not_installed(self, spark):
         shared = broadcast(spark, LanguageModel(["aa", "bb"], codewords(2), np.zeros((1, 1)), np.ones((2, 1))))
         load = "import pickle, sys; sys.modules['quoteloom'] = None; pickle.load(open(sys.argv[1], 'rb')).languages"
