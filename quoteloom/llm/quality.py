@@ -239,16 +239,20 @@ def _class_counts(texts: Texts) -> np.ndarray:
 
 def _plain(vocabulary: pa.Array) -> pa.Array:
     """Words in lower case and without the punctuation of ordinary prose around them."""
-    decoded = pa.array([word.decode(errors="replace") for word in vocabulary.to_pylist()], pa.string())
-    return pc.utf8_trim(pc.utf8_lower(decoded), CHARACTER_CLASSES["pause"].decode())
+    try:
+        decoded = vocabulary.cast(pa.string())
+    except pa.ArrowInvalid:
+        decoded = pa.array([word.decode(errors="replace") for word in vocabulary.to_pylist()], pa.string())
+    return pc.ascii_trim(pc.utf8_lower(decoded), CHARACTER_CLASSES["pause"].decode())
 
 
 def _repeated_words(numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    starts = arrays.window_starts(offsets, REPEAT_WINDOW)
-    columns = [
-        arrays.owners(offsets)[starts].astype(np.int32),
-        *[numbers[starts + step] for step in range(REPEAT_WINDOW)],
-    ]
+    starts, rows = arrays.window_starts(offsets, REPEAT_WINDOW), arrays.owners(offsets)
+    # Only the few windows whose hash repeats need to be compared word by word.
+    hashes = arrays.sliding_hashes(arrays.scramble((rows << 32 | numbers).view(np.uint64)), REPEAT_WINDOW)[starts]
+    ordered = np.sort(hashes)
+    starts = starts[pc.is_in(hashes, pa.array(ordered[~arrays.changes(ordered)])).to_numpy(zero_copy_only=False)]
+    columns = [rows[starts].astype(np.int32), *[numbers[starts + step] for step in range(REPEAT_WINDOW)]]
     packed = pa.py_buffer(np.column_stack(columns))
     windows, _ = arrays.number_values(pa.Array.from_buffers(pa.binary(4 * len(columns)), len(starts), [None, packed]))
     repeated = starts[np.bincount(windows)[windows] > 1]
