@@ -41,6 +41,15 @@ def ids_and_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
 
 
+def text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
+
+
+def row_key(hashed_text: Column | str = "text_hash") -> Column:
+    """A join key that tells documents apart even where their id is null or shared. Repeated rows have one key."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), hashed_text).alias("row_key")
+
+
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size along with its classes, which the executors need not have installed."""
     return spark.sparkContext.broadcast(_WithClasses(value))

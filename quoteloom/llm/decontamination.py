@@ -13,10 +13,10 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.corpus import broadcast, ids_and_texts, settle
+from quoteloom.llm.corpus import broadcast, ids_and_texts, row_key, settle, text_hash
 from quoteloom.llm.latent import STRIDE, LatentSpace, Passages, fit_latent_space, word_hashes
 
 # Where an item has no answer, its last words stand in for it, as in a completion task.
@@ -24,9 +24,7 @@ ANSWER_WORDS = 5
 
 _COSINES_AT_ONCE = 2**20
 
-_MATCH = pa.schema(
-    {"doc_id": "int64", "item_id": "int64", "cosine": "float64", "lcs_share": "float64", "answer_found": "bool"}
-)
+_MATCH = pa.struct({"item_id": "int64", "cosine": "float64", "lcs_share": "float64", "answer_found": "bool"})
 
 
 @dataclass(frozen=True)
@@ -54,6 +52,7 @@ def find_leaks(
     dimensions: int = 128,
     corpus_passages: int = 20_000,
     block_bytes: int = 4 * 2**20,
+    carried: Sequence[Column] = (),
 ) -> DataFrame:
     """Every pair of a document and an item that it leaks.
 
@@ -63,9 +62,9 @@ def find_leaks(
 
     Returns ``doc_id``, ``item_id``, and the ``cosine``, ``lcs_share`` and ``answer_found`` of the best
     match. Case and punctuation are ignored. Null and empty texts match nothing, on either side. Ids
-    are only passed on, and may be null or repeated. A text may be of any length.
+    and the columns ``carried`` are only passed on, and may be null or repeated. A text may be of any length.
     """
-    texts = ids_and_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    texts = ids_and_texts(docs, *carried).withColumn("text", F.make_valid_utf8("text"))
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(
         F.col("item_id").cast("long").alias("item_id"),
@@ -78,10 +77,11 @@ def find_leaks(
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "text", "answer")))).first()[0]
     blocks = math.ceil((size or 1) / block_bytes)
     shared_space, leaks = broadcast(docs.sparkSession, space), []
+    passed_on = texts.drop("text").schema.toNullable().toDDL()
+    schema = f"{passed_on}, item_id BIGINT, cosine DOUBLE, lcs_share DOUBLE, answer_found BOOLEAN"
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).toArrow()
         queries = broadcast(docs.sparkSession, _Queries(own, space, rules))
-        schema = "doc_id BIGINT, item_id BIGINT, cosine DOUBLE, lcs_share DOUBLE, answer_found BOOLEAN"
         leaks.append(settle(texts.mapInArrow(partial(_search, shared_space, queries), schema)))
         queries.unpersist()
     return reduce(DataFrame.union, leaks)
@@ -102,9 +102,10 @@ def flag_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows of ``docs``, unchanged, that :func:`flag_leaks` would not flag."""
-    leaks = find_leaks(docs, benchmark, rules)
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    """The rows of ``docs``, unchanged, whose own text leaks no item, even where their id is null or shared."""
+    leaks = find_leaks(docs, benchmark, rules, carried=[text_hash()]).select(row_key())
+    keyed = docs.select(row_key(text_hash()), F.struct("*").alias("row"))
+    return keyed.join(leaks, "row_key", "left_anti").select("row.*")
 
 
 def longest_common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
@@ -172,7 +173,9 @@ def _search(space: Broadcast, queries: Broadcast, batches: Iterator[pa.RecordBat
             if found := queries.verify(item, words[offsets[text] : offsets[text + 1]], start):
                 best[text, item] = max((*found, min(cosine, 1.0)), best.get((text, item), ()))
         matches = [
-            (batch["doc_id"][text].as_py(), queries.item_ids[item], cosine, share, answered)
-            for (text, item), (share, answered, cosine) in best.items()
+            (queries.item_ids[item], cosine, share, answered)
+            for (_, item), (share, answered, cosine) in best.items()
         ]
-        yield pa.RecordBatch.from_struct_array(pa.array(matches, pa.struct(_MATCH)))
+        leakers = batch.drop_columns("text").take(pa.array([text for text, _ in best], "int64"))
+        columns = [*leakers.columns, *pa.array(matches, _MATCH).flatten()]
+        yield pa.record_batch(columns, [*leakers.column_names, *_MATCH.names])

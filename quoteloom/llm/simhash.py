@@ -7,7 +7,7 @@ which makes chance collisions far rarer.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import combinations, pairwise, repeat
 
@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.llm.corpus import ids_and_texts, settle
+from quoteloom.llm.corpus import ids_and_texts, row_key, settle, text_hash
 from quoteloom.operators.components import connected_components
 from quoteloom.operators.joins import lookup
 from quoteloom.sources.scratch import scratch_scope
@@ -47,31 +47,36 @@ def simhash_groups(
     """
     prints = settle(fingerprints(docs, shingle_words, seed))
     with scratch_scope():
-        distinct = settle(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-        links = near_links(distinct.select("fingerprint"), max_distance, bucket_limit)
-        roots = connected_components(_contracted(links), "fingerprint", "other").toDF("fingerprint", "root")
-        rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+        rooted = _rooted(prints, F.min("doc_id").alias("doc_id"), max_distance, bucket_limit)
         names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
         groups = settle(lookup(rooted, names, ["root"]).select("fingerprint", "component_id"), outlive_scope=True)
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """One row of each group of :func:`simhash_groups`, that with the smallest id. Rows without an id go."""
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
-    # Rows that share the id are told apart by their text, so that a rerun picks the same one.
-    chosen = kept.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.xxhash64("text")).alias("row"))
-    return chosen.select("row.*").select(*[f"`{name}`" for name in docs.columns])
+    """Exactly one row of each group of :func:`simhash_groups`, unchanged: that with the smallest id.
+
+    A null id comes last, so such a row stays if its group has no other. Different texts under one id
+    are judged apart, and the hash of the text breaks ties. Of rows with one id and text, one stays.
+    """
+    with scratch_scope():
+        prints = settle(fingerprints(docs, shingle_words, carried=[text_hash()]))
+        turn = F.struct(F.isnull("doc_id").alias("is_nameless"), row_key())
+        rooted = _rooted(prints, F.min(turn).alias("turn"), max_distance, BUCKET_LIMIT)
+        chosen = settle(rooted.groupBy("root").agg(F.min("turn")["row_key"].alias("row_key")), outlive_scope=True)
+    kept = docs.select(row_key(text_hash()), F.struct("*").alias("row")).join(chosen, "row_key", "left_semi")
+    return kept.groupBy("row_key").agg(F.any_value("row").alias("row")).select("row.*")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:
+def fingerprints(docs: DataFrame, shingle_words: int = 3, seed: int = 42, carried: Sequence[Column] = ()) -> DataFrame:
     """``doc_id`` and ``fingerprint``: the bits that are set in over half of the XXH64 hashes of all shingles.
 
     Shingles are consecutive words with A to Z in lower case, joined by spaces. A shorter text is one shingle.
+    The columns ``carried`` are passed on after the id.
     """
-    compute = partial(_fingerprint_batches, shingle_words, seed)
-    return ids_and_texts(docs).mapInArrow(compute, "doc_id BIGINT, fingerprint BIGINT")
+    texts = ids_and_texts(docs, *carried)
+    schema = f"{texts.drop('text').schema.toNullable().toDDL()}, fingerprint BIGINT"
+    return texts.mapInArrow(partial(_fingerprint_batches, shingle_words, seed), schema)
 
 
 def near_links(distinct: DataFrame, max_distance: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
@@ -90,6 +95,14 @@ def near_links(distinct: DataFrame, max_distance: int, bucket_limit: int = BUCKE
     return verified.unionByName(_links_through_midpoints(in_crowds, max_distance)).distinct()
 
 
+def _rooted(prints: DataFrame, summary: Column, max_distance: int, bucket_limit: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with the ``summary`` of its rows and the ``root`` that its whole group shares."""
+    distinct = settle(prints.groupBy("fingerprint").agg(summary))
+    links = near_links(distinct.select("fingerprint"), max_distance, bucket_limit)
+    roots = connected_components(_contracted(links), "fingerprint", "other").toDF("fingerprint", "root")
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def _links_through_midpoints(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Link fingerprints in linear work, however many are alike.
 
@@ -156,7 +169,7 @@ def _fingerprint_batches(shingle_words: int, seed: int, batches: Iterator[pa.Rec
     for batch in batches:
         texts = batch["text"].cast(pa.large_binary()).to_pylist()
         packed = b"".join(_fingerprint(text, shingle_words, seed) for text in texts)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": np.frombuffer(packed, "<i8")})
+        yield batch.drop_columns("text").append_column("fingerprint", pa.array(np.frombuffer(packed, "<i8")))
 
 
 def _fingerprint(text: bytes, shingle_words: int, seed: int) -> bytes:

@@ -140,6 +140,13 @@ def test_near_duplicates_are_grouped_through_each_other(spark, chance, monkeypat
     assert_same(kept.select("doc_id", "text"), [(doc_id, texts[doc_id]) for doc_id in set(groups.values())])
 
 
+def test_every_group_keeps_a_row_where_ids_are_null_or_shared(spark, chance):
+    first, second, third, fourth, fifth = (prose(chance, 80) for _ in range(5))
+    staying = [(1, first), (2, second), (2, third), (None, fourth), (None, fifth)]
+    docs = documents(spark, [*staying, (2, first), (2, second), (None, third), (None, fourth)])
+    assert_same(drop_near_duplicates(docs).select("doc_id", "text"), staying)
+
+
 @pytest.mark.parametrize(("max_distance", "bucket_limit"), [(2, 1_000), (2, 3), (3, 3), (1, 1)])
 def test_links_connect_what_all_pairs_would(spark, chance, max_distance, bucket_limit):
     centres = [chance.getrandbits(64) for _ in range(6)]

@@ -232,6 +232,14 @@ class TestDecontamination:
         assert_same(flag_leaks(docs, benchmark).select("doc_id", "contaminated", "item_id"), expected)
         assert_same(drop_leaks(docs, benchmark).select("doc_id", "text"), clean)
 
+    def test_a_clean_text_stays_beside_a_leak_with_the_same_id(self, spark, chance):
+        item = prose(chance, 40)
+        clean = [(doc_id, prose(chance, 200)) for doc_id in (1, None, 2)]
+        docs = documents(spark, [(1, item), (None, item), *clean])
+        kept = drop_leaks(docs, table(spark, [(0, item, None)], self.BENCHMARK))
+        assert kept.columns == docs.columns
+        assert_same(kept.select("doc_id", "text"), clean)
+
     def test_the_latent_search_finds_what_checking_every_pair_finds(self, spark, chance):
         items = [(n, prose(chance, chance.randrange(12, 70)), None) for n in range(150)]
         texts = [
