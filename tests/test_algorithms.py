@@ -51,7 +51,6 @@ class TestGroupsTooLargeForOneTask:
 
     @pytest.mark.parametrize("query", [streams.stream_first_point_wait, streams.stream_price_changes])
     def test_crowded_minutes(self, spark, odd_data, monkeypatch, query):
-        monkeypatch.setattr("quoteloom.operators.scan.SMALL_INPUT_BYTES", 0)
         monkeypatch.setattr("quoteloom.operators.scan.CROWDED_ROWS", 12)
         assert_same(query(spark, odd_data), run_sql(sql_of(query), odd_data))
 
