@@ -1,14 +1,18 @@
 """Finding documents that hold a benchmark item, verbatim or reworded.
 
 Every passage of every document is compared with every passage of the benchmark, by cosine in a latent
-semantic space (see :mod:`quoteloom.llm.latent`). Around each candidate the words themselves are then
-checked. The benchmark goes to the documents in blocks of bounded size, so no text is shuffled.
+semantic space (see :mod:`quoteloom.llm.latent`). The words beside a short item can drown it in its
+passage, so every stretch that holds enough of an item's words is a candidate too, whatever its cosine
+(see :mod:`quoteloom.llm.overlap`). Around each candidate the words themselves are then checked, with
+the result of checking everywhere. The benchmark goes to the documents in blocks of bounded size, so no
+text is shuffled.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.corpus import broadcast, ids_and_texts, row_key, settle, text_hash
 from quoteloom.llm.latent import STRIDE, LatentSpace, Passages, fit_latent_space, word_hashes
+from quoteloom.llm.overlap import OverlapIndex
 
 # Where an item has no answer, its last words stand in for it, as in a completion task.
 ANSWER_WORDS = 5
@@ -31,11 +36,11 @@ _MATCH = pa.struct({"item_id": "int64", "cosine": "float64", "lcs_share": "float
 class LeakRules:
     """What counts as a leak.
 
-    A passage within ``min_cosine`` of one of an item's is a candidate. The stretch around it must
-    hold ``min_overlap`` of the item's distinct words, weighted by inverse document frequency. It leaks
-    the item if their longest common subsequence covers ``min_lcs`` of the item's words, or only
-    ``min_lcs_with_answer`` while the answer is there too. Items under ``min_item_words`` would match
-    by chance and are not looked for.
+    A stretch of text must hold ``min_overlap`` of an item's distinct words, weighted by inverse document
+    frequency. It leaks the item if their longest common subsequence covers ``min_lcs`` of the item's
+    words, or only ``min_lcs_with_answer`` while the answer is there too. Items under ``min_item_words``
+    would match by chance and are not looked for. A passage within ``min_cosine`` of one of an item's
+    is always checked, but a lower cosine hides no leak.
     """
 
     min_cosine: float = 0.6
@@ -131,9 +136,16 @@ class _Queries:
         terms = space.vocabulary.terms(self._words)
         self._idf = space.vocabulary.idf[terms]
         passages = Passages.of(terms, self._offsets)
-        wanted = np.diff(self._offsets)[passages.texts] >= rules.min_item_words
+        sizes, answer_sizes = np.diff(self._offsets), np.diff(self._answer_offsets)
+        long_enough = sizes >= rules.min_item_words
+        wanted = long_enough[passages.texts]
         self._vectors = space.embed(passages)[wanted]
         self._items, self._starts = passages.texts[wanted], passages.starts[wanted]
+        self._before = 2 * STRIDE + sizes // 2
+        self._after = sizes + np.where(answer_sizes > 0, answer_sizes, np.minimum(sizes, ANSWER_WORDS)) + self._before
+        self._index = OverlapIndex(
+            self._words, self._offsets, self._idf, long_enough, self._before, self._after, rules.min_overlap
+        )
 
     def candidates(self, passages: Passages, vectors: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """For each close pair of passages: the text, the item, where in the text it would start, and the cosine."""
@@ -146,13 +158,24 @@ class _Queries:
             columns = passages.texts[first + own], self._items[other], starts, cosines.ravel()[close]
             yield from zip(*[column.tolist() for column in columns], strict=True)
 
+    def overlapping(
+        self, words: np.ndarray, offsets: np.ndarray, passages: Passages, vectors: np.ndarray
+    ) -> Iterator[tuple[int, int, int, float]]:
+        """Like :meth:`candidates`, by shared words. The cosine is the best of the passages that line up."""
+        text_bounds = np.searchsorted(passages.texts, np.arange(len(offsets)))
+        item_bounds = np.searchsorted(self._items, np.arange(len(self._offsets)))
+        for text, item, start in self._index.stretches(words, offsets):
+            own = vectors[text_bounds[text] + max(start // STRIDE, 0) : text_bounds[text + 1]]
+            other = self._vectors[item_bounds[item] + max(-start // STRIDE, 0) : item_bounds[item + 1]]
+            if lined_up := min(len(own), len(other)):
+                yield text, item, start, float(np.vecdot(own[:lined_up], other[:lined_up]).max())
+
     def verify(self, item: int, text: np.ndarray, start: int) -> tuple[float, bool] | None:
         """If the words around ``start`` leak the item: its share in the subsequence, and if the answer is there."""
         own = slice(*self._offsets[item : item + 2])
         words = self._words[own].tolist()
         answer = self._answers[slice(*self._answer_offsets[item : item + 2])].tolist() or words[-ANSWER_WORDS:]
-        margin = 2 * STRIDE + len(words) // 2
-        nearby = text[max(start - margin, 0) : max(start + len(words) + len(answer) + margin, 0)].tolist()
+        nearby = text[max(start - self._before[item], 0) : max(start + self._after[item], 0)].tolist()
 
         weights = dict(zip(words, self._idf[own].tolist(), strict=True))
         if sum(map(weights.get, weights.keys() & nearby)) < self.rules.min_overlap * sum(weights.values()):
@@ -169,7 +192,9 @@ def _search(space: Broadcast, queries: Broadcast, batches: Iterator[pa.RecordBat
         words, offsets = word_hashes(batch["text"])
         passages = Passages.of(space.vocabulary.terms(words), offsets)
         best: dict[tuple[int, int], tuple[float, bool, float]] = {}
-        for text, item, start, cosine in queries.candidates(passages, space.embed(passages)):
+        vectors = space.embed(passages)
+        close, alike = queries.candidates(passages, vectors), queries.overlapping(words, offsets, passages, vectors)
+        for text, item, start, cosine in chain(close, alike):
             if found := queries.verify(item, words[offsets[text] : offsets[text + 1]], start):
                 best[text, item] = max((*found, min(cosine, 1.0)), best.get((text, item), ()))
         matches = [

@@ -250,6 +250,22 @@ class TestDecontamination:
         found = {row[:2] for row in rows_of(find_leaks(docs, benchmark, block_bytes=20_000))}
         assert found <= exhaustive and len(found) >= 0.95 * len(exhaustive) > 130
 
+    def test_short_items_of_a_large_benchmark_are_all_found(self, spark, chance):
+        items = [(n, prose(chance, chance.randrange(8, 25)), None) for n in range(5_000)]
+        texts = [f"{prose(chance, 20 + n % 16)} {text} {prose(chance, 30)}" for n, text, _ in items[:1_000]]
+        found = find_leaks(documents(spark, enumerate(texts)), table(spark, items, self.BENCHMARK))
+        assert found.where("doc_id = item_id AND lcs_share = 1").count() == len(texts)
+
+    def test_a_low_cosine_hides_no_reworded_item(self, spark, chance):
+        items = [(n, prose(chance, chance.randrange(8, 70)), prose(chance, n % 3)) for n in range(80)]
+        texts = [
+            f"{prose(chance, n)} {self.reworded(chance, text, 0.35)} {prose(chance, n % 50)}" for n, text, _ in items
+        ]
+        docs, benchmark = documents(spark, enumerate(texts)), table(spark, items, self.BENCHMARK)
+        exhaustive = sorted(rows_of(find_leaks(docs, benchmark, LeakRules(min_cosine=-1))))
+        assert len(exhaustive) > 60
+        assert np.array(sorted(rows_of(find_leaks(docs, benchmark)))) == pytest.approx(np.array(exhaustive), abs=1e-4)
+
     def test_the_answer_tips_a_loose_paraphrase(self, spark, chance):
         question, answer = [f"q{n}" for n in range(20)], "forty two"
         loose = " ".join(question[10:] + question[:10])
