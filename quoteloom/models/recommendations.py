@@ -3,14 +3,15 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.cowatch import adds_of
 from quoteloom.analytics.watches import EVENT_ORDER, WATCH
+from quoteloom.operators.baskets import SHORT_BASKET, repeated_pairs
 from quoteloom.operators.groups import top_n
 from quoteloom.operators.joins import lookup
-from quoteloom.operators.scan import numbered, position, scan_in_time
+from quoteloom.operators.scan import numbered
 from quoteloom.sources.scratch import materialize
 from quoteloom.sources.tables import save_table
 
@@ -24,10 +25,6 @@ LEAST_AUDIENCE = 2
 SHRINKAGE = 2
 LEAST_CONFIDENCE = 0.01
 
-# Two symbols of a page go together if they were added at most this many adds apart. Every add of
-# every watchlist takes part, and the work is linear in them.
-CONTEXT = 16
-
 # The rules are used only if they beat popularity in validation by this many standard deviations.
 CLEAR_LEAD = 3
 
@@ -36,8 +33,13 @@ CLEAR_LEAD = 3
 class Recommender:
     """Association rules between symbols, with popularity to break ties and fill the list.
 
-    ``rules`` holds the ``confidence`` that a page adds ``symbol`` around the symbol ``given``.
-    ``candidates`` holds each suggestible symbol's ``audience`` and ``popularity_rank``.
+    Every two symbols of a watchlist count. Symbols that are on the very same long watchlists form a
+    ``circle``, and one rule stands for them all, so work grows with the pairs of circles on such a list.
+
+    ``rules`` holds the ``confidence`` that a page with the symbol ``given`` adds a ``symbol``, or each
+    symbol of a ``circle``. A symbol's whole confidence is its own plus that of its circle.
+    ``candidates`` holds each suggestible symbol's ``audience``, ``popularity_rank`` and ``circle``, and
+    its ``place`` in the order of circle and popularity.
     """
 
     rules: DataFrame
@@ -45,23 +47,25 @@ class Recommender:
 
     @classmethod
     def fit(cls, added: DataFrame) -> "Recommender":
-        """Learn from distinct rows of ``subscriber_id`` and ``symbol``, with the time and ``seq`` of the add."""
+        """Learn from distinct rows of ``subscriber_id`` and ``symbol``."""
+        lengths = added.groupBy("subscriber_id").agg((F.count("*") > SHORT_BASKET).alias("is_long"))
+        marked = materialize(lookup(added.select(*WATCH), lengths, ["subscriber_id"]))
+        in_short, in_long = marked.where(~F.col("is_long")).select(*WATCH), marked.where("is_long").select(*WATCH)
+        digest = F.concat_ws(":", *[F.bit_xor(F.xxhash64(F.lit(half), "subscriber_id")) for half in ("high", "low")])
+        circles = materialize(in_long.groupBy("symbol").agg(digest.alias("circle"), F.count("*").alias("together")))
+
         audience = F.col("audience")
-        audiences = added.groupBy("symbol").agg(F.count("*").alias("audience")).where(audience >= LEAST_AUDIENCE)
-        candidates = numbered(audiences, [-audience, "symbol"], "popularity_rank")
-
-        in_order = scan_in_time(added, ["subscriber_id"], EVENT_ORDER, place=position())
-        placed = materialize(in_order.select(*WATCH, "place"))
-        following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + CONTEXT)).alias("place")
-        earlier = placed.select("subscriber_id", following, F.col("symbol").alias("earlier"))
-        both_ways = F.stack(F.lit(2), "earlier", "symbol", "symbol", "earlier").alias("given", "symbol")
-        together = earlier.join(placed, ["subscriber_id", "place"]).select(both_ways)
-        pairs = together.groupBy("given", "symbol").agg(F.count("*").alias("subscriber_count"))
-        repeated = pairs.where(F.col("subscriber_count") >= LEAST_AUDIENCE)
-        rules = lookup(repeated, audiences.withColumnRenamed("symbol", "given"), ["given"]).select(
-            "given", "symbol", (F.col("subscriber_count") / (audience + SHRINKAGE)).alias("confidence")
+        audiences = marked.groupBy("symbol").agg(F.count("*").alias("audience")).where(audience >= LEAST_AUDIENCE)
+        ranked = numbered(audiences, [-audience, "symbol"], "popularity_rank")
+        ranked = ranked.join(circles.drop("together"), "symbol", "left").fillna({"circle": ""})
+        candidates = materialize(numbered(ranked, ["circle", "popularity_rank"], "place"))
+
+        counts = _symbol_counts(in_short, in_long).unionByName(
+            _circle_counts(in_long, circles), allowMissingColumns=True
         )
-        return cls(rules.where(F.col("confidence") >= LEAST_CONFIDENCE), candidates)
+        confidence = (_confidence(F.col("together")) - _confidence(F.col("in_circle"))).alias("confidence")
+        rules = lookup(counts, audiences.withColumnRenamed("symbol", "given"), ["given"])
+        return cls(rules.select("given", "symbol", "circle", confidence).where(F.col("confidence") > 0), candidates)
 
     @classmethod
     def fit_validated(cls, added: DataFrame) -> "Recommender":
@@ -96,14 +100,24 @@ class Recommender:
         pages = added.groupBy("subscriber_id").agg((F.count("*") + count).alias("depth"))
         ranks = pages.withColumn("popularity_rank", F.explode(F.sequence(F.lit(1), "depth")))
         popular = ranks.join(self.candidates, "popularity_rank").withColumn("confidence", F.lit(0.0))
+        # Likewise, only that many of a circle can come first without a rule of their own.
+        to_circles = implied.dropna(subset="circle").groupBy("subscriber_id", "circle")
+        to_circles = to_circles.agg(F.sum("confidence").alias("of_circle"))
+        spans = self.candidates.groupBy("circle").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+        places = F.explode(F.sequence("first", F.least("last", F.col("first") + F.col("depth") - 1))).alias("place")
+        leading = lookup(to_circles.join(pages, "subscriber_id"), spans, ["circle"]).select("subscriber_id", places)
+        leading = leading.join(self.candidates, "place").select(*WATCH, F.lit(0.0).alias("confidence"))
         owned = added.select(*WATCH, F.lit(True).alias("is_owned"))
-        offers = implied.select(*WATCH, "confidence").union(popular.select(*WATCH, "confidence"))
+        offers = implied.dropna(subset="symbol").select(*WATCH, "confidence")
+        offers = offers.union(popular.select(*WATCH, "confidence")).union(leading)
         scores = (
             offers.unionByName(owned, allowMissingColumns=True)
             .groupBy(*WATCH)
             .agg(F.sum("confidence").alias("confidence"), F.count("is_owned").alias("owned"))
             .where(F.col("owned") == 0)
             .join(self.candidates, "symbol")
+            .join(to_circles, ["subscriber_id", "circle"], "left")
+            .withColumn("confidence", F.col("confidence") + F.coalesce("of_circle", F.lit(0.0)))
             .withColumn("score", F.col("confidence") + LEAST_CONFIDENCE / (1 + F.col("popularity_rank")))
         )
         best_first = [F.desc("score"), F.asc("symbol")]
@@ -143,3 +157,28 @@ def train_and_test(watch_events: DataFrame, folder: str) -> DataFrame:
     rates = rates.withColumn("held_out_count", F.lit(held_out.count()))
     save_table(rates.withColumn("hit_rate", F.try_divide("hit_count", "held_out_count")), f"{folder}/hit_rates")
     return suggestions.select("subscriber_id", "suggestion_rank", "symbol", "score", "is_hit")
+
+
+def _symbol_counts(in_short: DataFrame, in_long: DataFrame) -> DataFrame:
+    """For two symbols that share a short watchlist, all the pages that have both, and the long ones of those."""
+    pairs = in_short.withColumnRenamed("symbol", "given").join(in_short, "subscriber_id")
+    pairs = materialize(pairs.where(F.col("given") != F.col("symbol")).groupBy("given", "symbol").count())
+    in_both = pairs.join(in_long.withColumnRenamed("symbol", "given"), "given").join(in_long, list(WATCH))
+    long_counts = in_both.groupBy("given", "symbol").agg(F.count("*").alias("in_circle"))
+    together = (F.col("count") + F.coalesce("in_circle", F.lit(0))).alias("together")
+    return pairs.join(long_counts, ["given", "symbol"], "left").select("given", "symbol", together, "in_circle")
+
+
+def _circle_counts(in_long: DataFrame, circles: DataFrame) -> DataFrame:
+    """How many long watchlists have the symbol ``given`` together with a ``circle``, its own included."""
+    members = lookup(in_long, circles, ["symbol"]).select("subscriber_id", "circle").distinct()
+    both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("circle", "other")
+    pairs = repeated_pairs(materialize(members.toDF("basket", "item"))).select(both_ways, "basket_count")
+    others = circles.join(pairs, "circle").select("symbol", "other", "basket_count")
+    return circles.union(others).withColumnRenamed("symbol", "given")
+
+
+def _confidence(together: Column) -> Column:
+    """The confidence of a rule that this many pages bear out; zero if it is too weak to be one."""
+    confidence = together / (F.col("audience") + SHRINKAGE)
+    return F.when((together >= LEAST_AUDIENCE) & (confidence >= LEAST_CONFIDENCE), confidence).otherwise(0.0)

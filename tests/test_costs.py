@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quoteloom.analytics.cowatch import cowatch_groups
 from quoteloom.analytics.topics import first_quotes
 from quoteloom.functions.quotes import encode_quote
-from quoteloom.models.recommendations import CONTEXT, Recommender, first_adds
+from quoteloom.models.recommendations import Recommender, first_adds
 from quoteloom.operators.scan import position, scan_in_time
 from quoteloom.sources import files
 from quoteloom.sources.keyed import KeyedTable, KeyOrder
@@ -160,4 +160,4 @@ def test_two_pages_that_share_a_huge_watchlist_cause_linear_work(spark, folder,
     with measured() as rows:
         rules = Recommender.fit(first_adds(events.where("subscriber_id IN (-1, -2)"))).rules
         assert rules.select("given").distinct().count() == symbols
-    assert rows["written"] + rows["shuffled"] < 15 * CONTEXT * symbols
+    assert rows["written"] + rows["shuffled"] < 240 * symbols

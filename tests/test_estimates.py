@@ -3,7 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import permutations, product
 
 import numpy as np
 import pyarrow as pa
@@ -186,6 +186,29 @@ def test_rules_that_learn_nothing_give_way_to_popularity(spark, seed):
     assert recommendations.Recommender.fit_validated(train).rules.isEmpty()
 
 
+def test_suggestions_count_every_pair_of_long_watchlists(spark):
+    random = np.random.default_rng(0)
+    lengths = [200, 150, 90, 70, 64, 40, 30, 30, 20, *[3] * 20, 1]
+    pages = [[f"S{pick}" for pick in random.choice(250, length, replace=False)] for length in lengths]
+    events = [(250 * page + n, page, s, "add", at(n)) for page, own in enumerate(pages) for n, s in enumerate(own)]
+    audiences = Counter(symbol for own in pages for symbol in own)
+    together = Counter(pair for own in pages for pair in permutations(own, 2))
+    candidates = sorted((s for s in audiences if audiences[s] >= 2), key=lambda s: (-audiences[s], s))
+
+    def score(own, symbol):
+        rules = [together[given, symbol] / (audiences[given] + 2) for given in own if together[given, symbol] >= 2]
+        return sum(rules) + 0.01 / (2 + candidates.index(symbol))
+
+    expected = [
+        (page, rank, symbol, pytest.approx(score(own, symbol)))
+        for page, own in enumerate(pages)
+        for rank, symbol in enumerate(sorted(set(candidates) - set(own), key=lambda s: -score(own, s))[:5], 1)
+    ]
+    added = recommendations.first_adds(table(spark, events, schemas.WATCH_EVENTS))
+    found = rows_of(recommendations.Recommender.fit(added).suggest(added))
+    assert sum(row in expected for row in found) == len(found) == len(expected)
+
+
 class TestVolatility:
     @staticmethod
     def simulate(symbol, alpha, beta, last_return=0.0):
