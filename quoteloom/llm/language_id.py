@@ -7,7 +7,6 @@ Decoding Process in Ternary Error-Correcting Output Codes" (2010).
 """
 
 import math
-import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,15 +20,15 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm import arrays
 from quoteloom.llm.arrays import Texts
-from quoteloom.llm.corpus import broadcast, configure_for_text
+from quoteloom.llm.corpus import broadcast, configure_for_text, settle
+from quoteloom.sources.scratch import scratch_scope
 
 UNDETERMINED = "und"
 
 NGRAM_BYTES = (2, 3, 4)
 HASH_BITS = 16
 
-# These two bound the training sample. The counts of its languages are gathered, half a megabyte each.
-TRAINING_LANGUAGES = 500
+# This bounds the training sample of each language.
 TRAINING_TEXTS = 10_000
 
 # A text with this many n-grams counts half as much as a very long one.
@@ -38,6 +37,12 @@ _HALF_EVIDENCE = 30
 # The margin of a typical training text, in the log-odds that the loss is taken on.
 _TYPICAL_MARGIN = 8.0
 
+# Up to this many languages, the code has a bit for every way to split them.
+_FEW_LANGUAGES = 6
+
+_NGRAMS_PER_TILE = 256
+_SCORES_AT_ONCE = 2**21
+
 _LETTERS_AND_SPACES = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
 
@@ -52,68 +57,59 @@ class LanguageModel:
 
     def losses(self, margins: np.ndarray) -> np.ndarray:
         """The weighted logistic loss of each text (rows) under each codeword (columns)."""
-        losses = np.empty((len(margins), len(self.languages)))
-        for index, (codeword, reliability) in enumerate(zip(self.codewords, self.reliability, strict=True)):
-            losses[:, index] = (np.logaddexp(0, -margins * codeword) * reliability).sum(axis=1)
-        return losses
+        return sum(
+            np.einsum("tb,lb->tl", np.logaddexp(0, -side * margins), self.reliability * (self.codewords == side))
+            for side in (1, -1)
+        )
 
 
 def codewords(languages: int) -> np.ndarray:
     """Rows of +1 and -1 that lie far apart: all splits of a few languages, or the best of some random codes."""
-    if languages <= 6:
+    if languages <= _FEW_LANGUAGES:
         splits = np.arange(1, 2 ** max(languages - 1, 0))
         return 2 * (splits >> np.arange(languages)[:, None] & 1) - 1
     random = np.random.default_rng(0)
     halves = np.tile(np.resize([1, -1], languages)[:, None], math.ceil(10 * math.log2(languages)))
     codes = (random.permuted(halves, axis=0) for _ in range(50))
-    return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
+    return min(codes, key=_greatest_agreement)
 
 
-def train_language_model(
-    labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS, training_languages: int = TRAINING_LANGUAGES
-) -> LanguageModel:
+def train_language_model(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows with a null in either, or without a letter, are left out.
 
     A language with more than ``texts_per_language`` texts is thinned to about that many, by a hash
     of the text. One pass over them counts n-grams, and a second measures each classifier.
 
-    The sample has the ``training_languages`` commonest labels, ties by name, so that stray labels
-    cannot blow up the model. A warning tells of rarer ones, whose texts get one of the learned languages.
+    Every label is learned, however rare. The n-gram counts stay on the executors, and only their
+    sums for each bit of the code are gathered.
     """
-    context = configure_for_text(labelled.sparkSession).sparkContext
+    spark = configure_for_text(labelled.sparkSession)
     examples = labelled.select(F.col("lang").cast("string").alias("lang"), _readable_text().alias("text")).dropna()
-    labels = examples.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(training_languages + 1)
-    if len(labels) > training_languages:
-        warnings.warn(f"only the {training_languages} commonest values of lang are learned", stacklevel=2)
-    sizes = dict(labels[:training_languages])
+    sizes = dict(examples.groupBy("lang").count().collect())
     languages, code = sorted(sizes), codewords(len(sizes))
     if len(languages) < 2:
         return LanguageModel(languages, code, np.zeros((0, 2**HASH_BITS), np.float32), np.zeros(code.shape))
 
-    number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-    # The size of a label that is not learned is null, which keeps its texts out of the sample.
-    size = F.get(F.lit([float(sizes[lang]) for lang in languages]), number)
+    labels = pa.table({"lang": languages, "language": range(len(languages)), "size": [sizes[n] for n in languages]})
+    numbered = examples.join(F.broadcast(spark.createDataFrame(labels)), "lang")
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
-    sample = examples.where(draw * size < texts_per_language).select(number.alias("language"), "text")
-
-    partial_counts = sample.mapInArrow(_count_ngrams, "language INT, ngram INT, count BIGINT")
-    table = partial_counts.groupBy("language", "ngram").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros((len(languages), 2**HASH_BITS))
-    counts[table["language"].to_numpy(), table["ngram"].to_numpy()] = table["count"].to_numpy()
-    weights = _bit_weights(counts, code)
+    sample = numbered.where(draw * F.col("size") < texts_per_language).select(F.col("language").cast("int"), "text")
+    weights = _bit_weights(sample, code)
 
     margins = sample.mapInArrow(
-        partial(_list_margins, context.broadcast(weights)), "language INT, bit INT, margin DOUBLE"
+        partial(_list_margins, spark.sparkContext.broadcast(weights)), "language INT, bit INT, margin DOUBLE"
     )
     # Sums in fixed point do not depend on the order of the rows.
     magnitude = F.sum((F.abs("margin") * 1e6).cast("long")) / 1e6 / F.count("*")
     positive_share = (F.count_if(F.col("margin") > 0) + 1) / (F.count("*") + 2)
     measures = margins.groupBy("language", "bit").agg(positive_share, magnitude)
     positive, magnitudes = np.full(code.shape, 0.5), np.zeros(code.shape)
-    for language, bit, share, mean in measures.collect():
-        positive[language, bit], magnitudes[language, bit] = share, mean
+    language, bit, share, mean = (column.to_numpy() for column in measures.toArrow().columns)
+    positive[language, bit], magnitudes[language, bit] = share, mean
     accuracy = np.where(code > 0, positive, 1 - positive)
-    scales = _TYPICAL_MARGIN / np.maximum(magnitudes.mean(axis=0), 1e-6)
+    # A rival loses about half the margin. With many, the margin grows so that together they weigh no more than a few.
+    typical = _TYPICAL_MARGIN + 2 * math.log(max(len(languages) / _FEW_LANGUAGES, 1))
+    scales = typical / np.maximum(magnitudes.mean(axis=0), 1e-6)
     scaled = (weights * scales[:, None]).astype(np.float32)
     return LanguageModel(languages, code, scaled, accuracy / accuracy.sum(axis=1, keepdims=True))
 
@@ -141,7 +137,9 @@ def _prediction(docs: DataFrame, model: LanguageModel, min_lead: float) -> Colum
 
     @F.arrow_udf("lang_pred STRING, score DOUBLE, ambiguous BOOLEAN")
     def predict(texts: pa.Array) -> pa.Array:
-        return _decode(shared.value, texts, min_lead)
+        step = max(_SCORES_AT_ONCE // max(len(shared.value.languages), 1), 1)
+        parts = [texts[first : first + step] for first in range(0, max(len(texts), 1), step)]
+        return pa.concat_arrays([_decode(shared.value, part, min_lead) for part in parts])
 
     return predict(_readable_text())
 
@@ -192,25 +190,56 @@ def _margins(weights: np.ndarray, texts: pa.Array) -> np.ndarray:
     return sums / (len(hashes) * np.diff(offsets)[:, None] + _HALF_EVIDENCE)
 
 
-def _bit_weights(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
+def _greatest_agreement(code: np.ndarray) -> float:
+    """The largest product of two different codewords."""
+    rows, step, greatest = code.astype(np.float32), max(_SCORES_AT_ONCE // len(code), 1), -math.inf
+    for first in range(0, len(rows), step):
+        products = rows[first : first + step] @ rows[first:].T
+        np.fill_diagonal(products, -np.inf)
+        greatest = max(greatest, products.max())
+    return greatest
+
+
+def _bit_weights(sample: DataFrame, code: np.ndarray) -> np.ndarray:
     """For each bit, the log-ratio of an n-gram's mean share in the languages on either side of it."""
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    # Smoothing towards the pooled share bounds what one n-gram can say, and gives an unseen one no say.
-    shares += 0.05 * shares.mean(axis=0) + 1e-9
-    ratios = [shares[side > 0].mean(axis=0) / shares[side < 0].mean(axis=0) for side in code.T]
-    return np.log(ratios).astype(np.float32)
+    # Shares are whole multiples of this, so that their sums do not depend on the order of the rows.
+    unit = 2.0 ** (len(code).bit_length() - 53)
+
+    def weigh(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides, totals = shared.value
+        sums = np.zeros((_NGRAMS_PER_TILE, sides.shape[1]))
+        for batch in batches:
+            language, ngram, count = (batch[name].to_numpy() for name in ("language", "ngram", "count"))
+            present, place = np.unique(language, return_inverse=True)
+            shares = np.zeros((_NGRAMS_PER_TILE, len(present)))
+            shares[ngram % _NGRAMS_PER_TILE, place] = np.rint(count / totals[language] / unit) * unit
+            sums += shares @ sides[present]
+        pooled = np.add(*np.hsplit(sums, 2))[:, :1] / len(sides)
+        # Smoothing towards the pooled share bounds what one n-gram can say, and gives an unseen one no say.
+        positive, negative = np.hsplit(sums / sides.sum(axis=0) + 0.05 * pooled + 1e-9, 2)
+        yield pa.record_batch({"first": [key[0].as_py()], "tile": [np.log(positive / negative).astype("f4").tobytes()]})
+
+    weights = np.zeros((code.shape[1], 2**HASH_BITS), np.float32)
+    with scratch_scope():
+        partial_counts = sample.mapInArrow(_count_ngrams, "language BIGINT, ngram BIGINT, count BIGINT")
+        counts = settle(partial_counts.groupBy("language", "ngram").agg(F.sum("count").alias("count")))
+        total_of = dict(counts.groupBy("language").agg(F.sum("count")).collect())
+        totals = np.array([total_of.get(language, 0) for language in range(len(code))])
+        shared = sample.sparkSession.sparkContext.broadcast((np.hstack([code > 0, code < 0]), totals))
+        tiles = counts.withColumn("first", F.col("ngram") - F.col("ngram") % _NGRAMS_PER_TILE).groupBy("first")
+        for first, tile in tiles.applyInArrow(weigh, "first BIGINT, tile BINARY").collect():
+            weights[:, first : first + _NGRAMS_PER_TILE] = np.frombuffer(tile, "f4").reshape(_NGRAMS_PER_TILE, -1).T
+    shared.unpersist()
+    return weights
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[int, np.ndarray] = {}
     for batch in batches:
         for language in batch["language"].unique().to_pylist():
             hashes, _ = _ngrams(batch["text"].filter(pc.equal(batch["language"], language)))
             found = sum(np.bincount(grams, minlength=2**HASH_BITS) for grams in hashes)
-            counts[language] = counts.get(language, 0) + found
-    for language, found in counts.items():
-        seen = np.flatnonzero(found).astype(np.int32)
-        yield pa.record_batch({"language": np.full_like(seen, language), "ngram": seen, "count": found[seen]})
+            seen = np.flatnonzero(found)
+            yield pa.record_batch({"language": np.full_like(seen, language), "ngram": seen, "count": found[seen]})
 
 
 def _list_margins(weights: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

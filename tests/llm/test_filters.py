@@ -133,14 +133,24 @@ class TestLanguages:
         assert found[-4:] == [("und", True, 0.0)] * 3 + found[:1]
         assert drop_unidentified(docs, model).count() == len(unseen) + 1
 
-    def test_stray_labels_beyond_the_training_sample_do_not_stop_or_change_the_fit(self, spark, chance):
+    def test_stray_labels_are_learned_and_leave_other_languages_identified(self, spark, chance):
         labelled = [(None, prose(chance, 40, lang), lang) for lang in SYLLABLES for _ in range(5)]
         docs = documents(spark, labelled + [(n, prose(chance, 20, "bb"), f"a{n}") for n in range(600)])
-        with pytest.warns(UserWarning, match="3 commonest"):
-            model = train_language_model(docs, training_languages=3)
-        assert model.languages == list(SYLLABLES)
-        assert np.array_equal(model.weights, train_language_model(documents(spark, labelled)).weights)
-        assert_same(identify_languages(docs.dropna(subset="doc_id"), model).select("lang_pred"), [("bb",)] * 600)
+        model = train_language_model(docs)
+        assert model.languages == sorted([*SYLLABLES, *(f"a{n}" for n in range(600))])
+        found = identify_languages(docs.where("lang IN ('aa', 'cc')"), model).select("lang", "lang_pred", "ambiguous")
+        assert_same(found, [("aa", "aa", False), ("cc", "cc", False)] * 5)
+
+    def test_each_of_hundreds_of_languages_is_identified_and_kept(self, spark, chance):
+        # Made-up languages of twelve random words each.
+        words = {f"l{n}": ["".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(12)] for n in range(600)}
+        seen, unseen = (
+            documents(spark, [(None, " ".join(chance.choices(own, k=80)), lang) for lang, own in words.items()])
+            for _ in range(2)
+        )
+        model = train_language_model(seen)
+        right = identify_languages(unseen, model).where("lang_pred = lang").count()
+        assert (right, drop_unidentified(unseen, model).count()) == (600, 600)
 
     def test_a_broadcast_model_loads_where_the_package_is_not_installed(self, spark):
         shared = broadcast(spark, LanguageModel(["aa", "bb"], codewords(2), np.zeros((1, 1)), np.ones((2, 1))))
