@@ -1,9 +1,11 @@
 """The four deduplicators against brute force, on corpora full of overlaps, hot passages and odd rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from quoteloom.llm import repeats
+from quoteloom.llm import repeats, simhash
 from quoteloom.llm.line_dedup import apply_keep_bitmaps, line_keep_bitmaps
 from quoteloom.llm.simhash import drop_near_duplicates, near_links, simhash_groups
 from quoteloom.llm.substring_dedup import remove_repeated_words
@@ -12,6 +14,9 @@ from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, with_odd_texts
 from tests.support import assert_same, rows_of, settings_of, table
 
+# The joins with the short list of crowded buckets, whose size the planner knows.
+CROWD_FILTERS = {("signature", "LeftAnti"), ("signature", "LeftSemi")}
+
 
 @pytest.fixture
 def patchwork(chance):
@@ -147,6 +152,24 @@ def test_every_group_keeps_a_row_where_ids_are_null_or_shared(spark, chance):
     assert_same(drop_near_duplicates(docs).select("doc_id", "text"), staying)
 
 
+def broadcast_joins(spark, chance, monkeypatch, operator):
+    """The key and kind of each join that a SimHash operator plans as a broadcast, at Spark's default threshold."""
+    steps, settle = [], simhash.settle
+
+    def recorded(rows, **options):
+        steps.append(rows._jdf.queryExecution().executedPlan().toString())
+        return settle(rows, **options)
+
+    monkeypatch.setattr(simhash, "settle", recorded)
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert recorded(operator(documents(spark, [(n, prose(chance, 40)) for n in range(50)]))).count() == 50
+    return set(re.findall(r"BroadcastHashJoin \[(\w+)#.*\], (\w+), Build", "".join(steps)))
+
+
+def test_dropping_near_duplicates_keeps_the_fingerprints_on_the_executors(spark, chance, monkeypatch):
+    assert broadcast_joins(spark, chance, monkeypatch, drop_near_duplicates) <= CROWD_FILTERS
+
+
 @pytest.mark.parametrize(("max_distance", "bucket_limit"), [(2, 1_000), (2, 3), (3, 3), (1, 1)])
 def test_links_connect_what_all_pairs_would(spark, chance, max_distance, bucket_limit):
     centres = [chance.getrandbits(64) for _ in range(6)]
