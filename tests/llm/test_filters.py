@@ -295,3 +295,27 @@ class TestDecontamination:
         matrix = rows * idf / np.linalg.norm(rows * idf, axis=1, keepdims=True)
         captured = np.linalg.norm(matrix[:, 1:] @ (space.term_vectors[1:] / idf[1:, None]), axis=0)
         assert captured == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:4], rel=1e-4)
+
+    def test_every_passage_of_the_corpus_shapes_the_latent_space(self, spark, chance, monkeypatch):
+        words = [f"w{n}" for n in range(24)]
+        items = [" ".join(words[first : first + 6]) for first in range(13)]
+        texts = [" ".join(chance.choices(chance.sample(words, 4), k=chance.randrange(120))) for _ in range(300)]
+        monkeypatch.setattr(latent, "_PASSAGES_AT_ONCE", 50)
+        corpus, queries = documents(spark, enumerate([*texts, None])), documents(spark, enumerate(items))
+        space = latent.fit_latent_space(corpus, queries, dimensions=4, corpus_passages=20)
+        idf = space.vocabulary.idf
+
+        def unit_rows(texts):
+            hashes, offsets = latent.word_hashes(pa.array(texts))
+            passages = [
+                terms[start : start + 2 * latent.STRIDE]
+                for terms in filter(len, np.split(space.vocabulary.terms(hashes), offsets[1:-1]))
+                for start in range(0, max(len(terms) - latent.STRIDE, 1), latent.STRIDE)
+            ]
+            rows = np.array([np.bincount(terms, minlength=len(idf)) for terms in passages]) * idf
+            return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+
+        own, others = unit_rows(items), unit_rows(texts)
+        exact = np.linalg.svd(np.vstack([own, others * math.sqrt(len(own) / len(others))]), full_matrices=False).Vh
+        agreement = exact[:4, 1:] @ (space.term_vectors[1:] / idf[1:, None])
+        assert np.abs(agreement) == pytest.approx(np.eye(4), abs=1e-4)
