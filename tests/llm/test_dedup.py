@@ -170,6 +170,10 @@ def test_dropping_near_duplicates_keeps_the_fingerprints_on_the_executors(spark,
     assert broadcast_joins(spark, chance, monkeypatch, drop_near_duplicates) <= CROWD_FILTERS
 
 
+def test_grouping_near_duplicates_keeps_the_fingerprints_on_the_executors(spark, chance, monkeypatch):
+    assert broadcast_joins(spark, chance, monkeypatch, simhash_groups) <= CROWD_FILTERS
+
+
 @pytest.mark.parametrize(("max_distance", "bucket_limit"), [(2, 1_000), (2, 3), (3, 3), (1, 1)])
 def test_links_connect_what_all_pairs_would(spark, chance, max_distance, bucket_limit):
     centres = [chance.getrandbits(64) for _ in range(6)]
