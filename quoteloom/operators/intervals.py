@@ -6,6 +6,7 @@ compares each event of a key with each of its intervals.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,24 @@ EVENTS_PER_LANE = 256
 LANES_PER_TASK = 4_096
 
 
+@dataclass(frozen=True, eq=False)
+class PagedEvents:
+    """Each key's events in ``pages`` of ``size``, and the number of them before each of some interval ``ends``."""
+
+    pages: DataFrame
+    ends: DataFrame
+    size: int
+
+    def only(self, *fields: str) -> "PagedEvents":
+        """The same events with fewer fields."""
+        events = F.arrays_zip(*[F.col("_events")[field].alias(field) for field in fields])
+        return replace(self, pages=self.pages.withColumn("_events", events))
+
+
+# Events as rows, or as :func:`page_events` has prepared them.
+Events = DataFrame | PagedEvents
+
+
 def interval_join(events: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each event and each interval that contains it.
 
@@ -46,31 +65,47 @@ def interval_join(events: DataFrame, intervals: DataFrame, keys: Sequence[str])
     return left.join(right.hint("merge"), lane).where(contained).drop("_cell", "_lane")
 
 
-def interval_tails(events: DataFrame, intervals: DataFrame, keys: Sequence[str], n: int, name: str) -> DataFrame:
+def interval_tails(events: Events, intervals: DataFrame, keys: Sequence[str], n: int, name: str) -> DataFrame:
     """Add the array ``name`` with each interval's last ``n`` events, oldest first."""
     return _stretches(events, intervals, keys, n, name, _low=F.greatest("_low", F.col("_high") - n))
 
 
-def interval_heads(events: DataFrame, intervals: DataFrame, keys: Sequence[str], n: int, name: str) -> DataFrame:
+def interval_heads(events: Events, intervals: DataFrame, keys: Sequence[str], n: int, name: str) -> DataFrame:
     """Add the array ``name`` with each interval's first ``n`` events, oldest first."""
     return _stretches(events, intervals, keys, n, name, _high=F.least("_high", F.col("_low") + n))
 
 
+def page_events(events: DataFrame, intervals: DataFrame, keys: Sequence[str], n: int) -> PagedEvents:
+    """Put events in order once, for heads and tails of ``n`` events of any of these ``intervals``.
+
+    The events are packed before they are written down, so later steps read a row per page and not per event.
+    """
+    fields = [*ARRIVAL, *(column for column in events.columns if column not in (*keys, *ARRIVAL))]
+    is_event = F.col("_is_event")
+    marks = _count_along(events, intervals, keys, counted=is_event).select(
+        *keys,
+        F.when(is_event, floor_div(F.col("_count") - 1, n)).alias("_page"),
+        *[F.when(~is_event, F.col(name)).alias(name) for name in ("_time", "_count")],
+        *fields,
+    )
+    # An interval end is a group of its own. Shuffling first keeps the packing out of the tasks that hold a sort.
+    group, in_page = [*keys, "_page", "_time", "_count"], F.col("_page").isNotNull()
+    page = F.sort_array(F.collect_list(F.when(in_page, F.struct(*fields)))).alias("_events")
+    packed = materialize(marks.repartition(*group).groupBy(*group).agg(page))
+    return PagedEvents(packed.where(in_page).select(*keys, "_page", "_events"), packed.where(~in_page), n)
+
+
 def _stretches(
-    events: DataFrame, intervals: DataFrame, keys: Sequence[str], n: int, name: str, **narrowed: Column
+    events: Events, intervals: DataFrame, keys: Sequence[str], n: int, name: str, **narrowed: Column
 ) -> DataFrame:
     """A key's events are numbered and packed into pages of ``n``, so any ``n`` in a row lie in two pages."""
-    fields = [*ARRIVAL, *(column for column in events.columns if column not in (*keys, *ARRIVAL))]
-    marks = materialize(_count_along(events, intervals, keys, counted=F.col("_is_event")))
-    pages = (
-        marks.where("_is_event")
-        .groupBy(*keys, floor_div(F.col("_count") - 1, n).alias("_page"))
-        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
-    )
-    tails = _locate(intervals, marks.where(~F.col("_is_event")), keys).withColumns(narrowed)
+    paged = events if isinstance(events, PagedEvents) else page_events(events, intervals, keys, n)
+    if paged.size != n:
+        raise ValueError(f"the events are in pages of {paged.size}, not of {n}")
+    tails = _locate(intervals, paged.ends, keys).withColumns(narrowed)
     for step, page in enumerate(["_first_page", "_second_page"]):
         tails = tails.withColumn("_page", floor_div("_low", n) + step)
-        tails = lookup(tails, pages.withColumnRenamed(name, page), [*keys, "_page"], "left")
+        tails = lookup(tails, paged.pages.withColumnRenamed("_events", page), [*keys, "_page"], "left")
     both_pages = F.flatten(F.array_compact(F.array("_first_page", "_second_page")))
     tail = F.slice(both_pages, (F.col("_low") % n + 1).cast("int"), (F.col("_high") - F.col("_low")).cast("int"))
     return tails.select(*intervals.columns, F.coalesce(tail, F.array()).alias(name))

@@ -1,6 +1,8 @@
 """Every page's chart, kept up from the streams of channel messages and of watchlist edits."""
 
-from pyspark.sql import DataFrame
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom import schemas
@@ -10,10 +12,10 @@ from quoteloom.functions.columns import last_items, with_columns_once
 from quoteloom.functions.summaries import readable_points
 from quoteloom.functions.ticks import ARRIVAL
 from quoteloom.functions.times import END_OF_TIME, HOUR, MICROS_PER_SECOND
-from quoteloom.operators.intervals import interval_heads, interval_tails
+from quoteloom.operators.intervals import Events, PagedEvents, interval_heads, interval_tails, page_events
 from quoteloom.operators.scan import running_sum, scan_in_time
 from quoteloom.sources.keyed import KeyedTable, KeyOrder
-from quoteloom.sources.log import CommitLog
+from quoteloom.sources.log import COMMIT, CommitLog
 from quoteloom.sources.scratch import cached, materialize
 from quoteloom.streaming.job import SideTable, StreamJob, snapshot
 from quoteloom.streaming.series import decoded_messages, final_points, last_of_each, takes_corrections
@@ -72,6 +74,13 @@ class WatchlistSeriesJob(StreamJob):
 
     def update_series(self, events: DataFrame, points: DataFrame, pages: DataFrame, label: str) -> None:
         """Apply the events and points of one micro-batch."""
+        touched, removed = self._affected_series(events, points, pages, label)
+        self._write_series(touched, removed, self._with_history(points, touched, label), label)
+
+    def _affected_series(
+        self, events: DataFrame, points: DataFrame, pages: DataFrame, label: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Record the events. Returns the series that the batch opens or feeds, and those that it removes."""
         channels, same_watch = pages.select("subscriber_id", "channel"), [*WATCH, "add_seq"]
         now_open = self.events.record(events, label).drop("watched_until").join(channels, "subscriber_id")
         edited = self.series.matching(events.join(channels, "subscriber_id"))
@@ -81,23 +90,37 @@ class WatchlistSeriesJob(StreamJob):
 
         touched = fed.unionByName(opened, allowMissingColumns=True).join(pages.drop("channel"), "subscriber_id")
         listening = {"start": F.greatest("watched_since", "connected_at"), "end": F.col("disconnected_at")}
-        watches = materialize(touched.withColumns(listening))
-        is_new = F.col("points").isNull()
-        offered = self._with_history(points, watches.where(is_new))
-        arrived = interval_tails(offered, watches, SERIES, self.length, "arrived")
-        changed = arrived.where(is_new | (F.size("arrived") > 0))
+        return materialize(touched.withColumns(listening)), edited.join(now_open, list(WATCH), "left_anti")
+
+    def _write_series(self, touched: DataFrame, removed: DataFrame, offered: Events, label: str) -> None:
+        arrived = interval_tails(offered, touched, SERIES, self.length, "arrived")
+        changed = arrived.where(_is_new() | (F.size("arrived") > 0))
         changed = with_columns_once(changed, merged=F.sort_array(F.concat("points", "arrived")))
         merged = last_items(last_of_each(F.col("merged"), "ingest_time" if self.corrections else "seq"), self.length)
-        removed = edited.join(now_open, list(WATCH), "left_anti")
         self.series.apply(changed.withColumn("points", F.coalesce(merged, "arrived")), removed, label)
 
-    def _with_history(self, points: DataFrame, opened: DataFrame) -> DataFrame:
-        """The batch's points, and the stored ones since the earliest of the watches that it opens."""
+    def _with_history(self, points: DataFrame, touched: DataFrame, label: str) -> DataFrame:
+        """The batch's points, and the stored ones since the earliest of the watches that it opens.
+
+        If the stored ones change nothing, as when no add is late, ``points`` itself is returned.
+        """
+        opened = touched.where(_is_new())
         (since,) = opened.agg(F.coalesce(F.min(F.unix_micros("start")), F.lit(END_OF_TIME))).first()
         hours = [hour for hour in self.points.partition_values() if int(hour) >= since // (HOUR * MICROS_PER_SECOND)]
         is_recent = F.col("ingest_time") >= F.timestamp_micros(F.lit(since))
+        if not self._history_differs(hours, is_recent, label):
+            return points
         return self.points.read(hours).where(is_recent).union(points.where(~is_recent))
 
+    def _history_differs(self, hours: list[str], is_recent: Column, label: str) -> bool:
+        """Whether reading these hours brings in a recent point of another batch, or merges a repeated one."""
+        commit = self.points.log.find(label)
+        own = set(self.points.log.partitions(commit).values())
+        shared = [folders for folders in self.points.live_folders(hours) if not own.issuperset(folders)]
+        versions = self.points.log.scan(chain.from_iterable(shared)).where(is_recent)
+        differs = F.bool_or(F.col(COMMIT) != commit) | (F.count("*") > 1)
+        return not versions.groupBy(self.points.keys).agg(differs.alias("differs")).where("differs").isEmpty()
+
 
 class ChartEditJob(WatchlistSeriesJob):
     """Also appends to the table ``edits`` what a page's chart holds after each add or remove that changes it.
@@ -118,10 +141,16 @@ class ChartEditJob(WatchlistSeriesJob):
         self.edits = CommitLog(self.spark, f"{folder}/edits", EDITS)
 
     def update_series(self, events: DataFrame, points: DataFrame, pages: DataFrame, label: str) -> None:
+        touched, removed = self._affected_series(events, points, pages, label)
+        offered = self._with_history(points, touched, label)
         # The edits are derived from the series as they were before the batch, so they are written first.
         if not self.edits.is_done(label):
-            self.edits.append(self._edits(self._watches(events, pages), points), label)
-        super().update_series(events, points, pages, label)
+            watches, span = self._watches(events, pages), [*SERIES, "start", "end"]
+            paged = page_events(points, watches.select(span).union(touched.select(span)), SERIES, self.length)
+            self.edits.append(self._edits(watches, paged), label)
+            if offered is points:
+                offered = paged
+        self._write_series(touched, removed, offered, label)
 
     def _watches(self, events: DataFrame, pages: DataFrame) -> DataFrame:
         """All watches that the edited pages have during the batch, with the points that a stored one ``held``."""
@@ -136,22 +165,34 @@ class ChartEditJob(WatchlistSeriesJob):
         }
         return materialize(watches.join(pages, "subscriber_id").withColumns(listening))
 
-    def _edits(self, watches: DataFrame, points: DataFrame) -> DataFrame:
+    def _edits(self, watches: DataFrame, points: PagedEvents) -> DataFrame:
         """Sum each page's changes in time. A series grows only until it is full, which bounds their number."""
         held = F.coalesce("held", F.lit(0))
-        heads = interval_heads(points.select(*SERIES, *ARRIVAL), watches, SERIES, self.length, "heads")
+        heads = interval_heads(points.only("ingest_time"), watches, SERIES, self.length, "heads")
         gains = F.slice("heads.ingest_time", 1, self.length - held).alias("gains")
-        grown = materialize(heads.select(*WATCH, "opening", "closing", "held", gains))
-        length = held + F.size("gains")
-
-        columns = [*WATCH, "event_time", "seq", "watch_action", "dropped_points", "series_change", "point_change"]
-        new_add = F.when(F.col("held").isNull(), "add")
-        adds = grown.select(*WATCH, "opening.*", new_add, F.lit(0), F.lit(1), held)
-        closed = grown.dropna(subset="closing")
-        removes = closed.select(*WATCH, "closing.*", F.lit("remove"), length, F.lit(-1), -length)
-        arrivals = grown.select("subscriber_id", F.explode("gains").alias("event_time"), F.lit(1).alias("point_change"))
-        changes = adds.union(removes).toDF(*columns).unionByName(arrivals, allowMissingColumns=True)
+        grown = heads.select(*WATCH, "opening", "closing", "held", gains)
+        grown = materialize(grown.withColumn("length", held + F.size("gains")))
+
+        # A watch changes its chart when it opens, when it closes and with each point that it gains.
+        times = F.concat(F.array("opening.event_time", "closing.event_time"), "gains")
+        steps = grown.select("*", F.posexplode(times).alias("step", "event_time"))
+        opens, closes, length = F.col("step") == 0, F.col("step") == 1, F.col("length")
+        changes = steps.where(~closes | F.col("closing").isNotNull()).select(
+            "subscriber_id",
+            F.when(opens | closes, F.col("symbol")).alias("symbol"),
+            "event_time",
+            F.when(opens, F.col("opening.seq")).when(closes, F.col("closing.seq")).alias("seq"),
+            F.when(opens & F.col("held").isNull(), "add").when(closes, "remove").alias("watch_action"),
+            F.when(opens, 0).when(closes, length).alias("dropped_points"),
+            F.when(opens, 1).when(closes, -1).alias("series_change"),
+            F.when(opens, held).when(closes, -length).otherwise(1).alias("point_change"),
+        )
 
         order = ["event_time", F.col("seq").isNull().cast("int"), "seq"]
         totals = {"series_count": running_sum("series_change"), "point_count": running_sum("point_change")}
         return scan_in_time(changes, ["subscriber_id"], order, **totals).dropna(subset="watch_action")
+
+
+def _is_new() -> Column:
+    """Whether a series is opened by the batch, so that none of it is stored yet."""
+    return F.col("points").isNull()

@@ -10,17 +10,20 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from quoteloom import schemas
 from quoteloom.analytics.cowatch import cowatch_groups
 from quoteloom.analytics.topics import first_quotes
 from quoteloom.functions.quotes import encode_quote
+from quoteloom.functions.summaries import encode_summary
 from quoteloom.models.recommendations import Recommender, first_adds
 from quoteloom.operators.scan import position, scan_in_time
 from quoteloom.sources import files
 from quoteloom.sources.keyed import KeyedTable, KeyOrder
 from quoteloom.sources.log import PAGE_ROWS, CommitLog
-from quoteloom.sources.tables import save_table
+from quoteloom.sources.tables import save_table, stream_table, table_path
+from quoteloom.streaming.pages import ChartEditJob
 from quoteloom.streaming.sessions import FeedSessionJob
-from tests.support import assert_same
+from tests.support import assert_same, at, table
 
 
 @pytest.fixture
@@ -129,6 +132,25 @@ def test_a_scan_reads_its_input_twice(spark, folder, measured):
     assert rows["read"] < 201_000
 
 
+def test_edits_and_series_share_one_ordering_of_the_points(spark, folder, measured):
+    count, pages = 20_000, table(spark, [(1, "desk", at(0), None)], schemas.SUBSCRIBERS)
+    time = F.timestamp_millis(F.unix_millis(F.lit(at(0))) + F.col("id"))
+    message = encode_summary(F.lit("AB"), time, time, F.col("id").cast("double")).cast("string")
+    columns = {"seq": F.col("id"), "channel": F.lit("desk"), "message": message, "ingest_time": time}
+    # The input is read once and its points twice. A later batch also looks up stored series, twice, and earlier points.
+    for batch, passes in enumerate([3, 6]):
+        messages = spark.range(batch * count, (batch + 1) * count).withColumns(columns)
+        messages.write.parquet(table_path(folder, "channel_messages"), mode="append")
+        events = [(2 * batch + n, 1, "AB", action, at(20 * batch)) for n, action in enumerate(["remove", "add"])]
+        table(spark, events, schemas.WATCH_EVENTS).write.parquet(table_path(folder, "watch_events"), mode="append")
+        inputs = stream_table(spark, folder, "channel_messages"), pages, stream_table(spark, folder, "watch_events")
+        with measured() as rows:
+            job = ChartEditJob(*inputs, f"{folder}/job").catch_up()
+        assert rows["read"] < (passes + 0.5) * count
+    assert_same(job.edits.read().select("seq", "dropped_points"), [(1, 0), (2, 100), (3, 0)])
+    assert_same(job.series.read().select("points.seq"), [(list(range(2 * count - 100, 2 * count)),)])
+
+
 def test_the_first_quote_is_found_without_reading_the_other_payloads(spark, folder, measured):
     time = F.timestamp_seconds("id")
     columns = {"topic": F.lit("t"), "partition_id": F.lit(0), "msg_offset": F.col("id"), "ingest_time": time}

@@ -18,7 +18,13 @@ from quoteloom.operators.baskets import overlapping_pairs, repeated_pairs
 from quoteloom.operators.components import connected_components
 from quoteloom.operators.frames import exponential_averages, moving_moments
 from quoteloom.operators.groups import large_groups, top_n
-from quoteloom.operators.intervals import interval_join, interval_statistics, interval_tails
+from quoteloom.operators.intervals import (
+    interval_heads,
+    interval_join,
+    interval_statistics,
+    interval_tails,
+    page_events,
+)
 from quoteloom.operators.joins import asof_join, lookup
 from quoteloom.operators.moments import pair_moments
 from quoteloom.operators.quantiles import exact_percentiles
@@ -127,6 +133,16 @@ class TestTimeMatching:
         expected = [(n, [event[1] for event in events[-length:]]) for n, events in self.contents()]
         assert_same(tails.select("n", "tail.seq"), expected)
 
+    def test_heads_and_tails_from_the_same_pages(self):
+        paged = page_events(self.event_table, self.interval_table, ["key"], 30)
+        heads = interval_heads(paged.only("seq"), self.interval_table, ["key"], 30, "head")
+        assert_same(heads.select("n", "head.seq"), [(n, [e[1] for e in events[:30]]) for n, events in self.contents()])
+        tails = interval_tails(paged, self.interval_table.where("n % 2 = 0"), ["key"], 30, "tail")
+        expected = [(n, [e[3] for e in events[-30:]]) for n, events in self.contents() if n % 2 == 0]
+        assert_same(tails.select("n", "tail.y"), expected)
+        with pytest.raises(ValueError, match="pages of 30"):
+            interval_tails(paged, self.interval_table, ["key"], 31, "tail")
+
     def test_interval_statistics(self):
         expected = []
         for n, events in self.contents():

@@ -326,6 +326,27 @@ def test_edits_take_effect_on_a_silent_channel_and_adding_again_restores_nothing
     assert_same(job.edits.read().select("seq", "dropped_points", "series_count", "point_count"), counts)
 
 
+def test_edits_with_null_keys_repeated_rows_and_a_late_add(spark, feed):
+    pages = [(1, "desk", at(0), None), (2, None, at(0), None), (3, "desk", at(0), None), (4, "desk", at(0), None)]
+    pages = table(spark, pages, schemas.SUBSCRIBERS)
+
+    def deliver(seconds, events):
+        # The messages without a text are made up for the test.
+        texts = [(s, summary("AB", s, s)) for s in seconds] + [(s + 100, None) for s in seconds]
+        feed.land("channel_messages", [(s, "desk", text, at(s)) for s, text in texts])
+        feed.land("watch_events", events)
+        return ChartEditJob(feed.stream("channel_messages"), pages, feed.stream("watch_events"), feed.work).catch_up()
+
+    watches = [(1, "AB"), (1, ""), (1, None), (2, "AB"), (9, "AB")]
+    deliver([1, 2], [(n, *watch, "add", at(0)) for n, watch in enumerate(watches)] * 2)
+    deliver([4, 4], [(10, 3, "AB", "add", at(3)), (11, 1, "", "remove", at(3)), (12, 2, "AB", "remove", at(5))])
+    job = deliver([], [(20, 4, "AB", "add", at(2))])
+    series = [(1, [1.0, 2.0, 4.0]), (3, [4.0]), (4, [2.0, 4.0])]
+    assert_same(job.series.read().select("subscriber_id", "points.y"), series)
+    counts = [(0, 0, 1, 0), (1, 0, 2, 0), (3, 0, 1, 0), (10, 0, 1, 0), (11, 0, 1, 2), (12, 0, 0, 0), (20, 0, 1, 0)]
+    assert_same(job.edits.read().select("seq", "dropped_points", "series_count", "point_count"), counts)
+
+
 def test_whole_system(spark, feed):
     def make_system():
         return QuoteSystem(spark, feed.topics(), QUOTE_TOPIC, "system_test", "stock", feed.work)
