quote_staleness: drop repeated ticks while ordering them

Symptom: The query wrote 405 MB of shuffle and read 571 MB for about 45 MB of ticks.
Evidence: Every tick was shuffled three times: twice by a distinct that ran again for each pass of the ordered scan, 74 MB each, and once to be put in order, 132 MB.
Fix: scan_in_time can now drop copies in the sort it already does, so the distinct is gone. The ages are written once as a narrow table, from which both the counts and the percentiles are taken.
Effect: at 1 GB of input CPU 923 -> 520 s, shuffle 4.69 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.98 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 671 -> 336 MB; at 6 GB of input CPU 4303 -> 2263 s, shuffle 32.18 -> 13.49 GB, spill 7.21 -> 1.81 GB, read 5.52 -> 5.89 GB, longest task 38 -> 35 s, peak JVM execution memory of a task 839 -> 885 MB; with hot keys, at 1 GB of input CPU 770 -> 450 s, shuffle 4.50 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.97 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 638 -> 336 MB.

@@ -39,19 +39,16 @@ def poll_health(responses: DataFrame, interval_seconds: int = 1) -> DataFrame:
 def quote_staleness(ticks: DataFrame, stale_seconds: float = 60.0) -> DataFrame:
     """Per symbol and date, how old quotes are on arrival and how often their trade time steps back."""
     day, age = ["symbol", "ingest_date"], F.col("age")
-    aged = (
-        valid_ticks(ticks)
-        .select("symbol", "trade_time", *ARRIVAL)
-        .distinct()
-        .withColumns({"ingest_date": utc_date("ingest_time"), "age": seconds_between("trade_time", "ingest_time")})
-    )
-    ordered = scan_in_time(aged, day, ARRIVAL, newest=max_before("trade_time"))
-    counts = ordered.groupBy(day).agg(
+    dated = valid_ticks(ticks).select("symbol", "trade_time", *ARRIVAL, utc_date("ingest_time").alias("ingest_date"))
+    ordered = scan_in_time(dated, day, ARRIVAL, distinct=True, newest=max_before("trade_time"))
+    is_backward = (F.col("trade_time") < F.col("newest")).alias("is_backward")
+    aged = materialize(ordered.select(*day, seconds_between("trade_time", "ingest_time").alias("age"), is_backward))
+    counts = aged.groupBy(day).agg(
         F.count("*").alias("tick_count"),
         F.max(age).alias("max_age"),
         F.count_if(age > stale_seconds).alias("stale_count"),
         F.count_if(age < 0).alias("future_count"),
-        F.count_if(F.col("trade_time") < F.col("newest")).alias("backward_count"),
+        F.count_if("is_backward").alias("backward_count"),
     )
     ages = exact_percentiles(aged, day, "age", block=F.floor(age), median_age=50, p95_age=95)
     return counts.join(ages, day).select(

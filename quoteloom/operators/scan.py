@@ -9,7 +9,7 @@ what a window over the whole key would.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,14 +76,24 @@ def scan(
 
 
 def scan_in_time(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], backwards: bool = False, **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    backwards: bool = False,
+    distinct: bool = False,
+    **columns: Running,
 ) -> DataFrame:
     """Like :func:`scan`, for rows that can be any number to the instant.
 
     ``order`` is a timestamp and then integers that break its ties. The blocks are minutes. Their
     totals tell which are crowded, and those are cut into ranges of about equal size, at the price
     of a third reading of ``rows``.
+
+    With ``distinct``, only one is kept of the rows that agree in keys, order and the values of the
+    ``columns``. That needs no shuffle of its own. The copies are still folded, which rules out sums.
     """
+    if distinct and any(running.fold is F.sum for running in columns.values()):
+        raise ValueError("a running sum would count the copies that distinct drops")
     order = [F.unix_micros(order[0]), *map(as_column, order[1:])]
     if backwards:
         order = [F.bitwise_not(number) for number in order]
@@ -100,7 +110,7 @@ def scan_in_time(
         cut = materialize(_in_range(ranges, F.spark_partition_id()))
         blocked = _in_range(blocked.join(crowded, same, "left_anti"), F.lit(0)).union(cut)
         totals = _in_range(totals.where(~is_crowded), F.lit(0)).union(_block_totals(cut, keys, len(order), columns))
-    return _seeded_scan(blocked, totals, keys, len(order), columns)
+    return _seeded_scan(blocked, totals, keys, len(order), columns, distinct)
 
 
 def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -130,18 +140,27 @@ def _block_totals(blocked: DataFrame, keys: Sequence[str], sort_count: int, colu
 
 
 def _seeded_scan(
-    blocked: DataFrame, totals: DataFrame, keys: Sequence[str], sort_count: int, columns: dict[str, Running]
+    blocked: DataFrame,
+    totals: DataFrame,
+    keys: Sequence[str],
+    sort_count: int,
+    columns: dict[str, Running],
+    distinct: bool = False,
 ) -> DataFrame:
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     seeds = totals.withColumns({name: running.fold(name).over(earlier_blocks) for name, running in columns.items()})
     seeds = seeds.where(reduce(or_, [F.col(name).isNotNull() for name in columns])).drop("_rows")
 
     seeded = blocked.withColumn("_is_row", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
-    in_block = Window.partitionBy("_block", *keys).orderBy(F.asc_nulls_first("_is_row"), *_sort_names(sort_count))
+    order = [*_sort_names(sort_count), *(columns if distinct else ())]
+    in_block = Window.partitionBy("_block", *keys).orderBy(F.asc_nulls_first("_is_row"), *order)
     results = {
         name: running.fold(name).over(in_block.rowsBetween(Window.unboundedPreceding, 0 if running.inclusive else -1))
         for name, running in columns.items()
     }
+    if distinct:
+        as_before = [F.lag(name).over(in_block).eqNullSafe(F.col(name)) for name in ("_is_row", *order)]
+        results["_is_row"] = F.col("_is_row") & ~reduce(and_, as_before)
     return seeded.withColumns(results).where("_is_row").drop("_block", "_is_row", *_sort_names(sort_count))
 
 

@@ -5,7 +5,7 @@ import math
 from datetime import date
 
 from quoteloom import schemas
-from quoteloom.analytics import bars, summaries, topics, trends, watches
+from quoteloom.analytics import bars, health, summaries, topics, trends, watches
 from quoteloom.functions.mending import with_mended_payloads
 from quoteloom.functions.quotes import decode_quotes
 from quoteloom.models.backtest import backtest
@@ -138,6 +138,18 @@ def test_only_faults_of_format_are_mended(spark):
     assert_same(mended.selectExpr("payload", "reason", *quoted), cases)
 
 
+def test_staleness_counts_copies_once_and_leaves_out_invalid_ticks(spark):
+    ticks = [(1, "AB", 1.0, at(50), at(40)), (2, "AB", 1.0, at(0), at(61)), (3, "AB", 1.0, at(60), at(62))] * 2
+    # These faulty rows are made up for the test. A reused seq is a copy only if the symbol and both times agree.
+    ticks += [(3, "AB", 2.0, at(60), at(62)), (3, "AB", 1.0, at(60), at(63)), (3, "ab", 1.0, at(60), at(62))]
+    ticks += [(2, "AB", 1.0, at(1), at(61)), (4, None, 1.0, at(0), at(1)), (5, "", 1.0, at(0), at(1))]
+    ticks += [(6, "AB", math.nan, at(99), at(1)), (7, "AB", 1.0, None, at(1)), (8, "AB", 1.0, at(99), None)]
+    day = date(2024, 3, 5)
+    expected = [("AB", day, 5, 3.0, 61.0, 61.0, 1, 1, 2), ("ab", day, 1, 2.0, 2.0, 2.0, 0, 0, 0)]
+    assert_same(health.quote_staleness(table(spark, ticks, schemas.TICKS)), expected)
+    assert_same(health.quote_staleness(table(spark, [], schemas.TICKS)), [])
+
+
 def test_a_backtest_follows_the_rule_that_led_the_day_before(spark, folder):
     days = [[10, 11, 12], [9, 27, 28], [30]]
     rows = [("AB", at(day * DAY + 60 * n), price) for day, prices in enumerate(days) for n, price in enumerate(prices)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quoteloom import schemas
 from quoteloom.analytics.cowatch import cowatch_groups
+from quoteloom.analytics.health import quote_staleness
 from quoteloom.analytics.topics import first_quotes
 from quoteloom.functions.quotes import encode_quote
 from quoteloom.functions.summaries import encode_summary
@@ -132,6 +133,15 @@ def test_a_scan_reads_its_input_twice(spark, folder, measured):
     assert rows["read"] < 201_000
 
 
+def test_staleness_shuffles_each_tick_once(spark, folder, measured):
+    times = "timestamp_seconds(id - id % 4) AS trade_time", "timestamp_seconds(id) AS ingest_time"
+    ticks = spark.range(40_000).selectExpr("id AS seq", "'AB' AS symbol", "1D AS price", *times)
+    ticks = save_table(ticks.union(ticks.where("seq % 100 = 0")), f"{folder}/ticks")
+    with measured() as rows:
+        assert_same(quote_staleness(ticks).select("tick_count", "median_age", "p95_age"), [(40_000, 1.0, 3.0)])
+    assert rows["shuffled"] < 45_000
+
+
 def test_edits_and_series_share_one_ordering_of_the_points(spark, folder, measured):
     count, pages = 20_000, table(spark, [(1, "desk", at(0), None)], schemas.SUBSCRIBERS)
     time = F.timestamp_millis(F.unix_millis(F.lit(at(0))) + F.col("id"))

@@ -72,6 +72,20 @@ def test_a_crowded_instant_is_cut_into_ranges(spark, monkeypatch, backwards):
     assert max(task.rows for task in tasks) < 12_000 / 2
 
 
+@pytest.mark.parametrize("crowded_rows", [20, 10_000])
+def test_a_distinct_scan_keeps_one_of_each_row(spark, chance, monkeypatch, crowded_rows):
+    monkeypatch.setattr("quoteloom.operators.scan.CROWDED_ROWS", crowded_rows)
+    keys, values = [*KEYS, None], [None, *range(5)]
+    rows = [(chance.choice(keys), at(30 * chance.randrange(8)), seq, chance.choice(values)) for seq in range(300)]
+    rows = table(spark, rows + rows[::2] + rows[::3], "key STRING, time TIMESTAMP, seq BIGINT, value BIGINT")
+    before = Window.partitionBy("key").orderBy("time", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scanned = scan_in_time(rows, ["key"], ["time", "seq"], distinct=True, high=max_before("value"))
+        assert_same(scanned, rows.distinct().withColumn("high", F.max("value").over(before)))
+    with pytest.raises(ValueError, match="running sum"):
+        scan_in_time(rows, ["key"], ["time", "seq"], distinct=True, n=position())
+
+
 def test_scan_spreads_one_key_over_all_tasks(spark):
     rows = spark.range(20_000).withColumn("key", F.lit("hot"))
     with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
