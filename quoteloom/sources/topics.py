@@ -5,7 +5,7 @@ from datetime import datetime
 from itertools import takewhile
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteloom import schemas
@@ -31,6 +31,9 @@ DEFAULT_PARTITIONS = 8
 
 KAFKA_SCHEME = "kafka://"
 
+# Beside a consumer's start, a file with this prefix names the last commit that holds nothing but backlog.
+_BACKLOG = "_backlog."
+
 
 class Topics(Protocol):
     """A set of topics. Messages are read with the columns of ``schemas.TOPIC_MESSAGES``."""
@@ -76,6 +79,7 @@ class TopicFolder:
         self.log = CommitLog(spark, path, f"{schemas.TOPIC_MESSAGES}, source_id BIGINT")
         self._offsets = CommitLog(spark, f"{path}/_offsets", OFFSETS)
         self._skipped: DataFrame | None = None
+        self._last_skipped_commit: str | None = None
 
     def read(self, topic: str | None = None) -> DataFrame:
         if not files.list_names(self.spark, self.log.path):
@@ -87,15 +91,19 @@ class TopicFolder:
         messages = self._select(self.log.stream(self.files_per_batch), topic)
         if self._skipped is None:
             return messages
+        if self._last_skipped_commit:
+            messages = messages.where(~self._in_commits_up_to(self._last_skipped_commit))
         placed = messages.join(self._skipped.withColumnRenamed("msg_offset", "skipped"), list(PARTITION), "left")
         return placed.where("skipped IS NULL OR msg_offset > skipped").select(messages.columns)
 
     def from_newest(self, consumer_folder: str) -> "TopicFolder":
         start = skipped_offsets(self.spark, consumer_folder)
         if not start.is_done("start"):
-            start.append(self.read().groupBy(*PARTITION).agg(F.max("msg_offset").alias("msg_offset")), "start")
+            start.commit("start", lambda folder: self._write_start(start, folder))
+        backlog = files.list_names(self.spark, start.folder(start.find("start")), _BACKLOG)
         tail = copy.copy(self)
         tail._skipped = start.read()
+        tail._last_skipped_commit = backlog[0].removeprefix(_BACKLOG) if backlog else None
         return tail
 
     def publish(self, messages: DataFrame, label: str) -> None:
@@ -122,6 +130,23 @@ class TopicFolder:
             numbered = rows.withColumn("in_use", F.sum(taken).over(so_far))
         self.log.append(numbered.where("is_new").withColumn("msg_offset", F.col("in_use") - 1), label)
 
+    def _write_start(self, start: CommitLog, folder: str) -> None:
+        """Write each partition's last offset, and note up to which commit those cover every message."""
+        # The commits are listed before the messages, so one that lands in between is not taken for backlog.
+        last_commit = self.log.commits(-1)
+        offsets = self.read().groupBy(*PARTITION).agg(F.max("msg_offset").alias("msg_offset"))
+        # No offset covers a message that lacks its topic or partition.
+        is_unplaced, seen = F.greatest(*map(F.isnull, MESSAGE_ID)), Observation()
+        start.write(start.arrange(offsets).observe(seen, F.count_if(is_unplaced).alias("unplaced")), folder)
+        if last_commit and self.since is None and not seen.get["unplaced"]:
+            files.write_text(self.spark, f"{folder}/{_BACKLOG}{last_commit[0]}", "")
+
+    def _in_commits_up_to(self, commit: str) -> Column:
+        """Whether a message lies in this commit or an earlier one. Spark decides that without opening its file."""
+        first, last = (files.qualified(self.spark, self.log.folder(name)) for name in ("", commit))
+        path = F.col("_metadata.file_path")
+        return path.between(first, last) | path.startswith(f"{last}/")
+
     def _last_offsets(self) -> DataFrame:
         """Each partition's last offset, from the last time they were noted and the commits since."""
         noted = max(map(label_of, self._offsets.commits(-1)), default="")

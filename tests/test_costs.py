@@ -22,8 +22,10 @@ from quoteloom.sources import files
 from quoteloom.sources.keyed import KeyedTable, KeyOrder
 from quoteloom.sources.log import PAGE_ROWS, CommitLog
 from quoteloom.sources.tables import save_table, stream_table, table_path
+from quoteloom.sources.topics import TopicFolder
 from quoteloom.streaming.pages import ChartEditJob
 from quoteloom.streaming.sessions import FeedSessionJob
+from quoteloom.streaming.tail import TailJob
 from tests.support import assert_same, at, table
 
 
@@ -161,6 +163,19 @@ def test_edits_and_series_share_one_ordering_of_the_points(spark, folder, measur
     assert_same(job.series.read().select("points.seq"), [(list(range(2 * count - 100, 2 * count)),)])
 
 
+def test_a_consumer_does_not_stream_the_backlog_that_it_skips(spark, folder, measured):
+    topics, time = TopicFolder(spark, f"{folder}/topics", partitions=2), F.timestamp_seconds("id")
+    columns = {"topic": F.lit("t"), "ingest_time": time, "payload": encode_quote(F.lit("AB"), "id", time)}
+    for label in ("older", "old"):
+        topics.publish(spark.range(5_000).withColumns(columns), label)
+    TailJob(topics, None, "reader", folder)
+    topics.publish(spark.range(10).withColumns(columns), "new")
+    with measured() as rows:
+        restarted = TailJob(topics, None, "reader", folder).catch_up()
+    assert rows["read"] < 100
+    assert_same(restarted.quotes.read().select("price"), [(float(n),) for n in range(10)])
+
+
 def test_the_first_quote_is_found_without_reading_the_other_payloads(spark, folder, measured):
     time = F.timestamp_seconds("id")
     columns = {"topic": F.lit("t"), "partition_id": F.lit(0), "msg_offset": F.col("id"), "ingest_time": time}

@@ -246,6 +246,27 @@ def test_a_consumer_keeps_its_start_over_a_restart_before_its_first_message(feed
     assert_same(late.report(at(0)).drop("topic"), [("late", 0, 9, 0, 0, 0, None, None), ("late", 1, 0, 1, 0, 1, 1, 1)])
 
 
+@pytest.mark.parametrize(
+    ("backlog", "received"),
+    [([], []), ([(1, 0, "t")] * 2, []), ([(1, 0, "t"), (2, 0, None), (3, None, "t"), (None, 1, "t")], [2, 3, None])],
+)
+def test_a_consumer_skips_only_what_its_start_covers(feed, backlog, received):
+    # These places, some of them incomplete or repeated, are made up for the test.
+    def messages(places):
+        return [(*place, EPOCH, None, quote("AB", 1)) for place in places]
+
+    def commit(places, label):
+        topics.log.append(table(feed.spark, [(*row, None) for row in messages(places)], topics.log.schema), label)
+
+    topics = feed.topics()
+    commit(backlog, "backlog")
+    TailJob(topics, None, "reader", feed.work).catch_up()
+    commit([*backlog[:1], (7, 0, "t"), (7, 0, "t"), (0, 0, "new")], "appended")
+    feed.land("quote_topic", messages([(8, 0, "t")]))
+    job = TailJob(feed.topics(), None, "reader", feed.work).catch_up()
+    assert_same(job.quotes.read().select("msg_offset"), [(offset,) for offset in [0, 7, 7, 8, *received]])
+
+
 def test_recovered_quotes_are_published_once_and_the_others_keep_their_bytes(spark, feed, target):
     rejects = [
         (n, 0, "stock", at(n), None, quote("AB", price), "bad_price") for n, price in enumerate(["1,000", "1,0"])
